@@ -4,9 +4,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
-from functools import reduce
-from operator import or_
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,10 +15,11 @@ from keystride.crawl.store import CrawlStore, latest_iterations
 from keystride.crawl.waves import RESERVED_NAMES, Handler, RunReport, WaveRunner
 from keystride.functions import tuple_text
 from keystride.functions.names import check_alias, columns
-from keystride.functions.tuples import has_key, in_key_range
+from keystride.functions.tuples import any_of, has_key, in_key_range
 from keystride.operators.keys import key_type, keyed_rows
 from keystride.operators.projection import resolve_name
 from keystride.plans.scan import OrderedScan
+from keystride.sources.scratch import materialize, temporary_folder
 from keystride.sources.tables import literal_rows
 
 logger = logging.getLogger(__name__)
@@ -80,23 +79,45 @@ class Crawler:
         jobs = self._registrations(is_meant, what)
         source_name = qualified(jobs[0].workset_schema, jobs[0].workset_table)
         handler = self._handler(qualified(jobs[0].sproc_schema, jobs[0].sproc_name))
-        key_count = chunk_count = 0
+        report = RunReport()
         while True:
             source = self._source(source_name)
-            ordinals = check_ordinals(source, json.loads(jobs[0].ordinal_columns))
             is_outdated = self._change_watch(source_name, source) if follow else lambda: False
-            positions = self._positions(jobs, source, ordinals)
-            if self.runner.clock.is_past(deadline):
-                return RunReport(key_count, chunk_count)
-            done = self.runner.run(_plan(source, ordinals, positions, deadline), source, ordinals, handler, is_outdated)
-            key_count += done.key_count
-            chunk_count += done.chunk_count
+            done = self._run_on(source, jobs, handler, deadline, is_outdated)
+            report = RunReport(
+                key_count=report.key_count + done.key_count,
+                chunk_count=report.chunk_count + done.chunk_count,
+                finished=done.finished,
+                null_key_rows=max(report.null_key_rows, done.null_key_rows),
+            )
             if not (done.key_count and is_outdated()):
                 break
-        null_key_rows = source.where(~has_key(ordinals)).count()
-        if null_key_rows:
-            logger.warning("%s: %d rows have a null ordinal and cannot be crawled", what, null_key_rows)
-        return RunReport(key_count, chunk_count, done.finished, null_key_rows)
+        if report.null_key_rows:
+            logger.warning("%s: %d rows have a null ordinal and cannot be crawled", what, report.null_key_rows)
+        return report
+
+    def _run_on(
+        self,
+        source: DataFrame,
+        jobs: Sequence[Row],
+        handler: Handler,
+        deadline: datetime | None,
+        is_outdated: Callable[[], bool],
+    ) -> RunReport:
+        """Make and run one plan. The source, which may be a costly view or a busy database, is read once for it."""
+        started = self.runner.clock.now()
+        ordinals = check_ordinals(source, json.loads(jobs[0].ordinal_columns))
+        positions = self._positions(jobs, source, ordinals)
+        if deadline is not None and started > deadline.astimezone(UTC):
+            return RunReport()
+        with temporary_folder(self.store.spark, "keys") as folder:
+            is_wanted = ~has_key(ordinals) | any_of([position.is_pending for position in positions])
+            counted = source.where(is_wanted).groupBy(*columns(ordinals)).agg(F.count("*").alias("_rows"))
+            counted = materialize(counted, f"{folder}/keys")
+            null_key_rows = counted.where(~has_key(ordinals)).agg(F.sum("_rows")).first()[0] or 0
+            plan = _plan(keyed_rows(counted, ordinals), positions, deadline)
+            done = self.runner.run(plan, source, ordinals, handler, started, is_outdated)
+        return replace(done, null_key_rows=null_key_rows)
 
     def _registrations(self, is_meant: Column, what: str) -> list[Row]:
         jobs = self.store.jobs.read(is_meant).take(MAX_THREADS + 1)
@@ -174,14 +195,12 @@ def check_ordinals(source: DataFrame, names: Sequence[str]) -> list[str]:
     return ordinals
 
 
-def _plan(
-    source: DataFrame, ordinals: Sequence[str], positions: Sequence[_Position], deadline: datetime | None
-) -> DataFrame:
-    """Number each job's pending keys. The ranges are literals, so the scan skips what lies outside them."""
-    pending = keyed_rows(source, ordinals).where(_any([position.is_pending for position in positions]))
+def _plan(keys: DataFrame, positions: Sequence[_Position], deadline: datetime | None) -> DataFrame:
+    """Give each distinct key to the jobs for which it is pending, and number every job's keys."""
+    ordinals = keys.columns
     slots = F.array(*[F.when(position.is_pending, slot) for slot, position in enumerate(positions)])
-    owned = pending.withColumn("_slot", F.explode(slots)).where(F.col("_slot").isNotNull())
-    numbered = OrderedScan(owned, ordinals, ["_slot"]).number(owned.distinct(), "_number")
+    owned = keys.withColumn("_slot", F.explode(slots)).where(F.col("_slot").isNotNull())
+    numbered = OrderedScan(owned, ordinals, ["_slot"]).number(owned, "_number")
 
     def setting(values: Sequence[object], data_type: str) -> Column:
         return F.array(*[F.lit(value).cast(data_type) for value in values])[F.col("_slot")]
@@ -195,11 +214,3 @@ def _plan(
         setting([position.job.throttle_secs for position in positions], "double").alias("throttle_secs"),
         F.lit(deadline).cast("timestamp").alias("deadline_ts"),
     )
-
-
-def _any(conditions: Sequence[Column]) -> Column:
-    """OR as a balanced tree; a chain over hundreds of threads would overflow the analyzer's stack."""
-    if len(conditions) <= 2:
-        return reduce(or_, conditions)
-    middle = len(conditions) // 2
-    return _any(conditions[:middle]) | _any(conditions[middle:])

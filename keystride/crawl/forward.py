@@ -6,7 +6,7 @@ the greatest key that arrived in any earlier period, and any number of runs can
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keystride.crawl.waves import Handler, WaveRunner
@@ -14,15 +14,21 @@ from keystride.functions.names import column, columns
 from keystride.functions.numbers import ceil_div
 from keystride.functions.tuples import has_key, key_tuple
 from keystride.plans.joins import lookup_join
-from keystride.plans.scan import OrderedScan, greatest_before, running_sum
+from keystride.plans.scan import OrderedScan, one_window_key
 from keystride.sources.scratch import materialize
 
 
 def period_positions(rows: DataFrame, ordinals: Sequence[str], period: str) -> DataFrame:
     """Per period with a keyed row, the position ``before`` and ``after`` it, as key structs."""
     peaks = rows.where(has_key(ordinals)).groupBy(column(period)).agg(F.max(key_tuple(ordinals)).alias("peak"))
-    positions = OrderedScan(rows, [period]).run(peaks, {"before": greatest_before(F.col("peak"))})
-    return positions.select(column(period), "before", F.greatest("before", "peak").alias("after"))
+    before = F.max("peak").over(_periods_up_to(period, -1))
+    return peaks.select(column(period), before.alias("before"), F.greatest(before, "peak").alias("after"))
+
+
+def _periods_up_to(period: str, last_row: int) -> WindowSpec:
+    """A window over one row per period. The calendar bounds their number, however large the table is."""
+    periods = Window.partitionBy(one_window_key(column(period))).orderBy(column(period))
+    return periods.rowsBetween(Window.unboundedPreceding, last_row)
 
 
 def is_behind(ordinals: Sequence[str]) -> Column:
@@ -58,7 +64,7 @@ def run_periods(
         ceil_div(F.count_if(~behind), chunk_size).alias("chunk_count"),
         F.count_if(behind).alias("skipped_count"),
     )
-    runs = OrderedScan(positions, [period]).run(counts, {"last_iteration_num": running_sum(F.col("chunk_count"))})
+    runs = counts.withColumn("last_iteration_num", F.sum("chunk_count").over(_periods_up_to(period, 0)))
     runs = materialize(runs.join(positions.drop("before"), period))
 
     handled = keys.where(~behind)

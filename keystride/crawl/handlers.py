@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +15,12 @@ from keystride.sources.stored import StoredTable
 def insert_into(target: StoredTable, result: Callable[[Wave], DataFrame] = lambda wave: wave.keys) -> Handler:
     """Add ``result(wave)`` to a keyed target, leaving out keys that it already has.
 
-    The result must keep the first ordinal, by which the look into the target is pruned.
+    The result must keep the ordinals, by which the look into the target is pruned.
     """
     return lambda wave: target.insert_new(result(wave), within=wave.scope)
 
 
-def per_chunk(target: StoredTable, work: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> Handler:
+def per_chunk(target: StoredTable, work: Callable[[pa.Table], pa.Table], schema: str) -> Handler:
     """Call ``work`` with one whole chunk's keys at a time, in key order, and store what it returns.
 
     Chunks are spread over the executors, and a task holds one chunk at a time. ``schema`` describes
@@ -30,12 +30,14 @@ def per_chunk(target: StoredTable, work: Callable[[pd.DataFrame], pd.DataFrame],
     def handle(wave: Wave) -> None:
         ordinals = list(wave.ordinals)
 
-        def run(chunk, keys):
-            result = work(keys[ordinals].sort_values(ordinals, ignore_index=True))
-            return result.assign(job_id=chunk[0], iteration_num=chunk[1])
+        def run(chunk: tuple[pa.Scalar, ...], keys: pa.Table) -> pa.Table:
+            result = work(keys.select(ordinals).sort_by([(name, "ascending") for name in ordinals]))
+            for name, value in zip(("job_id", "iteration_num"), chunk):
+                result = result.append_column(name, pa.repeat(value, result.num_rows))
+            return result
 
         chunks = wave.keys.groupBy("job_id", "iteration_num")
-        target.upsert(chunks.applyInPandas(run, f"job_id bigint, iteration_num bigint, {schema}"))
+        target.upsert(chunks.applyInArrow(run, f"job_id bigint, iteration_num bigint, {schema}"))
 
     return handle
 
@@ -57,7 +59,7 @@ def merge_newest(target: StoredTable, values: list[str], version: str, tie_break
             .agg(F.max_by(row, key_tuple([version, tie_break])).alias("_row"))
             .select(*key, "_row.*")
         )
-        stored = target.read(wave.scope).select(*key, F.struct(column(written)).alias("_stored"))
+        stored = target.read(key_filter=wave.scope).select(*key, F.struct(column(written)).alias("_stored"))
         merged = newest.join(stored, list(wave.ordinals), "left").withColumn("merge_result", _merge_result(written))
         target.upsert(merged.where(F.col("merge_result").isNotNull()).drop("_stored"))
 

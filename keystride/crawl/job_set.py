@@ -135,6 +135,7 @@ class JobSet:
         ``deadline`` holds for all jobs, or is a frame of ``job_id`` and ``deadline_ts`` with one row for
         each job that is to run. Positions are not updated: make a new set for the next run.
         """
+        started = runner.clock.now()
         if isinstance(deadline, DataFrame):
             jobs = self.runnable().join(deadline, "job_id")
         else:
@@ -148,7 +149,7 @@ class JobSet:
         )
         jobs = jobs.withColumn("last_iteration_num", F.when(logs_boundary, 1).otherwise(F.col("last_iteration_num")))
         plan = self._pending_keys(jobs, PLAN_SETTINGS).repartition("job_id", div(F.col("key_index"), _PLAN_RUN_KEYS))
-        return runner.run(plan, self.source, self.ordinals, handler)
+        return runner.run(plan, self.source, self.ordinals, handler, started)
 
     def _pending_keys(self, jobs: DataFrame, keep: Sequence[str], at_most: Column | None = None) -> DataFrame:
         """One row per job and pending key: the job's ``keep`` columns, ``key_index`` and the ordinals."""
@@ -160,6 +161,7 @@ class JobSet:
         wanted = expand_ranges(intervals, F.lit(0), F.col("_count") - 1, "key_index")
         wanted = wanted.select(*keep, "key_index", (F.col("resume_rank") + F.col("key_index") + 1).alias("_rank"))
         keys = ranked.where(F.col("job_id").isNull()).select("_rank", *columns(self.ordinals))
+        # Many jobs may want one key. Both sides come straight from a shuffle, so Spark can split that partition.
         return wanted.join(keys, "_rank").drop("_rank")
 
     def _ranked(self, jobs: DataFrame, *limits: str) -> DataFrame:

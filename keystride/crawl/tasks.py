@@ -3,7 +3,9 @@
 Nothing here waits or polls. Call ``run_due_tasks`` from whatever starts your Spark jobs.
 """
 
+import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +15,30 @@ from keystride.crawl.job_set import JobSet
 from keystride.crawl.store import CrawlStore
 from keystride.crawl.waves import Handler, WaveRunner
 from keystride.plans.joins import lookup_join
+from keystride.sources.tables import literal_rows
+
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Workload:
+    """One kind of job that a worker can run: those on this source, by these ordinals.
+
+    With a ``handler_name``, only jobs registered with that handler are meant.
+    """
+
+    source: DataFrame
+    source_name: str
+    ordinals: Sequence[str]
+    handler: Handler
+    handler_name: str | None = None
+
+    def jobs_among(self, jobs: DataFrame, log: DataFrame) -> JobSet:
+        """The given jobs as a set, in which those of this workload are the runnable ones."""
+        if self.handler_name is not None:
+            schema, _, name = self.handler_name.rpartition(".")
+            jobs = jobs.where((F.col("sproc_schema") == schema) & (F.col("sproc_name") == name))
+        return JobSet.on(self.source, self.source_name, self.ordinals, jobs, log)
 
 
 def is_due(now: datetime) -> Column:
@@ -26,58 +52,58 @@ def is_running() -> Column:
 
 
 def run_due_tasks(
-    store: CrawlStore,
-    source: DataFrame,
-    source_name: str,
-    ordinals: Sequence[str],
-    runner: WaveRunner,
-    handler: Handler,
-    throttle: bool = True,
+    store: CrawlStore, workloads: Sequence[Workload], runner: WaveRunner, throttle: bool = True
 ) -> DataFrame:
-    """Claim the due tasks, crawl their jobs in one plan, and record on each task how it ended.
+    """Claim the due tasks, crawl their jobs with one plan per workload, and record how each task ended.
 
-    A task whose job cannot run on this source fails alone. An error in the handler fails all tasks
-    that have a job and is raised. Returns one row per due task: ``task_id``, ``crawler_job_id``,
-    ``outcome`` ('done', 'failed' or 'no_job') and the ``key_count`` and ``chunk_count`` of its job's run.
+    A task fails if no workload can run its job, or if that workload raises an error; the others go on.
+    Returns one row per due task: ``task_id``, ``crawler_job_id``, ``outcome`` ('done', 'failed' or
+    'no_job') and the ``key_count`` and ``chunk_count`` that its job logged in this run.
     """
     started = runner.clock.now()
     tasks = store.tasks.read().withColumns({"_due": is_due(started), "job_id": F.col("crawler_job_id")})
     claimed = _set_on_due(tasks, started_ts=F.lit(started), process_id=F.lit(runner.worker), ended_ts=F.lit(None))
     store.tasks.replace(claimed)
 
-    has_job = F.col("job_id").isNotNull()
-    try:
-        deadlines = tasks.where("_due").groupBy("job_id").agg(F.max("deadline_ts").alias("deadline_ts"))
-        due_jobs = store.jobs.read().join(deadlines, "job_id", "left_semi")
-        jobs = JobSet.on(source, source_name, ordinals, due_jobs, store.log.read())
-        jobs.run(runner, handler, deadlines, throttle)
-    except Exception:
-        store.tasks.replace(_ended(claimed, runner.clock.now(), failed=has_job))
-        raise
-
-    ran = jobs.runnable().select("job_id", "last_iteration_num", F.lit(True).alias("_ran"))
-    judged = lookup_join(claimed, ran, ["job_id"], "left")
-    failed = has_job & F.col("_ran").isNull()
-    store.tasks.replace(_ended(judged, runner.clock.now(), failed))
-
-    own_rows = store.log.read((F.col("process_id") == runner.worker) & (F.col("key_count") > 0))
+    deadlines = tasks.where("_due").groupBy("job_id").agg(F.max("deadline_ts").alias("deadline_ts"))
+    attempts = _attempt(store, workloads, runner, deadlines, throttle)
+
+    judged = lookup_join(claimed, attempts, ["job_id"], "left")
+    outcome = F.when(F.col("job_id").isNull(), "no_job").when(F.col("succeeded"), "done").otherwise("failed")
+    error = F.when(outcome == "failed", F.lit(1).cast("short"))
+    store.tasks.replace(_set_on_due(judged, ended_ts=F.lit(runner.clock.now()), error_occurred=error))
+
+    own_chunks = store.log.read((F.col("process_id") == runner.worker) & (F.col("key_count") > 0))
     work = (
-        lookup_join(own_rows, ran, ["job_id"])
+        lookup_join(own_chunks, attempts, ["job_id"])
         .where(F.coalesce(F.col("iteration_num") > F.col("last_iteration_num"), F.lit(True)))
         .groupBy("job_id")
         .agg(F.sum("key_count").alias("key_count"), F.count("*").alias("chunk_count"))
     )
-    return lookup_join(judged.where("_due"), work, ["job_id"], "left", like=tasks).select(
-        "task_id",
-        "crawler_job_id",
-        F.when(~has_job, "no_job").when(failed, "failed").otherwise("done").alias("outcome"),
-        F.coalesce("key_count", F.lit(0)).alias("key_count"),
-        F.coalesce("chunk_count", F.lit(0)).alias("chunk_count"),
+    reported = lookup_join(judged.where("_due"), work, ["job_id"], "left", like=tasks.where("_due"))
+    return reported.fillna(0, ["key_count", "chunk_count"]).select(
+        "task_id", "crawler_job_id", outcome.alias("outcome"), "key_count", "chunk_count"
     )
 
 
-def _ended(tasks: DataFrame, now: datetime, failed: Column) -> DataFrame:
-    return _set_on_due(tasks, ended_ts=F.lit(now), error_occurred=F.when(failed, F.lit(1).cast("short")))
+def _attempt(
+    store: CrawlStore, workloads: Sequence[Workload], runner: WaveRunner, deadlines: DataFrame, throttle: bool
+) -> DataFrame:
+    """Run each job under the first workload that fits it; return where those jobs stood and if they ``succeeded``."""
+    due_jobs = store.jobs.read().join(deadlines, "job_id", "left_semi")
+    attempts = literal_rows(store.spark, [], "job_id bigint, last_iteration_num bigint, succeeded boolean")
+    for workload in workloads:
+        jobs, succeeded = None, False
+        try:
+            jobs = workload.jobs_among(due_jobs.join(attempts, "job_id", "left_anti"), store.log.read())
+            jobs.run(runner, workload.handler, deadlines, throttle)
+            succeeded = True
+        except Exception:
+            logger.exception("the tasks on %s by %s failed", workload.source_name, list(workload.ordinals))
+        if jobs is not None:
+            tried = jobs.runnable().select("job_id", "last_iteration_num", F.lit(succeeded).alias("succeeded"))
+            attempts = attempts.unionByName(tried)
+    return attempts
 
 
 def _set_on_due(tasks: DataFrame, **values: Column) -> DataFrame:

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keystride.functions import json_values as J
-from keystride.functions.names import column
-from keystride.functions.numbers import whole
+from keystride.functions.numbers import LONG_MIN, whole
 
 LOSSLESS_JSON = {
     "timeZone": "UTC",
@@ -33,9 +32,9 @@ LOWEST_SORT_KEY = ""
 HIGHEST_SORT_KEY = "z"
 
 
-def to_text(key_type: T.StructType) -> Column:
-    """The columns named in ``key_type`` as JSON array text without white space."""
-    parts = [_element_text(column(field.name), field.dataType) for field in key_type]
+def to_text(key: Column, key_type: T.StructType) -> Column:
+    """A key struct as JSON array text without white space."""
+    parts = [_element_text(key[field.name], field.dataType) for field in key_type]
     return F.concat(F.lit("["), F.concat_ws(",", *parts), F.lit("]"))
 
 
@@ -152,7 +151,7 @@ def length(text: Column) -> Column:
 def _sortable_elements(text: Column) -> Column:
     def sortable(element: Column) -> Column:
         # Flipping the sign bit puts negatives first; the full stop sorts below every hex digit.
-        number = F.concat(F.lit("i"), F.lpad(F.hex(J.integer_value(element).bitwiseXOR(-(2**63))), 16, "0"))
+        number = F.concat(F.lit("i"), F.lpad(F.hex(J.integer_value(element).bitwiseXOR(LONG_MIN)), 16, "0"))
         return F.coalesce(number, F.concat(F.lit("s"), F.hex(J.string_value(element)), F.lit(".")))
 
     return _if_complete(F.transform(J.array_elements(text), sortable))

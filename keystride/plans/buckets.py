@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import ArrayType
 
 from keystride.functions.names import column, columns
 from keystride.functions.tuple_text import LOSSLESS_JSON
@@ -19,7 +19,8 @@ from keystride.functions.tuples import SortKey
 from keystride.session import shuffle_partitions
 
 BUCKET = "_bucket"
-_BORDER = "_border"
+UNCUT = -1
+_KEY = "_bucket_key"
 
 # Buckets are hashed to tasks, so several per task even out the collisions.
 _BUCKETS_PER_PARTITION = 4
@@ -45,67 +46,62 @@ def hash_is_in(values: Sequence[Column], hashes: Iterable[int]) -> Column:
 
 @dataclass(frozen=True)
 class RangeBuckets:
-    """Borders that cut the large groups of a table, or the whole table, along its order."""
+    """Borders that cut the large groups of a table, or the whole table, along its order.
+
+    Attributes:
+        groups: the columns that make a group.
+        key: a row's group and order columns, as one struct that ascends along the order.
+        borders: values of ``key`` as JSON text, in order.
+        large_groups: hashes of the groups that are worth cutting.
+    """
 
     groups: Sequence[str]
-    order: Sequence[SortKey]
-    key_type: T.StructType
+    key: Column
     borders: Sequence[str]
     large_groups: Sequence[int]
 
     @classmethod
     def sample(cls, rows: DataFrame, order: Sequence[SortKey], groups: Sequence[str] = ()) -> "RangeBuckets":
         """Find the borders from a sample whose size depends on the shuffle width, not on the data."""
-        keys = [*map(SortKey, groups), *order]
-        names = [key.name for key in keys]
+        parts = [*map(SortKey, groups), *order]
+        key = F.struct(*[part.ascending(rows.schema[part.name].dataType).alias(f"k{at}") for at, part in enumerate(parts)])
+        group = F.xxhash64(*columns(groups)) if groups else F.lit(0)
+
         bucket_count = min(_BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_BUCKETS)
         size = _SAMPLES_PER_BUCKET * bucket_count
-        sampled = sample_distinct(rows, names, size)
         points = (
-            sampled.orderBy(*[key.order() for key in keys])
+            sample_distinct(rows, [part.name for part in parts], size)
+            .orderBy(*[part.order() for part in parts])
             .limit(size)
-            .select(
-                F.to_json(F.struct(*columns(names)), LOSSLESS_JSON).alias("key"),
-                (F.xxhash64(*columns(groups)) if groups else F.lit(0)).alias("group"),
-            )
+            .select(F.to_json(key, LOSSLESS_JSON).alias("key"), group.alias("group"))
             .collect()
         )
         stride = max(1, -(-len(points) // bucket_count))
         shares = Counter(point.group for point in points)
         return cls(
             groups=groups,
-            order=order,
-            key_type=sampled.schema,
-            borders=[point.key for point in points[stride - 1 : -1 : stride]],
+            key=key,
+            borders=[point.key for point in points[stride - 1 : -1 : stride] if shares[point.group] > stride],
             large_groups=[group for group, share in shares.items() if share > stride],
         )
 
-    def is_cut(self) -> Column:
-        """Whether a row's group is spread over several buckets."""
-        return hash_is_in(columns(self.groups), self.large_groups) if self.groups else F.lit(True)
-
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``BUCKET``, which never falls along a group's order. Small groups lie whole in bucket 0.
+        """Add ``BUCKET``, which never falls along a large group's order and is ``UNCUT`` in all other groups.
 
-        This is a binary search with one projection per level, which keeps it in generated code.
+        This is a binary search with one short projection per level. A higher-order function would be
+        interpreted, and so would generated code that grew too long for the JIT compiler.
         """
         node = F.col(BUCKET)
-        descend = node * 2 + F.when(self._is_after_border(), 1).otherwise(0)
-        rows = rows.withColumn(BUCKET, F.lit(0))
+        rows = rows.withColumns({_KEY: self.key, BUCKET: F.lit(0)})
+        key_type = rows.schema[_KEY].dataType.toNullable()
+        rows = rows.withColumn(_KEY, F.col(_KEY).cast(key_type))
         for level in reversed(range(len(self.borders).bit_length())):
             middles = "[" + ",".join(self.borders[2**level - 1 :: 2 ** (level + 1)]) + "]"
-            border = F.get(F.from_json(F.lit(middles), T.ArrayType(self.key_type), LOSSLESS_JSON), node)
-            rows = rows.withColumn(_BORDER, border).withColumn(BUCKET, descend)
-        # Each level mentions the one before several times. The one-element explode keeps the
-        # optimizer from inlining them all into a filter or join key further up.
-        return rows.drop(_BORDER).withColumn(BUCKET, F.explode(F.array(F.when(self.is_cut(), node).otherwise(0))))
-
-    def _is_after_border(self) -> Column:
-        border = F.col(_BORDER)
-        after = F.lit(False)
-        for key in reversed([*map(SortKey, self.groups), *self.order]):
-            high, low = column(key.name), border[key.name]
-            if key.descending:
-                high, low = low, high
-            after = F.when(high.eqNullSafe(low), after).otherwise(F.coalesce(high > low, low.isNull()))
-        return border.isNotNull() & after
+            border = F.get(F.from_json(F.lit(middles), ArrayType(key_type), LOSSLESS_JSON), node)
+            rows = rows.withColumn(BUCKET, node * 2 + F.when(F.col(_KEY) > border, 1).otherwise(0))
+
+        if self.groups:
+            node = F.when(hash_is_in(columns(self.groups), self.large_groups), node).otherwise(UNCUT)
+        # Each level mentions the one before it twice. The one-element explode keeps the optimizer
+        # from inlining them all into a filter or join key further up.
+        return rows.withColumn(BUCKET, F.explode(F.array(node))).drop(_KEY)

@@ -26,12 +26,13 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, where one key may be very frequent, to ``lookup``, which has few rows per key.
 
-    The result is that of ``rows.join(lookup, on, how)`` for an inner, left, semi or anti join. Hot
-    keys are found in a sample of ``like`` (by default ``rows``), which runs one light job.
+    The result is that of ``rows.join(lookup, on, how)`` for an inner, left, semi or anti join. Unless
+    the lookup is under Spark's broadcast threshold, hot keys are looked for in a sample of ``like``
+    (by default ``rows``), which runs one light job.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
-    hot = hot_key_hashes(rows if like is None else like, on)
+    hot = [] if _will_be_broadcast(lookup) else hot_key_hashes(rows if like is None else like, on)
     if not hot:
         return rows.join(lookup, list(on), how)
 
@@ -45,6 +46,11 @@ def lookup_join(
     return rows.withColumn(_SALT, salt).join(copies, [*on, _SALT], how).drop(_SALT)
 
 
+def _will_be_broadcast(lookup: DataFrame) -> bool:
+    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
     """Hashes of the keys that would each fill more than half of an average shuffle partition."""
     counts = (

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from keystride.functions.names import column, columns
 from keystride.functions.tuples import SortKey
-from keystride.plans.buckets import BUCKET, RangeBuckets
+from keystride.plans.buckets import BUCKET, UNCUT, RangeBuckets
 
 
 @dataclass(frozen=True)
@@ -53,6 +53,15 @@ def greatest_before(value: Column) -> Fold:
     return Fold(value, F.max, F.greatest, exclusive=True)
 
 
+def one_window_key(any_column: Column) -> Column:
+    """A partition key that is the same for all rows, for a window over a table of bounded size.
+
+    Such a window does run in one task. The key only marks that as intended, so that Spark's warning
+    about unpartitioned windows keeps its meaning in the log.
+    """
+    return F.hash(any_column) % 1
+
+
 class OrderedScan:
     """Runs folds along ``order_by``, separately for each value of ``partition_by``.
 
@@ -72,13 +81,14 @@ class OrderedScan:
         inputs = {name: fold.value for name, fold in folds.items()}
         inputs |= {_reset(name): fold.reset for name, fold in _with_reset(folds).items()}
         bucketed = self._buckets.assign(rows.withColumns(inputs))
-        inherited = self._inherited(self._totals(bucketed.where(self._buckets.is_cut()), folds), folds)
-
-        same_bucket = [column(name).eqNullSafe(column(_carried(name))) for name in [*self._groups, BUCKET]]
-        # One row per bucket of a large group: at most twice MAX_BUCKETS, whatever the data.
-        joined = self._within_buckets(bucketed, folds).join(F.broadcast(inherited), reduce(and_, same_bucket), "left")
-        results = {name: _continued(name, fold) for name, fold in folds.items()}
-        return joined.withColumns(results).select(*columns(dict.fromkeys([*rows.columns, *folds])))
+        folded = self._within_buckets(bucketed, folds)
+        if self._buckets.borders:
+            inherited = self._inherited(self._totals(bucketed.where(F.col(BUCKET) != UNCUT), folds), folds)
+            same_bucket = [column(name).eqNullSafe(column(_carried(name))) for name in [*self._groups, BUCKET]]
+            # One row per bucket of a large group: at most twice MAX_BUCKETS, whatever the data.
+            folded = folded.join(F.broadcast(inherited), reduce(and_, same_bucket), "left")
+            folded = folded.withColumns({name: _continued(name, fold) for name, fold in folds.items()})
+        return folded.select(*columns(dict.fromkeys([*rows.columns, *folds])))
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's number within its group, from 1, as a 64-bit integer."""
@@ -116,9 +126,7 @@ class OrderedScan:
 
     def _inherited(self, totals: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
         """One row per bucket: each fold's value at the end of the bucket before it."""
-        # Without groups the totals, at most MAX_BUCKETS rows, share one window. Its key is true for
-        # all of them and only spares the log Spark's warning about unpartitioned windows.
-        groups = columns(self._groups) or [F.col(BUCKET) >= 0]
+        groups = columns(self._groups) or [one_window_key(F.col(BUCKET))]
         earlier = _up_to(Window.partitionBy(*groups).orderBy(BUCKET), 0)
         stretches = {_stretch(name): F.count_if(column(_reset(name))).over(earlier) for name in _with_reset(folds)}
         ends = {}

@@ -6,7 +6,7 @@ from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from uuid import uuid4
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,9 +179,10 @@ def crawl_text_time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_chunk_handler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run Python code that needs each chunk whole and in order; this one takes a SHA-256 of its keys."""
 
-    def checksum(keys: pd.DataFrame) -> pd.DataFrame:
-        text = ",".join(f"{account}:{entry}" for account, entry in keys.to_numpy().tolist())
-        return pd.DataFrame({"key_count": [len(keys)], "checksum": [hashlib.sha256(text.encode()).hexdigest()]})
+    def checksum(keys: pa.Table) -> pa.Table:
+        accounts, entries = (values.to_numpy().tolist() for values in keys.columns)
+        text = ",".join(f"{account}:{entry}" for account, entry in zip(accounts, entries))
+        return pa.table({"key_count": [keys.num_rows], "checksum": [hashlib.sha256(text.encode()).hexdigest()]})
 
     job = Job("checksum keys", WORK_SOURCE, KEY, "app.checksum_keys", CHUNK_SIZE)
     store, result = new_store(spark, "checksums"), "key_count bigint, checksum string"

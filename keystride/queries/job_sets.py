@@ -7,7 +7,7 @@ from keystride.crawl.clock import ManualClock
 from keystride.crawl.handlers import insert_into
 from keystride.crawl.job_set import JobSet
 from keystride.crawl.store import CrawlStore
-from keystride.crawl.tasks import run_due_tasks
+from keystride.crawl.tasks import Workload, run_due_tasks
 from keystride.crawl.waves import Handler, WaveRunner
 from keystride.functions import tuple_text
 from keystride.operators.keys import key_type
@@ -42,8 +42,8 @@ def crawl_queued_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the crawl of every due task in a copy of the queue; return each task's outcome and amount of work."""
     items = read_table(spark, data_dir, "work_items")
     store = copied_store(spark, data_dir, "queued", "crawl_jobs", "crawl_iterations", "crawl_tasks")
-    runner = WaveRunner(store.log, ManualClock(AS_OF))
-    return run_due_tasks(store, items, WORK_SOURCE, KEY, runner, _record_keys(store), throttle=False)
+    workload = Workload(items, WORK_SOURCE, KEY, _record_keys(store))
+    return run_due_tasks(store, [workload], WaveRunner(store.log, ManualClock(AS_OF)), throttle=False)
 
 
 def next_page_per_job(spark: SparkSession, data_dir: str) -> DataFrame:

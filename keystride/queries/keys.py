@@ -36,9 +36,9 @@ def select_aliased(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_tuple(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's key as a typed tuple and as the JSON text in which tuples are logged."""
-    items = _item_keys(spark, data_dir)
-    text = tuple_text.to_text(keys.key_type(items, KEY))
-    return items.select("item_id", tuples.key_tuple(KEY).alias("key_tuple"), text.alias("key_json"))
+    items, key = _item_keys(spark, data_dir), tuples.key_tuple(KEY)
+    text = tuple_text.to_text(key, keys.key_type(items, KEY))
+    return items.select("item_id", key.alias("key_tuple"), text.alias("key_json"))
 
 
 def tuple_compare(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def stream_behind_position(spark: SparkSession, data_dir: str) -> DataFrame:
     items = _replayed(read_table(spark, data_dir, "work_items").select(*ordinals, "arrived_ts"), "arrived_ts", folder)
     follower = ForwardFollower(items, ordinals, "arrived_ts", POSITION_PERIOD, folder)
     follower.follow(_to_the_end(folder))
-    return follower.routed().select("item_id", "event_ts", "route")
+    return follower.routed.read().select("item_id", "event_ts", "route")
 
 
 def stream_counter(spark: SparkSession, data_dir: str) -> DataFrame:

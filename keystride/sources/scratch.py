@@ -28,8 +28,9 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under the shared root."""
-    return f"{shared_root(spark).rstrip('/')}/keystride-{label}-{uuid.uuid4().hex}"
+    """An unused path under the shared root. All those of one Spark application have the same parent."""
+    parent = f"{shared_root(spark).rstrip('/')}/keystride-{spark.sparkContext.applicationId}"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager

@@ -46,10 +46,18 @@ class StoredTable:
     expects to be the table's only writer.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType | None = None, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType | None = None,
+        key: Sequence[str] = (),
+        partition_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
+        self.partition_by = partition_by
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     @property
@@ -65,15 +73,18 @@ class StoredTable:
         """Whether the change with this tag was made."""
         return any(commit.tag == tag for commit in self._commits())
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The rows as they are now. ``where`` is applied in the scan."""
+    def read(self, where: Column | None = None, key_filter: Column | None = None) -> DataFrame:
+        """The rows as they are now, with both filters applied in the scan.
+
+        ``key_filter`` may mention key columns only, and in return prunes the upserts and deletes too.
+        """
         current = self._current_commits()
-        rows = self._scan([commit for commit in current if commit.kind != _DELETE])
-        if where is not None:
-            rows = rows.where(where)
+        where, key_filter = (F.lit(True) if condition is None else condition for condition in (where, key_filter))
+        rows = self._scan([commit for commit in current if commit.kind != _DELETE]).where(where & key_filter)
         hiding = [commit for commit in current[1:] if commit.kind in (_UPSERT, _DELETE)]
         if hiding:
-            hidden = self._scan(hiding).groupBy(*columns(self.key)).agg(F.max(_COMMIT).alias(_HIDDEN_BY))
+            changes = self._scan(hiding).where(key_filter)
+            hidden = changes.groupBy(*columns(self.key)).agg(F.max(_COMMIT).alias(_HIDDEN_BY))
             visible = F.col(_HIDDEN_BY).isNull() | (F.col(_COMMIT) >= F.col(_HIDDEN_BY))
             rows = lookup_join(rows, hidden, self.key, "left").where(visible)
         return rows.select(*columns(self._schema.names))
@@ -133,11 +144,10 @@ class StoredTable:
         number = int(commits[-1].number) + 1 if commits else 1
         commit = _Commit(f"{number:09d}", kind, uuid.uuid4().hex[:12], tag)
         writer = rows.to(self._schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{commit.folder}")
+        writer.parquet(f"{self.path}/{commit.folder}", partitionBy=self.partition_by)
 
     def _commits(self) -> list[_Commit]:
-        literal_path = re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", self.path)
-        file_system, pattern = hadoop_path(self.spark, f"{literal_path}/{_COMMIT}=*/_SUCCESS")
+        file_system, pattern = hadoop_path(self.spark, f"{self.path}/{_COMMIT}=*/_SUCCESS")
         folders = [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ()]
         return sorted(_Commit(*folder.partition("=")[2].split("-", 3)) for folder in folders)
 
@@ -151,13 +161,14 @@ class StoredTable:
         return self.spark.read.parquet(f"{self.path}/{commits[-1].folder}").schema
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        """The rows of these commits, each with the name of its commit, which sorts as their order."""
+        """The rows of these commits, each with the number of its commit."""
         if self._schema is None:
             self._schema = self._stored_schema(commits)
         reader = self.spark.read.schema(StructType([*self._schema, StructField(_COMMIT, StringType())]))
-        if not commits:
-            return reader.parquet()
-        return reader.option("basePath", self.path).parquet(*[f"{self.path}/{commit.folder}" for commit in commits])
+        if commits:
+            reader = reader.option("basePath", self.path)
+        rows = reader.parquet(*[f"{self.path}/{commit.folder}" for commit in commits])
+        return rows.withColumn(_COMMIT, F.substring_index(_COMMIT, "-", 1).cast("int"))
 
 
 def quarantine(rows: DataFrame, table: StoredTable, what: str, tag: str = "") -> int:

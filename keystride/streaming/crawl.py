@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from keystride.functions.names import column, columns
 from keystride.functions.times import period_number
 from keystride.functions.tuples import has_key, key_tuple
 from keystride.plans.joins import lookup_join
-from keystride.sources.scratch import materialize, temporary_folder
 from keystride.sources.stored import StoredTable
 from keystride.streaming.runner import StreamRun, consume, merge_batch
 
@@ -73,52 +71,38 @@ class ForwardFollower:
     are equal in all columns count once.
 
     Attributes:
-        routes: the tables 'processed', 'late' and 'no_key'.
-        position: the keys that the next batch's positions depend on, two at most.
+        routed: the rows, in separate folders by ``route``: 'processed', 'late' or 'no_key'.
+        position: the greatest key before the newest period and within it, which may still go on.
     """
 
     def __init__(self, stream: DataFrame, ordinals: Sequence[str], arrival: str, period: timedelta, folder: str):
-        spark, schema = stream.sparkSession, stream.schema.toNullable()
+        spark, routed_schema = stream.sparkSession, stream.schema.toNullable().add("route", "string")
         self.stream, self.ordinals, self.arrival = stream, list(ordinals), arrival
-        self.routes = {name: StoredTable(spark, f"{folder}/{name}", schema) for name in ("processed", "late", "no_key")}
         self._period = period_number(column(arrival), period).alias("_period")
+        self.routed = StoredTable(spark, f"{folder}/routed", routed_schema, partition_by="route")
         self.position = StoredTable(spark, f"{folder}/position", self._keys(stream).schema.toNullable())
 
     def follow(self, run: StreamRun) -> bool:
         """Route the input that is there."""
         return run.drain(self.stream, self._route)
 
-    def routed(self) -> DataFrame:
-        """All rows so far, each with its ``route``."""
-        parts = [table.read().withColumn("route", F.lit(name)) for name, table in self.routes.items()]
-        return reduce(DataFrame.unionByName, parts)
-
     def _keys(self, rows: DataFrame) -> DataFrame:
         return rows.select(self._period, *columns(self.ordinals))
 
     def _route(self, batch: DataFrame, tag: str) -> None:
-        if self.position.has(tag):
+        arrival = column(self.arrival)
+        first_micros, last_period = batch.agg(F.unix_micros(F.min(arrival)), F.max(self._period)).first()
+        if last_period is None:
             return
-        first_micros = batch.agg(F.unix_micros(F.min(column(self.arrival)))).first()[0]
-        fresh = batch.distinct()
-        for table in self.routes.values():
-            # Copies share their arrival time, so only the very end of earlier batches can hold any.
-            fresh = fresh.subtract(table.read(column(self.arrival) >= F.timestamp_micros(F.lit(first_micros))))
+        # Copies share their arrival time, so only the very end of earlier batches can hold any.
+        seen = self.routed.read(arrival >= F.timestamp_micros(F.lit(first_micros))).drop("route")
+        fresh = batch.distinct().subtract(seen.distinct()).select("*", self._period)
 
+        keys = self._keys(batch).unionByName(self.position.read())
+        placed = lookup_join(fresh, period_positions(keys, self.ordinals, "_period"), ["_period"], "left", like=keys)
         route = F.when(~has_key(self.ordinals), "no_key").when(is_behind(self.ordinals), "late").otherwise("processed")
-        with temporary_folder(batch.sparkSession, "routes") as folder:
-            positions = period_positions(self._keys(batch).unionByName(self.position.read()), self.ordinals, "_period")
-            positions = materialize(positions, f"{folder}/positions")
-            placed = lookup_join(fresh.select("*", self._period), positions, ["_period"], "left", self._keys(batch))
-            routed = materialize(placed.select(*columns(batch.columns), route.alias("_route")), f"{folder}/rows")
-            for name, table in self.routes.items():
-                table.append(routed.where(F.col("_route") == name), tag)
-            self.position.replace(_open_period(positions), tag)
-
-
-def _open_period(positions: DataFrame) -> DataFrame:
-    """The last period may go on in the next batch, so keep both the position before it and after it."""
-    last = positions.orderBy(F.desc("_period")).limit(1)
-    before = F.struct((F.col("_period") - 1).alias("_period"), F.col("before").alias("key"))
-    after = F.struct("_period", F.col("after").alias("key"))
-    return last.select(F.inline(F.array(before, after))).select("_period", "key.*")
+        self.routed.append(placed.withColumn("route", route), tag)
+
+        closed_or_open = F.greatest("_period", F.lit(last_period - 1)).alias("_period")
+        peaks = keys.where(has_key(self.ordinals)).groupBy(closed_or_open).agg(F.max(key_tuple(self.ordinals)).alias("key"))
+        self.position.replace(peaks.select("_period", "key.*"), tag)
