@@ -78,10 +78,10 @@ class Crawler:
     def _run(self, is_meant: Column, what: str, deadline: datetime | None, follow: bool) -> RunReport:
         jobs = self._registrations(is_meant, what)
         source_name = qualified(jobs[0].workset_schema, jobs[0].workset_table)
-        handler = self._handler(qualified(jobs[0].sproc_schema, jobs[0].sproc_name))
+        handler = self.handler(qualified(jobs[0].sproc_schema, jobs[0].sproc_name))
         report = RunReport()
         while True:
-            source = self._source(source_name)
+            source = self.source(source_name)
             is_outdated = self._change_watch(source_name, source) if follow else lambda: False
             done = self._run_on(source, jobs, handler, deadline, is_outdated)
             report = RunReport(
@@ -132,12 +132,14 @@ class Crawler:
             raise ValueError(f"{what} has a chunk size below 1")
         return jobs
 
-    def _handler(self, name: str) -> Handler:
+    def handler(self, name: str) -> Handler:
+        """The handler of this name. Raises LookupError if there is none."""
         if check_alias(name) not in self.handlers:
             raise LookupError(f"there is no handler {name!r}; the known ones are {sorted(self.handlers)}")
         return self.handlers[name]
 
-    def _source(self, name: str) -> DataFrame:
+    def source(self, name: str) -> DataFrame:
+        """The work source of this name as it is now. Raises LookupError if there is none."""
         if name in self.sources:
             source = self.sources[name]
             return source if isinstance(source, DataFrame) else source()
@@ -150,7 +152,7 @@ class Crawler:
     def _change_watch(self, name: str, planned: DataFrame) -> Callable[[], bool]:
         """Tells whether a source has other files than it was planned on. One without files may always have changed."""
         files = set(planned.inputFiles())
-        return lambda: not files or set(self._source(name).inputFiles()) != files
+        return lambda: not files or set(self.source(name).inputFiles()) != files
 
     def _positions(self, jobs: Sequence[Row], source: DataFrame, ordinals: Sequence[str]) -> list[_Position]:
         """Read the jobs' resume points, and log the start boundary of those that run for the first time."""

@@ -4,6 +4,7 @@ import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import Column
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from keystride.crawl.store import CrawlStore, highest_id
 from keystride.functions import tuple_text
 from keystride.functions.names import check_alias
-from keystride.operators.splits import EvenSplit
 from keystride.sources.tables import SCHEMAS, literal_rows
 
 # Thread n of a title is the job named "<title> --- thread #<n>".
@@ -86,14 +86,16 @@ def register(store: CrawlStore, *jobs: Job) -> list[int]:
     return [row["job_id"] for row in rows]
 
 
-def register_threads(store: CrawlStore, job: Job, split: EvenSplit) -> list[int]:
-    """Register ``job``, whose name serves as the title, once for each part of the split."""
-    if split.threads > MAX_THREADS:
-        raise ValueError(f"a title has at most {MAX_THREADS} threads, not {split.threads}")
-    borders = split.borders()
+def register_threads(store: CrawlStore, job: Job, borders: Sequence[Sequence[Any] | None]) -> list[int]:
+    """Register ``job``, whose name serves as the title, once for each range between neighbouring borders.
+
+    ``EvenSplit.borders`` gives such borders. The first and the last may be None, for no limit.
+    """
+    if not 1 <= len(borders) - 1 <= MAX_THREADS:
+        raise ValueError(f"a title has 1 to {MAX_THREADS} threads, not {len(borders) - 1}")
     threads = [
-        replace(job, name=f"{job.name}{THREAD_MARK}{number}", start=borders[number], end=borders[number + 1])
-        for number in range(split.threads)
+        replace(job, name=f"{job.name}{THREAD_MARK}{number}", start=start, end=end)
+        for number, (start, end) in enumerate(pairwise(borders))
     ]
     return register(store, *threads)
 

@@ -8,12 +8,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keystride.crawl.crawler import Crawler
 from keystride.crawl.job_set import JobSet
+from keystride.crawl.jobs import qualified
 from keystride.crawl.store import CrawlStore
 from keystride.crawl.waves import Handler, WaveRunner
+from keystride.functions import tuple_text
 from keystride.plans.joins import lookup_join
 from keystride.sources.tables import literal_rows
 
@@ -51,6 +55,26 @@ def is_running() -> Column:
     return F.col("started_ts").isNotNull() & F.col("ended_ts").isNull()
 
 
+def known_workloads(crawler: Crawler) -> list[Workload]:
+    """One workload for each kind of queued job whose handler and source the crawler knows."""
+    store = crawler.store
+    queued = store.tasks.read(F.col("started_ts").isNull()).select(F.col("crawler_job_id").alias("job_id"))
+    jobs = store.jobs.read().join(queued.distinct(), "job_id")
+    ordinals = tuple_text.strings(F.col("ordinal_columns")).alias("ordinals")
+    kinds = jobs.select("workset_schema", "workset_table", "sproc_schema", "sproc_name", ordinals).distinct()
+    workloads = []
+    for kind in kinds.where(F.col("ordinals").isNotNull()).toLocalIterator():
+        source_name = qualified(kind.workset_schema, kind.workset_table)
+        handler_name = qualified(kind.sproc_schema, kind.sproc_name)
+        try:
+            source, handler = crawler.source(source_name), crawler.handler(handler_name)
+        except (LookupError, ValueError, AnalysisException) as error:
+            logger.warning("some tasks cannot run: %s", error)
+        else:
+            workloads.append(Workload(source, source_name, kind.ordinals, handler, handler_name))
+    return workloads
+
+
 def run_due_tasks(
     store: CrawlStore, workloads: Sequence[Workload], runner: WaveRunner, throttle: bool = True
 ) -> DataFrame:

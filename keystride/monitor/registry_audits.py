@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from keystride.functions import json_values as J
 from keystride.functions import tuple_text
 from keystride.plans.joins import lookup_join
-from keystride.plans.scan import OrderedScan, running_count
+from keystride.plans.scan import Fold, OrderedScan, greatest_before, running_count
 from keystride.sources.scratch import materialize
 
 _SOURCE = ["workset_schema", "workset_table"]
 _WORK = [*_SOURCE, "sproc_schema", "sproc_name", "ordinal_columns"]
+# At one key, ends sort before starts: ranges that merely touch do not overlap.
+_EDGE_ORDER = ["key", "is_start", "job_id"]
 
 
 def resolve_columns(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -75,28 +77,47 @@ def range_overlaps(jobs: DataFrame) -> DataFrame:
     The peers that overlap a job are those that start before it ends, less those that end before it
     starts. Both are running counts over the sorted boundaries, so no pairs of jobs are formed.
     """
+    ranges = _proper_ranges(jobs)
+    overlap = F.sum(F.when(F.col("is_start"), -F.col("ends")).otherwise(F.col("starts"))) - 1
+    overlaps = _swept_edges(ranges).groupBy("job_id", *_WORK).agg(overlap.alias("overlap_count"))
+    peers = ranges.groupBy(*_WORK).agg((F.count("*") - 1).alias("peer_count"))
+    return lookup_join(overlaps, peers, _WORK, like=ranges).select("job_id", "peer_count", "overlap_count")
 
-    def edge(boundary: str, unlimited: str) -> Column:
-        return F.when(F.col(boundary).isNull(), unlimited).otherwise(tuple_text.sort_key(F.col(boundary)))
 
-    ranges = jobs.select(
-        "job_id",
-        *_WORK,
-        edge("boundary_start_tuple", tuple_text.LOWEST_SORT_KEY).alias("start"),
-        edge("boundary_end_tuple", tuple_text.HIGHEST_SORT_KEY).alias("end"),
-    )
-    ranges = materialize(ranges).where(F.col("start") < F.col("end"))
-    # At one key, ends sort before starts: ranges that merely touch do not overlap.
-    edges = ranges.select("job_id", *_WORK, F.posexplode(F.array("end", "start")).alias("side", "key"))
-    is_start = F.col("side") == 1
-    counted = OrderedScan(edges, ["key", "side", "job_id"], _WORK).run(
-        edges, {"starts": running_count(is_start), "ends": running_count(~is_start)}
-    )
-    overlaps = counted.groupBy("job_id", *_WORK).agg(
-        (F.sum(F.when(is_start, -F.col("ends")).otherwise(F.col("starts"))) - 1).alias("overlap_count")
+def range_gaps(jobs: DataFrame) -> DataFrame:
+    """The key ranges that lie between those of jobs doing the same work and that none of them covers.
+
+    A gap runs from the end boundary of ``after_job_id``, excluded, to the start boundary of
+    ``before_job_id``, included, so its two tuples can be registered as they are to close it.
+    """
+    edge = F.struct(*_EDGE_ORDER, "boundary")
+    edges = _swept_edges(_proper_ranges(jobs), previous=greatest_before(edge))
+    is_first_open = F.col("is_start") & (F.col("starts") == F.col("ends") + 1)
+    return edges.where(is_first_open & (F.col("previous.key") < F.col("key"))).select(
+        F.col("previous.job_id").alias("after_job_id"),
+        F.col("job_id").alias("before_job_id"),
+        F.col("previous.boundary").alias("gap_start_tuple"),
+        F.col("boundary").alias("gap_end_tuple"),
     )
-    peers = ranges.groupBy(*_WORK).agg((F.count("*") - 1).alias("peer_count"))
-    return lookup_join(overlaps, peers, _WORK, like=ranges).select("job_id", "peer_count", "overlap_count")
+
+
+def _proper_ranges(jobs: DataFrame) -> DataFrame:
+    """The jobs whose boundaries are null or tuples and whose start is below their end, with both as edges."""
+
+    def edge(name: str, unlimited: str, is_start: bool) -> Column:
+        key = F.when(F.col(name).isNull(), unlimited).otherwise(tuple_text.sort_key(F.col(name)))
+        return F.struct(key.alias("key"), F.lit(is_start).alias("is_start"), F.col(name).alias("boundary"))
+
+    start = edge("boundary_start_tuple", tuple_text.LOWEST_SORT_KEY, is_start=True).alias("start")
+    end = edge("boundary_end_tuple", tuple_text.HIGHEST_SORT_KEY, is_start=False).alias("end")
+    return materialize(jobs.select("job_id", *_WORK, start, end)).where(F.col("start.key") < F.col("end.key"))
+
+
+def _swept_edges(ranges: DataFrame, **more_folds: Fold) -> DataFrame:
+    """Both edges of every range, with the numbers of ``starts`` and ``ends`` among its peers so far."""
+    edges = ranges.select("job_id", *_WORK, F.inline(F.array("start", "end")))
+    counts = {"starts": running_count(F.col("is_start")), "ends": running_count(~F.col("is_start"))}
+    return OrderedScan(edges, _EDGE_ORDER, _WORK).run(edges, counts | more_folds)
 
 
 def _folded(name: Column) -> Column:

@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keystride.functions.names import columns
+from keystride.functions.numbers import ceil_div
 from keystride.functions.tuples import Operands, has_key, in_key_range, key_tuple
 from keystride.plans.joins import lookup_join
+from keystride.plans.scan import OrderedScan
+from keystride.sources.scratch import materialize
 
 
 def key_type(source: DataFrame, ordinals: Sequence[str]) -> StructType:
@@ -43,6 +46,50 @@ def next_page(
     return numbered.select(position.alias("page_pos"), "key.*", (position == F.col("key_count")).alias("is_last"))
 
 
+def with_chunks(keys: DataFrame, ordinals: Sequence[str], chunk_size: int, like: DataFrame) -> DataFrame:
+    """Add ``chunk_num``, from 1, to a table with one row per key. For ``like`` see ``OrderedScan``."""
+    numbered = OrderedScan(like, ordinals).number(keys, "chunk_num")
+    return numbered.withColumn("chunk_num", ceil_div(F.col("chunk_num"), chunk_size))
+
+
+def chunk_bounds(source: DataFrame, ordinals: Sequence[str], chunk_size: int) -> DataFrame:
+    """The chunks that a crawl would make, without running it: their ``first`` and ``last`` key, keys and rows."""
+    rows = keyed_rows(source, ordinals)
+    counted = rows.groupBy(*columns(ordinals)).agg(F.count("*").alias("_rows"))
+    return (
+        with_chunks(counted, ordinals, chunk_size, like=rows)
+        .groupBy("chunk_num")
+        .agg(*_key_span(ordinals), F.count("*").alias("key_count"), F.sum("_rows").alias("row_count"))
+    )
+
+
+def drift_by_chunk(expected: DataFrame, target: DataFrame, ordinals: Sequence[str], chunk_size: int) -> DataFrame:
+    """Compare a target with what it should hold, chunk by chunk over the keys of both; each has one row per key.
+
+    Keys are ``missing`` from the target, ``orphaned`` in it, or ``stale`` if another column of
+    ``expected`` differs. A chunk's ``first`` and ``last`` key bound the crawl that would repair it.
+    """
+    values = key_tuple([name for name in expected.columns if name not in ordinals])
+    wanted = expected.where(has_key(ordinals)).select(*columns(ordinals), values.alias("_wanted"))
+    stored = target.where(has_key(ordinals)).select(*columns(ordinals), values.alias("_stored"))
+    faults = {
+        "missing": F.col("_stored").isNull(),
+        "stale": F.col("_wanted") != F.col("_stored"),
+        "orphaned": F.col("_wanted").isNull(),
+    }
+    compared = materialize(wanted.join(stored, list(ordinals), "full").withColumns(faults).drop("_wanted", "_stored"))
+    counts = [F.count_if(fault).alias(f"{fault}_keys") for fault in faults]
+    return (
+        with_chunks(compared, ordinals, chunk_size, like=compared)
+        .groupBy("chunk_num")
+        .agg(*_key_span(ordinals), F.count("*").alias("key_count"), *counts)
+    )
+
+
+def _key_span(ordinals: Sequence[str]) -> list[Column]:
+    return [F.min(key_tuple(ordinals)).alias("first"), F.max(key_tuple(ordinals)).alias("last")]
+
+
 def missed_rows(source: DataFrame, target: DataFrame, ordinals: Sequence[str]) -> DataFrame:
     """The source rows whose key is not in the target. A row with a null ordinal is always among them."""
     return lookup_join(source, distinct_keys(target, ordinals), ordinals, "left_anti")

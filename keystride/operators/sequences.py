@@ -12,7 +12,7 @@ from keystride.plans.scan import OrderedScan, greatest_before
 from keystride.session import shuffle_partitions
 
 # Widths, in bits, of the standard sequences: 0..1, 0..15, 0..255 and 0..65535.
-BOOL, NIBBLE, TINY, SMALL = 1, 4, 8, 16
+STANDARD_BITS = {"bool": 1, "nibble": 4, "tiny": 8, "small": 16}
 
 # A range is cut into ever shorter blocks of these lengths before single numbers are made.
 _BLOCK_LENGTHS = (2**28, 2**13)

@@ -21,7 +21,7 @@ from keystride.functions import tuple_text
 from keystride.functions.numbers import exact_sum
 from keystride.functions.times import utc_date
 from keystride.operators.keys import distinct_keys, key_type, keyed_rows, missed_rows
-from keystride.operators.splits import EvenSplit
+from keystride.operators.splits import EvenSplit, balanced_splits
 from keystride.plans.joins import lookup_join
 from keystride.queries.shared import (
     AS_OF,
@@ -32,6 +32,7 @@ from keystride.queries.shared import (
     THREAD_CHUNK_SIZE,
     THREADS,
     WORK_SOURCE,
+    key_columns,
     new_store,
     with_product,
 )
@@ -115,8 +116,8 @@ def crawl_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = target.read().groupBy("iteration_num")
     stored = stored.agg(F.min(key).alias("first"), F.max(key).alias("last"), F.count("*").alias("target_rows"))
     logged = store.log.read().groupBy("iteration_num").agg(F.count("*").alias("log_rows"))
-    ends = [F.col(end)[name].alias(f"{end}_{name}") for end in ("first", "last") for name in KEY]
-    return stored.join(logged, "iteration_num", "full").select("iteration_num", *ends, "target_rows", "log_rows")
+    chunks = stored.join(logged, "iteration_num", "full")
+    return chunks.select("iteration_num", *key_columns("first", "last"), "target_rows", "log_rows")
 
 
 def crawl_boundary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,12 +147,29 @@ def crawl_parallel(spark: SparkSession, data_dir: str) -> DataFrame:
     items, store = read_table(spark, data_dir, "work_items"), new_store(spark, "parallel")
     target, handler = _product_target(store)
     job = replace(PRODUCT_JOB, chunk_size=THREAD_CHUNK_SIZE)
-    job_ids = register_threads(store, job, EvenSplit.covering(items, KEY, THREADS))
+    job_ids = register_threads(store, job, EvenSplit.covering(items, KEY, THREADS).borders())
     _crawler(store, job, items, handler).run_threads(job.name)
     thread_num = (F.col("job_id") - job_ids[0]).cast("int").alias("thread_num")
     return target.read().select(*KEY, "product", thread_num, "iteration_num")
 
 
+def crawl_balanced_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl with up to eight threads whose boundaries give them equally many keys; show what each logged.
+
+    The outer threads are left unbounded, so that later runs also reach new keys beyond the last one.
+    """
+    items, store = read_table(spark, data_dir, "work_items"), new_store(spark, "balanced")
+    job = replace(PRODUCT_JOB, chunk_size=THREAD_CHUNK_SIZE)
+    ends = sorted(tuple(share.end) for share in balanced_splits(items, KEY, THREADS).collect())
+    job_ids = register_threads(store, job, [None, *ends[:-1], None])
+    _crawler(store, job, items, _product_target(store)[1]).run_threads(job.name)
+    return (
+        store.log.read(F.col("key_count") > 0)
+        .groupBy((F.col("job_id") - job_ids[0]).cast("int").alias("thread_num"))
+        .agg(F.sum("key_count").alias("key_count"), F.count("*").alias("chunk_count"))
+    )
+
+
 def crawl_daily_forward_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl by event time once per day of arrivals, and count the late rows that each night's run misses."""
     ordinals = ("event_ts", "item_id")
@@ -327,5 +345,4 @@ def _run_about_half(store: CrawlStore, job: Job, source: DataFrame, handler: Han
 def _typed_log(store: CrawlStore, job: Job, source: DataFrame) -> DataFrame:
     """The store's log with each chunk's last key as typed ``last_<ordinal>`` columns."""
     last = tuple_text.to_struct(F.col("chunk_last_tuple"), key_type(source, job.ordinals))
-    log = store.log.read().withColumn("last", last)
-    return log.withColumns({f"last_{name}": F.col("last")[name] for name in job.ordinals})
+    return store.log.read().withColumn("last", last).select("*", *key_columns("last", ordinals=job.ordinals))

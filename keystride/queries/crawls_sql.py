@@ -1,6 +1,7 @@
 """What the jobs in ``crawls`` must return, in DuckDB SQL."""
 
 from keystride.queries.shared_sql import KEYS, NEWEST, PRODUCT, THREAD_KEYS, after, chunk_of
+from keystride.queries.splits_sql import BALANCED_SPLITS
 
 _KEY = "ordinal1, ordinal2"
 _CHUNKED = f"{KEYS}, chunked AS (SELECT *, {chunk_of(_KEY)} AS iteration_num FROM keys)"
@@ -45,6 +46,8 @@ WITH {THREAD_KEYS}
 SELECT {_KEY}, {PRODUCT} AS product, thread_num, {chunk_of(_KEY, 80, "PARTITION BY thread_num")} + 1 AS iteration_num
 FROM thread_keys"""
 
+CRAWL_BALANCED_THREADS = f"SELECT thread_num, key_count, (key_count + 79) // 80 AS chunk_count FROM ({BALANCED_SPLITS})"
+
 CRAWL_DAILY_FORWARD_ONLY = """
 WITH arrivals AS (
     SELECT DISTINCT make_timestamp(epoch_us(arrived_ts))::DATE AS run_date, {'ts': event_ts, 'id': item_id} AS key

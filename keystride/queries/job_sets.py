@@ -11,7 +11,7 @@ from keystride.crawl.tasks import Workload, run_due_tasks
 from keystride.crawl.waves import Handler, WaveRunner
 from keystride.functions import tuple_text
 from keystride.operators.keys import key_type
-from keystride.queries.shared import AS_OF, KEY, WORK_SOURCE, copied_store
+from keystride.queries.shared import AS_OF, KEY, WORK_SOURCE, copied_store, key_columns
 from keystride.sources.stored import quarantine
 from keystride.sources.tables import read_table
 
@@ -28,13 +28,7 @@ def crawl_registered_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         store.log.read(F.col("key_count").isNotNull())
         .withColumn("last", tuple_text.to_struct(F.col("chunk_last_tuple"), key_type(items, KEY)))
-        .select(
-            "job_id",
-            "iteration_num",
-            "resume_iteration_num",
-            *[F.col("last")[name].alias(f"last_{name}") for name in KEY],
-            "key_count",
-        )
+        .select("job_id", "iteration_num", "resume_iteration_num", *key_columns("last"), "key_count")
     )
 
 

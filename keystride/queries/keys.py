@@ -9,7 +9,7 @@ from keystride.operators.projection import aliased, existing_columns
 from keystride.operators.sequences import gaps
 from keystride.plans.joins import lookup_join
 from keystride.plans.scan import OrderedScan
-from keystride.queries.shared import CHUNK_SIZE, END, KEY, START
+from keystride.queries.shared import CHUNK_SIZE, END, KEY, START, key_columns
 from keystride.sources.tables import read_table
 
 
@@ -80,6 +80,21 @@ def missed_work(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.missed_rows(items, targets, KEY).select("item_id", *KEY, "amount", "arrived_ts")
 
 
+def chunk_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the crawl: every chunk's first and last key, and how many keys and rows it would handle."""
+    chunks = keys.chunk_bounds(read_table(spark, data_dir, "work_items"), KEY, CHUNK_SIZE)
+    return chunks.select("chunk_num", *key_columns("first", "last"), "key_count", "row_count")
+
+
+def target_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where work_targets differs from the newest source rows: missing, stale and orphaned keys per chunk."""
+    items, targets = read_table(spark, data_dir, "work_items"), read_table(spark, data_dir, "work_targets")
+    newest = items.groupBy(*KEY).agg(F.max_by("amount", F.struct("arrived_ts", "item_id")).alias("amount"))
+    return keys.drift_by_chunk(newest, targets, KEY, CHUNK_SIZE).select(
+        "chunk_num", *key_columns("first", "last"), "key_count", "missing_keys", "stale_keys", "orphaned_keys"
+    )
+
+
 def key_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of entry numbers that are missing within each account."""
     return gaps(read_table(spark, data_dir, "work_items"), ["ordinal1"], "ordinal2")

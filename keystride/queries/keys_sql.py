@@ -1,6 +1,6 @@
 """What the jobs in ``keys`` must return, in DuckDB SQL."""
 
-from keystride.queries.shared_sql import KEYS, after
+from keystride.queries.shared_sql import KEYS, NEWEST, after, chunk_of
 
 _IN_RANGE = f"{after(10000, 200)} AND NOT {after(10100, 100)}"
 
@@ -43,6 +43,23 @@ FROM page"""
 MISSED_WORK = """
 SELECT item_id, ordinal1, ordinal2, amount, arrived_ts FROM work_items ANTI JOIN work_targets USING (ordinal1, ordinal2)"""
 
+_CHUNK_SPAN = """chunk_num, min([ordinal1, ordinal2])[1] AS first_ordinal1, min([ordinal1, ordinal2])[2] AS first_ordinal2,
+    max([ordinal1, ordinal2])[1] AS last_ordinal1, max([ordinal1, ordinal2])[2] AS last_ordinal2, count(*) AS key_count"""
+
+CHUNK_BOUNDARIES = f"""
+WITH {NEWEST}, chunked AS (SELECT *, {chunk_of("ordinal1, ordinal2")} AS chunk_num FROM newest)
+SELECT {_CHUNK_SPAN}, sum(row_count)::BIGINT AS row_count FROM chunked GROUP BY chunk_num"""
+
+TARGET_DRIFT = f"""
+WITH {NEWEST}, chunked AS (
+    SELECT ordinal1, ordinal2, item_id, written_ts, n.amount IS DISTINCT FROM t.amount AS differs,
+        {chunk_of("ordinal1, ordinal2")} AS chunk_num
+    FROM newest n FULL JOIN work_targets t USING (ordinal1, ordinal2))
+SELECT {_CHUNK_SPAN}, count(*) FILTER (written_ts IS NULL) AS missing_keys,
+    count(item_id) FILTER (written_ts IS NOT NULL AND differs) AS stale_keys,
+    count(*) FILTER (item_id IS NULL) AS orphaned_keys
+FROM chunked GROUP BY chunk_num"""
+
 KEY_GAPS = f"""
 WITH {KEYS}, paired AS (SELECT *, lag(ordinal2::HUGEINT) OVER (PARTITION BY ordinal1 ORDER BY ordinal2) AS below FROM keys)
 SELECT ordinal1, (below + 1)::BIGINT AS gap_first, ordinal2 - 1 AS gap_last,

@@ -88,6 +88,11 @@ def job_range_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry_audits.range_overlaps(_jobs(spark, data_dir))
 
 
+def job_range_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key ranges that jobs doing the same work leave uncovered between them."""
+    return registry_audits.range_gaps(_jobs(spark, data_dir))
+
+
 def chunk_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn chunk times from the earlier log, store the model, and return its predictions for the later log."""
     store = new_store(spark, "duration-model")

@@ -153,11 +153,21 @@ SELECT job_id, known IS NOT NULL AS source_exists,
     coalesce([n.name FOR n IN names IF n.found IS NULL], []) AS missing_columns
 FROM matched"""
 
-JOB_RANGE_OVERLAPS = f"""
-WITH ranges AS MATERIALIZED (
-    SELECT job_id, [workset_schema, workset_table, sproc_schema, sproc_name, ordinal_columns] AS work,
+_RANGES = f"""ranges AS MATERIALIZED (
+    SELECT *, [workset_schema, workset_table, sproc_schema, sproc_name, ordinal_columns] AS work,
         if(boundary_start_tuple IS NULL, [''], {comparable("boundary_start_tuple")}) AS s,
         if(boundary_end_tuple IS NULL, ['2'], {comparable("boundary_end_tuple")}) AS e
-    FROM crawl_jobs)
+    FROM crawl_jobs)"""
+
+JOB_RANGE_GAPS = f"""
+WITH {_RANGES}, proper AS (SELECT * FROM ranges WHERE s < e)
+SELECT DISTINCT ON (work, b.s) a.job_id AS after_job_id, b.job_id AS before_job_id,
+    a.boundary_end_tuple AS gap_start_tuple, b.boundary_start_tuple AS gap_end_tuple
+FROM proper a JOIN proper b USING (work)
+WHERE a.e < b.s AND NOT EXISTS (SELECT 1 FROM proper c WHERE c.work = b.work AND c.s < b.s AND c.e >= b.s)
+ORDER BY b.job_id, a.e DESC, a.job_id DESC"""
+
+JOB_RANGE_OVERLAPS = f"""
+WITH {_RANGES}
 SELECT a.job_id, count(*) - 1 AS peer_count, count(*) FILTER (a.s < b.e AND b.s < a.e) - 1 AS overlap_count
 FROM ranges a JOIN ranges b USING (work) WHERE a.s < a.e AND b.s < b.e GROUP BY a.job_id"""

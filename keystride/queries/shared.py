@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystride.crawl.store import CrawlStore
@@ -44,6 +44,11 @@ def new_table(spark: SparkSession, label: str, schema: str | None = None, key: S
     return StoredTable(spark, new_folder(spark, label), schema, key)
 
 
+def key_columns(*structs: str, ordinals: Sequence[str] = KEY) -> list[Column]:
+    """Key structs as plain columns: ``last`` gives ``last_ordinal1`` and ``last_ordinal2``."""
+    return [F.col(struct)[name].alias(f"{struct}_{name}") for struct in structs for name in ordinals]
+
+
 def with_product(keys: DataFrame) -> DataFrame:
     """The sample work for a key: the exact product of its two ordinals."""
     return keys.withColumn("product", exact_product(F.col("ordinal1"), F.col("ordinal2")))

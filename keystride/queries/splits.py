@@ -1,10 +1,9 @@
 """Sizing a crawl of work_items and sharing it out among threads."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keystride.operators import estimates, splits
-from keystride.queries.shared import CHUNK_SIZE, KEY, THREAD_CHUNK_SIZE, THREADS
+from keystride.queries.shared import CHUNK_SIZE, KEY, THREAD_CHUNK_SIZE, THREADS, key_columns
 from keystride.sources.tables import read_table
 
 WORKER_SHARES = 64
@@ -20,8 +19,7 @@ def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boundaries that give eight threads equally many keys, however skewed the accounts are."""
     shares = splits.balanced_splits(read_table(spark, data_dir, "work_items"), KEY, THREADS)
-    boundaries = [F.col(side)[name].alias(f"{side}_{name}") for side in ("start", "end") for name in KEY]
-    return shares.select("thread_num", *boundaries, "key_count")
+    return shares.select("thread_num", *key_columns("start", "end"), "key_count")
 
 
 def split_until_even(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # HotSpot does not compile longer methods; Spark's plain operators are faster than interpreting them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Waves and stream batches repeat the same plans; the default cache of 100 classes is too small to keep them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # INT96, Spark's default, carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (

@@ -1,14 +1,35 @@
-"""Comparing Spark results with expected rows, and reading plans."""
+"""Building small frames, comparing results with expected rows, and reading plans."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from keystride.sources.tables import SCHEMAS
+from keystride.sources.tables import SCHEMAS, literal_rows
+
+
+def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of tuples."""
+    names = StructType.fromDDL(schema).names
+    return literal_rows(spark, [dict(zip(names, row)) for row in rows], schema)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -22,8 +43,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
-    """All rows as tuples, with timestamps in UTC, in a fixed order."""
-    return _in_order(_tuples(frame.toArrow()))
+    """All rows as tuples, with timestamps in UTC."""
+    return _tuples(frame.toArrow())
 
 
 def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
@@ -38,9 +59,9 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     _assert_equal(_tuples(found), _tuples(expected))
 
 
-def plan_of(frame: DataFrame) -> str:
-    """The physical plan as formatted text."""
-    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` would print."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
 
 
 def _described(schema: pa.Schema) -> list[tuple[str, str]]:
