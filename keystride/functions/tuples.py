@@ -114,7 +114,7 @@ def _mirrored(value: Column, data_type: T.DataType) -> Column:
         case T.TimestampType():
             return -F.unix_micros(value)
         case T.TimestampNTZType():
-            return F.timestamp_diff("MICROSECOND", value, F.lit("1970-01-01").cast(data_type))
+            return (F.lit("1970-01-01").cast(data_type) - value).cast("decimal(20,6)")
     raise TypeError(f"a column of type {data_type.simpleString()} cannot be taken in descending order")
 
 
