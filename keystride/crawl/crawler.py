@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from keystride.crawl.clock import Clock
 from keystride.crawl.jobs import MAX_THREADS, THREAD_MARK, qualified
+from keystride.crawl.plan import RESERVED_NAMES, STRETCH_SCHEMA, Plan
 from keystride.crawl.store import CrawlStore, latest_iterations
-from keystride.crawl.waves import RESERVED_NAMES, Handler, RunReport, WaveRunner
+from keystride.crawl.waves import Handler, RunReport, WaveRunner
 from keystride.functions import tuple_text
-from keystride.functions.names import check_alias, columns
+from keystride.functions.names import check_alias, column
 from keystride.functions.tuples import any_of, has_key, in_key_range
-from keystride.operators.keys import key_type, keyed_rows
+from keystride.operators.keys import key_type
 from keystride.operators.projection import resolve_name
-from keystride.plans.scan import OrderedScan
-from keystride.sources.scratch import materialize, temporary_folder
+from keystride.plans.ranking import Ranking
+from keystride.sources.scratch import temporary_folder
 from keystride.sources.tables import literal_rows
 
 logger = logging.getLogger(__name__)
@@ -30,10 +31,11 @@ Source = DataFrame | Callable[[], DataFrame]
 
 @dataclass(frozen=True)
 class _Position:
-    """Where a job stands at the start of a run."""
+    """Where a job stands at the start of a run: which keys are ahead of it, and which of those are pending."""
 
     job: Row
     last_iteration_num: int | None
+    is_ahead: Column
     is_pending: Column
 
 
@@ -110,13 +112,9 @@ class Crawler:
         positions = self._positions(jobs, source, ordinals)
         if deadline is not None and started > deadline.astimezone(UTC):
             return RunReport()
-        with temporary_folder(self.store.spark, "keys") as folder:
-            is_wanted = ~has_key(ordinals) | any_of([position.is_pending for position in positions])
-            counted = source.where(is_wanted).groupBy(*columns(ordinals)).agg(F.count("*").alias("_rows"))
-            counted = materialize(counted, f"{folder}/keys")
-            null_key_rows = counted.where(~has_key(ordinals)).agg(F.sum("_rows")).first()[0] or 0
-            plan = _plan(keyed_rows(counted, ordinals), positions, deadline)
-            done = self.runner.run(plan, source, ordinals, handler, started, is_outdated)
+        with temporary_folder(self.store.spark, "plan") as folder:
+            plan, null_key_rows = _plan(source, ordinals, positions, deadline, folder)
+            done = self.runner.run(plan, handler, started, is_outdated)
         return replace(done, null_key_rows=null_key_rows)
 
     def _registrations(self, is_meant: Column, what: str) -> list[Row]:
@@ -168,13 +166,14 @@ class Crawler:
             start, end, last = (
                 tuple_text.to_literals(text, key) for text in (job.boundary_start_tuple, job.boundary_end_tuple, last)
             )
-            position = _Position(job, number, in_key_range(ordinals, start, end) & in_key_range(ordinals, last))
             if number is None and start is not None:
                 first_rows.append({"job_id": job.job_id, "chunk_last_tuple": job.boundary_start_tuple})
-                position = replace(position, last_iteration_num=1)
-            positions.append(position)
+                number = 1
+            is_ahead = in_key_range(ordinals, start) & in_key_range(ordinals, last)
+            positions.append(_Position(job, number, is_ahead, is_ahead & in_key_range(ordinals, end=end)))
         if first_rows:
-            self.runner.log_boundaries(literal_rows(self.store.spark, first_rows, "job_id long, chunk_last_tuple string"))
+            starts = literal_rows(self.store.spark, first_rows, "job_id long, chunk_last_tuple string")
+            self.runner.log_boundaries(starts.coalesce(1))
         return positions
 
 
@@ -191,28 +190,44 @@ def check_ordinals(source: DataFrame, names: Sequence[str]) -> list[str]:
             raise ValueError(f"the ordinal {name!r} is listed twice")
         if found.lower() in RESERVED_NAMES:
             raise ValueError(f"rename the ordinal {name!r} in a view; a crawl uses that name")
-        if not isinstance(source.schema[found].dataType, tuple_text.KEY_TYPES):
-            raise ValueError(f"the ordinal {name!r} is a {source.schema[found].dataType.simpleString()}, which no key can hold")
+        if not isinstance(data_type := source.schema[found].dataType, tuple_text.KEY_TYPES):
+            raise ValueError(f"the ordinal {name!r} is a {data_type.simpleString()}, which no key can hold")
         ordinals.append(found)
     return ordinals
 
 
-def _plan(keys: DataFrame, positions: Sequence[_Position], deadline: datetime | None) -> DataFrame:
-    """Give each distinct key to the jobs for which it is pending, and number every job's keys."""
-    ordinals = keys.columns
-    slots = F.array(*[F.when(position.is_pending, slot) for slot, position in enumerate(positions)])
-    owned = keys.withColumn("_slot", F.explode(slots)).where(F.col("_slot").isNotNull())
-    numbered = OrderedScan(owned, ordinals, ["_slot"]).number(owned, "_number")
-
-    def setting(values: Sequence[object], data_type: str) -> Column:
-        return F.array(*[F.lit(value).cast(data_type) for value in values])[F.col("_slot")]
-
-    return numbered.select(
-        *columns(ordinals),
-        (F.col("_number") - 1).alias("key_index"),
-        setting([position.job.job_id for position in positions], "long").alias("job_id"),
-        setting([position.last_iteration_num for position in positions], "long").alias("last_iteration_num"),
-        setting([position.job.chunk_min for position in positions], "long").alias("chunk_size"),
-        setting([position.job.throttle_secs for position in positions], "double").alias("throttle_secs"),
-        F.lit(deadline).cast("timestamp").alias("deadline_ts"),
+def _plan(
+    source: DataFrame, ordinals: Sequence[str], positions: Sequence[_Position], deadline: datetime | None, folder: str
+) -> tuple[Plan, int]:
+    """Rank the keys that are pending for any of the jobs, and count the rows that have a null ordinal.
+
+    Those rows collapse into one key that is all null. It sorts first and lies in no job's stretch.
+    """
+    is_keyed = has_key(ordinals)
+    keys = (
+        source.where(~is_keyed | any_of([position.is_pending for position in positions]))
+        .groupBy(*[F.when(is_keyed, column(name)).alias(name) for name in ordinals])
+        .agg(F.count_if(~is_keyed).alias("_null_key_rows"))
     )
+    behind = [~(is_keyed & position.is_ahead) for position in positions]
+    pending = [is_keyed & position.is_pending for position in positions]
+    tally = [F.col("_null_key_rows"), *[condition.cast("long") for condition in behind + pending]]
+    ranking = Ranking(keys, ordinals, f"{folder}/keys", tally)
+    null_key_rows, *counts = ranking.totals
+    behind_counts, pending_counts = counts[: len(positions)], counts[len(positions) :]
+
+    rows = [
+        {
+            "job_id": position.job.job_id,
+            "first_rank": keys_behind + 1,
+            "key_count": key_count,
+            "chunk_size": position.job.chunk_min,
+            "chunks_before": 0,
+            "last_iteration_num": position.last_iteration_num,
+            "throttle_secs": position.job.throttle_secs,
+            "deadline_ts": deadline and deadline.astimezone(UTC),
+        }
+        for position, keys_behind, key_count in zip(positions, behind_counts, pending_counts)
+    ]
+    stretches = literal_rows(source.sparkSession, rows, STRETCH_SCHEMA)
+    return Plan(source, ordinals, ranking.rows, stretches, sum(pending_counts), folder), null_key_rows

@@ -9,13 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from keystride.crawl.plan import Plan
 from keystride.crawl.waves import Handler, WaveRunner
 from keystride.functions.names import column, columns
 from keystride.functions.numbers import ceil_div
 from keystride.functions.tuples import has_key, key_tuple
 from keystride.plans.joins import lookup_join
-from keystride.plans.scan import OrderedScan, one_window_key
-from keystride.sources.scratch import materialize
+from keystride.plans.ranking import RANK, Ranking
+from keystride.plans.scan import one_window_key
+from keystride.sources.scratch import materialize, temporary_folder
 
 
 def period_positions(rows: DataFrame, ordinals: Sequence[str], period: str) -> DataFrame:
@@ -54,31 +56,38 @@ def run_periods(
     if runner.log.exists() and not runner.log.read(F.col("job_id") == job_id).isEmpty():
         raise ValueError(f"job {job_id} has a log; go on with a normal run, or reset it first")
     arrivals = source.where(has_key(ordinals)).select(*columns([period, *ordinals]))
-    positions = materialize(period_positions(arrivals, ordinals, period))
-    placed = lookup_join(arrivals.distinct(), positions, [period], like=arrivals)
-    keys = materialize(placed.select(*columns(arrivals.columns), is_behind(ordinals).alias("_behind")))
+    with temporary_folder(source.sparkSession, "plan") as folder:
+        ranking = Ranking(arrivals.distinct(), arrivals.columns, f"{folder}/keys")
+        runs = materialize(_runs(ranking.rows(), ordinals, period, chunk_size))
+        stretches = runs.select(
+            F.lit(job_id).cast("long").alias("job_id"),
+            "first_rank",
+            "key_count",
+            F.lit(chunk_size).alias("chunk_size"),
+            (F.col("last_iteration_num") - F.col("chunk_count")).alias("chunks_before"),
+            F.lit(None).cast("long").alias("last_iteration_num"),
+            F.lit(0.0).alias("throttle_secs"),
+            F.lit(None).cast("timestamp").alias("deadline_ts"),
+        )
+        key_count = runs.agg(F.sum("key_count")).first()[0] or 0
+        runner.run(Plan(source, ordinals, ranking.rows, stretches, key_count, folder), handler)
+    return runs.drop("first_rank")
 
-    behind = F.col("_behind")
-    counts = keys.groupBy(column(period)).agg(
-        F.count_if(~behind).alias("key_count"),
-        ceil_div(F.count_if(~behind), chunk_size).alias("chunk_count"),
-        F.count_if(behind).alias("skipped_count"),
-    )
-    runs = counts.withColumn("last_iteration_num", F.sum("chunk_count").over(_periods_up_to(period, 0)))
-    runs = materialize(runs.join(positions.drop("before"), period))
 
-    handled = keys.where(~behind)
-    numbered = OrderedScan(handled, ordinals, [period]).number(handled, "_number")
-    offsets = runs.select(column(period), ((F.col("last_iteration_num") - F.col("chunk_count")) * chunk_size).alias("_offset"))
-    plan = lookup_join(numbered, offsets, [period], like=handled).withColumns(
-        {
-            "key_index": F.col("_offset") + F.col("_number") - 1,
-            "job_id": F.lit(job_id).cast("long"),
-            "last_iteration_num": F.lit(None).cast("long"),
-            "chunk_size": F.lit(chunk_size),
-            "throttle_secs": F.lit(0.0),
-            "deadline_ts": F.lit(None).cast("timestamp"),
-        }
+def _runs(keys: DataFrame, ordinals: Sequence[str], period: str, chunk_size: int) -> DataFrame:
+    """One row per period, from keys ranked by period and key. The keys it handles are its last ones."""
+    peaks = keys.groupBy(column(period)).agg(*[F.max_by(column(name), RANK).alias(name) for name in ordinals])
+    positions = materialize(period_positions(peaks, ordinals, period))
+    behind = is_behind(ordinals)
+    return (
+        lookup_join(keys, positions.drop("after"), [period])
+        .groupBy(column(period))
+        .agg(
+            F.min(F.when(~behind, F.col(RANK))).alias("first_rank"),
+            F.count_if(~behind).alias("key_count"),
+            ceil_div(F.count_if(~behind), chunk_size).alias("chunk_count"),
+            F.count_if(behind).alias("skipped_count"),
+        )
+        .withColumn("last_iteration_num", F.sum("chunk_count").over(_periods_up_to(period, 0)))
+        .join(positions.drop("before"), period)
     )
-    runner.run(plan, source, ordinals, handler)
-    return runs

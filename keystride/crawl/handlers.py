@@ -6,7 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keystride.crawl.waves import Handler, Wave
+from keystride.crawl.plan import Wave
+from keystride.crawl.waves import Handler
 from keystride.functions.names import column, columns
 from keystride.functions.tuples import key_tuple
 from keystride.sources.stored import StoredTable
@@ -17,7 +18,7 @@ def insert_into(target: StoredTable, result: Callable[[Wave], DataFrame] = lambd
 
     The result must keep the ordinals, by which the look into the target is pruned.
     """
-    return lambda wave: target.insert_new(result(wave), within=wave.scope)
+    return lambda wave: target.insert_new(result(wave), within=wave.scope if target.exists() else None)
 
 
 def per_chunk(target: StoredTable, work: Callable[[pa.Table], pa.Table], schema: str) -> Handler:

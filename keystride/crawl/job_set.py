@@ -3,7 +3,7 @@
 There may be millions of jobs, with ranges that overlap and that are anything from empty to the
 whole source. Joining ranges to keys would compare every pair. Instead the keys are ranked once,
 with the jobs' limits sorted in among them, which turns each job into an interval of ranks: counts
-become subtractions, and a job's keys an equi-join on rank.
+become subtractions, and a job's keys an equi-join on blocks of ranks.
 """
 
 from collections.abc import Sequence
@@ -14,18 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keystride.crawl.crawler import check_ordinals
+from keystride.crawl.plan import Plan, keys_in_ranges
 from keystride.crawl.store import latest_iterations
-from keystride.crawl.waves import PLAN_SETTINGS, Handler, RunReport, WaveRunner
+from keystride.crawl.waves import Handler, RunReport, WaveRunner
 from keystride.functions import tuple_text
 from keystride.functions.names import columns
-from keystride.functions.numbers import ceil_div, div
+from keystride.functions.numbers import ceil_div
 from keystride.operators.keys import distinct_keys, key_type, keyed_rows
-from keystride.operators.sequences import expand_ranges
+from keystride.plans.ranking import RANK, in_spans
 from keystride.plans.scan import OrderedScan, running_count, running_sum
-from keystride.sources.scratch import materialize
-
-# A plan is written in runs of this many keys of one job, so that a task touches few waves.
-_PLAN_RUN_KEYS = 2**20
+from keystride.sources.scratch import materialize, temporary_folder
 
 
 @dataclass(frozen=True)
@@ -98,8 +96,11 @@ class JobSet:
 
     def next_pages(self) -> DataFrame:
         """Each runnable job's next chunk: ``job_id``, ``page_pos`` from 1, and the ordinals."""
-        pages = self._pending_keys(self.runnable(), ["job_id"], at_most=F.col("chunk_size"))
-        return pages.select("job_id", (F.col("key_index") + 1).alias("page_pos"), *columns(self.ordinals))
+        keys, jobs = self._placed(self.runnable())
+        last_rank = F.col("first_rank") + F.least("key_count", "chunk_size") - 1
+        pages = keys_in_ranges(keys, jobs.select("job_id", "first_rank", last_rank.alias("last_rank")), "_page")
+        position = F.col(RANK) - F.col("_page.first_rank") + 1
+        return pages.select("_page.job_id", position.alias("page_pos"), *columns(self.ordinals))
 
     def explain_missing(self, target: DataFrame) -> DataFrame:
         """For each source key that the target lacks, ``covering_jobs`` and the ``cause``.
@@ -148,27 +149,32 @@ class JobSet:
             jobs.where(logs_boundary).select("job_id", F.col("boundary_start_tuple").alias("chunk_last_tuple"))
         )
         jobs = jobs.withColumn("last_iteration_num", F.when(logs_boundary, 1).otherwise(F.col("last_iteration_num")))
-        plan = self._pending_keys(jobs, PLAN_SETTINGS).repartition("job_id", div(F.col("key_index"), _PLAN_RUN_KEYS))
-        return runner.run(plan, self.source, self.ordinals, handler, started)
-
-    def _pending_keys(self, jobs: DataFrame, keep: Sequence[str], at_most: Column | None = None) -> DataFrame:
-        """One row per job and pending key: the job's ``keep`` columns, ``key_index`` and the ordinals."""
-        ranked = materialize(self._ranked(jobs, "resume", "end"))
-        count = F.col("end_rank") - F.col("resume_rank")
-        count = count if at_most is None else F.least(count, at_most)
-        intervals = jobs.join(_ranks_by_job(ranked, "resume", "end"), "job_id")
-        intervals = intervals.select(*keep, "resume_rank", count.alias("_count"))
-        wanted = expand_ranges(intervals, F.lit(0), F.col("_count") - 1, "key_index")
-        wanted = wanted.select(*keep, "key_index", (F.col("resume_rank") + F.col("key_index") + 1).alias("_rank"))
-        keys = ranked.where(F.col("job_id").isNull()).select("_rank", *columns(self.ordinals))
-        # Many jobs may want one key. Both sides come straight from a shuffle, so Spark can split that partition.
-        return wanted.join(keys, "_rank").drop("_rank")
+        with temporary_folder(self.source.sparkSession, "plan") as folder:
+            keys, jobs = self._placed(jobs, f"{folder}/keys")
+            stretches = materialize(jobs.withColumn("chunks_before", F.lit(0)), f"{folder}/stretches")
+            plan = Plan(
+                self.source,
+                self.ordinals,
+                keys=lambda spans: keys.where(in_spans(F.col(RANK), spans)),
+                stretches=stretches,
+                key_count=stretches.agg(F.sum("key_count")).first()[0] or 0,
+                folder=folder,
+            )
+            return runner.run(plan, handler, started)
+
+    def _placed(self, jobs: DataFrame, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
+        """The ranked keys, and the jobs that have pending keys with their ``first_rank`` and ``key_count``."""
+        ranked = materialize(self._ranked(jobs, "resume", "end"), folder)
+        pending = {"first_rank": F.col("resume_rank") + 1, "key_count": F.col("end_rank") - F.col("resume_rank")}
+        jobs = jobs.join(_ranks_by_job(ranked, "resume", "end"), "job_id").withColumns(pending)
+        keys = ranked.where(F.col("job_id").isNull()).select(RANK, *columns(self.ordinals))
+        return keys, jobs.where(F.col("key_count") > 0)
 
     def _ranked(self, jobs: DataFrame, *limits: str) -> DataFrame:
-        """The source's keys and the jobs' limits, each with ``_rank``, the number of keys at or below it."""
+        """The source's keys and the jobs' limits, each with ``RANK``, the number of keys at or below it."""
         marks = self._as_keys(self._limits(jobs, *limits))
         rows = _interleaved(distinct_keys(self.source, self.ordinals), marks)
-        return self._scan(marks).run(rows, {"_rank": running_count(F.col("job_id").isNull())})
+        return self._scan(marks).run(rows, {RANK: running_count(F.col("job_id").isNull())})
 
     def _scan(self, marks: DataFrame) -> OrderedScan:
         """Key order, in which a key (it has no job_id) comes before the limits that equal it."""
@@ -191,5 +197,5 @@ def _interleaved(keys: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def _ranks_by_job(ranked: DataFrame, *limits: str) -> DataFrame:
-    ranks = [F.max(F.when(F.col("_limit") == limit, F.col("_rank"))).alias(f"{limit}_rank") for limit in limits]
+    ranks = [F.max(F.when(F.col("_limit") == limit, F.col(RANK))).alias(f"{limit}_rank") for limit in limits]
     return ranked.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(*ranks)

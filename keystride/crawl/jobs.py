@@ -82,7 +82,7 @@ def register(store: CrawlStore, *jobs: Job) -> list[int]:
         raise ValueError(f"a job name is already in use among {names}")
     first_id = highest_job_id(store) + 1
     rows = [job.registration(job_id) for job_id, job in enumerate(jobs, first_id)]
-    store.jobs.append(literal_rows(store.spark, rows, SCHEMAS["crawl_jobs"]))
+    store.jobs.append(literal_rows(store.spark, rows, SCHEMAS["crawl_jobs"]).coalesce(1))
     return [row["job_id"] for row in rows]
 
 

@@ -18,7 +18,7 @@ from keystride.crawl.tasks import is_running
 from keystride.functions import json_values as J
 from keystride.functions import tuple_text
 from keystride.plans.joins import lookup_join
-from keystride.plans.scan import OrderedScan
+from keystride.plans.ranking import RANK, Ranking
 from keystride.sources.scratch import materialize
 from keystride.sources.stored import quarantine
 from keystride.sources.tables import SCHEMAS, literal_rows
@@ -94,7 +94,8 @@ def enqueue(store: CrawlStore, requests: DataFrame) -> DataFrame:
     """
     tasks = store.tasks.read()
     asked = requests.where(F.col("request_kind").isin("enqueue_job", "enqueue_threads"))
-    busy = tasks.where(is_running()).select(F.col("crawler_job_id").alias("job_id"), F.lit(True).alias("busy")).distinct()
+    running = tasks.where(is_running())
+    busy = running.select(F.col("crawler_job_id").alias("job_id"), F.lit(True).alias("busy")).distinct()
     addresses = _addresses(store.jobs.read(), job_kind="enqueue_job", title_kind="enqueue_threads")
     blocked = addresses.join(busy, "job_id", "left").groupBy(*_ADDRESS).agg((F.count("busy") > 0).alias("blocked"))
     reason = (
@@ -107,18 +108,14 @@ def enqueue(store: CrawlStore, requests: DataFrame) -> DataFrame:
 
     latest = _latest("requested_ts", "request_id", "deadline_ts")
     accepted = judged.where(F.col("reason").isNull()).groupBy(*_ADDRESS).agg(latest).select(*_ADDRESS, "latest.*")
-    winners = materialize(lookup_join(addresses, accepted, _ADDRESS).groupBy("job_id").agg(latest))
-    new_tasks = (
-        OrderedScan(winners, ["job_id"])
-        .number(winners, "number")
-        .select(
-            (F.col("number") + highest_id(store.tasks, "task_id")).alias("task_id"),
-            F.col("job_id").alias("crawler_job_id"),
-            F.col("latest.requested_ts").alias("created_ts"),
-            F.col("latest.requested_ts").alias("wait_until_ts"),
-            "latest.deadline_ts",
-            "latest.request_id",
-        )
+    winners = Ranking(lookup_join(addresses, accepted, _ADDRESS).groupBy("job_id").agg(latest), ["job_id"]).rows()
+    new_tasks = winners.select(
+        (F.col(RANK) + highest_id(store.tasks, "task_id")).alias("task_id"),
+        F.col("job_id").alias("crawler_job_id"),
+        F.col("latest.requested_ts").alias("created_ts"),
+        F.col("latest.requested_ts").alias("wait_until_ts"),
+        "latest.deadline_ts",
+        "latest.request_id",
     )
     kept = lookup_join(tasks, winners.select(F.col("job_id").alias("crawler_job_id")), ["crawler_job_id"], "left_anti")
     store.tasks.replace(kept.unionByName(new_tasks, allowMissingColumns=True))

@@ -1,68 +1,26 @@
-"""Running a chunk plan: handler, then log, then pause, one wave of chunks at a time.
+"""Running a plan: handler, then log, then pause, one wave of chunks at a time.
 
-A crawler inside a database fetches and handles one chunk per step. On Spark that would cost a scan
-and a job for every few hundred keys. So all chunks are planned at once and stored, and each step
-takes a wave: as many consecutive chunks as keep the cluster busy. The log still gets one row per
-chunk, and a run still stops and resumes only between chunks.
-
-A plan has one row per job and pending key: the ordinals, ``key_index`` (the key's place among the
-job's pending keys, from 0) and the job's ``PLAN_SETTINGS``.
+The log gets one row per chunk however large a wave is, and a run stops and resumes only between chunks.
 """
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keystride.crawl.clock import Clock
-from keystride.functions import tuple_text
-from keystride.functions.names import column, columns
-from keystride.functions.numbers import div
-from keystride.functions.times import seconds_between
-from keystride.functions.tuples import any_of, key_tuple, tuple_ge, tuple_le
-from keystride.operators.keys import key_type
-from keystride.plans.joins import lookup_join
+from keystride.crawl.plan import Plan, Wave
 from keystride.session import shuffle_partitions
-from keystride.sources.scratch import materialize, temporary_folder
 from keystride.sources.stored import StoredTable
 
 logger = logging.getLogger(__name__)
 
-# last_iteration_num is the job's highest logged number, null without a log.
-PLAN_SETTINGS = ("job_id", "last_iteration_num", "chunk_size", "throttle_secs", "deadline_ts")
-RESERVED_NAMES = frozenset({*PLAN_SETTINGS, "key_index", "iteration_num"})
-
 # A default wave gives each shuffle partition this many keys of a job.
 _WAVE_KEYS_PER_PARTITION = 2_000_000
-# A throttled job's waves are kept so small that it need not pause for longer than this.
-_LONGEST_PAUSE_SECS = 60
-# Waves are dealt out to this many subfolders, so that very small waves cannot flood the file system.
-_SHELVES = 256
-# A wave of up to this many jobs has each job's own key range in its scope; a larger one has one range around all.
-_MAX_SCOPE_RANGES = 64
-
-
-@dataclass(frozen=True)
-class Wave:
-    """What a handler gets: whole, consecutive chunks.
-
-    Attributes:
-        ordinals: the key columns.
-        keys: one row per job and key, with ``job_id``, ``iteration_num`` (its chunk) and the ordinals.
-        scope: a range filter on the ordinals that all the keys pass, for pruning reads of other tables.
-        rows: ``rows(*names)`` gives those source columns for every row with one of the keys, beside
-            the columns of ``keys``. The source is read for this once per run, not once per wave.
-    """
-
-    ordinals: Sequence[str]
-    keys: DataFrame
-    scope: Column
-    rows: Callable[..., DataFrame]
-
 
 # A wave is logged after its handler returns, so after a crash a handler sees the same keys again.
 Handler = Callable[[Wave], None]
@@ -100,9 +58,7 @@ class WaveRunner:
 
     def run(
         self,
-        plan: DataFrame,
-        source: DataFrame,
-        ordinals: Sequence[str],
+        plan: Plan,
         handler: Handler,
         started: datetime | None = None,
         is_outdated: Callable[[], bool] = lambda: False,
@@ -113,137 +69,25 @@ class WaveRunner:
         in time gets something done however long its plan took.
         """
         started = started or self.clock.now()
-        with temporary_folder(plan.sparkSession, "plan") as folder:
-            stored = _StoredPlan(self._in_waves(plan, ordinals), source, ordinals, folder)
-            key_count = chunk_count = 0
-            for number in range(stored.wave_count):
-                in_time = F.col("deadline_ts").isNull() | (F.col("deadline_ts") >= F.lit(started))
-                is_due = (F.col("_shelf") == number % _SHELVES) & (F.col("_wave") == number) & in_time
-                if (found := stored.fetch(is_due, started)) is None:
-                    break
-                wave, size = found
-                fetched = self.clock.now()
-                handler(wave)
-                self._log(stored.chunks(is_due), started, fetched)
-                key_count += size.key_count
-                chunk_count += size.chunk_count
-                logger.info("wave %d of %d: %d chunks logged", number + 1, stored.wave_count, size.chunk_count)
-
-                if (self.clock.now() - started).total_seconds() + size.pause_secs > size.secs_left:
-                    break
-                self.clock.sleep(size.pause_secs)
-                if is_outdated():
-                    break
-                started = self.clock.now()
-            return RunReport(key_count, chunk_count, finished=key_count == stored.key_count)
-
-    def _in_waves(self, plan: DataFrame, ordinals: Sequence[str]) -> DataFrame:
-        size, throttle = F.col("chunk_size"), F.when(F.col("throttle_secs") > 0, F.col("throttle_secs"))
-        by_keys, by_pause = div(F.lit(self.wave_keys), size), (_LONGEST_PAUSE_SECS / throttle).try_cast("long")
-        chunks_per_wave = F.greatest(F.least(by_keys, by_pause), F.lit(1))
-        chunk = div(F.col("key_index"), size)
-        return plan.select(
-            "job_id",
-            (F.coalesce("last_iteration_num", F.lit(0)) + chunk + 1).alias("iteration_num"),
-            *columns(ordinals),
-            "deadline_ts",
-            ((chunk == 0) & F.col("last_iteration_num").isNull()).alias("_opens_log"),
-            "key_index",
-            F.coalesce(throttle * (chunk % chunks_per_wave + 1), F.lit(0.0)).alias("_pause_secs"),
-            div(chunk, chunks_per_wave).alias("_wave"),
-        )
+        wave_count = key_count = chunk_count = 0
+        while key_count < plan.key_count and (wave := plan.wave(wave_count, self.wave_keys, started)).key_count:
+            fetched = self.clock.now()
+            handler(wave)
+            self._log(wave.log_rows().hint("rebalance"), started, fetched)
+            wave_count += 1
+            key_count += wave.key_count
+            chunk_count += wave.chunk_count
+            logger.info("wave %d is logged; %d of %d keys are done", wave_count, key_count, plan.key_count)
+
+            if (self.clock.now() - started).total_seconds() + wave.pause_secs > wave.secs_left:
+                break
+            self.clock.sleep(wave.pause_secs)
+            if is_outdated():
+                break
+            started = self.clock.now()
+        return RunReport(key_count, chunk_count, finished=key_count == plan.key_count)
 
     def _log(self, chunks: DataFrame, started: datetime, fetched: datetime) -> None:
         times = {"started_ts": started, "fetched_ts": fetched, "logged_ts": self.clock.now()}
         stamps = {name: F.lit(value) for name, value in {"process_id": self.worker, **times}.items()}
         self.log.append(chunks.withColumns(stamps))
-
-
-class _StoredPlan:
-    """A plan in shared storage, laid out so that a wave reads little more than its own rows."""
-
-    def __init__(self, plan: DataFrame, source: DataFrame, ordinals: Sequence[str], folder: str):
-        self._source, self._ordinals, self._folder = source, list(ordinals), folder
-        self._key_type = key_type(plan, ordinals)
-        shelved = plan.withColumn("_shelf", F.col("_wave") % _SHELVES)
-        self._plan = materialize(shelved, f"{folder}/keys", partition_by="_shelf")
-        self._rows: dict[tuple[str, ...], DataFrame] = {}
-        self.key_count, last_wave = self._plan.agg(F.count("*"), F.max("_wave")).first()
-        self.wave_count = 0 if last_wave is None else last_wave + 1
-
-    def fetch(self, is_due: Column, now: datetime) -> tuple[Wave, Row] | None:
-        """The due keys as a wave, with its size and time limits; None if there are none."""
-        secs_left = F.coalesce(seconds_between(F.lit(now), "deadline_ts"), F.lit(float("inf")))
-        by_job = (
-            self._plan.where(is_due)
-            .groupBy("job_id")
-            .agg(
-                F.count("*").alias("key_count"),
-                (F.max("iteration_num") - F.min("iteration_num") + 1).alias("chunk_count"),
-                F.max("_pause_secs").alias("pause_secs"),
-                F.max(secs_left).alias("secs_left"),
-                self._key_at(F.min_by).alias("least"),
-                self._key_at(F.max_by).alias("greatest"),
-            )
-        )
-        sums = [F.sum(name).alias(name) for name in ("key_count", "chunk_count")]
-        maxima = [F.max(name).alias(name) for name in ("pause_secs", "secs_left", "greatest")]
-        with_total = by_job.rollup("job_id").agg(*sums, *maxima, F.min("least").alias("least"))
-        sizes = self._with_reach_as_text(with_total.orderBy("job_id").limit(_MAX_SCOPE_RANGES + 2)).collect()
-        if not sizes:
-            return None
-        total, *jobs = sizes
-        visible = ["job_id", "iteration_num", *self._ordinals]
-
-        def rows(*names: str) -> DataFrame:
-            extra = tuple(name for name in names if name not in self._ordinals)
-            return self._source_rows(extra, scope).where(is_due).select(*columns([*visible, *extra]))
-
-        scope = any_of([self._within(reach) for reach in (jobs if len(jobs) <= _MAX_SCOPE_RANGES else [total])])
-        return Wave(self._ordinals, self._plan.where(is_due).select(*columns(visible)), scope, rows), total
-
-    def chunks(self, is_due: Column) -> DataFrame:
-        """The log rows of the due keys, without worker and times."""
-        return (
-            self._plan.where(is_due)
-            .groupBy("job_id", "iteration_num", "_opens_log")
-            .agg(self._key_at(F.max_by).alias("last"), F.count("*").alias("key_count"))
-            .select(
-                "job_id",
-                "iteration_num",
-                F.when(~F.col("_opens_log"), F.col("iteration_num") - 1).alias("resume_iteration_num"),
-                tuple_text.to_text(F.col("last"), self._key_type).alias("chunk_last_tuple"),
-                "key_count",
-            )
-        )
-
-    def _source_rows(self, names: tuple[str, ...], wave_scope: Column) -> DataFrame:
-        """The plan joined to the source. With several waves it is stored, so that the join is done once."""
-        if clashes := RESERVED_NAMES.intersection(names):
-            raise ValueError(f"rename the source columns {sorted(clashes)} in a view; a crawl uses those names")
-
-        def joined(scope: Column) -> DataFrame:
-            rows = self._source.where(scope).select(*columns([*self._ordinals, *names]))
-            return lookup_join(rows, self._plan, self._ordinals)
-
-        if self.wave_count == 1:
-            return joined(wave_scope)
-        if names not in self._rows:
-            key = key_tuple(self._ordinals)
-            reach = self._plan.agg(F.min(key).alias("least"), F.max(key).alias("greatest"))
-            rows = joined(self._within(self._with_reach_as_text(reach).first()))
-            path = f"{self._folder}/rows-{len(self._rows)}"
-            self._rows[names] = materialize(rows.hint("rebalance", "_shelf"), path, partition_by="_shelf")
-        return self._rows[names]
-
-    def _key_at(self, pick: Callable[[Column, str], Column]) -> Column:
-        """Aggregate: one job's first or last key, column by column, since a struct would need a sort."""
-        return F.struct(*[pick(column(name), "key_index").alias(name) for name in self._ordinals])
-
-    def _with_reach_as_text(self, reaches: DataFrame) -> DataFrame:
-        ends = ("least", "greatest")
-        return reaches.withColumns({end: tuple_text.to_text(F.col(end), self._key_type) for end in ends})
-
-    def _within(self, reach: Row) -> Column:
-        least, greatest = (tuple_text.to_literals(text, self._key_type) for text in (reach.least, reach.greatest))
-        return tuple_ge(columns(self._ordinals), least) & tuple_le(columns(self._ordinals), greatest)

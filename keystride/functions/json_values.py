@@ -23,6 +23,10 @@ _NUMBER = r"(?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
 # A number before a colon stays bare, so that it remains invalid as an object key.
 _SCALAR = rf'(?s)"({_STRING_BODY})"?|({_NUMBER})(?!\s*:)'
 _MARKED_SCALAR = rf'(?s)(")\|({_STRING_BODY}")|"([^"|]++)\|"'
+_SPACE = r"[ \t\r\n]*+"
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_VALID_SCALAR = rf"(?>{_NUMBER}|{_VALID_STRING}|true|false|null){_SPACE}"
+_VALID_FLAT_ARRAY = rf"\A\[{_SPACE}(?:{_VALID_SCALAR}(?:,{_SPACE}{_VALID_SCALAR})*+)?+\]\z"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _UNSIGNED_SPAN = 2**64
 
@@ -57,8 +61,8 @@ def nested_elements(element: Column) -> Column:
 
 
 def is_invalid_json(text: Column) -> Column:
-    """Whether there is text and it is not JSON."""
-    return text.isNotNull() & value_elements(text).isNull()
+    """Whether there is text and it is not JSON. A sound array of scalars is recognised without being parsed."""
+    return text.isNotNull() & ~text.rlike(_VALID_FLAT_ARRAY) & value_elements(text).isNull()
 
 
 def _opens_array(text: Column) -> Column:
@@ -106,9 +110,9 @@ def json_text(element: Column) -> Column:
     )
 
 
-def without_brackets(single: Column) -> Column:
-    """The JSON text of the scalar inside a one-element JSON array."""
-    return F.btrim(single, F.lit("[]"))
+def without_brackets(array: Column) -> Column:
+    """The text between the brackets of a JSON array of scalars."""
+    return F.btrim(array, F.lit("[]"))
 
 
 def string_value(element: Column) -> Column:

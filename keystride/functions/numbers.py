@@ -1,5 +1,7 @@
 """Whole-number arithmetic that never passes through floating point."""
 
+import json
+from collections.abc import Iterable
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -14,6 +16,11 @@ def whole(value: int) -> Column:
     return F.lit(value if LONG_MIN <= value <= LONG_MAX else Decimal(value))
 
 
+def long_array(values: Iterable[int]) -> Column:
+    """A constant ``array<bigint>``, sent to Spark as one text however many elements it has."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
+
+
 def wide(value: Column) -> Column:
     """A 64-bit integer as a decimal, so that sums and differences cannot overflow."""
     return value.cast("decimal(20,0)")

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keystride.functions.numbers import floor_div
+from keystride.functions.numbers import exact_sum, floor_div
 
 HOURS_PER_WEEK = 168
 # 1970-01-01 was a Thursday, 72 hours into its week.
@@ -29,7 +29,7 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def total_seconds(microseconds: Column) -> Column:
     """Aggregate: microseconds summed exactly, so that row order cannot matter, then given in seconds."""
-    return F.sum(microseconds.cast("decimal(20,0)")).cast("double") / 1e6
+    return exact_sum(microseconds).cast("double") / 1e6
 
 
 def period_number(timestamp: Column | str, length: timedelta) -> Column:

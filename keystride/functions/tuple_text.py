@@ -3,10 +3,13 @@
 One registry and one log serve jobs with keys of any shape, so tuples are kept as text. That text
 does not sort as the tuples do (``[10]`` before ``[9]``), so it is read back into types, or into a
 ``sort_key``, before any comparison. Timestamps are written in UTC with microseconds.
+
+Most tuples are a few plain integers. Those are split at their commas, which is several times faster
+than the JSON reader that all other text goes through.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from functools import reduce
@@ -31,6 +34,10 @@ KEY_TYPES = (T.NumericType, T.StringType, T.BooleanType, T.DateType, T.Timestamp
 LOWEST_SORT_KEY = ""
 HIGHEST_SORT_KEY = "z"
 
+# Up to 18 digits always fit 64 bits.
+_SHORT_INTEGER = r"-?+(?:0|[1-9][0-9]{0,17}+)"
+_PLAIN_TUPLE = rf"\A\[{_SHORT_INTEGER}(?:, ?+{_SHORT_INTEGER})*+\]\z"
+
 
 def to_text(key: Column, key_type: T.StructType) -> Column:
     """A key struct as JSON array text without white space."""
@@ -98,12 +105,14 @@ def _literal(value: Any, field: T.StructField) -> Column:
 def to_struct(text: Column, key_type: T.StructType) -> Column:
     """A column of stored tuples as typed structs; null where the text does not fit the key."""
 
-    def typed(elements: Column) -> Column:
-        values = [_typed_element(F.get(elements, at), field.dataType) for at, field in enumerate(key_type)]
+    def typed(elements: Column, read: Callable[[Column, T.DataType], Column]) -> Column:
+        values = [read(F.get(elements, at), field.dataType) for at, field in enumerate(key_type)]
         fits = reduce(and_, [value.isNotNull() for value in values], F.size(elements) == len(key_type))
         return F.when(fits, F.struct(*[value.alias(field.name) for value, field in zip(values, key_type)]))
 
-    return J.using(J.array_elements(text), typed)
+    if all(isinstance(field.dataType, T.IntegralType) for field in key_type):
+        return J.using(integers(text), lambda found: typed(found, lambda value, data_type: value.try_cast(data_type)))
+    return J.using(J.array_elements(text), lambda found: typed(found, _typed_element))
 
 
 def _typed_element(element: Column, data_type: T.DataType) -> Column:
@@ -121,7 +130,8 @@ def _typed_element(element: Column, data_type: T.DataType) -> Column:
 
 def integers(text: Column) -> Column:
     """A nonempty JSON array of 64-bit integers as ``array<bigint>``, else null."""
-    return _if_complete(F.transform(J.array_elements(text), J.integer_value))
+    parsed = _if_complete(F.transform(J.array_elements(text), J.integer_value))
+    return F.coalesce(_plain_integers(text), parsed)
 
 
 def strings(text: Column) -> Column:
@@ -131,7 +141,7 @@ def strings(text: Column) -> Column:
 
 def lead(text: Column) -> Column:
     """The first element of a JSON array if it is a 64-bit integer, else null."""
-    return J.using(F.get(J.array_elements(text), 0), J.integer_value)
+    return F.coalesce(F.get(_plain_integers(text), 0), J.using(F.get(J.array_elements(text), 0), J.integer_value))
 
 
 def sort_key(text: Column) -> Column:
@@ -140,22 +150,31 @@ def sort_key(text: Column) -> Column:
     Tuples are nonempty arrays of 64-bit integers or strings. Integers sort by value and below
     strings, strings by code point, and a prefix comes first. Other text gives null.
     """
-    return F.array_join(_sortable_elements(text), "")
+    return F.array_join(F.coalesce(F.transform(_plain_integers(text), _sortable_integer), _sortable_elements(text)), "")
 
 
 def length(text: Column) -> Column:
     """The number of elements of a tuple, as ``sort_key`` defines one, else null."""
-    return F.array_size(_sortable_elements(text))
+    return F.coalesce(F.array_size(_plain_integers(text)), F.array_size(_sortable_elements(text)))
+
+
+def _plain_integers(text: Column) -> Column:
+    return F.when(text.rlike(_PLAIN_TUPLE), F.split(J.without_brackets(text), ",").cast("array<bigint>"))
 
 
 def _sortable_elements(text: Column) -> Column:
     def sortable(element: Column) -> Column:
-        # Flipping the sign bit puts negatives first; the full stop sorts below every hex digit.
-        number = F.concat(F.lit("i"), F.lpad(F.hex(J.integer_value(element).bitwiseXOR(LONG_MIN)), 16, "0"))
-        return F.coalesce(number, F.concat(F.lit("s"), F.hex(J.string_value(element)), F.lit(".")))
+        # The full stop sorts below every hex digit, which puts a string before its extensions.
+        string = F.concat(F.lit("s"), F.hex(J.string_value(element)), F.lit("."))
+        return F.coalesce(_sortable_integer(J.integer_value(element)), string)
 
     return _if_complete(F.transform(J.array_elements(text), sortable))
 
 
+def _sortable_integer(value: Column) -> Column:
+    """Flipping the sign bit puts negative numbers first."""
+    return F.concat(F.lit("i"), F.lpad(F.hex(value.bitwiseXOR(LONG_MIN)), 16, "0"))
+
+
 def _if_complete(values: Column) -> Column:
     return J.using(values, lambda found: F.when((F.size(found) > 0) & F.forall(found, F.isnotnull), found))

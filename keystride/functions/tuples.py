@@ -12,7 +12,6 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keystride.functions.names import column, columns
 
@@ -87,36 +86,6 @@ class SortKey(NamedTuple):
         """The sort expression for ``orderBy``."""
         return column(self.name).desc() if self.descending else column(self.name).asc()
 
-    def ascending(self, data_type: T.DataType) -> Column:
-        """A value that ascends along this ordering, so that mixed directions can share one struct comparison."""
-        value = column(self.name)
-        if not self.descending:
-            return value
-        return F.struct(value.isNull().alias("is_null"), _mirrored(value, data_type).alias("mirrored"))
-
-
-def _mirrored(value: Column, data_type: T.DataType) -> Column:
-    """A value that sorts exactly the other way."""
-    match data_type:
-        case T.StringType() | T.BinaryType():
-            # The Z sorts above every hex digit, which puts a prefix after its extensions.
-            return F.concat(F.translate(F.hex(value), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("Z"))
-        case T.BooleanType():
-            return ~value
-        case T.IntegralType():
-            return F.bitwise_not(value)
-        case T.DecimalType():
-            return -value
-        case T.FloatType() | T.DoubleType():
-            return F.struct((~F.isnan(value)).alias("is_number"), (-value).alias("negated"))
-        case T.DateType():
-            return -F.unix_date(value)
-        case T.TimestampType():
-            return -F.unix_micros(value)
-        case T.TimestampNTZType():
-            return (F.lit("1970-01-01").cast(data_type) - value).cast("decimal(20,6)")
-    raise TypeError(f"a column of type {data_type.simpleString()} cannot be taken in descending order")
-
 
 def sort_keys(
     names: Sequence[str], descending: Sequence[int | None] | None = None, default: str | None = None

@@ -2,32 +2,59 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keystride.functions.numbers import exact_sum, floor_div
 from keystride.functions.times import HOURS_PER_WEEK, micros_between, seconds_between, total_seconds, week_hour
 from keystride.plans.joins import lookup_join
 from keystride.plans.scan import OrderedScan, greatest_before, running_count
+from keystride.sources.scratch import materialize
 
 # A reported percentile is off by at most one part in this many of the group's rows.
 _PERCENTILE_ACCURACY = 2000
 
 
-def log_runs(log: DataFrame) -> DataFrame:
-    """One row per run, a longest stretch of a job's neighbouring log rows by one worker, with its times."""
-    scan = OrderedScan(log, ["iteration_num"], ["job_id"])
-    paired = scan.run(log, {"previous": greatest_before(F.struct("iteration_num", "process_id", "logged_ts"))})
+def log_runs(log: DataFrame, block_length: int = 2**16) -> DataFrame:
+    """One row per run, a longest stretch of a job's neighbouring log rows by one worker, with its times.
+
+    The log first shrinks to pieces of runs within blocks of ``block_length`` iteration numbers, so that
+    only those pieces need a scan along whole jobs.
+    """
+    pieces = materialize(_pieces_of_runs(log, block_length))
+    scan = OrderedScan(pieces, ["first_num"], ["job_id"])
+    paired = scan.run(pieces, {"previous": greatest_before(F.struct("first_num", "process_id", "logged_ts"))})
     begins_run = ~F.col("process_id").eqNullSafe(F.col("previous.process_id"))
     return (
         scan.run(paired, {"run_num": running_count(begins_run)})
         .groupBy("job_id", "run_num", "process_id")
         .agg(
-            F.min("iteration_num").alias("first_iteration_num"),
-            F.max("iteration_num").alias("last_iteration_num"),
+            F.min("first_num").alias("first_iteration_num"),
+            F.max("last_num").alias("last_iteration_num"),
+            F.sum("log_rows").alias("log_rows"),
+            total_seconds(F.col("fetch_micros")).alias("fetch_secs"),
+            total_seconds(F.col("exec_micros")).alias("exec_secs"),
+            F.min_by(seconds_between("previous.logged_ts", "started_ts"), "first_num").alias("pause_secs"),
+        )
+    )
+
+
+def _pieces_of_runs(log: DataFrame, block_length: int) -> DataFrame:
+    number, worker = F.col("iteration_num"), F.col("process_id")
+    in_block = Window.partitionBy("job_id", "block").orderBy(number)
+    return (
+        log.withColumn("block", floor_div(number, block_length))
+        .withColumn("is_change", worker != F.lag(worker).over(in_block))
+        .withColumn("piece", F.count_if("is_change").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("job_id", "block", "piece", worker)
+        .agg(
+            F.min(number).alias("first_num"),
+            F.max(number).alias("last_num"),
             F.count("*").alias("log_rows"),
-            total_seconds(micros_between("started_ts", "fetched_ts")).alias("fetch_secs"),
-            total_seconds(micros_between("fetched_ts", "logged_ts")).alias("exec_secs"),
-            F.min_by(seconds_between("previous.logged_ts", "started_ts"), "iteration_num").alias("pause_secs"),
+            exact_sum(micros_between("started_ts", "fetched_ts")).alias("fetch_micros"),
+            exact_sum(micros_between("fetched_ts", "logged_ts")).alias("exec_micros"),
+            F.min_by("started_ts", number).alias("started_ts"),
+            F.max_by("logged_ts", number).alias("logged_ts"),
         )
     )
 
@@ -38,7 +65,9 @@ def task_status(tasks: DataFrame, jobs: DataFrame, log: DataFrame, as_of: dateti
     last_logged = log.groupBy("job_id").agg(F.max("logged_ts").alias("logged_ts"))
     about_jobs = jobs.select("job_id", "job_name").join(last_logged, "job_id", "full")
     unstarted = (
-        F.when(F.col("deadline_ts") <= now, "expired").when(F.col("wait_until_ts") > now, "waiting").otherwise("available")
+        F.when(F.col("deadline_ts") <= now, "expired")
+        .when(F.col("wait_until_ts") > now, "waiting")
+        .otherwise("available")
     )
     status = (
         F.when(F.col("started_ts").isNull(), unstarted)
@@ -57,7 +86,7 @@ def load_by_week_hour(jobs: DataFrame, log: DataFrame) -> DataFrame:
     """Log rows, jobs and busy seconds for every source schema and hour of the week, idle hours included."""
     busy = F.greatest(micros_between("started_ts", "logged_ts"), F.lit(0))
     by_job = log.groupBy("job_id", week_hour("logged_ts").alias("week_hour")).agg(
-        F.count("*").alias("log_rows"), F.sum(busy.cast("decimal(20,0)")).alias("busy_micros")
+        F.count("*").alias("log_rows"), exact_sum(busy).alias("busy_micros")
     )
     by_schema = (
         by_job.join(jobs, "job_id")
@@ -65,7 +94,7 @@ def load_by_week_hour(jobs: DataFrame, log: DataFrame) -> DataFrame:
         .agg(
             F.sum("log_rows").alias("log_rows"),
             F.count("*").alias("job_count"),
-            (F.sum("busy_micros").cast("double") / 1e6).alias("busy_secs"),
+            total_seconds(F.col("busy_micros")).alias("busy_secs"),
         )
     )
     hours = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("week_hour")

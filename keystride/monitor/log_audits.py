@@ -1,12 +1,12 @@
 """Checks of an iteration log, and taking one over from elsewhere."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keystride.functions import json_values as J
 from keystride.functions import tuple_text
 from keystride.plans.joins import lookup_join
-from keystride.plans.scan import OrderedScan, running_count
+from keystride.plans.ranking import RANK, Ranking
 from keystride.sources.scratch import materialize
 from keystride.sources.stored import StoredTable, quarantine
 
@@ -26,23 +26,30 @@ def check_enumerated(log: DataFrame) -> DataFrame:
 def check_executed(log: DataFrame) -> DataFrame:
     """Per row, how many other rows of the job ended between the previous row's tuple and its own.
 
-    The rows are sorted by tuple together with two probes each, one just below and one just above all
-    equal tuples. The count is then a difference of two ranks, and no pairs of rows are formed.
+    The rows are ranked by job and tuple. The count is then the difference between the last rank of
+    the row's tuple and the first rank of the previous row's, and no pairs of rows are formed.
     """
-    below, own, above = 0, 1, 2
-    rows = materialize(log.select(*ROW, tuple_text.sort_key(F.col("chunk_last_tuple")).alias("key")))
-    marks = rows.where(F.col("key").isNotNull()).withColumn("side", F.explode(F.lit([below, own, above])))
-    side, number = F.col("side"), F.col("iteration_num")
-    scan = OrderedScan(marks, ["key", "side", "iteration_num"], ["job_id"])
-    probes = scan.run(marks, {"rank": running_count(side == own)}).where(side != own)
+    same_tuple, number = ["job_id", "key"], F.col("iteration_num")
+    rows = log.select(*ROW, tuple_text.sort_key(F.col("chunk_last_tuple")).alias("key"))
+    ranked = Ranking(rows, [*same_tuple, "iteration_num"]).rows()
+    tuples = ranked.groupBy(*same_tuple).agg(F.min(RANK).alias("first"), F.max(RANK).alias("last"))
+    repeated = tuples.where(F.col("first") < F.col("last"))
+    first, last = (F.when(F.col("key").isNotNull(), F.coalesce(end, RANK)) for end in ("first", "last"))
 
-    # The probe below a row opens the range of the next row; the probe above closes its own.
-    spans = probes.groupBy("job_id", F.try_add(number, (side == below).cast("int")).alias("iteration_num")).agg(
-        (F.max(F.when(side == above, F.col("rank"))) - F.max(F.when(side == below, F.col("rank")))).alias("covered")
-    )
-    between = F.greatest(F.col("covered") - 2, F.lit(0))
-    return rows.join(spans, ROW, "left").select(
-        *ROW, between.alias("between_count"), (between == 0).alias("is_consecutively_executed")
+    def edge(of_row: Column, low: Column, high: Column, is_logged: bool) -> Column:
+        fields = {"iteration_num": of_row, "low": low, "high": high, "is_logged": F.lit(is_logged)}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    # A row's tuple closes its own range and opens that of the next number, which may not be in the log.
+    edges = F.array(edge(number, F.lit(None), last, True), edge(F.try_add(number, F.lit(1)), first, F.lit(None), False))
+    between = F.greatest(F.max("high") - F.max("low") - 1, F.lit(0))
+    return (
+        lookup_join(ranked, repeated, same_tuple, "left")
+        .select("job_id", F.inline(edges))
+        .groupBy(*ROW)
+        .agg(between.alias("between_count"), F.max("is_logged").alias("is_logged"))
+        .where("is_logged")
+        .select(*ROW, "between_count", (F.col("between_count") == 0).alias("is_consecutively_executed"))
     )
 
 

@@ -23,7 +23,8 @@ WORKER = ["job_id", "process_id"]
 def resume_points(jobs: DataFrame, log: DataFrame) -> DataFrame:
     """For each job the tuple after which it goes on: its last logged one, unless its start boundary is later."""
     start, last, number = F.col("start_key"), F.col("last_key"), F.col("iteration_num")
-    origin = F.when(F.coalesce(start > last, start.isNotNull()), "boundary").when(last.isNotNull(), "log").otherwise("none")
+    boundary_wins = F.coalesce(start > last, start.isNotNull())
+    origin = F.when(boundary_wins, "boundary").when(last.isNotNull(), "log").otherwise("none")
     return (
         jobs.join(latest_iterations(log), "job_id", "left")
         .withColumns(
@@ -142,46 +143,41 @@ def family_progress(jobs: DataFrame, log: DataFrame) -> DataFrame:
 def trend_fit(jobs: DataFrame, log: DataFrame) -> DataFrame:
     """A least-squares speed over all chunks of each job's latest worker, and the time left at that speed.
 
-    Jobs need chunks at three or more different times. Points are measured from the worker's newest
-    one, so that large leads and timestamps lose no precision.
+    Jobs need chunks at three or more different times. Points are measured from the worker's least lead
+    and earliest time, so that large leads and timestamps lose no precision.
     """
-    newest = F.max_by(F.struct("lead", "logged_ts"), F.when(F.col("lead").isNotNull(), F.col("iteration_num")))
-    points = materialize(
-        log.select(*WORKER, "iteration_num", "logged_ts", tuple_text.lead(F.col("chunk_last_tuple")).alias("lead"))
-    )
+    points, logged, speed = _points(log), F.col("logged_ts"), F.col("lead_per_sec")
+    has_lead = F.col("lead").isNotNull()
     workers = points.groupBy(*WORKER).agg(
         F.max("iteration_num").alias("iteration_num"),
         F.max_by("lead", "iteration_num").alias("reached"),
-        newest.alias("origin"),
-    )
-    current = workers.groupBy("job_id").agg(
-        F.max_by(F.struct("process_id", "reached", "origin"), "iteration_num").alias("worker")
+        F.min("lead").alias("least_lead"),
+        F.min(F.when(has_lead, logged)).alias("earliest"),
+        F.max(F.when(has_lead, logged)).alias("latest"),
     )
+    worker = F.struct("process_id", "reached", "least_lead", "earliest", "latest")
+    current = workers.groupBy("job_id").agg(F.max_by(worker, "iteration_num").alias("worker"))
     fitted = (
-        lookup_join(points.where(F.col("lead").isNotNull()), current.select("job_id", "worker.*"), WORKER)
+        lookup_join(points.where(has_lead), current.select("job_id", "worker.*"), WORKER)
         .groupBy("job_id", "reached")
         .agg(
             F.count("*").alias("point_count"),
-            F.count_distinct("logged_ts").alias("time_count"),
-            F.regr_slope(_distance("origin.lead", "lead"), seconds_between("origin.logged_ts", "logged_ts")).alias(
-                "lead_per_sec"
-            ),
+            F.bool_or((logged > F.col("earliest")) & (logged < F.col("latest"))).alias("has_third_time"),
+            F.regr_slope(_distance("least_lead", "lead"), seconds_between("earliest", logged)).alias("lead_per_sec"),
         )
-        .where(F.col("time_count") >= 3)
+        .where("has_third_time")
     )
-    speed = F.col("lead_per_sec")
+    remaining = F.when(speed > 0, _distance("reached", "end") / speed)
     return (
         fitted.join(jobs, "job_id")
         .withColumn("end", tuple_text.lead(F.col("boundary_end_tuple")))
-        .select("job_id", "point_count", speed, F.when(speed > 0, _distance("reached", "end") / speed).alias("remaining_secs"))
+        .select("job_id", "point_count", speed, remaining.alias("remaining_secs"))
     )
 
 
 def backtest_estimates(log: DataFrame) -> DataFrame:
     """At each inner chunk of a worker's span, the estimated and the actual seconds to that span's end."""
-    points = materialize(
-        log.select(*WORKER, "iteration_num", "logged_ts", tuple_text.lead(F.col("chunk_last_tuple")).alias("lead"))
-    ).where(F.col("lead").isNotNull())
+    points = _points(log).where(F.col("lead").isNotNull())
     ends = points.groupBy(*WORKER).agg(
         *[
             pick(name, "iteration_num").alias(f"{end}_{name}")
@@ -203,6 +199,12 @@ def backtest_estimates(log: DataFrame) -> DataFrame:
     )
 
 
+def _points(log: DataFrame) -> DataFrame:
+    """Each log row's worker, number, time and ``lead``, stored so that its tuple is read only once."""
+    lead = tuple_text.lead(F.col("chunk_last_tuple"))
+    return materialize(log.select(*WORKER, "iteration_num", "logged_ts", lead.alias("lead")))
+
+
 def _distance(from_lead: str, to_lead: str) -> Column:
     """The difference of two leads, taken exactly and only then made a double."""
     return (wide(F.col(to_lead)) - F.col(from_lead)).cast("double")

@@ -103,9 +103,9 @@ def to_tuple_text(rows: DataFrame, array: str) -> DataFrame:
 def unpairable_rows(rows: DataFrame, keys: str, values: str) -> DataFrame:
     """The rows to quarantine when pairing, with the ``reason``: 'invalid_json' or 'backtick_in_key'."""
     key_text, value_text = _json(rows, keys), _json(rows, values)
-    reason = F.when(J.is_invalid_json(key_text) | J.is_invalid_json(value_text), "invalid_json").when(
-        _has_backtick(J.array_elements(key_text)), "backtick_in_key"
-    )
+    is_invalid = J.is_invalid_json(key_text) | J.is_invalid_json(value_text)
+    has_backtick = key_text.rlike(r"`|\\u0060") & _has_backtick(J.array_elements(key_text))
+    reason = F.when(is_invalid, "invalid_json").when(has_backtick, "backtick_in_key")
     return rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
@@ -150,7 +150,8 @@ def pack(rows: DataFrame, group_by: Sequence[str], value: str, piece_length: int
     scan = OrderedScan(keyed_rows(rows, ordinals), [value], group_by)
     numbered = scan.number(distinct_keys(rows, ordinals), "_number")
     piece = ceil_div(F.col("_number"), piece_length).cast("int").alias("piece_num")
-    return numbered.groupBy(*columns(group_by), piece).agg(F.sort_array(F.collect_list(column(value))).alias("elements"))
+    pieces = numbered.groupBy(*columns(group_by), piece)
+    return pieces.agg(F.sort_array(F.collect_list(column(value))).alias("elements"))
 
 
 def _json(rows: DataFrame, array: str) -> Column:

@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keystride.functions.names import columns
+from keystride.functions.names import column, columns
 from keystride.functions.numbers import ceil_div
 from keystride.functions.tuples import Operands, has_key, in_key_range, key_tuple
 from keystride.plans.joins import lookup_join
-from keystride.plans.scan import OrderedScan
-from keystride.sources.scratch import materialize
+from keystride.plans.ranking import RANK, Ranking
 
 
 def key_type(source: DataFrame, ordinals: Sequence[str]) -> StructType:
@@ -46,21 +45,10 @@ def next_page(
     return numbered.select(position.alias("page_pos"), "key.*", (position == F.col("key_count")).alias("is_last"))
 
 
-def with_chunks(keys: DataFrame, ordinals: Sequence[str], chunk_size: int, like: DataFrame) -> DataFrame:
-    """Add ``chunk_num``, from 1, to a table with one row per key. For ``like`` see ``OrderedScan``."""
-    numbered = OrderedScan(like, ordinals).number(keys, "chunk_num")
-    return numbered.withColumn("chunk_num", ceil_div(F.col("chunk_num"), chunk_size))
-
-
 def chunk_bounds(source: DataFrame, ordinals: Sequence[str], chunk_size: int) -> DataFrame:
     """The chunks that a crawl would make, without running it: their ``first`` and ``last`` key, keys and rows."""
-    rows = keyed_rows(source, ordinals)
-    counted = rows.groupBy(*columns(ordinals)).agg(F.count("*").alias("_rows"))
-    return (
-        with_chunks(counted, ordinals, chunk_size, like=rows)
-        .groupBy("chunk_num")
-        .agg(*_key_span(ordinals), F.count("*").alias("key_count"), F.sum("_rows").alias("row_count"))
-    )
+    counted = keyed_rows(source, ordinals).groupBy(*columns(ordinals)).agg(F.count("*").alias("_rows"))
+    return _by_chunk(counted, ordinals, chunk_size, F.sum("_rows").alias("row_count"))
 
 
 def drift_by_chunk(expected: DataFrame, target: DataFrame, ordinals: Sequence[str], chunk_size: int) -> DataFrame:
@@ -77,17 +65,19 @@ def drift_by_chunk(expected: DataFrame, target: DataFrame, ordinals: Sequence[st
         "stale": F.col("_wanted") != F.col("_stored"),
         "orphaned": F.col("_wanted").isNull(),
     }
-    compared = materialize(wanted.join(stored, list(ordinals), "full").withColumns(faults).drop("_wanted", "_stored"))
-    counts = [F.count_if(fault).alias(f"{fault}_keys") for fault in faults]
-    return (
-        with_chunks(compared, ordinals, chunk_size, like=compared)
-        .groupBy("chunk_num")
-        .agg(*_key_span(ordinals), F.count("*").alias("key_count"), *counts)
-    )
-
-
-def _key_span(ordinals: Sequence[str]) -> list[Column]:
-    return [F.min(key_tuple(ordinals)).alias("first"), F.max(key_tuple(ordinals)).alias("last")]
+    compared = wanted.join(stored, list(ordinals), "full").withColumns(faults).drop("_wanted", "_stored")
+    return _by_chunk(compared, ordinals, chunk_size, *[F.count_if(fault).alias(f"{fault}_keys") for fault in faults])
+
+
+def _by_chunk(keys: DataFrame, ordinals: Sequence[str], chunk_size: int, *totals: Column) -> DataFrame:
+    """Cut a table with one row per key into chunks, numbered from 1 as ``chunk_num``, and sum each up."""
+    # Column by column, since an aggregate over structs would need a sort.
+    ends = [
+        F.struct(*[pick(column(name), RANK).alias(name) for name in ordinals]).alias(end)
+        for end, pick in (("first", F.min_by), ("last", F.max_by))
+    ]
+    chunks = Ranking(keys, ordinals).rows().groupBy(ceil_div(F.col(RANK), chunk_size).alias("chunk_num"))
+    return chunks.agg(*ends, F.count("*").alias("key_count"), *totals)
 
 
 def missed_rows(source: DataFrame, target: DataFrame, ordinals: Sequence[str]) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keystride.functions.names import column, columns
-from keystride.functions.numbers import wide
+from keystride.functions.numbers import exact_sum
 from keystride.functions.tuples import key_tuple
-from keystride.plans.scan import Fold, OrderedScan, running_count, running_sum
+from keystride.plans.scan import Fold, OrderedScan, running_count
 
 STATE = "running_state"
 
@@ -24,7 +25,7 @@ class Counter:
     def fold(self, order_by: Sequence[str]) -> Fold:
         # Decimals, because a bucket's own sum can leave 64 bits although the counter never does.
         step = column(self.step)
-        return running_sum(wide(F.coalesce(step, F.lit(0))), reset=step.isNull())
+        return Fold(F.coalesce(step, F.lit(0)), exact_sum, add, reset=step.isNull())
 
     def state(self, folded: Column) -> Column:
         return F.coalesce(folded.try_cast("long"), F.raise_error(f"the counter {self.output} does not fit 64 bits"))

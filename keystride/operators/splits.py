@@ -12,7 +12,7 @@ from keystride.functions.names import column, columns
 from keystride.functions.numbers import ceil_div, div, whole
 from keystride.functions.tuples import key_tuple, tuple_gt
 from keystride.operators.keys import distinct_keys, keyed_rows
-from keystride.plans.scan import OrderedScan
+from keystride.plans.ranking import RANK, Ranking
 from keystride.sources.scratch import materialize
 
 # Halvings tried per pass over the data. More means fewer passes but more candidate ranges in each.
@@ -82,15 +82,16 @@ def balanced_splits(source: DataFrame, ordinals: Sequence[str], threads: int) ->
     One row per thread that has keys: ``thread_num``, ``start`` (excluded; null for the first),
     ``end`` (included) and ``key_count``.
     """
-    keys = materialize(distinct_keys(source, ordinals))
-    ranked = OrderedScan(keys, ordinals).number(keys, "_rank")
-    thread = div((F.col("_rank") - 1) * threads, max(keys.count(), 1)).cast("int")
-    shares = ranked.groupBy(thread.alias("thread_num")).agg(
-        F.max(key_tuple(ordinals)).alias("end"), F.count("*").alias("key_count")
-    )
-    in_order = shares.agg(F.sort_array(F.collect_list(F.struct("thread_num", "end", "key_count"))).alias("shares"))
-    return in_order.select("shares", F.posexplode("shares").alias("at", "share")).select(
-        "share.thread_num", F.get("shares", F.col("at") - 1)["end"].alias("start"), "share.end", "share.key_count"
+    ranking = Ranking(distinct_keys(source, ordinals), ordinals)
+    last_ranks = {-(-ranking.count * share // threads) for share in range(1, threads + 1)}
+    ends = ranking.rows([(rank, rank) for rank in last_ranks])
+    in_order = ends.agg(F.sort_array(F.collect_list(F.struct(RANK, key_tuple(ordinals).alias("key")))).alias("ends"))
+    end, previous = F.col("end"), F.get("ends", F.col("at") - 1)
+    return in_order.select("ends", F.posexplode("ends").alias("at", "end")).select(
+        div((end[RANK] - 1) * threads, ranking.count).cast("int").alias("thread_num"),
+        previous["key"].alias("start"),
+        end["key"].alias("end"),
+        (end[RANK] - F.coalesce(previous[RANK], F.lit(0))).alias("key_count"),
     )
 
 

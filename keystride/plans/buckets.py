@@ -15,7 +15,6 @@ from pyspark.sql.types import ArrayType
 
 from keystride.functions.names import column, columns
 from keystride.functions.tuple_text import LOSSLESS_JSON
-from keystride.functions.tuples import SortKey
 from keystride.session import shuffle_partitions
 
 BUCKET = "_bucket"
@@ -26,6 +25,9 @@ _KEY = "_bucket_key"
 _BUCKETS_PER_PARTITION = 4
 MAX_BUCKETS = 32768
 _SAMPLES_PER_BUCKET = 16
+# A session setting: no bucket is planned with fewer rows than this, as cutting would cost more than it spreads.
+MIN_BUCKET_ROWS = "spark.keystride.minBucketRows"
+_DEFAULT_MIN_BUCKET_ROWS = "50000"
 
 
 def sample_distinct(rows: DataFrame, names: Sequence[str], size: int) -> DataFrame:
@@ -34,9 +36,13 @@ def sample_distinct(rows: DataFrame, names: Sequence[str], size: int) -> DataFra
     Tuples are hashed into ``size`` cells and each cell keeps the tuple with the least hash. Repeats
     add no weight, and no task sends on more than ``size`` rows.
     """
+    return _sample_cells(rows, names, size).select(*columns(names))
+
+
+def _sample_cells(rows: DataFrame, names: Sequence[str], size: int) -> DataFrame:
     digest = F.xxhash64(*columns(names))
     least = [F.min_by(column(name), digest).alias(name) for name in names]
-    return rows.groupBy(F.pmod(digest, F.lit(size)).alias("_cell")).agg(*least).drop("_cell")
+    return rows.groupBy(F.pmod(digest, F.lit(size)).alias("_cell")).agg(*least, F.count("*").alias("_cell_rows"))
 
 
 def hash_is_in(values: Sequence[Column], hashes: Iterable[int]) -> Column:
@@ -61,21 +67,23 @@ class RangeBuckets:
     large_groups: Sequence[int]
 
     @classmethod
-    def sample(cls, rows: DataFrame, order: Sequence[SortKey], groups: Sequence[str] = ()) -> "RangeBuckets":
+    def sample(cls, rows: DataFrame, order: Sequence[str], groups: Sequence[str] = ()) -> "RangeBuckets":
         """Find the borders from a sample whose size depends on the shuffle width, not on the data."""
-        parts = [*map(SortKey, groups), *order]
-        key = F.struct(*[part.ascending(rows.schema[part.name].dataType).alias(f"k{at}") for at, part in enumerate(parts)])
+        spark, names = rows.sparkSession, [*groups, *order]
+        key = F.struct(*[column(name).alias(f"k{at}") for at, name in enumerate(names)])
         group = F.xxhash64(*columns(groups)) if groups else F.lit(0)
 
-        bucket_count = min(_BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_BUCKETS)
-        size = _SAMPLES_PER_BUCKET * bucket_count
+        most_buckets = min(_BUCKETS_PER_PARTITION * shuffle_partitions(spark), MAX_BUCKETS)
+        size = _SAMPLES_PER_BUCKET * most_buckets
         points = (
-            sample_distinct(rows, [part.name for part in parts], size)
-            .orderBy(*[part.order() for part in parts])
+            _sample_cells(rows, names, size)
+            .orderBy(*columns(names))
             .limit(size)
-            .select(F.to_json(key, LOSSLESS_JSON).alias("key"), group.alias("group"))
+            .select(F.to_json(key, LOSSLESS_JSON).alias("key"), group.alias("group"), F.col("_cell_rows").alias("rows"))
             .collect()
         )
+        min_rows = int(spark.conf.get(MIN_BUCKET_ROWS, _DEFAULT_MIN_BUCKET_ROWS))
+        bucket_count = max(1, min(most_buckets, sum(point.rows for point in points) // min_rows))
         stride = max(1, -(-len(points) // bucket_count))
         shares = Counter(point.group for point in points)
         return cls(
@@ -91,17 +99,21 @@ class RangeBuckets:
         This is a binary search with one short projection per level. A higher-order function would be
         interpreted, and so would generated code that grew too long for the JIT compiler.
         """
-        node = F.col(BUCKET)
-        rows = rows.withColumns({_KEY: self.key, BUCKET: F.lit(0)})
-        key_type = rows.schema[_KEY].dataType.toNullable()
-        rows = rows.withColumn(_KEY, F.col(_KEY).cast(key_type))
+        if not self.borders:
+            return rows.withColumn(BUCKET, _opaque(F.lit(UNCUT)))
+        is_cut = hash_is_in(columns(self.groups), self.large_groups) if self.groups else F.lit(True)
+        key_type, node = rows.select(self.key).schema[0].dataType.toNullable(), F.col(BUCKET)
+        rows = rows.withColumns({_KEY: F.when(is_cut, self.key.cast(key_type)), BUCKET: F.lit(0)})
         for level in reversed(range(len(self.borders).bit_length())):
             middles = "[" + ",".join(self.borders[2**level - 1 :: 2 ** (level + 1)]) + "]"
             border = F.get(F.from_json(F.lit(middles), ArrayType(key_type), LOSSLESS_JSON), node)
             rows = rows.withColumn(BUCKET, node * 2 + F.when(F.col(_KEY) > border, 1).otherwise(0))
+        return rows.withColumn(BUCKET, _opaque(F.when(F.col(_KEY).isNull(), UNCUT).otherwise(node))).drop(_KEY)
+
 
-        if self.groups:
-            node = F.when(hash_is_in(columns(self.groups), self.large_groups), node).otherwise(UNCUT)
-        # Each level mentions the one before it twice. The one-element explode keeps the optimizer
-        # from inlining them all into a filter or join key further up.
-        return rows.withColumn(BUCKET, F.explode(F.array(node))).drop(_KEY)
+def _opaque(value: Column) -> Column:
+    """The same value, but not open to inlining into a filter or join key further up.
+
+    Each level of the search mentions the one before it twice, so inlined it would grow exponentially.
+    """
+    return F.explode(F.array(value))

@@ -2,8 +2,8 @@
 
 A plain window sorts each group, or the whole table, in a single task. Here large groups are cut
 into range buckets. Every bucket runs its own window, each is also reduced to one total, and the
-running aggregate over those totals is what a bucket inherits from the ones before it. The data is
-shuffled once.
+running aggregate over those totals is what a bucket inherits from the ones before it. To merely
+number a whole table, ``Ranking`` is cheaper.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keystride.functions.names import column, columns
-from keystride.functions.tuples import SortKey
 from keystride.plans.buckets import BUCKET, UNCUT, RangeBuckets
 
 
@@ -70,11 +69,10 @@ class OrderedScan:
     be any cheap frame with similar keys, such as the input before it was deduplicated.
     """
 
-    def __init__(self, like: DataFrame, order_by: Sequence[str | SortKey], partition_by: Sequence[str] = ()):
-        keys = [SortKey(key) if isinstance(key, str) else key for key in order_by]
+    def __init__(self, like: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = ()):
         self._groups = list(partition_by)
-        self._order = [key.order() for key in keys]
-        self._buckets = RangeBuckets.sample(like, keys, self._groups)
+        self._order = columns(order_by)
+        self._buckets = RangeBuckets.sample(like, order_by, self._groups)
 
     def run(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
         """Add one column for each fold, under the fold's name."""
@@ -83,10 +81,11 @@ class OrderedScan:
         bucketed = self._buckets.assign(rows.withColumns(inputs))
         folded = self._within_buckets(bucketed, folds)
         if self._buckets.borders:
-            inherited = self._inherited(self._totals(bucketed.where(F.col(BUCKET) != UNCUT), folds), folds)
-            same_bucket = [column(name).eqNullSafe(column(_carried(name))) for name in [*self._groups, BUCKET]]
+            cut = bucketed.where(F.col(BUCKET) != UNCUT) if self._groups else bucketed
             # One row per bucket of a large group: at most twice MAX_BUCKETS, whatever the data.
-            folded = folded.join(F.broadcast(inherited), reduce(and_, same_bucket), "left")
+            inherited = F.broadcast(self._inherited(self._totals(cut, folds).repartition(1), folds))
+            same_bucket = [column(name).eqNullSafe(column(_carried(name))) for name in [*self._groups, BUCKET]]
+            folded = folded.join(inherited, reduce(and_, same_bucket), "left")
             folded = folded.withColumns({name: _continued(name, fold) for name, fold in folds.items()})
         return folded.select(*columns(dict.fromkeys([*rows.columns, *folds])))
 

@@ -15,8 +15,9 @@ from keystride.crawl.clock import ManualClock
 from keystride.crawl.crawler import Crawler, Source
 from keystride.crawl.forward import run_periods
 from keystride.crawl.jobs import Job, move_boundaries, register, register_threads
+from keystride.crawl.plan import Wave
 from keystride.crawl.store import CrawlStore
-from keystride.crawl.waves import Handler, Wave, WaveRunner
+from keystride.crawl.waves import Handler, WaveRunner
 from keystride.functions import tuple_text
 from keystride.functions.numbers import exact_sum
 from keystride.functions.times import utc_date

@@ -8,7 +8,7 @@ from keystride.operators import keys
 from keystride.operators.projection import aliased, existing_columns
 from keystride.operators.sequences import gaps
 from keystride.plans.joins import lookup_join
-from keystride.plans.scan import OrderedScan
+from keystride.plans.ranking import RANK, Ranking
 from keystride.queries.shared import CHUNK_SIZE, END, KEY, START, key_columns
 from keystride.sources.tables import read_table
 
@@ -59,7 +59,7 @@ def order_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's place in an ordering that is given as columns, direction flags and a default direction."""
     order = tuples.sort_keys(["category", "amount", "event_ts", "item_id"], [1, 0, None], default="desc")
     items = read_table(spark, data_dir, "work_items").select("item_id", "category", "amount", "event_ts")
-    return OrderedScan(items, order).number(items.distinct(), "row_pos")
+    return Ranking(items.distinct(), order).rows().withColumnRenamed(RANK, "row_pos")
 
 
 def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:

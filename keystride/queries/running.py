@@ -103,7 +103,7 @@ def _calls(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
 def _session_maxima(spark: SparkSession, data_dir: str, compare: str) -> DataFrame:
     carry = {"max_value": compare, "max_assoc_int": "assoc_int", "max_assoc_json": "assoc_json"}
     calls = _calls(spark, data_dir, *SESSION, *carry.values())
-    # Not distinct(), which would turn -0.0 into 0.0.
-    once = calls.dropDuplicates([*SESSION, *CALL_ORDER])
+    # The compared value stays out of the grouping key, where -0.0 would become 0.0.
+    once = calls.dropDuplicates([name for name in calls.columns if name != compare])
     held = Running([AssocMax(compare, carry)], CALL_ORDER, SESSION).apply(once, like=calls)
     return held.select("call_id", "session_id", *carry)

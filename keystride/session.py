@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keys compress so well that file sizes alone would pass tables of millions of rows as small enough to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # HotSpot does not compile longer methods; Spark's plain operators are faster than interpreting them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Waves and stream batches repeat the same plans; the default cache of 100 classes is too small to keep them.

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from keystride.crawl.store import CrawlStore
+from keystride.plans.buckets import MIN_BUCKET_ROWS
 from keystride.session import build_session
 from tests import awkward_tables
 from tests.support import settings
@@ -20,6 +21,8 @@ def spark() -> SparkSession:
             "spark.sql.adaptive.enabled": "false",
             "spark.sql.codegen.wholeStage": "false",
             "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+            # Even tiny tables are cut into buckets, as large ones would be.
+            MIN_BUCKET_ROWS: "1",
             # A zone with an odd offset and summer time, so that anything depending on it shows.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

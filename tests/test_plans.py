@@ -1,4 +1,4 @@
-"""The distributed scan and the salted join: right results, and balance under a hot key."""
+"""The ranking, the distributed scan and the salted join: right results, and balance under a hot key."""
 
 import re
 from datetime import UTC, date, datetime
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from keystride.functions.numbers import LONG_MAX, LONG_MIN
 from keystride.functions.tuples import SortKey
-from keystride.plans.buckets import BUCKET, UNCUT, RangeBuckets, sample_distinct
+from keystride.plans.buckets import BUCKET, MIN_BUCKET_ROWS, UNCUT, RangeBuckets, sample_distinct
 from keystride.plans.joins import hot_key_hashes, lookup_join
+from keystride.plans.ranking import RANK, Ranking
 from keystride.plans.scan import OrderedScan, greatest_before, running_count, running_sum
 from tests.awkward_tables import TEXTS
 from tests.support import assert_rows, frame_of, plan_of, rows_of, settings
@@ -64,17 +65,40 @@ def test_borders_from_other_data_change_no_result(skewed):
 
 
 @pytest.mark.parametrize("data_type", VALUES_BY_TYPE)
-def test_every_type_can_be_scanned_in_both_directions(spark, data_type):
+def test_every_type_can_be_scanned_and_ranked_in_both_directions(spark, data_type):
     rows = frame_of(spark, enumerate([None, *VALUES_BY_TYPE[data_type]] * 3), f"id int, `odd.name` {data_type}")
-    for descending in (False, True):
+    for descending in (True, False):
         order = [SortKey("odd.name", descending), SortKey("id")]
-        expected = rows.select("id", F.row_number().over(Window.orderBy(*[key.order() for key in order])))
-        assert_rows(OrderedScan(rows, order).number(rows, "n").select("id", "n"), rows_of(expected))
+        expected = rows_of(rows.select("id", F.row_number().over(Window.orderBy(*[key.order() for key in order]))))
+        assert_rows(Ranking(rows, order).rows().select("id", RANK), expected)
+    assert_rows(OrderedScan(rows, ["odd.name", "id"]).number(rows, "n").select("id", "n"), expected)
+
+
+@pytest.mark.parametrize("rows_per_file", ["0", "700"])
+def test_spans_of_a_ranking_read_only_their_own_files(spark, skewed, tmp_path, rows_per_file):
+    layout = {"spark.sql.shuffle.partitions": "12", "spark.sql.files.maxRecordsPerFile": rows_per_file}
+    with settings(spark, layout):
+        ranking = Ranking(skewed, ["key", "id"], str(tmp_path / "sorted rows"), tally=[F.col("id"), F.lit(None)])
+    assert (ranking.count, ranking.totals) == (30_000, [sum(range(30_000)), 0])
+
+    numbered = skewed.select("id", F.row_number().over(Window.orderBy("key", "id")).alias("n"))
+    part = ranking.rows([(1, 1), (9_000, 13_000), (29_999, 40_000), (50_000, 50_001)])
+    assert_rows(part.select("id", RANK), rows_of(numbered.where("n = 1 OR n BETWEEN 9000 AND 13000 OR n >= 29999")))
+    assert len(part.inputFiles()) <= len(ranking.rows().inputFiles()) / 2
+    assert ranking.rows([]).isEmpty() and Ranking(skewed.limit(0), ["id"]).rows([(1, 5)]).isEmpty()
+
+
+@pytest.mark.parametrize(("min_rows", "bucket_count"), [("10000", 3), ("20000", 1)])
+def test_a_small_table_is_cut_into_few_buckets_or_none(spark, skewed, min_rows, bucket_count):
+    with settings(spark, {MIN_BUCKET_ROWS: min_rows}):
+        buckets, scan = RangeBuckets.sample(skewed, ["id"]), OrderedScan(skewed, ["id"])
+    assert buckets.assign(skewed).select(BUCKET).distinct().count() == bucket_count
+    assert scan.number(skewed, "n").where("n = id + 1").count() == 30_000
 
 
 def test_hot_groups_are_cut_and_small_ones_are_not(spark, skewed):
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
-        buckets = RangeBuckets.sample(skewed, [SortKey("id")], ["key"])
+        buckets = RangeBuckets.sample(skewed, ["id"], ["key"])
     sizes = rows_of(buckets.assign(skewed).groupBy("key", BUCKET).count())
     assert max(size for _, _, size in sizes) < 30_000 / 16
     assert {key for key, bucket, _ in sizes if bucket != UNCUT} == {0, None}
@@ -82,7 +106,7 @@ def test_hot_groups_are_cut_and_small_ones_are_not(spark, skewed):
 
 def test_the_bucket_search_stays_small_enough_for_the_jit_compiler(spark, skewed, production_settings):
     with settings(spark, {"spark.sql.shuffle.partitions": "300"}):
-        buckets = RangeBuckets.sample(skewed, [SortKey("v", descending=True), SortKey("id")], ["key"])
+        buckets = RangeBuckets.sample(skewed, ["v", "id"], ["key"])
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(buckets.assign(skewed), "codegen"))
     assert 0 < max(map(int, sizes)) < 4000
