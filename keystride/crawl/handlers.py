@@ -1,10 +1,13 @@
 """Ready-made handlers. Each can be given the same chunks twice without changing the outcome."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from keystride.crawl.plan import Wave
 from keystride.crawl.waves import Handler
@@ -24,21 +27,25 @@ def insert_into(target: StoredTable, result: Callable[[Wave], DataFrame] = lambd
 def per_chunk(target: StoredTable, work: Callable[[pa.Table], pa.Table], schema: str) -> Handler:
     """Call ``work`` with one whole chunk's keys at a time, in key order, and store what it returns.
 
-    Chunks are spread over the executors, and a task holds one chunk at a time. ``schema`` describes
-    the result of ``work``; the target gets it after ``job_id`` and ``iteration_num``, its key.
+    Chunks are spread over the executors, each packed into one row. ``schema`` describes the result of
+    ``work``; the target gets it beside ``job_id`` and ``iteration_num``, its key.
     """
+    chunk = ("job_id", "iteration_num")
+    result_type = StructType.fromDDL(f"job_id bigint, iteration_num bigint, {schema}")
+    arrow_type = to_arrow_schema(result_type)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            results = [work(pa.Table.from_struct_array(keys.values)) for keys in batch["keys"]]
+            owners = np.repeat(np.arange(len(results)), [result.num_rows for result in results])
+            output = pa.concat_tables(results, promote_options="default")
+            for name in chunk:
+                output = output.append_column(name, batch[name].take(owners))
+            yield from output.select(arrow_type.names).cast(arrow_type).combine_chunks().to_batches()
 
     def handle(wave: Wave) -> None:
-        ordinals = list(wave.ordinals)
-
-        def run(chunk: tuple[pa.Scalar, ...], keys: pa.Table) -> pa.Table:
-            result = work(keys.select(ordinals).sort_by([(name, "ascending") for name in ordinals]))
-            for name, value in zip(("job_id", "iteration_num"), chunk):
-                result = result.append_column(name, pa.repeat(value, result.num_rows))
-            return result
-
-        chunks = wave.keys.groupBy("job_id", "iteration_num")
-        target.upsert(chunks.applyInArrow(run, f"job_id bigint, iteration_num bigint, {schema}"))
+        keys = F.sort_array(F.collect_list(key_tuple(wave.ordinals))).alias("keys")
+        target.upsert(wave.keys.groupBy(*chunk).agg(keys).mapInArrow(run, result_type))
 
     return handle
 

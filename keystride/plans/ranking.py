@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keystride.functions.names import columns
 from keystride.functions.numbers import long_array
 from keystride.functions.tuples import SortKey, any_of
 from keystride.sources.scratch import materialize, new_folder

@@ -1,4 +1,4 @@
-"""The streaming jobs, each fed by replaying a standard table in order of arrival."""
+"""The streaming jobs, each fed with a standard table in several batches."""
 
 from dataclasses import replace
 from datetime import timedelta
@@ -12,7 +12,7 @@ from keystride.queries.running import CALL_ORDER, SESSION
 from keystride.queries.shared import AS_OF, KEY, with_product
 from keystride.sources.scratch import new_folder
 from keystride.sources.stored import StoredTable
-from keystride.sources.tables import read_table
+from keystride.sources.tables import read_table, table_path
 from keystride.streaming.arrays import ArrayIngest
 from keystride.streaming.crawl import ForwardFollower, crawl_new_keys, keep_newest, set_aside_keyless
 from keystride.streaming.feed import Feed
@@ -21,6 +21,13 @@ from keystride.streaming.runner import StreamRun
 from keystride.streaming.running import RunningStream
 
 BATCHES = 3
+# The column that tells when a row of each table became visible.
+ARRIVAL = {
+    "work_items": "arrived_ts",
+    "session_calls": "arrived_ts",
+    "crawl_iterations": "logged_ts",
+    "array_inputs": "received_ts",
+}
 LATENESS = timedelta(hours=1)
 POSITION_PERIOD = timedelta(hours=1)
 
@@ -28,7 +35,7 @@ POSITION_PERIOD = timedelta(hours=1)
 def stream_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl work_items as it arrives, writing every key and its product to the target once."""
     folder = new_folder(spark, "stream-crawl")
-    items = _replayed(read_table(spark, data_dir, "work_items").select("item_id", *KEY, "arrived_ts"), "arrived_ts", folder)
+    items = _in_any_order(spark, data_dir, "work_items", ["item_id", *KEY, "arrived_ts"], folder)
     target = StoredTable(spark, f"{folder}/target")
     set_aside_keyless(items, KEY, StoredTable(spark, f"{folder}/keyless"), StreamRun(f"{folder}/keyless-checkpoint"))
     crawl_new_keys(items, KEY, with_product, target, _to_the_end(folder))
@@ -38,9 +45,10 @@ def stream_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_deadline_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each key's newest row and row count from a throttled stream that a deadline stops, then restart it."""
     folder, newest_by = new_folder(spark, "stream-upsert"), ["arrived_ts", "item_id"]
-    items = _replayed(read_table(spark, data_dir, "work_items").select(*KEY, "amount", *newest_by), "arrived_ts", folder)
+    items = _in_any_order(spark, data_dir, "work_items", [*KEY, "amount", *newest_by], folder)
     target = StoredTable(spark, f"{folder}/target", key=KEY)
-    throttled = replace(_to_the_end(folder), pause_secs=60, deadline=AS_OF + timedelta(seconds=30), clock=ManualClock(AS_OF))
+    deadline = AS_OF + timedelta(seconds=30)
+    throttled = replace(_to_the_end(folder), pause_secs=60, deadline=deadline, clock=ManualClock(AS_OF))
     for run in (throttled, _to_the_end(folder)):
         keep_newest(items, ["item_id", "amount"], newest_by, target, run)
     return target.read()
@@ -49,7 +57,7 @@ def stream_deadline_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_behind_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow work_items forward by event time; each item is 'processed', 'late' or has 'no_key'."""
     folder, ordinals = new_folder(spark, "stream-forward"), ["event_ts", "item_id"]
-    items = _replayed(read_table(spark, data_dir, "work_items").select(*ordinals, "arrived_ts"), "arrived_ts", folder)
+    items = _in_arrival_order(spark, data_dir, "work_items", [*ordinals, "arrived_ts"], folder)
     follower = ForwardFollower(items, ordinals, "arrived_ts", POSITION_PERIOD, folder)
     follower.follow(_to_the_end(folder))
     return follower.routed.read().select("item_id", "event_ts", "route")
@@ -77,7 +85,8 @@ def stream_assoc_max(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_progress_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live progress table per job, fed by the stream of log rows."""
     folder = new_folder(spark, "stream-progress")
-    log = _replayed(read_table(spark, data_dir, "crawl_iterations"), "logged_ts", folder)
+    names = ["job_id", "iteration_num", "chunk_last_tuple", "process_id", "started_ts", "fetched_ts", "logged_ts"]
+    log = _in_any_order(spark, data_dir, "crawl_iterations", names, folder)
     progress = monitor_progress(log, read_table(spark, data_dir, "crawl_jobs"), folder, _to_the_end(folder))
     return progress.read().select(
         "job_id", "log_rows", "iteration_num", "chunk_last_tuple", "approx_pct_progress", "approx_remaining_secs"
@@ -87,8 +96,8 @@ def stream_progress_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_array_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise arrays as they arrive; return each array's status and what the element table holds for it."""
     folder = new_folder(spark, "stream-arrays")
-    inputs = read_table(spark, data_dir, "array_inputs").select("array_id", "received_ts", "value_array")
-    ingest = ArrayIngest(_replayed(inputs, "received_ts", folder), "value_array", folder)
+    inputs = _in_any_order(spark, data_dir, "array_inputs", ["array_id", "received_ts", "value_array"], folder)
+    ingest = ArrayIngest(inputs, "value_array", folder)
     ingest.follow(_to_the_end(folder))
     counts = (
         ingest.elements.read()
@@ -103,8 +112,18 @@ def stream_array_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return statuses.join(counts, "array_id", "left").fillna(0, ["element_count", "number_count"])
 
 
-def _replayed(table: DataFrame, arrival: str, folder: str) -> DataFrame:
-    return Feed.replay(table, arrival, f"{folder}/feed", BATCHES).read()
+def _in_arrival_order(spark: SparkSession, data_dir: str, table: str, names: list[str], folder: str) -> DataFrame:
+    rows = read_table(spark, data_dir, table).select(*names)
+    return Feed.replay(rows, ARRIVAL[table], f"{folder}/feed", BATCHES).read()
+
+
+def _in_any_order(spark: SparkSession, data_dir: str, table: str, names: list[str], folder: str) -> DataFrame:
+    """The table's own files as a stream. Only a table with too few files for the batches is copied."""
+    rows = read_table(spark, data_dir, table)
+    file_count = len(rows.inputFiles())
+    if file_count < BATCHES:
+        return _in_arrival_order(spark, data_dir, table, names, folder)
+    return Feed(spark, table_path(data_dir, table), rows.schema, -(-file_count // BATCHES)).read().select(*names)
 
 
 def _to_the_end(folder: str) -> StreamRun:
@@ -113,8 +132,8 @@ def _to_the_end(folder: str) -> StreamRun:
 
 def _follow_calls(spark: SparkSession, data_dir: str, running: Running, *names: str) -> RunningStream:
     folder = new_folder(spark, "stream-calls")
-    calls = read_table(spark, data_dir, "session_calls").select(*SESSION, *CALL_ORDER, "arrived_ts", *names)
-    stream = RunningStream(_replayed(calls, "arrived_ts", folder), running, "arrived_ts", LATENESS, folder)
+    calls = _in_arrival_order(spark, data_dir, "session_calls", [*SESSION, *CALL_ORDER, "arrived_ts", *names], folder)
+    stream = RunningStream(calls, running, "arrived_ts", LATENESS, folder)
     stream.follow(_to_the_end(folder))
     stream.close()
     return stream

@@ -79,14 +79,22 @@ class StoredTable:
         ``key_filter`` may mention key columns only, and in return prunes the upserts and deletes too.
         """
         current = self._current_commits()
+        self._schema = self._schema or self._stored_schema(current)
         where, key_filter = (F.lit(True) if condition is None else condition for condition in (where, key_filter))
-        rows = self._scan([commit for commit in current if commit.kind != _DELETE]).where(where & key_filter)
+
+        def rows_of(commits: Sequence[_Commit]) -> DataFrame:
+            return self._scan([commit for commit in commits if commit.kind != _DELETE]).where(where & key_filter)
+
         hiding = [commit for commit in current[1:] if commit.kind in (_UPSERT, _DELETE)]
+        # Nothing can hide the rows from the last such change on, so they need no join.
+        first_unhidden = current.index(hiding[-1]) if hiding else 0
+        rows = rows_of(current[first_unhidden:])
         if hiding:
             changes = self._scan(hiding).where(key_filter)
             hidden = changes.groupBy(*columns(self.key)).agg(F.max(_COMMIT).alias(_HIDDEN_BY))
+            older = lookup_join(rows_of(current[:first_unhidden]), hidden, self.key, "left")
             visible = F.col(_HIDDEN_BY).isNull() | (F.col(_COMMIT) >= F.col(_HIDDEN_BY))
-            rows = lookup_join(rows, hidden, self.key, "left").where(visible)
+            rows = rows.unionByName(older.where(visible).drop(_HIDDEN_BY))
         return rows.select(*columns(self._schema.names))
 
     def read_change(self, tag: str) -> DataFrame:

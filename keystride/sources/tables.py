@@ -49,10 +49,15 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with the table's declared schema."""
+    """Read ``<data_dir>/<name>.parquet`` with the table's declared schema."""
     if name not in SCHEMAS:
         raise LookupError(f"there is no table {name!r}; the known ones are {sorted(SCHEMAS)}")
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a standard table lies, as a file or a folder."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -12,7 +12,7 @@ from keystride.functions.times import period_number
 from keystride.functions.tuples import has_key, key_tuple
 from keystride.plans.joins import lookup_join
 from keystride.sources.stored import StoredTable
-from keystride.streaming.runner import StreamRun, consume, merge_batch
+from keystride.streaming.runner import COMPACT_ABOVE, StreamRun, consume, merge_batch
 
 
 def crawl_new_keys(
@@ -60,7 +60,13 @@ def keep_newest(
         .agg(F.max_by(key_tuple(values), key_tuple(newest_by)).alias("_newest"), F.count("*").alias("row_count"))
         .select(*columns(target.key), "_newest.*", "row_count")
     )
-    return run.drain(totals, lambda batch, _: merge_batch(target, batch), mode="update")
+
+    def merge(batch: DataFrame, tag: str) -> None:
+        if target.has(tag):
+            consume(batch)
+        merge_batch(target, batch, tag)
+
+    return run.drain(totals, merge, mode="update")
 
 
 class ForwardFollower:
@@ -72,7 +78,7 @@ class ForwardFollower:
 
     Attributes:
         routed: the rows, in separate folders by ``route``: 'processed', 'late' or 'no_key'.
-        position: the greatest key before the newest period and within it, which may still go on.
+        peaks: the greatest key of each period, from which the position at any time follows.
     """
 
     def __init__(self, stream: DataFrame, ordinals: Sequence[str], arrival: str, period: timedelta, folder: str):
@@ -80,29 +86,31 @@ class ForwardFollower:
         self.stream, self.ordinals, self.arrival = stream, list(ordinals), arrival
         self._period = period_number(column(arrival), period).alias("_period")
         self.routed = StoredTable(spark, f"{folder}/routed", routed_schema, partition_by="route")
-        self.position = StoredTable(spark, f"{folder}/position", self._keys(stream).schema.toNullable())
+        self.peaks = StoredTable(spark, f"{folder}/peaks")
 
     def follow(self, run: StreamRun) -> bool:
         """Route the input that is there."""
         return run.drain(self.stream, self._route)
 
-    def _keys(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self._period, *columns(self.ordinals))
-
     def _route(self, batch: DataFrame, tag: str) -> None:
-        arrival = column(self.arrival)
-        first_micros, last_period = batch.agg(F.unix_micros(F.min(arrival)), F.max(self._period)).first()
-        if last_period is None:
+        arrival, is_keyed = column(self.arrival), has_key(self.ordinals)
+        peak = F.max(F.when(is_keyed, key_tuple(self.ordinals))).alias("peak")
+        self.peaks.append(batch.groupBy(self._period).agg(peak, F.min(arrival).alias("first_arrival")), tag)
+        self.peaks.compact(above=COMPACT_ABOVE)
+        (first_micros,) = self.peaks.read_change(tag).agg(F.unix_micros(F.min("first_arrival"))).first()
+        if first_micros is None:
             return
-        # Copies share their arrival time, so only the very end of earlier batches can hold any.
-        seen = self.routed.read(arrival >= F.timestamp_micros(F.lit(first_micros))).drop("route")
-        fresh = batch.distinct().subtract(seen.distinct()).select("*", self._period)
 
-        keys = self._keys(batch).unionByName(self.position.read())
-        placed = lookup_join(fresh, period_positions(keys, self.ordinals, "_period"), ["_period"], "left", like=keys)
-        route = F.when(~has_key(self.ordinals), "no_key").when(is_behind(self.ordinals), "late").otherwise("processed")
+        # Copies share their arrival time, so only the very end of earlier batches can hold any.
+        seen = self.routed.read(arrival >= F.timestamp_micros(F.lit(first_micros)))
+        fresh = (
+            batch.unionByName(seen, allowMissingColumns=True)
+            .groupBy(*columns(batch.columns))
+            .agg(F.count("route").alias("_times_routed"))
+            .where(F.col("_times_routed") == 0)
+            .select(*columns(batch.columns), self._period)
+        )
+        positions = period_positions(self.peaks.read().select("_period", "peak.*"), self.ordinals, "_period")
+        placed = lookup_join(fresh, positions, ["_period"], "left", like=batch.select(self._period))
+        route = F.when(~is_keyed, "no_key").when(is_behind(self.ordinals), "late").otherwise("processed")
         self.routed.append(placed.withColumn("route", route), tag)
-
-        closed_or_open = F.greatest("_period", F.lit(last_period - 1)).alias("_period")
-        peaks = keys.where(has_key(self.ordinals)).groupBy(closed_or_open).agg(F.max(key_tuple(self.ordinals)).alias("key"))
-        self.position.replace(peaks.select("_period", "key.*"), tag)

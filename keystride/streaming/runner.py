@@ -2,18 +2,27 @@
 
 import threading
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from keystride.crawl.clock import Clock
 from keystride.sources.stored import StoredTable
 
 # A table that a stream keeps rereading is compacted when it has gathered this many changes.
-_COMPACT_ABOVE = 32
+COMPACT_ABOVE = 32
 _POLL_SECS = 0.02
+# State grows with the number of keys, so it is kept on disk unless the session says otherwise.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -50,7 +59,8 @@ class StreamRun:
                     time.sleep(_POLL_SECS)
 
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
-        query = writer.foreachBatch(on_batch).trigger(availableNow=True).start()
+        with _defaults(stream.sparkSession, _STATE_DEFAULTS):
+            query = writer.foreachBatch(on_batch).trigger(availableNow=True).start()
         try:
             while not overdue.is_set():
                 if query.awaitTermination(_POLL_SECS):
@@ -61,10 +71,23 @@ class StreamRun:
             query.stop()
 
 
+@contextmanager
+def _defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings for a moment. A stream that starts meanwhile keeps its own copy of them."""
+    unset = [name for name in values if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, values[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def merge_batch(table: StoredTable, rows: DataFrame, tag: str = "") -> None:
     """Upsert a batch's rows, and keep the table quick to read however long the stream runs."""
     table.upsert(rows, tag)
-    table.compact(above=_COMPACT_ABOVE)
+    table.compact(above=COMPACT_ABOVE)
 
 
 def consume(batch: DataFrame) -> None:
