@@ -17,9 +17,14 @@ _BORDER_SAMPLE = 2**16
 _SKETCH_BITS = 16
 
 
+def key_count(source: DataFrame, ordinals: Sequence[str]) -> int:
+    """The number of distinct keys, to within a few percent."""
+    return keyed_rows(source, ordinals).agg(F.approx_count_distinct(F.xxhash64(*columns(ordinals)))).first()[0]
+
+
 def balanced_borders(source: DataFrame, ordinals: Sequence[str], threads: int) -> DataFrame:
     """Existing keys that cut the distinct keys into ``threads`` about equal shares, by ``border_num``."""
-    sample = sample_distinct(keyed_rows(source, ordinals), ordinals, _BORDER_SAMPLE)
+    sample = sample_distinct(keyed_rows(source, ordinals), ordinals, key_count(source, ordinals) // _BORDER_SAMPLE)
     in_order = sample.agg(F.sort_array(F.collect_list(key_tuple(ordinals))).alias("keys"))
     size = F.size("keys").cast("long")
     borders = F.transform(
@@ -58,7 +63,7 @@ def hot_values(source: DataFrame, name: str, share: float) -> DataFrame:
     counted = values.groupBy(F.when(F.col("value").isin(candidates), F.col("value")).alias("value")).agg(
         F.count("*").alias("row_count")
     )
-    summary = counted.agg(F.sum("row_count").alias("total"), F.collect_list(F.struct("value", "row_count")).alias("all"))
+    summary = counted.agg(F.sum("row_count").alias("total"), F.collect_list(F.struct("*")).alias("all"))
     return (
         summary.select("total", F.inline("all"))
         .where(F.col("value").isNotNull() & (F.col("row_count") / F.col("total") >= share))

@@ -9,9 +9,13 @@ from pyspark.sql.types import StructType
 from keystride.functions.names import column, columns
 from keystride.functions.numbers import ceil_div
 from keystride.functions.tuples import Operands, has_key, in_key_range, key_tuple
+from keystride.plans.buckets import sample_distinct
 from keystride.plans.joins import lookup_join
 from keystride.plans.ranking import RANK, Ranking
 
+# A page is bounded by a sample of one in this many keys.
+_PAGE_SAMPLE = 1000
+
 
 def key_type(source: DataFrame, ordinals: Sequence[str]) -> StructType:
     """The names and types of the ordinals."""
@@ -34,11 +38,14 @@ def next_page(
     """The first ``size`` distinct keys above ``after`` and at most ``end``.
 
     ``page_pos`` counts from 1, and ``is_last`` marks the key after which the next page starts. The
-    range is pushed into the scan and each task keeps only its own first ``size`` keys. To go through
-    a whole table use a crawl, which does not read the source again for every page.
+    range is pushed into the scan. The page cannot reach beyond the first ``size`` keys of a thin sample,
+    so the rest of the range is never shuffled. To go through a whole table use a crawl, which does not
+    read the source again for every page.
     """
-    keys = distinct_keys(source.where(in_key_range(ordinals, after, end)), ordinals)
-    page = keys.orderBy(*columns(ordinals)).limit(size)
+    rows, key = keyed_rows(source.where(in_key_range(ordinals, after, end)), ordinals), key_tuple(ordinals)
+    sampled = sample_distinct(rows, ordinals, _PAGE_SAMPLE).orderBy(*columns(ordinals)).limit(size)
+    reach = sampled.agg(F.when(F.count("*") == size, F.max(key))).scalar()
+    page = rows.where(F.coalesce(key <= reach, F.lit(True))).distinct().orderBy(*columns(ordinals)).limit(size)
     page = page.agg(F.sort_array(F.collect_list(key_tuple(ordinals))).alias("keys"))
     numbered = page.select(F.size("keys").alias("key_count"), F.posexplode("keys").alias("at", "key"))
     position = F.col("at") + 1

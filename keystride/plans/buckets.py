@@ -30,19 +30,12 @@ MIN_BUCKET_ROWS = "spark.keystride.minBucketRows"
 _DEFAULT_MIN_BUCKET_ROWS = "50000"
 
 
-def sample_distinct(rows: DataFrame, names: Sequence[str], size: int) -> DataFrame:
-    """A uniform sample of at most ``size`` of the distinct tuples, in one pass.
+def sample_distinct(rows: DataFrame, names: Sequence[str], one_in: int) -> DataFrame:
+    """A uniform sample of about one in ``one_in`` of the distinct tuples.
 
-    Tuples are hashed into ``size`` cells and each cell keeps the tuple with the least hash. Repeats
-    add no weight, and no task sends on more than ``size`` rows.
+    A tuple is chosen by its hash, so repeats add no weight and only the chosen tuples are shuffled.
     """
-    return _sample_cells(rows, names, size).select(*columns(names))
-
-
-def _sample_cells(rows: DataFrame, names: Sequence[str], size: int) -> DataFrame:
-    digest = F.xxhash64(*columns(names))
-    least = [F.min_by(column(name), digest).alias(name) for name in names]
-    return rows.groupBy(F.pmod(digest, F.lit(size)).alias("_cell")).agg(*least, F.count("*").alias("_cell_rows"))
+    return rows.select(*columns(names)).where(F.xxhash64(*columns(names)) % max(one_in, 1) == 0).distinct()
 
 
 def hash_is_in(values: Sequence[Column], hashes: Iterable[int]) -> Column:
@@ -73,17 +66,20 @@ class RangeBuckets:
         key = F.struct(*[column(name).alias(f"k{at}") for at, name in enumerate(names)])
         group = F.xxhash64(*columns(groups)) if groups else F.lit(0)
 
-        most_buckets = min(_BUCKETS_PER_PARTITION * shuffle_partitions(spark), MAX_BUCKETS)
-        size = _SAMPLES_PER_BUCKET * most_buckets
+        row_count = rows.count()
+        worth_cutting = row_count // int(spark.conf.get(MIN_BUCKET_ROWS, _DEFAULT_MIN_BUCKET_ROWS))
+        bucket_count = min(worth_cutting, _BUCKETS_PER_PARTITION * shuffle_partitions(spark), MAX_BUCKETS)
+        if bucket_count < 2:
+            return cls(groups, key, borders=[], large_groups=[])
+
+        size = _SAMPLES_PER_BUCKET * bucket_count
         points = (
-            _sample_cells(rows, names, size)
+            sample_distinct(rows, names, one_in=-(-row_count // size))
             .orderBy(*columns(names))
-            .limit(size)
-            .select(F.to_json(key, LOSSLESS_JSON).alias("key"), group.alias("group"), F.col("_cell_rows").alias("rows"))
+            .limit(2 * size)
+            .select(F.to_json(key, LOSSLESS_JSON).alias("key"), group.alias("group"))
             .collect()
         )
-        min_rows = int(spark.conf.get(MIN_BUCKET_ROWS, _DEFAULT_MIN_BUCKET_ROWS))
-        bucket_count = max(1, min(most_buckets, sum(point.rows for point in points) // min_rows))
         stride = max(1, -(-len(points) // bucket_count))
         shares = Counter(point.group for point in points)
         return cls(

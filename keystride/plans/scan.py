@@ -65,8 +65,8 @@ class OrderedScan:
     """Runs folds along ``order_by``, separately for each value of ``partition_by``.
 
     ``order_by`` must tell the rows of a group apart. Creating a scan samples bucket borders from
-    ``like``, which runs one light job. Borders affect only balance, never results, so ``like`` can
-    be any cheap frame with similar keys, such as the input before it was deduplicated.
+    ``like``, which runs two light jobs. Borders affect only balance, never results, so ``like`` can
+    be any cheap frame of similar size and keys, such as the input before it was deduplicated.
     """
 
     def __init__(self, like: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = ()):

@@ -27,12 +27,14 @@ _WHOLE_NUMBERS = f"""{VALUE_ELEMENTS},
 
 ARRAY_NORMALIZE_SIGNED = f"""
 WITH {_WHOLE_NUMBERS}
-SELECT array_id, element_ord, try_cast(n AS BIGINT) AS v, CASE WHEN spelling IS NOT NULL THEN v END AS strict_v FROM numbers"""
+SELECT array_id, element_ord, try_cast(n AS BIGINT) AS v, CASE WHEN spelling IS NOT NULL THEN v END AS strict_v
+FROM numbers"""
 
 ARRAY_NORMALIZE_UNSIGNED = f"""
 WITH {_WHOLE_NUMBERS}
 SELECT array_id, element_ord,
-    (CASE WHEN n BETWEEN 0 AND {2**64 - 1} THEN n WHEN n BETWEEN {-(2**63)} AND -1 THEN n + {2**64} END)::DECIMAL(20, 0) AS v
+    (CASE WHEN n BETWEEN 0 AND {2**64 - 1} THEN n WHEN n BETWEEN {-(2**63)} AND -1 THEN n + {2**64} END)::DECIMAL(20, 0)
+        AS v
 FROM numbers"""
 
 ARRAY_FLATTEN_NESTED = f"""
@@ -74,7 +76,8 @@ GROUP BY array_id, element_ord, ordinal1"""
 
 ROWS_TO_ARRAYS = f"""
 WITH {KEYS}, pieces AS (
-    SELECT *, ((row_number() OVER (PARTITION BY ordinal1 ORDER BY ordinal2) - 1) // 65536 + 1)::INT AS piece_num FROM keys)
+    SELECT *, ((row_number() OVER (PARTITION BY ordinal1 ORDER BY ordinal2) - 1) // 65536 + 1)::INT AS piece_num
+    FROM keys)
 SELECT ordinal1, piece_num, count(*)::INT AS element_count,
     to_json(list(ordinal2 ORDER BY ordinal2))::VARCHAR AS entries_json
 FROM pieces GROUP BY ordinal1, piece_num"""

@@ -51,7 +51,8 @@ WITH {_addressed("enqueue_job", "enqueue_threads")},
 blocked AS (
     SELECT request_id FROM addressed JOIN crawl_tasks ON crawler_job_id = job_id
     WHERE started_ts IS NOT NULL AND ended_ts IS NULL),
-winners AS (SELECT * FROM addressed ANTI JOIN blocked USING (request_id) WHERE deadline_ts IS NOT NULL {_LATEST_PER_JOB})
+winners AS (SELECT * FROM addressed ANTI JOIN blocked USING (request_id)
+    WHERE deadline_ts IS NOT NULL {_LATEST_PER_JOB})
 SELECT task_id AS kept_task_id, NULL::BIGINT AS request_id, crawler_job_id, created_ts, wait_until_ts, deadline_ts,
     started_ts, ended_ts
 FROM crawl_tasks ANTI JOIN winners ON crawler_job_id = job_id

@@ -21,7 +21,8 @@ from keystride.crawl.waves import Handler, WaveRunner
 from keystride.functions import tuple_text
 from keystride.functions.numbers import exact_sum
 from keystride.functions.times import utc_date
-from keystride.operators.keys import distinct_keys, key_type, keyed_rows, missed_rows
+from keystride.operators import estimates
+from keystride.operators.keys import distinct_keys, key_type, missed_rows
 from keystride.operators.splits import EvenSplit, balanced_splits
 from keystride.plans.joins import lookup_join
 from keystride.queries.shared import (
@@ -338,7 +339,7 @@ def _product_target(store: CrawlStore) -> tuple[StoredTable, Handler]:
 
 def _run_about_half(store: CrawlStore, job: Job, source: DataFrame, handler: Handler, **options) -> None:
     """Run a throttled job with a deadline that falls into the pause after its first wave, about half the keys."""
-    keys = keyed_rows(source, job.ordinals).agg(F.approx_count_distinct(F.xxhash64(*job.ordinals))).first()[0]
+    keys = estimates.key_count(source, job.ordinals)
     crawler = _crawler(store, job, source, handler, clock=ManualClock(AS_OF), wave_keys=keys // 2 + 1, **options)
     crawler.run(job.name, deadline=AS_OF)
 

@@ -95,7 +95,8 @@ FROM chunked GROUP BY iteration_num"""
 CRAWL_UPSERT_TARGET = f"""
 WITH {NEWEST}, merged AS (
     SELECT {_KEY}, n.amount AS new_amount, t.amount AS old_amount, arrived_ts, written_ts,
-        CASE WHEN written_ts IS NULL THEN 'inserted' WHEN arrived_ts > written_ts THEN 'updated' ELSE 'kept' END AS result
+        CASE WHEN written_ts IS NULL THEN 'inserted' WHEN arrived_ts > written_ts THEN 'updated'
+            ELSE 'kept' END AS result
     FROM newest n FULL JOIN work_targets t USING ({_KEY}))
 SELECT {_KEY}, if(result = 'kept', old_amount, new_amount) AS amount,
     if(result = 'kept', written_ts, arrived_ts) AS written_ts, result AS merge_result

@@ -15,12 +15,14 @@ SELECT_ALIASED = """
 SELECT amount / 100 AS amount_units, arrived_ts > event_ts AS arrived_later, category, item_id FROM work_items"""
 
 ROW_TUPLE = """
-SELECT DISTINCT item_id, struct_pack(ordinal1, ordinal2) AS key_tuple, json_array(ordinal1, ordinal2)::VARCHAR AS key_json
+SELECT DISTINCT item_id, struct_pack(ordinal1, ordinal2) AS key_tuple,
+    json_array(ordinal1, ordinal2)::VARCHAR AS key_json
 FROM work_items"""
 
 TUPLE_COMPARE = """
 WITH signs AS (
-    SELECT DISTINCT item_id, if(ordinal1 = 10000, ordinal2::HUGEINT - 200, ordinal1::HUGEINT - 10000) AS d FROM work_items)
+    SELECT DISTINCT item_id, if(ordinal1 = 10000, ordinal2::HUGEINT - 200, ordinal1::HUGEINT - 10000) AS d
+    FROM work_items)
 SELECT item_id, d > 0 AS is_gt, d >= 0 AS is_ge, d < 0 AS is_lt, d <= 0 AS is_le FROM signs"""
 
 KEY_RANGE = f"SELECT item_id, ordinal1, ordinal2, category, amount FROM work_items WHERE {_IN_RANGE}"
@@ -41,10 +43,13 @@ SELECT (row_number() OVER (ORDER BY ordinal1, ordinal2))::INT AS page_pos, *, pa
 FROM page"""
 
 MISSED_WORK = """
-SELECT item_id, ordinal1, ordinal2, amount, arrived_ts FROM work_items ANTI JOIN work_targets USING (ordinal1, ordinal2)"""
+SELECT item_id, ordinal1, ordinal2, amount, arrived_ts
+FROM work_items ANTI JOIN work_targets USING (ordinal1, ordinal2)"""
 
-_CHUNK_SPAN = """chunk_num, min([ordinal1, ordinal2])[1] AS first_ordinal1, min([ordinal1, ordinal2])[2] AS first_ordinal2,
-    max([ordinal1, ordinal2])[1] AS last_ordinal1, max([ordinal1, ordinal2])[2] AS last_ordinal2, count(*) AS key_count"""
+_CHUNK_SPAN = """chunk_num, min([ordinal1, ordinal2])[1] AS first_ordinal1,
+    min([ordinal1, ordinal2])[2] AS first_ordinal2,
+    max([ordinal1, ordinal2])[1] AS last_ordinal1, max([ordinal1, ordinal2])[2] AS last_ordinal2,
+        count(*) AS key_count"""
 
 CHUNK_BOUNDARIES = f"""
 WITH {NEWEST}, chunked AS (SELECT *, {chunk_of("ordinal1, ordinal2")} AS chunk_num FROM newest)
@@ -61,7 +66,8 @@ SELECT {_CHUNK_SPAN}, count(*) FILTER (written_ts IS NULL) AS missing_keys,
 FROM chunked GROUP BY chunk_num"""
 
 KEY_GAPS = f"""
-WITH {KEYS}, paired AS (SELECT *, lag(ordinal2::HUGEINT) OVER (PARTITION BY ordinal1 ORDER BY ordinal2) AS below FROM keys)
+WITH {KEYS}, paired AS (SELECT *, lag(ordinal2::HUGEINT) OVER (PARTITION BY ordinal1 ORDER BY ordinal2) AS below
+FROM keys)
 SELECT ordinal1, (below + 1)::BIGINT AS gap_first, ordinal2 - 1 AS gap_last,
     (ordinal2 - below - 1)::DECIMAL(20, 0) AS missing_count
 FROM paired WHERE ordinal2 - below > 1"""

@@ -29,7 +29,8 @@ def folded(name: str) -> str:
 
 def elements(text: str) -> str:
     """A JSON array's elements as a list, else null."""
-    return f"(CASE WHEN json_type(try_cast({text} AS JSON)) = 'ARRAY' THEN json_extract(try_cast({text} AS JSON), '$[*]') END)"
+    value = f"try_cast({text} AS JSON)"
+    return f"(CASE WHEN json_type({value}) = 'ARRAY' THEN json_extract({value}, '$[*]') END)"
 
 
 def integer(element: str) -> str:
@@ -68,7 +69,8 @@ def comparable(text: str) -> str:
     return _all_or_nothing(text, f"coalesce({number}, '1' || {string('e')})")
 
 
-KEYS = "keys AS (SELECT DISTINCT ordinal1, ordinal2 FROM work_items WHERE ordinal1 IS NOT NULL AND ordinal2 IS NOT NULL)"
+KEYS = """keys AS (
+    SELECT DISTINCT ordinal1, ordinal2 FROM work_items WHERE ordinal1 IS NOT NULL AND ordinal2 IS NOT NULL)"""
 
 THREAD_KEYS = f"""{KEYS},
     split AS (SELECT min(ordinal1)::HUGEINT - 1 AS low, (max(ordinal1)::HUGEINT + 1 - low + 7) // 8 AS width FROM keys),

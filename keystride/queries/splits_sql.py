@@ -12,7 +12,8 @@ FROM threads LEFT JOIN weighted USING (thread_num) GROUP BY thread_num"""
 
 BALANCED_SPLITS = f"""
 WITH {KEYS}, shared AS (
-    SELECT *, (8 * (row_number() OVER (ORDER BY ordinal1, ordinal2) - 1) // count(*) OVER ())::INT AS thread_num FROM keys),
+    SELECT *, (8 * (row_number() OVER (ORDER BY ordinal1, ordinal2) - 1) // count(*) OVER ())::INT AS thread_num
+    FROM keys),
 ends AS (SELECT thread_num, max([ordinal1, ordinal2]) AS e, count(*) AS key_count FROM shared GROUP BY thread_num)
 SELECT thread_num, lag(e[1]) OVER (ORDER BY thread_num) AS start_ordinal1,
     lag(e[2]) OVER (ORDER BY thread_num) AS start_ordinal2, e[1] AS end_ordinal1, e[2] AS end_ordinal2, key_count
@@ -28,5 +29,6 @@ WITH RECURSIVE {KEYS}, ranges AS (
     FROM (
         SELECT depth, share, unnest([[low, low + (high - low) // 2], [low + (high - low) // 2 + 1, high]]) AS half
         FROM ranges WHERE n > share AND low < high))
-SELECT low::BIGINT AS range_low, high::BIGINT AS range_high, depth AS split_depth, n AS key_count, n > share AS is_oversized
+SELECT low::BIGINT AS range_low, high::BIGINT AS range_high, depth AS split_depth, n AS key_count,
+    n > share AS is_oversized
 FROM ranges WHERE n <= share OR low = high"""

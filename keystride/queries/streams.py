@@ -1,5 +1,6 @@
 """The streaming jobs, each fed with a standard table in several batches."""
 
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import timedelta
 
@@ -21,13 +22,6 @@ from keystride.streaming.runner import StreamRun
 from keystride.streaming.running import RunningStream
 
 BATCHES = 3
-# The column that tells when a row of each table became visible.
-ARRIVAL = {
-    "work_items": "arrived_ts",
-    "session_calls": "arrived_ts",
-    "crawl_iterations": "logged_ts",
-    "array_inputs": "received_ts",
-}
 LATENESS = timedelta(hours=1)
 POSITION_PERIOD = timedelta(hours=1)
 
@@ -57,9 +51,9 @@ def stream_deadline_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_behind_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow work_items forward by event time; each item is 'processed', 'late' or has 'no_key'."""
     folder, ordinals = new_folder(spark, "stream-forward"), ["event_ts", "item_id"]
-    items = _in_arrival_order(spark, data_dir, "work_items", [*ordinals, "arrived_ts"], folder)
-    follower = ForwardFollower(items, ordinals, "arrived_ts", POSITION_PERIOD, folder)
-    follower.follow(_to_the_end(folder))
+    for items in _as_it_arrived(spark, data_dir, "work_items", ordinals, folder):
+        follower = ForwardFollower(items, ordinals, "arrived_ts", POSITION_PERIOD, folder)
+        follower.follow(_to_the_end(folder))
     return follower.routed.read().select("item_id", "event_ts", "route")
 
 
@@ -112,18 +106,22 @@ def stream_array_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return statuses.join(counts, "array_id", "left").fillna(0, ["element_count", "number_count"])
 
 
-def _in_arrival_order(spark: SparkSession, data_dir: str, table: str, names: list[str], folder: str) -> DataFrame:
-    rows = read_table(spark, data_dir, table).select(*names)
-    return Feed.replay(rows, ARRIVAL[table], f"{folder}/feed", BATCHES).read()
+def _as_it_arrived(
+    spark: SparkSession, data_dir: str, table: str, names: list[str], folder: str
+) -> Iterator[DataFrame]:
+    """The stream of a table each time more of it has arrived, in order of ``arrived_ts``."""
+    rows = read_table(spark, data_dir, table).select(*names, "arrived_ts")
+    return Feed(spark, f"{folder}/feed", rows.schema).replay(rows, "arrived_ts", BATCHES)
 
 
 def _in_any_order(spark: SparkSession, data_dir: str, table: str, names: list[str], folder: str) -> DataFrame:
     """The table's own files as a stream. Only a table with too few files for the batches is copied."""
-    rows = read_table(spark, data_dir, table)
-    file_count = len(rows.inputFiles())
-    if file_count < BATCHES:
-        return _in_arrival_order(spark, data_dir, table, names, folder)
-    return Feed(spark, table_path(data_dir, table), rows.schema, -(-file_count // BATCHES)).read().select(*names)
+    rows = read_table(spark, data_dir, table).select(*names)
+    feed = Feed(spark, table_path(data_dir, table), rows.schema)
+    if len(rows.inputFiles()) < BATCHES:
+        feed = replace(feed, folder=f"{folder}/feed")
+        feed.deliver(rows.repartition(BATCHES * spark.sparkContext.defaultParallelism))
+    return feed.in_batches(BATCHES).read()
 
 
 def _to_the_end(folder: str) -> StreamRun:
@@ -132,8 +130,8 @@ def _to_the_end(folder: str) -> StreamRun:
 
 def _follow_calls(spark: SparkSession, data_dir: str, running: Running, *names: str) -> RunningStream:
     folder = new_folder(spark, "stream-calls")
-    calls = _in_arrival_order(spark, data_dir, "session_calls", [*SESSION, *CALL_ORDER, "arrived_ts", *names], folder)
-    stream = RunningStream(calls, running, "arrived_ts", LATENESS, folder)
-    stream.follow(_to_the_end(folder))
+    for calls in _as_it_arrived(spark, data_dir, "session_calls", [*SESSION, *CALL_ORDER, *names], folder):
+        stream = RunningStream(calls, running, "arrived_ts", LATENESS, folder)
+        stream.follow(_to_the_end(folder))
     stream.close()
     return stream

@@ -1,50 +1,53 @@
 """Reading a folder of arriving Parquet files as a stream, and replaying a table into one."""
 
-import time
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keystride.functions.names import column
-from keystride.session import shuffle_partitions
-from keystride.sources.scratch import hadoop_path
+from keystride.functions.tuples import in_key_range
+
+# The batches of a replay are equal to within one part in this many of the table.
+_CUT_ACCURACY = 100
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder into which files arrive. They are read oldest first, ``files_per_batch`` at a time."""
+    """A folder into which files arrive. They are read oldest first, at most ``files_per_batch`` at a time."""
 
     spark: SparkSession
     folder: str
     schema: str | StructType
-    files_per_batch: int
+    files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
         """The folder as a streaming DataFrame."""
-        reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.folder)
+        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        return self.spark.readStream.schema(self.schema).options(**limit).parquet(self.folder)
+
+    def in_batches(self, batches: int) -> "Feed":
+        """This feed with the batch size that spreads its present files over up to ``batches`` batches."""
+        file_count = len(self.spark.read.schema(self.schema).parquet(self.folder).inputFiles())
+        return replace(self, files_per_batch=-(-file_count // batches))
+
+    def deliver(self, rows: DataFrame) -> None:
+        """Let rows arrive."""
+        rows.write.parquet(self.folder, mode="append")
 
-    @classmethod
-    def replay(cls, table: DataFrame, arrival: str, folder: str, batches: int) -> "Feed":
-        """Write a table to a new folder as the files in which it would have arrived, in order of ``arrival``.
+    def replay(self, table: DataFrame, arrival: str, batches: int) -> Iterator[DataFrame]:
+        """Deliver a table in about equal parts, in order of ``arrival``, and yield the stream after each.
 
-        Every batch gets one file per shuffle partition, so it is read with the cluster's full width.
+        A consumer that catches up at every yield sees the parts in order on any file system, whatever
+        times it gives its files. The table is not shuffled.
         """
-        spark = table.sparkSession
-        # The input partition breaks ties, so that a flood of rows with one arrival time is spread too.
-        ranged = table.withColumn("_origin", F.spark_partition_id())
-        ranged = ranged.repartitionByRange(batches * shuffle_partitions(spark), column(arrival), "_origin")
-        ranged.drop("_origin").write.parquet(folder)
-
-        # A file stream goes by modification time, but tasks finish in any order.
-        file_system, location = hadoop_path(spark, folder)
-        files = {status.getPath().getName(): status.getPath() for status in file_system.listStatus(location)}
-        parts = sorted((name for name in files if name.startswith("part-")), key=lambda name: int(name.split("-")[1]))
-        first_second = int(time.time()) - len(parts)
-        for second, name in enumerate(parts, first_second):
-            file_system.setTimes(files[name], second * 1000, -1)
-        if file_system.getFileStatus(files[parts[0]]).getModificationTime() != first_second * 1000:
-            raise RuntimeError(f"cannot replay into {folder}: its file system does not let file times be set")
-        return cls(spark, folder, table.schema, -(-len(parts) // batches))
+        shares = [part / batches for part in range(1, batches + 1)]
+        (quantiles,) = table.agg(F.percentile_approx(column(arrival), shares, _CUT_ACCURACY)).toArrow()[0].to_pylist()
+        cuts = [(value,) for value in sorted(set((quantiles or [])[:-1]))]
+        for after, up_to in pairwise([None, *cuts, None]):
+            is_due = in_key_range([arrival], after, up_to)
+            self.deliver(table.where(is_due if after else is_due | column(arrival).isNull()))
+            yield self.read()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keystride.functions.numbers import LONG_MAX, LONG_MIN
 from keystride.functions.tuples import SortKey
+from keystride.operators.keys import next_page
 from keystride.plans.buckets import BUCKET, MIN_BUCKET_ROWS, UNCUT, RangeBuckets, sample_distinct
 from keystride.plans.joins import hot_key_hashes, lookup_join
 from keystride.plans.ranking import RANK, Ranking
@@ -115,7 +116,16 @@ def test_the_bucket_search_stays_small_enough_for_the_jit_compiler(spark, skewed
 def test_repeats_add_no_weight_to_a_sample(spark):
     keys = spark.range(5000)
     flooded = keys.union(spark.range(20_000).select(F.col("id") % 2))
-    assert_rows(sample_distinct(flooded, ["id"], 64), rows_of(sample_distinct(keys, ["id"], 64)))
+    sample = rows_of(sample_distinct(keys, ["id"], one_in=50))
+    assert_rows(sample_distinct(flooded, ["id"], one_in=50), sample)
+    assert 70 < len(sample) < 130
+
+
+@pytest.mark.parametrize("after", [0, 99_990])
+def test_a_page_is_whole_whether_or_not_its_sample_bounds_it(spark, after):
+    keys = spark.range(100_000).union(spark.range(50_000).select(F.lit(after + 1)))
+    page = next_page(keys, ["id"], 5, after=(after,))
+    assert_rows(page, [(at, after + at, at == 5) for at in range(1, 6)])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

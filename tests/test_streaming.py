@@ -9,14 +9,15 @@ from pyspark.errors import StreamingQueryException
 from keystride.crawl.clock import ManualClock
 from keystride.crawl.jobs import Job, register
 from keystride.operators.running import AssocMax, Counter, Running
-from keystride.sources.tables import SCHEMAS
+from keystride.queries import streams, streams_sql
+from keystride.sources.tables import SCHEMAS, read_table, table_path
 from keystride.streaming.arrays import ArrayIngest
 from keystride.streaming.crawl import ForwardFollower, crawl_new_keys, keep_newest, set_aside_keyless
 from keystride.streaming.feed import Feed
 from keystride.streaming.monitor import monitor_progress
 from keystride.streaming.runner import StreamRun
 from keystride.streaming.running import RunningStream
-from tests.support import assert_rows, frame_of, rows_of
+from tests.support import assert_matches_sql, assert_rows, frame_of, rows_of
 
 NOON = datetime(2025, 3, 1, 12, tzinfo=UTC)
 HOUR = timedelta(hours=1)
@@ -33,7 +34,7 @@ class Inbox:
         self.feed = Feed(store.spark, f"{store.root}/inbox", schema, files_per_batch=1)
 
     def deliver(self, *rows: tuple):
-        frame_of(self.feed.spark, rows, self.feed.schema).coalesce(1).write.parquet(self.feed.folder, mode="append")
+        self.feed.deliver(frame_of(self.feed.spark, rows, self.feed.schema).coalesce(1))
         return self.feed.read()
 
 
@@ -58,18 +59,44 @@ def crash(run):
     return crash_in
 
 
-def test_a_replayed_table_arrives_in_order_and_a_deadline_stops_between_batches(spark, store, run):
-    stream = Feed.replay(spark.range(400), "id", f"{store.root}/feed", batches=4).read()
-    batches = {}
+class Batches(dict):
+    """Notes the values of each batch under its tag."""
 
-    def note(batch, tag):
-        batches[tag] = sorted(value for (value,) in rows_of(batch))
+    def note(self, batch, tag: str) -> None:
+        self[tag] = sorted(value for (value,) in rows_of(batch.fillna(-1)))
 
+    def joined(self) -> list[int]:
+        return [value for batch in self.values() for value in batch]
+
+
+def test_a_replayed_table_arrives_whole_and_in_order(spark, store, run):
+    table, batches = spark.range(400).union(frame_of(spark, [(None,)], "id long")), Batches()
+    for stream in Feed(spark, f"{store.root}/feed", "id long").replay(table, "id", batches=4):
+        run.drain(stream, batches.note)
+    assert len(batches) == 4 and batches.joined() == list(range(-1, 400))
+
+
+def test_a_deadline_stops_between_batches(spark, store, run):
+    feed, batches = Feed(spark, f"{store.root}/feed", "id long"), Batches()
+    feed.deliver(spark.range(0, 400, numPartitions=8))
+    stream = feed.in_batches(4).read()
     assert not replace(run, deadline=NOON).drain(stream, pytest.fail)
-    assert not replace(run, pause_secs=60, deadline=minute(1), clock=ManualClock(NOON)).drain(stream, note)
+    assert not replace(run, pause_secs=60, deadline=minute(1), clock=ManualClock(NOON)).drain(stream, batches.note)
     assert len(batches) == 2
-    assert run.drain(stream, note)
-    assert len(batches) == 4 and [value for batch in batches.values() for value in batch] == list(range(400))
+    assert run.drain(stream, batches.note)
+    assert len(batches) == 4 and sorted(batches.joined()) == list(range(400))
+
+
+def test_state_goes_to_disk_without_changing_the_callers_session(spark, store, run):
+    provider, used = "spark.sql.streaming.stateStore.providerClass", []
+    run.drain(Inbox(store, "k int").deliver((1,)), lambda batch, _: used.append(batch.sparkSession.conf.get(provider)))
+    assert "RocksDB" in used[0] and "RocksDB" not in spark.conf.get(provider)
+
+
+def test_a_table_of_several_files_is_streamed_where_it_lies(spark, sample_dir, tmp_path, monkeypatch):
+    read_table(spark, sample_dir, "work_items").repartition(5).write.parquet(table_path(str(tmp_path), "work_items"))
+    monkeypatch.setattr(Feed, "deliver", pytest.fail)
+    assert_matches_sql(streams.stream_crawl(spark, str(tmp_path)), streams_sql.STREAM_CRAWL, sample_dir)
 
 
 def test_every_key_is_handled_once_across_batches_and_a_crash(store, run, crash):
