@@ -40,7 +40,9 @@ class JobSet:
     positions: DataFrame
 
     @classmethod
-    def on(cls, source: DataFrame, source_name: str, ordinals: Sequence[str], jobs: DataFrame, log: DataFrame) -> "JobSet":
+    def on(
+        cls, source: DataFrame, source_name: str, ordinals: Sequence[str], jobs: DataFrame, log: DataFrame
+    ) -> "JobSet":
         """Place ``jobs`` on the source that the registry knows as ``source_name``, using their logs."""
         key = key_type(source, check_ordinals(source, ordinals))
         schema, _, table = source_name.rpartition(".")

@@ -29,7 +29,8 @@ def register_splits(store: CrawlStore, requests: DataFrame) -> DataFrame:
     earliest = F.min_by(whole_request, F.struct("requested_ts", "request_id")).alias("request")
     accepted = checked.where(is_acceptable).groupBy("title").agg(earliest).select("request.*")
     refused = checked.join(accepted, "request_id", "left_anti").fillna({"reason": "title_requested_earlier"})
-    quarantine(refused.select(*requests.columns, "reason"), store.table("refused_split_requests"), "requests were refused")
+    refusals = store.table("refused_split_requests")
+    quarantine(refused.select(*requests.columns, "reason"), refusals, "requests were refused")
 
     threads_so_far = {"threads_so_far": running_sum(F.col("thread_count"))}
     counted = OrderedScan(checked.where(is_acceptable), ["request_id"]).run(accepted, threads_so_far)

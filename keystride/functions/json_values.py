@@ -196,4 +196,8 @@ def _lenient_whole(element: Column) -> Column:
 def _nearest_whole(spelling: Column) -> Column:
     """Exact through a decimal. The magnitude is tested first, since 1e-999999999 would stall the cast."""
     magnitude = F.abs(spelling.cast("double"))
-    return F.when(magnitude < 0.25, 0).when(magnitude < 1e30, spelling.cast("decimal(38,0)"))
+    return (
+        F.when(spelling.rlike(r"\A-?[0-9]{1,18}\z"), spelling.cast("long"))
+        .when(magnitude < 0.25, 0)
+        .when(magnitude < 1e30, spelling.cast("decimal(38,0)"))
+    )

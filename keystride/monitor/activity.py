@@ -1,4 +1,4 @@
-"""When and for how long jobs ran: runs, task states, weekly load and chunk times."""
+"""When and for how long jobs ran: runs, task states, load and chunk times."""
 
 from datetime import datetime
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keystride.functions.numbers import exact_sum, floor_div
 from keystride.functions.times import HOURS_PER_WEEK, micros_between, seconds_between, total_seconds, week_hour
 from keystride.plans.joins import lookup_join
-from keystride.plans.scan import OrderedScan, greatest_before, running_count
+from keystride.plans.scan import OrderedScan, greatest_before, running_count, running_sum
 from keystride.sources.scratch import materialize
 
 # A reported percentile is off by at most one part in this many of the group's rows.
@@ -102,6 +102,24 @@ def load_by_week_hour(jobs: DataFrame, log: DataFrame) -> DataFrame:
     return calendar.join(by_schema, ["workset_schema", "week_hour"], "left").fillna(0)
 
 
+def peak_concurrency(jobs: DataFrame, log: DataFrame) -> DataFrame:
+    """Per source schema, ``peak_chunks``, the most that were under way at once, and ``peak_ts``, when that first was.
+
+    A chunk is under way from its start up to, but not at, the time it is logged. The count is a running
+    sum over starts and ends, so no pairs of chunks are formed.
+    """
+    chunks = log.where(F.col("started_ts") < F.col("logged_ts")).select("job_id", "started_ts", "logged_ts")
+    steps = lookup_join(chunks, jobs.select("job_id", "workset_schema"), ["job_id"]).select(
+        "workset_schema", F.stack(F.lit(2), "started_ts", F.lit(1), "logged_ts", F.lit(-1)).alias("ts", "step")
+    )
+    moments = materialize(steps.groupBy("workset_schema", "ts").agg(F.sum("step").alias("step")))
+    levels = OrderedScan(moments, ["ts"], ["workset_schema"]).run(moments, {"level": running_sum(F.col("step"))})
+    first_reached = levels.groupBy("workset_schema", "level").agg(F.min("ts").alias("ts"))
+    return first_reached.groupBy("workset_schema").agg(
+        F.max("level").alias("peak_chunks"), F.max_by("ts", "level").alias("peak_ts")
+    )
+
+
 def handled_chunks(jobs: DataFrame, log: DataFrame) -> DataFrame:
     """The log rows that stand for a resumed chunk of a registered job, with handler, chunk size and ``secs``."""
     chunks = log.where(F.col("resume_iteration_num").isNotNull()).select(

@@ -7,10 +7,12 @@ One aggregation reduces the log to a row per pair, and the fit needs nothing els
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keystride.functions.times import seconds_between
 from keystride.plans.joins import lookup_join
 from keystride.sources.scratch import materialize
 from keystride.sources.stored import StoredTable
@@ -43,7 +45,8 @@ class DurationModel:
             _mean("log_size").alias("overall_size"),
             _mean("log_secs").alias("overall_secs"),
         ).first()
-        table.replace(centred.withColumns({name: F.lit(value).cast("double") for name, value in overall.asDict().items()}))
+        constants = {name: F.lit(value).cast("double") for name, value in overall.asDict().items()}
+        table.replace(centred.withColumns(constants))
         return cls(table)
 
     def score(self, registrations: DataFrame) -> DataFrame:
@@ -76,6 +79,24 @@ def log_errors(scored: DataFrame) -> DataFrame:
     )
 
 
+def deadline_risk(tasks: DataFrame, jobs: DataFrame, as_of: datetime) -> DataFrame:
+    """For each task that can still start, the seconds its job needs against those left before its deadline.
+
+    ``jobs`` are scored registrations with their ``pending_chunks``; tasks of other jobs are left out.
+    A chunk needs its predicted time and the job's throttle.
+    """
+    now = F.lit(as_of)
+    queued = tasks.where(F.col("started_ts").isNull() & (F.col("deadline_ts") > now)).select(
+        "task_id",
+        F.col("crawler_job_id").alias("job_id"),
+        seconds_between(F.greatest("wait_until_ts", now), "deadline_ts").alias("available_secs"),
+    )
+    needed = F.col("pending_chunks") * (F.col("predicted_secs") + F.greatest("throttle_secs", F.lit(0)))
+    sized = lookup_join(queued, jobs.select("job_id", "pending_chunks", needed.alias("needed_secs")), ["job_id"])
+    is_at_risk = (F.col("needed_secs") > F.col("available_secs")).alias("is_at_risk")
+    return sized.select("task_id", "job_id", "pending_chunks", "needed_secs", "available_secs", is_at_risk)
+
+
 def _log_size() -> Column:
     return F.log(F.greatest("chunk_min", F.lit(1)))
 

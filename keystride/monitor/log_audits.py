@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from keystride.functions import json_values as J
 from keystride.functions import tuple_text
+from keystride.functions.times import seconds_between
 from keystride.plans.joins import lookup_join
 from keystride.plans.ranking import RANK, Ranking
+from keystride.plans.scan import OrderedScan, greatest_before
 from keystride.sources.scratch import materialize
 from keystride.sources.stored import StoredTable, quarantine
 
@@ -33,7 +35,7 @@ def check_executed(log: DataFrame) -> DataFrame:
     rows = log.select(*ROW, tuple_text.sort_key(F.col("chunk_last_tuple")).alias("key"))
     ranked = Ranking(rows, [*same_tuple, "iteration_num"]).rows()
     tuples = ranked.groupBy(*same_tuple).agg(F.min(RANK).alias("first"), F.max(RANK).alias("last"))
-    repeated = tuples.where(F.col("first") < F.col("last"))
+    repeated = materialize(tuples.where(F.col("first") < F.col("last")))
     first, last = (F.when(F.col("key").isNotNull(), F.coalesce(end, RANK)) for end in ("first", "last"))
 
     def edge(of_row: Column, low: Column, high: Column, is_logged: bool) -> Column:
@@ -53,6 +55,29 @@ def check_executed(log: DataFrame) -> DataFrame:
     )
 
 
+def double_runs(log: DataFrame) -> DataFrame:
+    """The chunks that show a job being run twice at once.
+
+    Each row is set against the one that was logged last among its job's lower numbers. It is listed if
+    another worker wrote that row and their times overlap, by ``overlap_secs``.
+    """
+    rows = log.select(*ROW, "process_id", "started_ts", "logged_ts")
+    other = greatest_before(F.struct("logged_ts", "iteration_num", "process_id", "started_ts"))
+    overlap = seconds_between(F.greatest("started_ts", "other.started_ts"), F.least("logged_ts", "other.logged_ts"))
+    return (
+        OrderedScan(rows, ["iteration_num"], ["job_id"])
+        .run(rows, {"other": other})
+        .where((F.col("process_id") != F.col("other.process_id")) & (overlap > 0))
+        .select(
+            *ROW,
+            "process_id",
+            F.col("other.iteration_num").alias("other_iteration_num"),
+            F.col("other.process_id").alias("other_process_id"),
+            overlap.alias("overlap_secs"),
+        )
+    )
+
+
 def with_verdicts(log: DataFrame, jobs: DataFrame) -> DataFrame:
     """Add each row's ``verdict``: 'unknown_job', 'bad_tuple', 'dangling_link', 'bad_times' or 'ok'."""
     widths = jobs.select(

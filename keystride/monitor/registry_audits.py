@@ -41,7 +41,10 @@ def resolve_columns(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
     resolved = (
         lookup_join(requested.withColumn("folded", _folded(name)), spellings, [*_SOURCE, "folded"], "left")
         .groupBy(*asked)
-        .agg(in_order(spelling).alias("found_columns"), in_order(F.when(spelling.isNull(), name)).alias("missing_columns"))
+        .agg(
+            in_order(spelling).alias("found_columns"),
+            in_order(F.when(spelling.isNull(), name)).alias("missing_columns"),
+        )
     )
     sources = known.select(*_SOURCE, F.lit(True).alias("source_exists")).distinct()
     sourced = lookup_join(jobs, sources, _SOURCE, "left").fillna({"source_exists": False})

@@ -35,7 +35,9 @@ def existing_columns(table: DataFrame, names: str | Sequence[str], prefix: str =
     return selected
 
 
-def aliased(expressions: str | Sequence[str | Column], aliases: str | Sequence[str | None] | None = None) -> list[Column]:
+def aliased(
+    expressions: str | Sequence[str | Column], aliases: str | Sequence[str | None] | None = None
+) -> list[Column]:
     """Expressions, as SQL text or Columns, paired with aliases by position.
 
     An expression whose alias is null or missing keeps its own name. Either list may be JSON text.

@@ -129,7 +129,8 @@ def _halves(weights: DataFrame, overloaded: Sequence[tuple[int, int, int]], limi
     middle = low.bitwiseAND(high) + F.shiftright(low.bitwiseXOR(high), 1)
 
     def span(first: Column, last: Column, level: Column) -> list[Column]:
-        return [first.cast("long").alias("range_low"), last.cast("long").alias("range_high"), level.alias("split_depth")]
+        ends = [first.cast("long").alias("range_low"), last.cast("long").alias("range_high")]
+        return [*ends, level.alias("split_depth")]
 
     home = F.coalesce(*[F.when(value.between(*found[:2]), F.struct(*span(*map(F.lit, found)))) for found in overloaded])
     values = weights.withColumn("home", home).where(F.col("home").isNotNull()).select("value", "weight", "home.*")

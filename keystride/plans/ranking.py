@@ -69,7 +69,7 @@ class Ranking:
 
     def _within(self, spans: Sequence[Span]) -> DataFrame:
         paths, places = set(), []
-        for first, last in spans:
+        for first, last in _merged(spans):
             if files := [file for file in self._files if file.first_rank <= last and first <= file.last_rank]:
                 paths.update(file.path for file in files)
                 places.append((first - files[0].rank_minus_place, last - files[-1].rank_minus_place))
@@ -81,4 +81,15 @@ class Ranking:
 
 def in_spans(rank: Column, spans: Sequence[Span]) -> Column:
     """Whether a rank lies in one of the spans."""
-    return any_of([rank.between(first, last) for first, last in spans])
+    return any_of([rank.between(first, last) for first, last in _merged(spans)])
+
+
+def _merged(spans: Sequence[Span]) -> list[Span]:
+    """The same ranks in as few spans as possible, which keeps filters short."""
+    merged: list[Span] = []
+    for first, last in sorted(spans):
+        if merged and first <= merged[-1][1] + 1:
+            merged[-1] = merged[-1][0], max(merged[-1][1], last)
+        else:
+            merged.append((first, last))
+    return merged

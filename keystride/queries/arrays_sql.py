@@ -33,8 +33,8 @@ FROM numbers"""
 ARRAY_NORMALIZE_UNSIGNED = f"""
 WITH {_WHOLE_NUMBERS}
 SELECT array_id, element_ord,
-    (CASE WHEN n BETWEEN 0 AND {2**64 - 1} THEN n WHEN n BETWEEN {-(2**63)} AND -1 THEN n + {2**64} END)::DECIMAL(20, 0)
-        AS v
+    (CASE WHEN n BETWEEN 0 AND {2**64 - 1} THEN n
+        WHEN n BETWEEN {-(2**63)} AND -1 THEN n + {2**64} END)::DECIMAL(20, 0) AS v
 FROM numbers"""
 
 ARRAY_FLATTEN_NESTED = f"""

@@ -10,8 +10,10 @@ from keystride.crawl.store import CrawlStore
 from keystride.crawl.tasks import Workload, run_due_tasks
 from keystride.crawl.waves import Handler, WaveRunner
 from keystride.functions import tuple_text
+from keystride.monitor.activity import handled_chunks
+from keystride.monitor.duration_model import DurationModel, deadline_risk
 from keystride.operators.keys import key_type
-from keystride.queries.shared import AS_OF, KEY, WORK_SOURCE, copied_store, key_columns
+from keystride.queries.shared import AS_OF, KEY, WORK_SOURCE, copied_store, key_columns, new_table
 from keystride.sources.stored import quarantine
 from keystride.sources.tables import read_table
 
@@ -50,6 +52,13 @@ def exact_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return _registered(spark, data_dir).progress()
 
 
+def task_deadline_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which queued tasks will not finish in time, from their pending chunks and the chunk times in the log."""
+    jobs, log, tasks = (read_table(spark, data_dir, name) for name in ("crawl_jobs", "crawl_iterations", "crawl_tasks"))
+    model = DurationModel.fit(handled_chunks(jobs, log).where(F.col("secs") > 0), new_table(spark, "duration-model"))
+    return deadline_risk(tasks, model.score(jobs).join(exact_progress(spark, data_dir), "job_id"), AS_OF)
+
+
 def missed_work_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each key that work_targets lacks, whether a copying job will reach it, has passed it, or none covers it."""
     copying = _registered(spark, data_dir, F.col("sproc_name") == COPY_HANDLER)

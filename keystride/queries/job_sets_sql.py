@@ -33,7 +33,8 @@ _RANGES = f"""{KEYS}, {LATEST},
         SELECT *, coalesce(place > reached, true) AS is_pending FROM runnable
         JOIN placed ON place >= coalesce(low, -{_UNLIMITED} - 1) AND place <= coalesce(high, {_UNLIMITED})
         WHERE place IS DISTINCT FROM low),
-    pending AS (SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY place) AS pos FROM covered WHERE is_pending)"""
+    pending AS (
+        SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY place) AS pos FROM covered WHERE is_pending)"""
 
 CRAWL_REGISTERED_JOBS = f"""
 WITH {_RANGES}, chunks AS (
@@ -47,7 +48,8 @@ UNION ALL SELECT job_id, 1, NULL, s[1], s[2], 0 FROM runnable WHERE logged IS NU
 
 CRAWL_QUEUED_TASKS = f"""
 WITH {_RANGES}, work AS (
-    SELECT job_id, count(*) AS key_count, count(DISTINCT (pos - 1) // chunk_min) AS chunk_count FROM pending GROUP BY ALL)
+    SELECT job_id, count(*) AS key_count, count(DISTINCT (pos - 1) // chunk_min) AS chunk_count
+    FROM pending GROUP BY ALL)
 SELECT task_id, crawler_job_id,
     CASE WHEN crawler_job_id IS NULL THEN 'no_job' WHEN r.job_id IS NULL THEN 'failed' ELSE 'done' END AS outcome,
     coalesce(key_count, 0) AS key_count, coalesce(chunk_count, 0) AS chunk_count
@@ -61,7 +63,8 @@ EXACT_PROGRESS = f"""
 WITH {_RANGES}, counts AS (
     SELECT job_id, r.chunk_min, count(place) AS total_keys, count(*) FILTER (is_pending) AS pending_keys
     FROM runnable r LEFT JOIN covered USING (job_id) GROUP BY ALL)
-SELECT job_id, total_keys, pending_keys, ((pending_keys::HUGEINT + chunk_min - 1) // chunk_min)::BIGINT AS pending_chunks,
+SELECT job_id, total_keys, pending_keys,
+    ((pending_keys::HUGEINT + chunk_min - 1) // chunk_min)::BIGINT AS pending_chunks,
     100 * (total_keys - pending_keys) / nullif(total_keys, 0) AS pct_done
 FROM counts"""
 

@@ -43,9 +43,9 @@ def row_tuple(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tuple_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's key against a boundary, by all four comparisons and with SQL's rules for nulls."""
-    comparisons = {"is_gt": tuples.tuple_gt, "is_ge": tuples.tuple_ge, "is_lt": tuples.tuple_lt, "is_le": tuples.tuple_le}
+    comparisons = {"gt": tuples.tuple_gt, "ge": tuples.tuple_ge, "lt": tuples.tuple_lt, "le": tuples.tuple_le}
     key = [F.col(name) for name in KEY]
-    verdicts = [compare(key, START).alias(name) for name, compare in comparisons.items()]
+    verdicts = [compare(key, START).alias(f"is_{name}") for name, compare in comparisons.items()]
     return _item_keys(spark, data_dir).select("item_id", *verdicts)
 
 

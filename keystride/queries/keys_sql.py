@@ -46,10 +46,10 @@ MISSED_WORK = """
 SELECT item_id, ordinal1, ordinal2, amount, arrived_ts
 FROM work_items ANTI JOIN work_targets USING (ordinal1, ordinal2)"""
 
-_CHUNK_SPAN = """chunk_num, min([ordinal1, ordinal2])[1] AS first_ordinal1,
-    min([ordinal1, ordinal2])[2] AS first_ordinal2,
+_CHUNK_SPAN = """chunk_num,
+    min([ordinal1, ordinal2])[1] AS first_ordinal1, min([ordinal1, ordinal2])[2] AS first_ordinal2,
     max([ordinal1, ordinal2])[1] AS last_ordinal1, max([ordinal1, ordinal2])[2] AS last_ordinal2,
-        count(*) AS key_count"""
+    count(*) AS key_count"""
 
 CHUNK_BOUNDARIES = f"""
 WITH {NEWEST}, chunked AS (SELECT *, {chunk_of("ordinal1, ordinal2")} AS chunk_num FROM newest)
@@ -66,8 +66,8 @@ SELECT {_CHUNK_SPAN}, count(*) FILTER (written_ts IS NULL) AS missing_keys,
 FROM chunked GROUP BY chunk_num"""
 
 KEY_GAPS = f"""
-WITH {KEYS}, paired AS (SELECT *, lag(ordinal2::HUGEINT) OVER (PARTITION BY ordinal1 ORDER BY ordinal2) AS below
-FROM keys)
+WITH {KEYS},
+paired AS (SELECT *, lag(ordinal2::HUGEINT) OVER (PARTITION BY ordinal1 ORDER BY ordinal2) AS below FROM keys)
 SELECT ordinal1, (below + 1)::BIGINT AS gap_first, ordinal2 - 1 AS gap_last,
     (ordinal2 - below - 1)::DECIMAL(20, 0) AS missing_count
 FROM paired WHERE ordinal2 - below > 1"""

@@ -51,6 +51,11 @@ def log_check_executed(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_audits.check_executed(_log(spark, data_dir))
 
 
+def double_run_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chunks during which another worker was busy with the same job, and for how long."""
+    return log_audits.double_runs(_log(spark, data_dir))
+
+
 def resume_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log row's root and depth along the resume links, showing broken chains and side branches."""
     return chains.resume_chains(_log(spark, data_dir))
@@ -72,6 +77,11 @@ def load_by_hour_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.load_by_week_hour(_jobs(spark, data_dir), _log(spark, data_dir))
 
 
+def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most chunks that each schema had to serve at once, for deciding how many threads it can take."""
+    return activity.peak_concurrency(_jobs(spark, data_dir), _log(spark, data_dir))
+
+
 def approx_chunk_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and worst chunk times per handler, for choosing chunk sizes and deadlines."""
     return activity.chunk_time_percentiles(_jobs(spark, data_dir), _log(spark, data_dir))

@@ -28,7 +28,8 @@ WITH {LATEST}, candidates AS (
     SELECT *, {comparable("boundary_start_tuple")} AS s, {comparable("chunk_last_tuple")} AS l,
         CASE WHEN s IS NULL AND l IS NULL THEN 'none' WHEN l IS NULL OR s > l THEN 'boundary' ELSE 'log' END AS origin
     FROM crawl_jobs LEFT JOIN latest USING (job_id))
-SELECT job_id, CASE origin WHEN 'log' THEN chunk_last_tuple WHEN 'boundary' THEN boundary_start_tuple END AS resume_tuple,
+SELECT job_id,
+    CASE origin WHEN 'log' THEN chunk_last_tuple WHEN 'boundary' THEN boundary_start_tuple END AS resume_tuple,
     origin AS resume_from, iteration_num AS resume_iteration_num, coalesce(iteration_num, 0) + 1 AS next_iteration_num,
     iteration_num IS NULL AND origin = 'boundary' AS logs_boundary
 FROM candidates"""
@@ -54,7 +55,8 @@ fits AS (
     SELECT job_id, remaining, count(*) AS n,
         1e6 * (n * sum(x * y) - sum(x) * sum(y)) / (n * sum(x * x) - sum(x) * sum(x)) AS lead_per_sec
     FROM points WHERE y IS NOT NULL GROUP BY job_id, remaining HAVING count(DISTINCT x) >= 3)
-SELECT job_id, n AS point_count, lead_per_sec, CASE WHEN lead_per_sec > 0 THEN remaining / lead_per_sec END AS remaining_secs
+SELECT job_id, n AS point_count, lead_per_sec,
+    CASE WHEN lead_per_sec > 0 THEN remaining / lead_per_sec END AS remaining_secs
 FROM fits"""
 
 REMAINING_TIME_BACKTEST = f"""
@@ -125,7 +127,8 @@ WITH tasks AS (
         ELSE 'running' END AS status,
         greatest(t.started_ts, (SELECT max(logged_ts) FROM crawl_iterations i WHERE i.job_id = crawler_job_id)) AS alive
     FROM crawl_tasks t LEFT JOIN crawl_jobs ON job_id = crawler_job_id)
-SELECT task_id, job_name, status, CASE WHEN status IN ('running', 'overdue') THEN {seconds("alive", AS_OF)} END AS silent_secs
+SELECT task_id, job_name, status,
+    CASE WHEN status IN ('running', 'overdue') THEN {seconds("alive", AS_OF)} END AS silent_secs
 FROM tasks"""
 
 LOAD_BY_HOUR_OF_WEEK = """
@@ -146,7 +149,8 @@ WITH sources AS (
 matched AS (
     SELECT job_id, known, list_transform(
         list_filter(list_transform({elements("ordinal_columns")}, lambda e: {string("e")}), lambda n: n IS NOT NULL),
-        lambda n: {{'name': n, 'found': list_min(list_filter(known, lambda k: {folded("k")} = {folded("n")}))}}) AS names
+        lambda n: {{'name': n,
+            'found': list_min(list_filter(known, lambda k: {folded("k")} = {folded("n")}))}}) AS names
     FROM crawl_jobs LEFT JOIN sources USING (workset_schema, workset_table))
 SELECT job_id, known IS NOT NULL AS source_exists,
     coalesce([n.found FOR n IN names IF n.found IS NOT NULL], []) AS found_columns,
@@ -171,3 +175,24 @@ JOB_RANGE_OVERLAPS = f"""
 WITH {_RANGES}
 SELECT a.job_id, count(*) - 1 AS peer_count, count(*) FILTER (a.s < b.e AND b.s < a.e) - 1 AS overlap_count
 FROM ranges a JOIN ranges b USING (work) WHERE a.s < a.e AND b.s < b.e GROUP BY a.job_id"""
+
+DOUBLE_RUN_CHUNKS = f"""
+WITH paired AS (
+    SELECT *, max({{'logged': logged_ts, 'number': iteration_num}}) OVER (
+        PARTITION BY job_id ORDER BY iteration_num ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS other
+    FROM crawl_iterations)
+SELECT a.job_id, a.iteration_num, a.process_id,
+    b.iteration_num AS other_iteration_num, b.process_id AS other_process_id,
+    {seconds("greatest(a.started_ts, b.started_ts)", "least(a.logged_ts, b.logged_ts)")} AS overlap_secs
+FROM paired a JOIN crawl_iterations b ON b.job_id = a.job_id AND b.iteration_num = a.other.number
+WHERE a.process_id <> b.process_id AND overlap_secs > 0"""
+
+PEAK_CONCURRENCY = """
+WITH chunks AS MATERIALIZED (
+    SELECT workset_schema, started_ts, logged_ts FROM crawl_iterations JOIN crawl_jobs USING (job_id)),
+levels AS (
+    SELECT workset_schema, moment, count(*) AS under_way
+    FROM (SELECT DISTINCT workset_schema, started_ts AS moment FROM chunks) JOIN chunks USING (workset_schema)
+    WHERE started_ts <= moment AND moment < logged_ts GROUP BY ALL)
+SELECT workset_schema, max(under_way) AS peak_chunks, first(moment ORDER BY under_way DESC, moment) AS peak_ts
+FROM levels GROUP BY workset_schema"""

@@ -11,13 +11,13 @@ def running_calls(compare: str = "int_value", partition: str = "session_id", onl
                 count(*) FILTER ({compare} IS NULL) OVER sequence AS stretch
             FROM numbered WINDOW sequence AS (PARTITION BY {partition} {so_far})),
         folded AS (
-            SELECT *, (sum(coalesce(step_value, 0)) OVER (PARTITION BY {partition},
-                segment_num {so_far}))::BIGINT AS counter,
+            SELECT *,
+                (sum(coalesce(step_value, 0)) OVER (PARTITION BY {partition}, segment_num {so_far}))::BIGINT AS counter,
                 (max({{'value': {compare}, 'at': row_num, 'id': call_id}}) FILTER ({compare} IS NOT NULL)
                     OVER (PARTITION BY {partition}, stretch {so_far})).id AS holder_id
             FROM stretches),
-        running AS (SELECT f.*, holder
-        FROM folded f JOIN calls holder ON holder.call_id = coalesce(holder_id, f.call_id))"""
+        running AS (
+            SELECT f.*, holder FROM folded f JOIN calls holder ON holder.call_id = coalesce(holder_id, f.call_id))"""
 
 
 def _session_maxima(compare: str) -> str:

@@ -20,8 +20,8 @@ hours AS (
     SELECT arrival_hour,
         max(max(key)) OVER (ORDER BY arrival_hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
     FROM items GROUP BY arrival_hour)
-SELECT item_id, event_ts, CASE WHEN key IS NULL THEN 'no_key' WHEN key <= reached THEN 'late'
-    ELSE 'processed' END AS route
+SELECT item_id, event_ts,
+    CASE WHEN key IS NULL THEN 'no_key' WHEN key <= reached THEN 'late' ELSE 'processed' END AS route
 FROM items JOIN hours USING (arrival_hour)"""
 
 STREAM_COUNTER = f"WITH {_ON_TIME} SELECT call_id, session_id, counter FROM running"
@@ -41,6 +41,6 @@ STREAM_ARRAY_NORMALIZE = f"""
 WITH {VALUE_ELEMENTS}
 SELECT array_id, CASE WHEN value_array IS NULL THEN 'missing' WHEN list IS NULL THEN 'invalid' ELSE 'ok' END AS status,
     coalesce(len(list), 0) AS element_count,
-        coalesce(len(list_filter(list, lambda e: {is_number("e")})), 0) AS number_count,
+    coalesce(len(list_filter(list, lambda e: {is_number("e")})), 0) AS number_count,
     (nullif(len(list), 0) - 1)::INT AS last_element_ord
 FROM lists"""

@@ -9,12 +9,18 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
-def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def _hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a Hadoop glob pattern."""
+    file_system, location = _hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
     context = spark.sparkContext
@@ -37,7 +43,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """Make a new folder under the shared root, and remove that same folder afterwards."""
     folder = new_folder(spark, label)
-    file_system, location = hadoop_path(spark, folder)
+    file_system, location = _hadoop_path(spark, folder)
     file_system.mkdirs(location)
     try:
         yield folder

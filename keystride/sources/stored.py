@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from keystride.functions.names import columns
 from keystride.plans.joins import lookup_join
-from keystride.sources.scratch import hadoop_path
+from keystride.sources.scratch import matching_paths
 
 logger = logging.getLogger(__name__)
 
@@ -155,9 +155,8 @@ class StoredTable:
         writer.parquet(f"{self.path}/{commit.folder}", partitionBy=self.partition_by)
 
     def _commits(self) -> list[_Commit]:
-        file_system, pattern = hadoop_path(self.spark, f"{self.path}/{_COMMIT}=*/_SUCCESS")
-        folders = [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ()]
-        return sorted(_Commit(*folder.partition("=")[2].split("-", 3)) for folder in folders)
+        markers = matching_paths(self.spark, f"{self.path}/{_COMMIT}=*/_SUCCESS")
+        return sorted(_Commit(*marker.split("/")[-2].partition("=")[2].split("-", 3)) for marker in markers)
 
     def _current_commits(self) -> list[_Commit]:
         commits = self._commits()

@@ -52,7 +52,9 @@ def write_all(folder: Path, seed: int) -> None:
         "array_inputs": array_inputs(random),
         "session_calls": session_calls(random),
         "orders": [(key, maybe(random, random.randrange(9))) for key in range(400)],
-        "lineitem": [(random.choice([5, random.randrange(450)]), maybe(random, random.randrange(5))) for _ in range(2000)],
+        "lineitem": [
+            (random.choice([5, random.randrange(450)]), maybe(random, random.randrange(5))) for _ in range(2000)
+        ],
     }
     for name, rows in tables.items():
         write_table(folder, name, random.sample(rows, len(rows)))
@@ -62,7 +64,8 @@ def write_table(folder: Path, name: str, rows: list[tuple]) -> None:
     """Write rows as the standard table of this name."""
     fields = [field.split() for field in SCHEMAS[name].split(",")]
     schema = pa.schema([(field, ARROW_TYPES[data_type]) for field, data_type in fields])
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), folder / f"{name}.parquet")
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    pq.write_table(table, folder / f"{name}.parquet")
 
 
 def maybe(random: Random, value, null_share: float = 0.06):
@@ -109,7 +112,14 @@ def work_targets(random: Random, items: list[tuple]) -> list[tuple]:
 
 
 def crawl_jobs(random: Random) -> list[tuple]:
-    odd_ordinals = ["[]", '"ordinal1"', '["ordinal1"]', '["ORDINAL1","ordinal2"]', '["ordinal1", "Ordinal1"]', "[broken"]
+    odd_ordinals = [
+        "[]",
+        '"ordinal1"',
+        '["ordinal1"]',
+        '["ORDINAL1","ordinal2"]',
+        '["ordinal1", "Ordinal1"]',
+        "[broken",
+    ]
     odd_ordinals += ['["ordinal1", 2, null, "no such", "a.b c", "É"]', '[ "ordinal1","ordinal\\u0032" ]']
     rows = []
     for job_id, name in enumerate([*JOB_NAMES, *[f"job {number}" for number in range(70)]], 1):
@@ -136,7 +146,8 @@ def crawl_iterations(random: Random) -> list[tuple]:
             fetched = started + timedelta(microseconds=mostly(random, random.randrange(900), [-5]))
             logged = fetched + timedelta(microseconds=mostly(random, random.randrange(10**6), [-7000, 0]))
             if random.random() > 0.02:
-                rows.append((job_id, number, link, mostly(random, key_text(random), ["[3, 3]"]), worker, started, fetched, logged))
+                last = mostly(random, key_text(random), ["[3, 3]"])
+                rows.append((job_id, number, link, last, worker, started, fetched, logged))
     return rows
 
 

@@ -16,11 +16,21 @@ from tests.support import assert_rows, frame_of, plan_of, rows_of
 
 NUMBERS = "0 -0 7 -20 2.5 -2.5 0.49999999999999999999 8.0 0.8e1 80E-1 2e3 1e-400 1e400 0e99 9007199254740992.5".split()
 NUMBERS += [str(value) for value in (LONG_MIN - 1, LONG_MIN, LONG_MAX, LONG_MAX + 1, 2**64 - 1, 2**64, 10**45 + 1)]
-STRINGS = ["", "cat", "null", "true", "1", " +12 x", "\t3", "-8.9", "٣", "|", "1|", '"1|"', "[1]", "a\\", "$1", "📦\n", "end"]
+STRINGS = ["", "cat", "null", "true", "1", " +12 x", "\t3", "-8.9", "٣"]
+STRINGS += ["|", "1|", '"1|"', "[1]", "a\\", "$1", "📦\n", "end"]
 SCALARS = [*NUMBERS, *map(json.dumps, STRINGS), "true", "false", "null"]
+# Text that is not JSON, made up for the test.
 BROKEN = ["", " ", "[1, 2", "[1,]", "[1] x", "[1]]", "1,2", "1],[2", '[1],["end"]]', '"abc', '["a\\1]', "[01]", "[1.]"]
 BROKEN += ["[+1]", "{1:2}", "['a']", "[NaN]", "[True]", '["a\tb"]', "[1 2]", "nul", "[1]//"]
-TYPE_NAMES = {type(None): "null", bool: "boolean", int: "number", Decimal: "number", str: "string", list: "array", tuple: "object"}
+TYPE_NAMES = {
+    type(None): "null",
+    bool: "boolean",
+    int: "number",
+    Decimal: "number",
+    str: "string",
+    list: "array",
+    tuple: "object",
+}
 
 
 def parse(text):
@@ -80,7 +90,9 @@ def documents(spark):
 
 
 def assert_normalized(found, documents):
-    expected = {(key, at): (*described(v), v) for key, text in documents for at, v in enumerate(elements_of(text) or ())}
+    expected = {
+        (key, at): (*described(v), v) for key, text in documents for at, v in enumerate(elements_of(text) or ())
+    }
     rows = rows_of(found)
     assert {row[:2]: (*row[2:-1], parse(row[-1])) for row in rows} == expected and len(rows) == len(expected)
 
@@ -130,7 +142,8 @@ def test_nested_arrays_are_opened_to_any_depth(documents):
         return [leaf for at, inner in enumerate(value) for leaf in leaves(inner, [*path, at])]
 
     found = {key: leaves(elements_of(text, wrap_scalars=False) or [], []) for key, text in DOCUMENTS}
-    assert_rows(arrays.flatten_nested(documents, "doc"), [(key, at, *leaf) for key in found for at, leaf in enumerate(found[key])])
+    expected = [(key, at, *leaf) for key in found for at, leaf in enumerate(found[key])]
+    assert_rows(arrays.flatten_nested(documents, "doc"), expected)
 
 
 def test_tuple_text_reads_back_as_the_elements(spark, documents):
@@ -141,7 +154,8 @@ def test_tuple_text_reads_back_as_the_elements(spark, documents):
 
 def test_a_whole_number_column_takes_any_spelling_of_a_whole_value(spark):
     spellings = [*NUMBERS, "8.00000000000000000000001", "1200e-2", "1201e-2"]
-    rows = frame_of(spark, [(text, '["n", "n"]', f"[{text}, 1]") for text in spellings], "text string, k string, v string")
+    pairs = [(text, '["n", "n"]', f"[{text}, 1]") for text in spellings]
+    rows = frame_of(spark, pairs, "text string, k string, v string")
 
     def whole(value):
         return int(value) if LONG_MIN <= value <= LONG_MAX and value == int(value) else None
@@ -159,7 +173,8 @@ def test_rows_that_cannot_be_paired_are_named_with_a_reason(spark):
 
 
 def test_native_arrays_and_variants_are_accepted(spark):
-    rows = spark.range(1).select(F.array(F.lit(-1), F.lit(None)).alias("native"), F.parse_json(F.lit('["7x"]')).alias("variant"))
+    native, variant = F.array(F.lit(-1), F.lit(None)), F.parse_json(F.lit('["7x"]'))
+    rows = spark.range(1).select(native.alias("native"), variant.alias("variant"))
     assert_rows(arrays.normalize_signed(rows.select("native"), "native"), [(0, -1, -1), (1, 0, None)])
     assert_rows(arrays.normalize_signed(rows.select("variant"), "variant"), [(0, 7, 7)])
 

@@ -13,7 +13,7 @@ from keystride.crawl.clock import ManualClock
 from keystride.crawl.crawler import Crawler
 from keystride.crawl.handlers import insert_into
 from keystride.crawl.job_set import JobSet
-from keystride.crawl.jobs import Job, register, register_threads
+from keystride.crawl.jobs import MAX_THREADS, Job, register, register_threads
 from keystride.crawl.split_requests import register_splits
 from keystride.crawl.tasks import known_workloads, run_due_tasks
 from keystride.crawl.waves import RunReport, WaveRunner
@@ -34,7 +34,8 @@ def test_overlapping_jobs_each_get_their_keys_and_a_second_run_adds_nothing(spar
     days = [NOON + timedelta(days=day) for day in range(3)]
     source = frame_of(spark, [(kind, day) for kind in "ab" for day in days], "kind string, at timestamp")
     limits = {"all": (None, None), "middle": (("a", days[1]), ("b", days[0])), "inverted": (("b", NOON), ("a", NOON))}
-    register(store, *[Job(name, "app.t", source.columns, "h", 4, None, *ends) for name, ends in limits.items()], job("x"))
+    bounded = [Job(name, "app.t", source.columns, "h", 4, None, *ends) for name, ends in limits.items()]
+    register(store, *bounded, job("x"))
     target = store.table("target", key=["job_id", *source.columns])
 
     def jobs() -> JobSet:
@@ -48,6 +49,26 @@ def test_overlapping_jobs_each_get_their_keys_and_a_second_run_adds_nothing(spar
     assert_rows(logged, [(1, 1, 4), (1, 2, 2), (2, 1, 0), (2, 2, 2), (3, 1, 0)])
 
 
+@pytest.mark.parametrize(("job_count", "step"), [(3, 20), (3, 1), (MAX_THREADS + 5, 2)])
+def test_every_job_gets_its_source_rows_however_many_there_are_and_overlap(
+    spark, store, without_broadcasts, job_count, step
+):
+    rows = [(key, copy) for key in range(600) for copy in range(300 if key == 7 else 1)]
+    starts = {job_id: job_id * step for job_id in range(1, job_count + 1)}
+    register(store, *[job(str(job_id), start=(start,), end=(start + 10,)) for job_id, start in starts.items()])
+    source, seen = frame_of(spark, rows, "id long, copy int"), []
+    jobs = JobSet.on(source, "app.numbers", ["id"], store.jobs.read(), store.log.read())
+
+    report = jobs.run(WaveRunner(store.log, wave_keys=8), lambda wave: seen.extend(rows_of(wave.rows("copy"))))
+    assert report == RunReport(key_count=10 * job_count, chunk_count=3 * job_count, finished=True)
+    assert sorted(seen) == [
+        (job_id, (key - start - 1) // 4 + 2, key, copy)
+        for job_id, start in starts.items()
+        for key, copy in rows
+        if start < key <= start + 10
+    ]
+
+
 def test_a_failing_task_does_not_stop_the_others_and_each_keeps_its_deadline(spark, store):
     def broken(wave):
         raise OSError("the target is gone")
@@ -70,7 +91,8 @@ def test_a_failing_task_does_not_stop_the_others_and_each_keeps_its_deadline(spa
 
 
 def test_split_requests_are_accepted_or_refused_with_a_reason_and_apply_once(spark, awkward_dir):
-    store, asked = copied_store(spark, awkward_dir, "test", "crawl_jobs"), read_table(spark, awkward_dir, "split_requests")
+    store = copied_store(spark, awkward_dir, "test", "crawl_jobs")
+    asked = read_table(spark, awkward_dir, "split_requests")
     accepted = register_splits(store, asked).select("request_id").distinct()
     refused = store.table("refused_split_requests").read()
     assert_rows(accepted.union(refused.select("request_id")), rows_of(asked.select("request_id")))
@@ -79,7 +101,8 @@ def test_split_requests_are_accepted_or_refused_with_a_reason_and_apply_once(spa
 
 
 def test_boundary_requests_keep_other_settings_and_can_be_repeated(spark, awkward_dir):
-    store, asked = copied_store(spark, awkward_dir, "test", "crawl_jobs"), read_table(spark, awkward_dir, "job_requests")
+    store = copied_store(spark, awkward_dir, "test", "crawl_jobs")
+    asked = read_table(spark, awkward_dir, "job_requests")
     boundaries = ("boundary_start_tuple", "boundary_end_tuple")
     before = store.jobs.read()
     requests.set_boundaries(store, asked)

@@ -12,13 +12,15 @@ from keystride.crawl import handlers, requests
 from keystride.crawl.clock import ManualClock
 from keystride.crawl.crawler import Crawler
 from keystride.crawl.forward import run_periods
-from keystride.crawl.jobs import Job, move_boundaries, register, register_threads
+from keystride.crawl.jobs import MAX_THREADS, Job, move_boundaries, register, register_threads
 from keystride.crawl.store import CrawlStore
 from keystride.crawl.waves import RunReport, WaveRunner
 from keystride.functions import tuple_text
 from keystride.monitor import log_audits
 from keystride.operators.keys import next_page
+from keystride.operators.sequences import key_grid
 from keystride.operators.splits import EvenSplit
+from keystride.sources.scratch import matching_paths, shared_root
 from tests.support import assert_rows, frame_of, rows_of
 
 NOON = datetime(2025, 3, 1, 12, tzinfo=UTC)
@@ -76,7 +78,8 @@ def test_chunks_are_the_pages_of_keyset_paging_and_a_second_run_adds_nothing(sto
         pages.append(page)
         last = page[-1]
     assert_rows(target.read(), [(*key, number) for number, page in enumerate(pages, 1) for key in page])
-    assert logged(store) == [(at + 1, at or None, tuple_text.dump(page[-1]), len(page)) for at, page in enumerate(pages)]
+    chunks = [(at + 1, at or None, tuple_text.dump(page[-1]), len(page)) for at, page in enumerate(pages)]
+    assert logged(store) == chunks
     assert log_audits.check_enumerated(store.log.read()).where("NOT is_consecutively_enumerated").isEmpty()
     assert log_audits.check_executed(store.log.read()).where("NOT is_consecutively_executed").isEmpty()
 
@@ -140,13 +143,29 @@ def test_a_thread_resumes_alone_after_a_joint_run_failed(store, target, crawler)
     assert_rows(target.read(), [(*key, at % 10 // 3 + 2) for at, key in enumerate(KEYS)])
 
 
+def test_the_most_threads_that_a_title_can_have_run_from_one_plan(spark, store, target, crawler):
+    register_threads(store, JOB, EvenSplit(-1, 509, MAX_THREADS, rest=(1,)).borders())
+    report = crawler(source=key_grid(spark, 510, 2).toDF("a", "b")).run_threads("copy")
+    assert report == RunReport(key_count=1020, chunk_count=2 * MAX_THREADS, finished=True)
+    assert_rows(target.read(), [(at // 2, at % 2, at % 4 // 3 + 2) for at in range(1020)])
+
+
+def test_a_run_leaves_no_working_data_behind(spark, store, crawler):
+    register(store, JOB)
+    before = matching_paths(spark, f"{shared_root(spark)}/*{spark.sparkContext.applicationId}/*")
+    crawler(lambda wave: wave.rows().count(), wave_keys=12).run("copy")
+    assert matching_paths(spark, f"{shared_root(spark)}/*{spark.sparkContext.applicationId}/*") == before
+
+
 def test_an_even_split_may_reach_past_its_range():
     assert EvenSplit(10000, 16000, 8, (0,)).borders()[-2:] == [(15250, 0), (16000, 0)]
     assert EvenSplit(0, 10, 4).borders() == [(0,), (3,), (6,), (9,), (12,)]
 
 
 @pytest.mark.parametrize(("follow", "picked_up"), [(False, []), (True, [(9, 7), (99, 0)])])
-def test_rows_added_during_a_run_are_seen_only_ahead_and_only_when_following(spark, store, target, crawler, follow, picked_up):
+def test_rows_added_during_a_run_are_seen_only_ahead_and_only_when_following(
+    spark, store, target, crawler, follow, picked_up
+):
     growing = store.table("source", SCHEMA)
     growing.append(frame_of(spark, KEYS, SCHEMA))
 
@@ -173,7 +192,8 @@ def test_all_nights_at_once_equal_one_run_per_night(spark, store, tmp_path, craw
 
 
 def test_a_catalog_view_with_odd_column_names_can_be_crawled(spark, store):
-    frame_of(spark, [("b", NOON), ("a", NOON)], "`Kind.of` string, `due at` timestamp").createOrReplaceTempView("odd_names")
+    rows = frame_of(spark, [("b", NOON), ("a", NOON)], "`Kind.of` string, `due at` timestamp")
+    rows.createOrReplaceTempView("odd_names")
     register(store, Job("odd", "odd_names", ["kind.OF", "due at"], "count", chunk_size=1))
     counts = []
     Crawler(store, {"count": lambda wave: counts.append(wave.rows().where(wave.scope).count())}, wave_keys=1).run("odd")
@@ -200,7 +220,14 @@ def test_a_job_that_cannot_run_fails_before_any_work(store, crawler, change, mes
 
 @pytest.mark.parametrize(
     "change",
-    [{"handler": "a`b"}, {"ordinals": []}, {"ordinals": ["a", "A"]}, {"chunk_size": 0}, {"start": (1,)}, {"end": (1, None)}],
+    [
+        {"handler": "a`b"},
+        {"ordinals": []},
+        {"ordinals": ["a", "A"]},
+        {"chunk_size": 0},
+        {"start": (1,)},
+        {"end": (1, None)},
+    ],
 )
 def test_bad_settings_cannot_be_registered(change):
     with pytest.raises(ValueError):

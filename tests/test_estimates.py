@@ -1,17 +1,20 @@
-"""Approximate and learned results against exact ones, and the chain walk at several segment lengths."""
+"""Approximate and learned results against exact ones, and the walks along a log at several block lengths."""
 
 import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from datetime import timedelta
 from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
+from keystride.monitor.activity import log_runs
 from keystride.monitor.chains import resume_chains
-from keystride.monitor.duration_model import DurationModel
+from keystride.monitor.duration_model import DurationModel, deadline_risk
 from keystride.operators.estimates import balanced_borders
-from keystride.queries import monitoring, monitoring_sql, splits
+from keystride.queries import job_sets, job_sets_sql, monitoring, monitoring_sql, shared_sql, splits
+from keystride.queries.shared import AS_OF
 from keystride.queries.shared_sql import KEYS, seconds
 from keystride.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_rows, connect, frame_of, rows_of
@@ -53,13 +56,15 @@ def test_hot_prefixes_are_exactly_the_heavy_accounts(spark, data_dir):
 
 
 def test_chunk_time_percentiles_are_close_in_rank(spark, data_dir):
-    times = dict(connect(data_dir).sql(f"SELECT sproc_name, list(secs ORDER BY secs) FROM ({CHUNKS}) GROUP BY 1").fetchall())
+    by_handler = f"SELECT sproc_name, list(secs ORDER BY secs) FROM ({CHUNKS}) GROUP BY 1"
+    times = dict(connect(data_dir).sql(by_handler).fetchall())
     for handler, count, longest, *percentiles in rows_of(monitoring.approx_chunk_time_percentiles(spark, data_dir)):
         secs = times.pop(handler)
         assert (count, longest) == (len(secs), secs[-1])
         for share, value in zip((0.5, 0.95, 0.99), percentiles):
             slack = 0.005 * count + 1
-            assert value in secs and bisect_left(secs, value) + 1 - slack <= share * count <= bisect_right(secs, value) + slack
+            assert value in secs
+            assert bisect_left(secs, value) + 1 - slack <= share * count <= bisect_right(secs, value) + slack
     assert not times
 
 
@@ -71,7 +76,9 @@ def test_the_duration_model_is_no_worse_than_geometric_means_on_later_chunks(spa
         else:
             held_out[job_id, number] = (handler, size), secs
     everything = [value for values in training.values() for value in values]
-    baseline_error = fmean(abs(fmean(training.get(pair, everything)) - math.log(secs)) for pair, secs in held_out.values())
+    baseline_error = fmean(
+        abs(fmean(training.get(pair, everything)) - math.log(secs)) for pair, secs in held_out.values()
+    )
 
     predictions = monitoring.chunk_duration_model(spark, data_dir)
     assert_rows(predictions.drop("predicted_secs"), [(*chunk, secs) for chunk, (_, secs) in held_out.items()])
@@ -86,6 +93,33 @@ def test_a_stored_model_carries_over_to_a_chunk_size_it_never_saw(spark, store):
     assert DurationModel(store.table("model")).score(new_job).first().predicted_secs == pytest.approx(500, rel=0.02)
 
 
+def test_a_task_is_at_risk_if_chunks_and_throttle_outlast_its_time(spark):
+    before, soon, later = (AS_OF + timedelta(seconds=secs) for secs in (-50, 75, 100))
+    queued = [(1, 1, before, later), (2, 1, soon, later), (3, 2, soon, later)]
+    left_out = [(4, 1, before, before), (5, 1, before, later, before), (6, None, before, later)]
+    times = "wait_until_ts timestamp, deadline_ts timestamp, started_ts timestamp"
+    tasks = frame_of(spark, queued + left_out, f"task_id long, crawler_job_id long, {times}")
+    sizes = "job_id long, pending_chunks long, predicted_secs double, throttle_secs double"
+    risks = deadline_risk(tasks, frame_of(spark, [(1, 10, 2.0, 1.0), (2, 10, 2.0, None)], sizes), AS_OF)
+    assert_rows(risks, [(1, 1, 10, 30.0, 100.0, False), (2, 1, 10, 30.0, 25.0, True), (3, 2, 10, 20.0, 25.0, False)])
+
+
+def test_every_startable_task_of_a_runnable_job_is_sized(spark, data_dir):
+    risks = job_sets.task_deadline_risk(spark, data_dir)
+    expected = f"""
+    SELECT task_id, pending_chunks, pending_chunks > 0 AS needs_time
+    FROM crawl_tasks JOIN ({job_sets_sql.EXACT_PROGRESS}) ON job_id = crawler_job_id
+    WHERE started_ts IS NULL AND deadline_ts > {shared_sql.AS_OF}"""
+    sized = risks.select("task_id", "pending_chunks", (F.col("needed_secs") > 0).alias("needs_time"))
+    assert_matches_sql(sized, expected, data_dir)
+
+
+@pytest.mark.parametrize("block_length", [1, 7])
+def test_runs_do_not_depend_on_where_blocks_are_cut(spark, sample_dir, block_length):
+    runs = log_runs(read_table(spark, sample_dir, "crawl_iterations"), block_length)
+    assert_matches_sql(runs, monitoring_sql.LOG_RUNS, sample_dir)
+
+
 @pytest.mark.parametrize("segment_length", [1, 7])
 def test_chains_do_not_depend_on_where_segments_are_cut(spark, sample_dir, segment_length):
     chains = resume_chains(read_table(spark, sample_dir, "crawl_iterations"), segment_length)

@@ -16,7 +16,8 @@ def table(spark):
 
 
 def test_existing_columns_keep_requested_order_and_the_tables_spelling(table):
-    selected = table.select(existing_columns(table, '["DUE DATE", "gone", null, "unit.price", "id", "ID", "Id"]', "a_", "_z"))
+    names = '["DUE DATE", "gone", null, "unit.price", "id", "ID", "Id"]'
+    selected = table.select(existing_columns(table, names, "a_", "_z"))
     assert selected.columns == ["a_due date_z", "a_unit.price_z", "a_Id_z", "a_Id_z__2", "a_Id_z__3"]
     assert_rows(selected, [(3, 2, 1, 1, 1)])
 
@@ -57,6 +58,7 @@ def test_a_key_grid_needs_no_join(spark):
 
 def test_a_long_range_is_expanded_by_several_tasks(spark):
     ranges = frame_of(spark, [(-5, 99_994), (3, 3), (4, 3), (None, 3)], "low long, high long")
-    numbers = sequences.expand_ranges(ranges, F.col("low"), F.col("high"), "n").withColumn("task", F.spark_partition_id())
-    summary = numbers.groupBy("low").agg(F.min("n"), F.max("n"), F.count("n"), F.count_distinct("n"), F.count_distinct("task"))
+    numbers = sequences.expand_ranges(ranges, F.col("low"), F.col("high"), "n")
+    by_range = numbers.withColumn("task", F.spark_partition_id()).groupBy("low")
+    summary = by_range.agg(F.min("n"), F.max("n"), F.count("n"), F.count_distinct("n"), F.count_distinct("task"))
     assert_rows(summary, [(-5, -5, 99_994, 100_000, 100_000, 2), (3, 3, 3, 1, 1, 1)])

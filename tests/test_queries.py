@@ -1,13 +1,14 @@
 """Every ready-made job that has a SQL statement, against that statement."""
 
 import importlib
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from keystride.queries import control, control_sql, crawls, crawls_sql
 from keystride.sources.tables import read_table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 AREAS = ["keys", "splits", "arrays", "running", "monitoring", "control", "job_sets", "crawls", "streams"]
 
@@ -29,7 +30,9 @@ def test_on_the_sample_tables(spark, sample_dir, production_settings, job, state
 
 @pytest.mark.parametrize(("job", "statement"), jobs_with_sql())
 def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, without_broadcasts, job, statement):
-    assert_matches_sql(job(spark, awkward_dir), statement, awkward_dir)
+    result = job(spark, awkward_dir)
+    assert_matches_sql(result, statement, awkward_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result, "simple"))
 
 
 def test_a_deadline_stops_between_chunks_and_leaves_no_trace(spark, data_dir):

@@ -143,12 +143,14 @@ def test_calls_are_applied_in_order_once_across_a_crash(store, run, crash):
 
     crash(calls(inbox.deliver(call(0, 0, 1), call(100, 100, 100))).follow)
     too_slow, out_of_sequence = call(30, 101, 7), call(10, 11, 7)
-    restarted = calls(inbox.deliver(call(100, 100, 100), call(40, 100, 10), too_slow, out_of_sequence, call(170, 170, -5)))
+    stream = inbox.deliver(call(100, 100, 100), call(40, 100, 10), too_slow, out_of_sequence, call(170, 170, -5))
+    restarted = calls(stream)
     restarted.follow(run)
     assert_rows(restarted.current().select("counter"), [(111,)])
 
     restarted.close()
-    assert_rows(restarted.outputs().select("step", "counter", "peak"), [(1, 1, 1), (10, 11, 10), (100, 111, 100), (-5, 106, 100)])
+    applied = [(1, 1, 1), (10, 11, 10), (100, 111, 100), (-5, 106, 100)]
+    assert_rows(restarted.outputs().select("step", "counter", "peak"), applied)
     assert_rows(restarted.late.read(), [too_slow, out_of_sequence])
     with pytest.raises(RuntimeError, match="closed"):
         restarted.follow(run)

@@ -4,6 +4,7 @@ from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keystride.functions import tuple_text, tuples
 from keystride.functions.names import columns
@@ -29,7 +30,12 @@ def test_comparisons_follow_sql_rules_for_nulls(spark):
     comparisons = [tuples.tuple_gt, tuples.tuple_ge, tuples.tuple_lt, tuples.tuple_le]
     found = rows.select("*", *[compare(columns("abc"), columns("xyz")) for compare in comparisons])
     expected = [
-        (*left, *right, *[three_valued_greater(*sides, equal) for sides in [(left, right), (right, left)] for equal in (False, True)])
+        (
+            *left,
+            *right,
+            *[three_valued_greater(left, right, or_equal) for or_equal in (False, True)],
+            *[three_valued_greater(right, left, or_equal) for or_equal in (False, True)],
+        )
         for left, right in pairs
     ]
     assert_rows(found, expected)
@@ -61,7 +67,8 @@ def test_a_key_range_reaches_the_parquet_reader(spark, sample_dir):
     [([1, 0, None], "DESC", [1, 0, 1, 1]), ([1, 0, None], None, [1, 0, 0, 0]), (None, "asc", [0, 0, 0, 0])],
 )
 def test_missing_direction_flags_take_the_default(flags, default, descending):
-    assert tuples.sort_keys("abcd", flags, default) == [SortKey(name, bool(flag)) for name, flag in zip("abcd", descending)]
+    expected = [SortKey(name, bool(flag)) for name, flag in zip("abcd", descending)]
+    assert tuples.sort_keys("abcd", flags, default) == expected
 
 
 def test_an_unknown_default_direction_is_refused():
@@ -70,7 +77,8 @@ def test_an_unknown_default_direction_is_refused():
 
 
 def test_logged_text_keeps_every_key_type_exactly(spark):
-    schema = "n long, s string, t timestamp, local timestamp_ntz, d date, m decimal(30,10), x double, f float, b boolean"
+    schema = """
+        n long, s string, t timestamp, local timestamp_ntz, d date, m decimal(30,10), x double, f float, b boolean"""
     repeated_hour = datetime(2025, 11, 2, 5, 0, 0, 1, tzinfo=UTC)
     others = (repeated_hour, datetime(2025, 3, 9, 2, 30), date(1969, 1, 2), Decimal("12345678901234567890.0000000001"))
     rows = frame_of(spark, [(LONG_MIN, text, *others, 0.1, 0.1, False) for text in TEXTS], schema)
@@ -100,3 +108,18 @@ def test_sort_keys_order_mixed_tuples(spark):
     rows = frame_of(spark, zip([*BAD_TUPLES, *reversed(texts)]), "text string")
     keyed = rows.withColumn("key", tuple_text.sort_key(F.col("text"))).dropna()
     assert [text for text, _ in rows_of(keyed.orderBy("key"))] == texts
+
+
+def test_plain_integer_tuples_read_as_they_do_through_the_json_reader(spark):
+    # Some of these spellings are not JSON; they are made up for the test.
+    spellings = ["0", "-0", "7", "-7", "07", "+7", "7.0", "7e0", "", "-", "9" * 18, "9" * 19, str(LONG_MIN), "٣"]
+    texts = [f"[{one}]" for one in spellings]
+    texts += [f"[{one}{comma}{two}]" for one, comma, two in product(spellings, [",", ", ", " "], spellings)]
+    rows, pair = frame_of(spark, zip(texts), "text string"), StructType.fromDDL("a long, b int")
+
+    def readings(text):
+        readers = [tuple_text.lead, tuple_text.integers, tuple_text.length, tuple_text.sort_key]
+        return rows.select("text", tuple_text.to_struct(text, pair), *[read(text) for read in readers])
+
+    # A leading space changes no JSON value, but only the JSON reader takes it.
+    assert_rows(readings(F.col("text")), rows_of(readings(F.concat(F.lit(" "), "text"))))
