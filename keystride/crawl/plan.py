@@ -163,7 +163,7 @@ class Wave:
     def rows(self, *names: str) -> DataFrame:
         """These source columns for every row with one of the keys, beside the columns of ``keys``.
 
-        The source is read for this once per run, not once per wave.
+        The source is joined to the keys once per run, not once per wave.
         """
         extra = [name for name in names if name not in self.ordinals]
         if clashes := [name for name in extra if name.lower() in RESERVED_NAMES]:

@@ -12,6 +12,7 @@ from keystride.functions import tuple_text
 from keystride.functions.numbers import LONG_MAX, wide
 from keystride.plans.joins import lookup_join
 from keystride.plans.scan import OrderedScan, running_sum
+from keystride.session import shuffle_partitions
 from keystride.sources.scratch import materialize
 from keystride.sources.stored import quarantine
 
@@ -35,7 +36,9 @@ def register_splits(store: CrawlStore, requests: DataFrame) -> DataFrame:
     threads_so_far = {"threads_so_far": running_sum(F.col("thread_count"))}
     counted = OrderedScan(checked.where(is_acceptable), ["request_id"]).run(accepted, threads_so_far)
     number = F.col("thread_num")
-    threads = materialize(counted).withColumn("thread_num", F.explode(F.sequence(F.lit(0), F.col("thread_count") - 1)))
+    # A request becomes up to MAX_THREADS rows, so even a small table of them is spread out first.
+    spread = materialize(counted).repartition(shuffle_partitions(store.spark), "request_id")
+    threads = spread.withColumn("thread_num", F.explode(F.sequence(F.lit(0), F.col("thread_count") - 1)))
     threads = threads.withColumns(
         {
             "job_id": highest_job_id(store) + F.col("threads_so_far") - F.col("thread_count") + number + 1,

@@ -38,6 +38,7 @@ from keystride.queries.shared import (
     new_store,
     with_product,
 )
+from keystride.sources.scratch import materialize
 from keystride.sources.stored import StoredTable
 from keystride.sources.tables import SCHEMAS, read_table
 
@@ -290,9 +291,9 @@ def crawl_backfill_missed(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
 
-    # A key leaves this source as soon as it is stored, so a plain append can never write it twice.
+    # Every run takes a new snapshot, which lacks the keys stored so far, so a plain append writes none twice.
     def missed_entries() -> DataFrame:
-        return missed_rows(items, target.read(), KEY)
+        return materialize(missed_rows(items.select(*KEY, "amount", "arrived_ts", "item_id"), target.read(), KEY))
 
     register(store, job)
     _crawler(store, job, missed_entries, lambda wave: target.append(newest_rows(wave))).run(job.name)

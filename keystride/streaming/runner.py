@@ -23,6 +23,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ class StreamRun:
                     time.sleep(_POLL_SECS)
 
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
-        with _defaults(stream.sparkSession, _STATE_DEFAULTS):
+        with _STARTING, _defaults(stream.sparkSession, _STATE_DEFAULTS):
             query = writer.foreachBatch(on_batch).trigger(availableNow=True).start()
         try:
             while not overdue.is_set():

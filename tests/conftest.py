@@ -8,7 +8,7 @@ from keystride.crawl.store import CrawlStore
 from keystride.plans.buckets import MIN_BUCKET_ROWS
 from keystride.session import build_session
 from tests import awkward_tables
-from tests.support import settings
+from tests.support import PRODUCTION_SETTINGS, WITHOUT_BROADCASTS, settings
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,7 @@ def spark() -> SparkSession:
     session = build_session(
         local_cores=4,
         settings={
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "2",
             "spark.sql.adaptive.enabled": "false",
             "spark.sql.codegen.wholeStage": "false",
@@ -33,15 +34,13 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def production_settings(spark) -> Iterator[None]:
-    defaults = {"adaptive.enabled": "true", "codegen.wholeStage": "true", "codegen.factoryMode": "FALLBACK"}
-    with settings(spark, {f"spark.sql.{name}": value for name, value in defaults.items()}):
+    with settings(spark, PRODUCTION_SETTINGS):
         yield
 
 
 @pytest.fixture
 def without_broadcasts(spark) -> Iterator[None]:
-    """Makes Spark join as it would at a size at which no table is small."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, WITHOUT_BROADCASTS):
         yield
 
 

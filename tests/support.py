@@ -12,6 +12,14 @@ from pyspark.sql.types import StructType
 
 from keystride.sources.tables import SCHEMAS, literal_rows
 
+PRODUCTION_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.codegen.wholeStage": "true",
+    "spark.sql.codegen.factoryMode": "FALLBACK",
+}
+# Makes Spark join as it would at a size at which no table is small.
+WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of tuples."""

@@ -2,13 +2,15 @@
 
 import importlib
 import re
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from keystride.queries import control, control_sql, crawls, crawls_sql
 from keystride.sources.tables import read_table
-from tests.support import assert_matches_sql, plan_of
+from tests.support import PRODUCTION_SETTINGS, WITHOUT_BROADCASTS, assert_matches_sql, plan_of, settings
 
 AREAS = ["keys", "splits", "arrays", "running", "monitoring", "control", "job_sets", "crawls", "streams"]
 
@@ -23,16 +25,30 @@ def jobs_with_sql() -> list:
     return cases
 
 
-@pytest.mark.parametrize(("job", "statement"), jobs_with_sql())
-def test_on_the_sample_tables(spark, sample_dir, production_settings, job, statement):
-    assert_matches_sql(job(spark, sample_dir), statement, sample_dir)
+@pytest.fixture(
+    scope="module",
+    params=[("sample_dir", PRODUCTION_SETTINGS), ("awkward_dir", WITHOUT_BROADCASTS)],
+    ids=["sample_tables", "awkward_tables_without_broadcasts"],
+)
+def comparisons(request, spark) -> dict[Callable, Future]:
+    """The outcome of every selected case. They run side by side, as on tiny tables one job keeps one core busy."""
+    folder_fixture, session_settings = request.param
+    data_dir = request.getfixturevalue(folder_fixture)
+
+    def compare(job: Callable, statement: str) -> None:
+        result = job(spark, data_dir)
+        assert_matches_sql(result, statement, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result, "simple"))
+
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = {case["job"]: case["statement"] for case in cases if case["comparisons"] == request.param}
+    with settings(spark, session_settings), ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(compare, job, statement) for job, statement in selected.items()}
 
 
 @pytest.mark.parametrize(("job", "statement"), jobs_with_sql())
-def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, without_broadcasts, job, statement):
-    result = job(spark, awkward_dir)
-    assert_matches_sql(result, statement, awkward_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result, "simple"))
+def test_a_job_equals_its_sql_without_pairing_rows(comparisons, job, statement):
+    comparisons[job].result()
 
 
 def test_a_deadline_stops_between_chunks_and_leaves_no_trace(spark, data_dir):
