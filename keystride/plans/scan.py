@@ -2,8 +2,8 @@
 
 A plain window sorts each group, or the whole table, in a single task. Here large groups are cut
 into range buckets. Every bucket runs its own window, each is also reduced to one total, and the
-running aggregate over those totals is what a bucket inherits from the ones before it. To merely
-number a whole table, ``Ranking`` is cheaper.
+running aggregate over those totals is what a bucket inherits from the ones before it. The rows are
+computed and shuffled once. To merely number a whole table, ``Ranking`` is cheaper.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from keystride.functions.names import column, columns
 from keystride.plans.buckets import BUCKET, UNCUT, RangeBuckets
 
+_IS_CUT = "_is_cut"
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -75,17 +77,16 @@ class OrderedScan:
         self._buckets = RangeBuckets.sample(like, order_by, self._groups)
 
     def run(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
-        """Add one column for each fold, under the fold's name."""
+        """Add one column for each fold, under the fold's name. All columns of ``rows`` are shuffled."""
         inputs = {name: fold.value for name, fold in folds.items()}
         inputs |= {_reset(name): fold.reset for name, fold in _with_reset(folds).items()}
-        bucketed = self._buckets.assign(rows.withColumns(inputs))
+        bucketed = self._shuffled(rows).withColumns(inputs)
         folded = self._within_buckets(bucketed, folds)
         if self._buckets.borders:
-            cut = bucketed.where(F.col(BUCKET) != UNCUT) if self._groups else bucketed
             # One row per bucket of a large group: at most twice MAX_BUCKETS, whatever the data.
-            inherited = F.broadcast(self._inherited(self._totals(cut, folds).repartition(1), folds))
+            totals = self._totals(bucketed.where(_IS_CUT), folds).repartition(1)
             same_bucket = [column(name).eqNullSafe(column(_carried(name))) for name in [*self._groups, BUCKET]]
-            folded = folded.join(inherited, reduce(and_, same_bucket), "left")
+            folded = folded.join(F.broadcast(self._inherited(totals, folds)), reduce(and_, same_bucket), "left")
             folded = folded.withColumns({name: _continued(name, fold) for name, fold in folds.items()})
         return folded.select(*columns(dict.fromkeys([*rows.columns, *folds])))
 
@@ -93,6 +94,16 @@ class OrderedScan:
         """Add each row's number within its group, from 1, as a 64-bit integer."""
         return self.run(rows, {name: running_count(F.lit(True))})
 
+    def _shuffled(self, rows: DataFrame) -> DataFrame:
+        """The rows, partitioned by group and bucket in a shuffle that the windows and the totals share.
+
+        Spark reuses a shuffle only if both readers ask for the same rows and columns. Passing them through
+        a generator keeps the narrower needs of the totals from being pushed below it.
+        """
+        keys, others = columns([*self._groups, BUCKET]), [name for name in rows.columns if name not in self._groups]
+        row = F.struct(*columns(others), (F.col(BUCKET) != UNCUT).alias(_IS_CUT))
+        return self._buckets.assign(rows).repartition(*keys).select(*keys, F.inline(F.array(row)))
+
     def _bucket_window(self, *also_by: str) -> WindowSpec:
         return Window.partitionBy(*columns([*self._groups, BUCKET, *also_by])).orderBy(*self._order)
 

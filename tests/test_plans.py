@@ -58,6 +58,13 @@ def test_a_scan_equals_plain_windows(skewed, groups):
     assert_rows(OrderedScan(skewed, ["id"], groups).run(skewed, folds), rows_of(expected))
 
 
+@pytest.mark.parametrize("groups", [[], ["key"]])
+def test_windows_and_totals_read_the_same_shuffle(skewed, groups):
+    summed = OrderedScan(skewed, ["id"], groups).run(skewed, {"total": running_sum(F.col("v"), F.col("v") == 0)})
+    plan = plan_of(summed, "simple")
+    assert plan.count("Range (") == 1 and plan.count("ReusedExchange") == 1
+
+
 def test_borders_from_other_data_change_no_result(skewed):
     sparse = skewed.where((F.col("id") < 30) | (F.col("id") > 29_970))
     expected = rows_of(sparse.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("id"))))
