@@ -60,14 +60,19 @@ class RangeBuckets:
     large_groups: Sequence[int]
 
     @classmethod
-    def sample(cls, rows: DataFrame, order: Sequence[str], groups: Sequence[str] = ()) -> "RangeBuckets":
-        """Find the borders from a sample whose size depends on the shuffle width, not on the data."""
+    def sample(
+        cls, rows: DataFrame, order: Sequence[str], groups: Sequence[str] = (), min_rows: int | None = None
+    ) -> "RangeBuckets":
+        """Find the borders from a sample whose size depends on the shuffle width, not on the data.
+
+        ``min_rows`` takes the place of the session's ``MIN_BUCKET_ROWS``.
+        """
         spark, names = rows.sparkSession, [*groups, *order]
         key = F.struct(*[column(name).alias(f"k{at}") for at, name in enumerate(names)])
         group = F.xxhash64(*columns(groups)) if groups else F.lit(0)
 
         row_count = rows.count()
-        worth_cutting = row_count // int(spark.conf.get(MIN_BUCKET_ROWS, _DEFAULT_MIN_BUCKET_ROWS))
+        worth_cutting = row_count // (min_rows or int(spark.conf.get(MIN_BUCKET_ROWS, _DEFAULT_MIN_BUCKET_ROWS)))
         bucket_count = min(worth_cutting, _BUCKETS_PER_PARTITION * shuffle_partitions(spark), MAX_BUCKETS)
         if bucket_count < 2:
             return cls(groups, key, borders=[], large_groups=[])

@@ -68,13 +68,20 @@ class OrderedScan:
 
     ``order_by`` must tell the rows of a group apart. Creating a scan samples bucket borders from
     ``like``, which runs two light jobs. Borders affect only balance, never results, so ``like`` can
-    be any cheap frame of similar size and keys, such as the input before it was deduplicated.
+    be any cheap frame of similar size and keys, such as the input before it was deduplicated. Rows
+    that are large, such as documents, call for a lower ``min_bucket_rows`` than the session's.
     """
 
-    def __init__(self, like: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        like: DataFrame,
+        order_by: Sequence[str],
+        partition_by: Sequence[str] = (),
+        min_bucket_rows: int | None = None,
+    ):
         self._groups = list(partition_by)
         self._order = columns(order_by)
-        self._buckets = RangeBuckets.sample(like, order_by, self._groups)
+        self._buckets = RangeBuckets.sample(like, order_by, self._groups, min_bucket_rows)
 
     def run(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
         """Add one column for each fold, under the fold's name. All columns of ``rows`` are shuffled."""

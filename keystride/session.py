@@ -1,6 +1,8 @@
 """A Spark session with the settings that this library is tuned for."""
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -35,3 +37,15 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, from which the numbers of buckets and salts are derived."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers import this library from where the caller found it.
+
+    This serves a checkout that is not installed. Executors on other machines need the library
+    installed, or passed with ``--py-files``.
+    """
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])

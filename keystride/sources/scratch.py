@@ -21,6 +21,21 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder that must not exist yet, and return its full URI."""
+    file_system, location = _hadoop_path(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    return full_uri(spark, path)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, so that programs other than Spark take it the same way."""
+    file_system, location = _hadoop_path(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
     context = spark.sparkContext
