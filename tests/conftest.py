@@ -1,4 +1,3 @@
-import os
 from collections.abc import Iterator
 
 import pytest
@@ -8,7 +7,7 @@ from keystride.crawl.store import CrawlStore
 from keystride.plans.buckets import MIN_BUCKET_ROWS
 from keystride.session import build_session
 from tests import awkward_tables
-from tests.support import PRODUCTION_SETTINGS, WITHOUT_BROADCASTS, settings
+from tests.support import PRODUCTION_SETTINGS, WITHOUT_BROADCASTS, settings, tables_at
 
 
 @pytest.fixture(scope="session")
@@ -51,7 +50,7 @@ def store(spark, tmp_path) -> CrawlStore:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return tables_at("sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Building small frames, comparing results with expected rows, and reading plans."""
 
 import math
+import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from keystride.sources.tables import SCHEMAS, literal_rows
+from keystride.sources.tables import literal_rows
 
 PRODUCTION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -21,6 +22,13 @@ PRODUCTION_SETTINGS = {
 WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+def tables_at(scale: str) -> str:
+    """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds {scale}")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of tuples."""
     names = StructType.fromDDL(schema).names
@@ -41,12 +49,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view for each standard table."""
+    """A DuckDB connection with a view for each table in the folder."""
     database = duckdb.connect()
     database.sql("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        database.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        database.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return database
 
 
