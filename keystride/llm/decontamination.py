@@ -19,6 +19,8 @@ _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The separators of a text as it is written, where A to Z are still upper case.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _MAX_OPENING_WORDS = 4
+# A long text is scanned in overlapping pieces, so that no position carries all its words along.
+_STARTS_PER_PIECE = 256
 # Every document is scanned from this position before its first word, so that one without hits is reported too.
 _ROLL_CALL = -1
 
@@ -37,6 +39,7 @@ class Benchmark:
         words = items.select("item_id", _words().alias("words")).where(F.size("words") > 0)
         starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1))))
         windows = words.withColumn("start", starts).select("item_id", F.slice("words", "start", window).alias("wanted"))
+        self._window = window
         self._windows = stage(windows.groupBy("wanted").agg(F.collect_set("item_id").alias("item_ids")))
         self._shortest = self._windows.agg(F.min(F.size("wanted"))).first()[0] or window
         self._set_count = max(-(-measured_bytes(self._windows) // max_broadcast_bytes), 1)
@@ -98,22 +101,33 @@ class Benchmark:
         windows = windows.where(F.pmod("hash", F.lit(self._set_count)) == set_number)
         openings = windows.select(self._opening("wanted", F.lit(0)).alias("opening"), F.size("wanted").alias("length"))
 
-        start, is_roll_call = F.col("start"), F.col("start") == _ROLL_CALL
-        last_start = F.greatest(F.size("words") - self._shortest, F.lit(_ROLL_CALL))
-        tried = F.when(~is_roll_call, F.slice("words", start + 1, "length"))
+        at, is_roll_call = F.col("at"), F.col("at") == _ROLL_CALL
+        first = F.when(F.col("offset") == 0, _ROLL_CALL).otherwise(0)
+        tried = F.when(~is_roll_call, F.slice("piece", at + 1, "length"))
         is_equal = (tried == F.col("wanted")) & (F.size("wanted") == F.col("length"))
         return (
-            docs.select(document_key().alias("key"), _words().alias("words"))
-            .withColumn("start", F.explode(F.sequence(F.lit(_ROLL_CALL), last_start)))
-            .withColumn("opening", F.when(~is_roll_call, self._opening("words", start)))
+            self._pieces(docs)
+            .withColumn("at", F.explode(F.sequence(first, F.least(F.size("piece"), F.lit(_STARTS_PER_PIECE)) - 1)))
+            .withColumn("opening", F.when(~is_roll_call, self._opening("piece", at)))
             .join(F.broadcast(openings.distinct()), "opening", "left")
             .where(is_roll_call | F.col("length").isNotNull())
             .withColumn("hash", F.when(~is_roll_call, F.xxhash64(tried)))
             .join(F.broadcast(windows), "hash", "left")
             .where(is_roll_call | is_equal)
-            .select("key", F.size("words").cast("long").alias("n_words"), "start", "length", "item_ids")
+            .select("key", "n_words", (F.col("offset") + at).alias("start"), "length", "item_ids")
         )
 
+    def _pieces(self, docs: DataFrame) -> DataFrame:
+        """Each document's words in one or more pieces, which hold whole every window that starts in them."""
+
+        def piece(offset: Column) -> Column:
+            words = F.slice("words", offset + 1, _STARTS_PER_PIECE + self._window - 1)
+            return F.struct(offset.alias("offset"), words.alias("piece"))
+
+        offsets = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(_STARTS_PER_PIECE))
+        words = docs.select(document_key().alias("key"), _words().alias("words"))
+        return words.select("key", F.size("words").cast("long").alias("n_words"), F.inline(F.transform(offsets, piece)))
+
     def _opening(self, words: str, start: Column) -> Column:
         return F.xxhash64(*[F.get(words, start + at) for at in range(min(self._shortest, _MAX_OPENING_WORDS))])
 

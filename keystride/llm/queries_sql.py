@@ -13,7 +13,7 @@ windows AS (
 docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 passages AS (
     SELECT doc_id, width, unnest(starts) AS start,
-        unnest(list_transform(starts, start -> array_to_string(words[start:start + width - 1], ' '))) AS passage
+        unnest(list_transform(starts, lambda start: array_to_string(words[start:start + width - 1], ' '))) AS passage
     FROM (SELECT *, range(1, len(words) - width + 2) AS starts FROM docs, (SELECT DISTINCT width FROM windows))),
 hits AS (
     SELECT doc_id, CAST(item_id AS VARCHAR) AS item, unnest(range(start, start + width)) AS word
@@ -36,7 +36,7 @@ judged AS (
 SELECT page_id, strlen(payload) AS payload_bytes,
     array_to_string(list_transform(
         range(1, 160, 5),
-        start -> 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[CAST('0b' || bits[start:start + 4] AS INTEGER) + 1]), '')
+        lambda start: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[CAST('0b' || bits[start:start + 4] AS INTEGER) + 1]), '')
         AS payload_digest,
     if(page_id = response_id, 'response', 'revisit') AS record_type,
     nullif(response_id, page_id) AS refers_to
