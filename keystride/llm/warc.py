@@ -107,7 +107,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0
-        for uri in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+        for uri in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
             for head, payload in _records_of(uri):
                 records.append({"head": head, "payload": payload})
                 size += len(head) + len(payload)
@@ -117,7 +117,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         if records:
             yield pa.RecordBatch.from_pylist(records)
 
-    return map_batches(spark.read.format("binaryFile").load(path).select("path"), parse, "head binary, payload binary")
+    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
+    return map_batches(files, parse, "head binary, payload binary")
 
 
 def describe_pages(records: DataFrame) -> DataFrame:
