@@ -12,40 +12,29 @@ from functools import cached_property
 from typing import NamedTuple
 
 import ahocorasick
-import numpy as np
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystride.llm.abuse_grammar import CLASS_OF, HARM, QUOTE, SLUR, WORD, GrammarWeights, abuse_grammar
 from keystride.llm.documents import over_texts
+from keystride.llm.slur_lexicon import SEED_SLURS, WORD_PATTERN, blend, folded, forms, learn_slurs
 from keystride.llm.staging import stage
 from keystride.sources.scratch import temporary_folder
 
 THRESHOLD = 0.3
-# Common English words of abuse, and the weight that they have until labels say otherwise.
-SEED_SLURS = dict.fromkeys(
-    "asshole bastard bitch cretin dumbass idiot idiots imbecile jerk loser losers moron morons scum stupid".split(), 0.8
-)
 
-_WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)*")
-_TOKEN = re.compile(_WORD.pattern + r"""|[,:"“”„«»]""")
+_TOKEN = re.compile(WORD_PATTERN.pattern + r"""|[,:"“”„«»]""")
 _CLAUSE_END = re.compile(r"[.!?;]+")
 _QUOTATION_MARK = re.compile("|".join(mark for mark, name in CLASS_OF.items() if name == QUOTE))
-_STEM_LENGTHS = range(4, 9)
-
-_MAX_CANDIDATES = 20_000
-_MIN_TOXIC_DOCUMENTS = 3
-# A weight that is known beforehand counts as much as this many labelled documents.
-_PRIOR_DOCUMENTS = 2
 
 
 class Match(NamedTuple):
-    """A matched clause in lower case, its weight, and the rules of the grammar that applied."""
+    """A matched clause in lower case, its weight, the rules of the grammar that applied, and its slurs."""
 
     clause: str
     weight: float
     rules: tuple[str, ...]
+    slurs: tuple[str, ...]
 
 
 @dataclass(frozen=True)
@@ -54,10 +43,13 @@ class ToxicityModel:
 
     Attributes:
         slurs: the weight of each slur. One that ends in ``*`` is a stem, and stands for all longer words.
+        lone_word: the factor on a text whose only match is one learned word that is aimed at nobody.
+            Such words often have a harmless sense too.
     """
 
     slurs: Mapping[str, float] = field(default_factory=SEED_SLURS.copy)
     weights: GrammarWeights = GrammarWeights()
+    lone_word: float = 1.0
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> "ToxicityModel":
@@ -73,31 +65,34 @@ class ToxicityModel:
         with temporary_folder(docs.sparkSession, "toxicity") as work:
             one_each = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
             sample = stage(one_each, f"{work}/sample")
-            slurs = _learn_slurs(sample)
-            return cls(slurs, _learn_weights(sample, cls(slurs)))
+            return _learn_weights(sample, cls(learn_slurs(sample, f"{work}/counts")))
 
     def matches(self, text: str) -> list[Match]:
         """The best reading of each clause that has one. A quotation runs on to the end of its line."""
         found, grammar = [], abuse_grammar(self.weights)
-        for line in filter(self._may_match, _folded(text).split("\n")):
+        for line in filter(self._may_match, folded(text).split("\n")):
             quoted = 0
             for clause in _CLAUSE_END.split(line):
                 if self._may_match(clause):
                     tokens = ['"'] * quoted + _TOKEN.findall(clause)
                     if best := grammar.best_path(map(self._readings, tokens)):
-                        found.append(Match(clause.strip(), *best))
+                        found.append(Match(clause.strip(), *best, tuple(filter(self._slur_weight, tokens))))
                 quoted = (quoted + len(_QUOTATION_MARK.findall(clause))) % 2
         return found
 
     def score(self, text: str) -> float:
         """The chance that at least one matched clause is abusive, taking their weights as independent."""
-        return 1 - math.prod((1 - match.weight for match in self.matches(text)), start=1.0)
+        matches = self.matches(text)
+        if _is_lone_word(matches):
+            return self.lone_word * matches[0].weight
+        return 1 - math.prod((1 - match.weight for match in matches), start=1.0)
 
     def _readings(self, token: str) -> list[tuple[str, float]]:
-        readings = [(CLASS_OF.get(token, WORD), 1.0)]
-        if self._may_match(token) and (weights := [self.slurs[term] for term in _forms(token) if term in self.slurs]):
-            readings.append((SLUR, max(weights)))
-        return readings
+        plain, weight = (CLASS_OF.get(token, WORD), 1.0), self._slur_weight(token)
+        return [plain, (SLUR, weight)] if weight else [plain]
+
+    def _slur_weight(self, token: str) -> float:
+        return max(self.slurs.get(term, 0.0) for term in forms(token)) if self._may_match(token) else 0.0
 
     def _may_match(self, text: str) -> bool:
         return next(self._triggers.iter(text), None) is not None
@@ -121,8 +116,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def toxic_clauses(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The evidence behind the scores: ``doc_id``, ``clause``, ``weight`` and ``rules`` of every match."""
-    match_type = "array<struct<clause string, weight double, rules array<string>>>"
+    """The evidence behind the scores: ``doc_id``, ``clause``, ``weight``, ``rules`` and ``slurs`` of every match."""
+    match_type = "array<struct<clause string, weight double, rules array<string>, slurs array<string>>>"
     matches = over_texts(docs.sparkSession, lambda text: model.matches(text.decode(errors="replace")), match_type)
     return docs.select("doc_id", F.inline(matches))
 
@@ -136,97 +131,25 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     return over_texts(spark, lambda text: model.score(text.decode(errors="replace")), "double")
 
 
-def _folded(text: str) -> str:
-    return text.lower().replace("’", "'")
-
-
-def _forms(word: str) -> list[str]:
-    """The entries of a lexicon that stand for a word: itself and its stems."""
-    return [word, *[word[:length] + "*" for length in _STEM_LENGTHS if length < len(word)]]
-
-
-def _terms(text: bytes) -> set[str]:
-    return {term for word in set(_WORD.findall(_folded(text.decode(errors="replace")))) for term in _forms(word)}
-
-
-def _learn_slurs(sample: DataFrame) -> dict[str, float]:
-    """Count all words and stems in Spark, then choose among the most toxic ones on their lists of documents."""
-    spark = sample.sparkSession
-    terms = F.explode(over_texts(spark, lambda text: list(_terms(text)), "array<string>"))
-    seen, toxic = F.col("seen"), F.col("toxic")
-    counts = sample.select(terms.alias("term"), "toxic").groupBy("term")
-    counts = counts.agg(F.count("*").alias("seen"), F.count_if("toxic").alias("toxic"))
-    tested = stage(counts.where(seen >= _MIN_TOXIC_DOCUMENTS))
-    likely = tested.where((toxic >= _MIN_TOXIC_DOCUMENTS) & (2 * toxic > seen) & ~F.col("term").isin(*SEED_SLURS))
-    best = likely.orderBy(F.desc(_cautious_share(toxic, seen)), "term").limit(_MAX_CANDIDATES)
-    candidates = [*SEED_SLURS, *(row.term for row in best.collect())]
+def _is_lone_word(matches: list[Match]) -> bool:
+    match matches:
+        case [Match(rules=rules, slurs=[slur])]:
+            return "untargeted_insult" in rules and slur not in SEED_SLURS
+    return False
 
-    numbers = {term: number for number, term in enumerate(candidates)}
-    held = over_texts(spark, lambda text: [numbers[term] for term in numbers.keys() & _terms(text)], "array<int>")
-    table = sample.select("toxic", held.alias("held")).toArrow()
-    lists = table["held"].combine_chunks()
-    occurrences = pc.list_flatten(lists).to_numpy(), pc.list_parent_indices(lists).to_numpy()
-    return _cover(candidates, *occurrences, table["toxic"].to_numpy(), math.log(tested.count() + 1))
 
-
-def _cover(
-    candidates: list[str], terms: np.ndarray, docs: np.ndarray, is_toxic: np.ndarray, min_evidence: float
-) -> dict[str, float]:
-    """Choose terms one by one, each on the evidence of the documents that no earlier one explains.
-
-    The harmless words of an often copied toxic text look toxic too, until a true slur explains its copies.
-
-    Args:
-        terms, docs: one pair for each occurrence of a candidate in a document.
-        min_evidence: the log likelihood ratio that chance would give the best of all tested terms.
-    """
-    explained_by, chosen = np.zeros(len(is_toxic), np.int64), {}
-    for term, prior in enumerate(SEED_SLURS.values()):
-        own = docs[terms == term]
-        chosen[term] = _blend(prior, int(is_toxic[own].sum()), len(own))
-        explained_by[own] += chosen[term] >= 0.5
-
-    while is_toxic[explained_by == 0].any():
-        is_open = explained_by[docs] == 0
-        seen = np.bincount(terms[is_open], minlength=len(candidates))
-        toxic = np.bincount(terms[is_open & is_toxic[docs]], minlength=len(candidates))
-        share, base = (toxic + 0.05) / (seen + 0.1), min(is_toxic[explained_by == 0].mean(), 0.999)
-        evidence = toxic * np.log(share / base) + (seen - toxic) * np.log((1 - share) / (1 - base))
-        eligible = (toxic >= _MIN_TOXIC_DOCUMENTS) & (share > max(base, 0.5)) & (evidence > min_evidence)
-        if not eligible.any():
-            break
-        term = int(np.argmax(np.where(eligible, _cautious_share(toxic, seen), 0)))
-        chosen[term] = float(_blend(0.5, toxic[term], seen[term]))
-        explained_by[docs[terms == term]] += 1
-
-    learned = [term for term in chosen if term >= len(SEED_SLURS)]
-    for term in sorted(learned, key=np.bincount(terms).__getitem__):
-        own = docs[terms == term]
-        if np.sum((explained_by[own] == 1) & is_toxic[own]) == 0:
-            explained_by[own] -= 1
-            del chosen[term]
-    return {candidates[term]: weight for term, weight in chosen.items()}
-
-
-def _learn_weights(sample: DataFrame, model: ToxicityModel) -> GrammarWeights:
+def _learn_weights(sample: DataFrame, model: ToxicityModel) -> ToxicityModel:
     """Move each rule's weight toward the toxic share of the documents in which it applies to every match."""
 
     def shared_rules(text: bytes) -> list[str]:
-        rules = [set(match.rules) for match in model.matches(text.decode(errors="replace"))]
-        return list(set.intersection(*rules)) if rules else []
+        matches = model.matches(text.decode(errors="replace"))
+        if _is_lone_word(matches):
+            return ["lone_word"]
+        return list(set.intersection(*[set(match.rules) for match in matches])) if matches else []
 
     rule = F.explode(over_texts(sample.sparkSession, shared_rules, "array<string>"))
     counts = sample.select(rule.alias("rule"), "toxic").groupBy("rule").agg(F.count_if("toxic"), F.count("*"))
-    weights = asdict(model.weights)
+    weights = asdict(model.weights) | {"lone_word": model.lone_word}
     for name, toxic, seen in counts.collect():
-        weights[name] = _blend(weights[name], toxic, seen)
-    return GrammarWeights(**weights)
-
-
-def _cautious_share(toxic: Column | np.ndarray, seen: Column | np.ndarray) -> Column | np.ndarray:
-    """The toxic share as if a few more clean documents had been seen, which favours frequent terms."""
-    return toxic / (seen + _PRIOR_DOCUMENTS)
-
-
-def _blend(prior: float, toxic: int, seen: int) -> float:
-    return (toxic + prior * _PRIOR_DOCUMENTS) / (seen + _PRIOR_DOCUMENTS)
+        weights[name] = blend(weights[name], toxic, seen)
+    return ToxicityModel(model.slurs, lone_word=weights.pop("lone_word"), weights=GrammarWeights(**weights))
