@@ -6,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def column(name: str) -> Column:
-    """The column of exactly this name."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def column(name: str, table_alias: str | None = None) -> Column:
+    """The column of exactly this name, if need be in the table of exactly that alias."""
+    return F.col(f"{quoted(table_alias)}.{quoted(name)}" if table_alias else quoted(name))
+
+
+def quoted(name: str) -> str:
+    """A name as one identifier of Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def columns(names: Iterable[str]) -> list[Column]:

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from functools import cache
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 def _hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
     file_system, location = _hadoop_path(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    if not (found := file_system.globStatus(location)):
+        return []
+    # Fetched as one text, since every call into the JVM is a round trip.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file, or nothing if there is none."""
+    file_system, location = _hadoop_path(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+class OwnFolder:
+    """A folder that this object has made. Only such folders are ever removed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        make_folder(spark, path)
+        self._spark, self.path = spark, path
+
+    def write_text(self, name: str, text: str) -> None:
+        """Put a small file into the folder."""
+        file_system, location = _hadoop_path(self._spark, f"{self.path}/{name}")
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(text.encode())
+
+    def remove(self) -> None:
+        """Remove the folder with all that it holds."""
+        file_system, location = _hadoop_path(self._spark, self.path)
+        file_system.delete(location, True)
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
@@ -44,8 +77,12 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="keystride-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='keystride-')}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -57,13 +94,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """Make a new folder under the shared root, and remove that same folder afterwards."""
-    folder = new_folder(spark, label)
-    file_system, location = _hadoop_path(spark, folder)
-    file_system.mkdirs(location)
+    folder = OwnFolder(spark, new_folder(spark, label))
     try:
-        yield folder
+        yield folder.path
     finally:
-        file_system.delete(location, True)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:

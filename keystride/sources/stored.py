@@ -1,8 +1,9 @@
 """A Parquet table whose every change is all or nothing.
 
 Each change is one ordinary Spark write into a new subfolder and counts once Spark has put its
-``_SUCCESS`` marker there. Nothing is overwritten or removed, so a writer that dies leaves the table
-as it was, and a DataFrame that was read earlier stays valid while the table changes.
+``_SUCCESS`` marker there. Nothing is overwritten, so a writer that dies leaves the table as it was,
+and a DataFrame that was read earlier stays valid until the table is purged. Other programs cannot
+read such a folder; ``keystride.sources.published`` makes an ordinary table of it.
 """
 
 import logging
@@ -16,14 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from keystride.functions.names import columns
+from keystride.functions.tuples import key_tuple
 from keystride.plans.joins import lookup_join
-from keystride.sources.scratch import matching_paths
+from keystride.sources.scratch import OwnFolder, matching_paths, read_text
 
 logger = logging.getLogger(__name__)
 
 _COMMIT = "commit_id"
 _HIDDEN_BY = "_hidden_by"
 _APPEND, _UPSERT, _DELETE, _REPLACE = "append", "upsert", "delete", "replace"
+# A file in the subfolder of a replacement, with the tags of all the changes that it supersedes.
+_TAGS = "_tags"
 
 
 class _Commit(NamedTuple):
@@ -59,39 +63,55 @@ class StoredTable:
         self.key = list(key)
         self.partition_by = partition_by
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._made: dict[_Commit, OwnFolder] = {}
+        self._seen_complete: set[_Commit] = set()
 
     @property
     def columns(self) -> list[str]:
         """The names of the table's columns."""
-        return (self._schema or self._stored_schema(self._commits())).names
+        return (self._schema or self._stored_schema(self._current_commits())).names
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
-        return bool(self._commits())
+        return bool(self._current_commits())
+
+    def changes(self) -> set[str]:
+        """Names for the changes in force. As long as they stay the same, so do the rows."""
+        return {commit.folder for commit in self._current_commits()}
 
     def has(self, tag: str) -> bool:
         """Whether the change with this tag was made."""
-        return any(commit.tag == tag for commit in self._commits())
+        return tag in self._tags(self._current_commits())
 
-    def read(self, where: Column | None = None, key_filter: Column | None = None) -> DataFrame:
+    def read(
+        self, where: Column | None = None, key_filter: Column | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
         """The rows as they are now, with both filters applied in the scan.
 
-        ``key_filter`` may mention key columns only, and in return prunes the upserts and deletes too.
+        ``key_filter`` may mention key columns only, and in return prunes the upserts and deletes too. So does
+        ``among``, which has some of the key columns: only rows that match one of its rows are read on.
         """
         current = self._current_commits()
         self._schema = self._schema or self._stored_schema(current)
         where, key_filter = (F.lit(True) if condition is None else condition for condition in (where, key_filter))
 
+        def scan(commits: Sequence[_Commit]) -> DataFrame:
+            rows = self._scan(commits).where(key_filter)
+            if among is None:
+                return rows
+            wanted = among.select(key_tuple(among.columns).alias("_wanted"))
+            return rows.join(wanted, key_tuple(among.columns) == F.col("_wanted"), "left_semi")
+
         def rows_of(commits: Sequence[_Commit]) -> DataFrame:
-            return self._scan([commit for commit in commits if commit.kind != _DELETE]).where(where & key_filter)
+            return scan([commit for commit in commits if commit.kind != _DELETE]).where(where)
 
         hiding = [commit for commit in current[1:] if commit.kind in (_UPSERT, _DELETE)]
         # Nothing can hide the rows from the last such change on, so they need no join.
         first_unhidden = current.index(hiding[-1]) if hiding else 0
         rows = rows_of(current[first_unhidden:])
         if hiding:
-            changes = self._scan(hiding).where(key_filter)
-            hidden = changes.groupBy(*columns(self.key)).agg(F.max(_COMMIT).alias(_HIDDEN_BY))
+            self._require_key()
+            hidden = scan(hiding).groupBy(*columns(self.key)).agg(F.max(_COMMIT).alias(_HIDDEN_BY))
             older = lookup_join(rows_of(current[:first_unhidden]), hidden, self.key, "left")
             visible = F.col(_HIDDEN_BY).isNull() | (F.col(_COMMIT) >= F.col(_HIDDEN_BY))
             rows = rows.unionByName(older.where(visible).drop(_HIDDEN_BY))
@@ -99,7 +119,7 @@ class StoredTable:
 
     def read_change(self, tag: str) -> DataFrame:
         """The rows that the change with this tag wrote."""
-        return self._scan([commit for commit in self._commits() if commit.tag == tag]).drop(_COMMIT)
+        return self._scan(self._completed([commit for commit in self._begun() if commit.tag == tag])).drop(_COMMIT)
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows."""
@@ -132,35 +152,75 @@ class StoredTable:
         if len(self._current_commits()) > above:
             self.replace(self.read())
 
+    def compact_when_doubled(self, above: int) -> None:
+        """Compact once the changes since the last time outnumber ``above`` and all those before.
+
+        A table that only grows is so rewritten about once in all, however many changes it gets.
+        """
+        if current := self._current_commits():
+            self.compact(max(above, int(current[0].number)))
+
+    def purge(self) -> list[str]:
+        """Free the storage of deleted and replaced rows. DataFrames that were read earlier become invalid.
+
+        The table is compacted, and the superseded subfolders that this object wrote are removed. Those of
+        earlier runs are not this run's to remove, and are returned.
+        """
+        self.compact()
+        current = self._current_commits()
+        for commit in [commit for commit in self._made if commit not in current]:
+            self._made.pop(commit).remove()
+        return self.superseded_folders()
+
     def superseded_folders(self) -> list[str]:
-        """Subfolders that new reads no longer open, for the owner's retention policy."""
-        current = set(self._current_commits())
-        return [f"{self.path}/{commit.folder}" for commit in self._commits() if commit not in current]
+        """Subfolders that are no longer needed for anything, for the owner's retention policy."""
+        bases = [commit for commit in self._current_commits() if commit.kind == _REPLACE]
+        return [f"{self.path}/{commit.folder}" for commit in self._begun() if bases and commit < bases[0]]
 
     def _require_key(self) -> None:
         if not self.key:
-            raise ValueError(f"this change needs a key, and {self.path} was opened without one")
+            raise ValueError(f"this needs a key, and {self.path} was opened without one")
 
     def _commit(self, kind: str, rows: DataFrame, tag: str) -> None:
         if not re.fullmatch(r"[\w-]*", tag, re.ASCII):
             raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {tag!r}")
-        commits = self._commits()
-        if tag and any(commit.tag == tag for commit in commits):
+        commits = self._current_commits()
+        if tag and tag in self._tags(commits):
             return
         if self._schema is None:
             self._schema = self._stored_schema(commits) if commits else rows.schema.toNullable()
         number = int(commits[-1].number) + 1 if commits else 1
         commit = _Commit(f"{number:09d}", kind, uuid.uuid4().hex[:12], tag)
+        folder = self._made[commit] = OwnFolder(self.spark, f"{self.path}/{commit.folder}")
+        if kind == _REPLACE:
+            folder.write_text(_TAGS, "\n".join(sorted(self._tags(commits))))
         writer = rows.to(self._schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{commit.folder}", partitionBy=self.partition_by)
+        writer.parquet(folder.path, mode="append", partitionBy=self.partition_by)
+
+    def _begun(self) -> list[_Commit]:
+        """All changes that have a subfolder, in order, from one listing."""
+        folders = matching_paths(self.spark, f"{self.path}/{_COMMIT}=*")
+        return sorted(_Commit(*folder.rpartition("=")[2].split("-", 3)) for folder in folders)
 
-    def _commits(self) -> list[_Commit]:
-        markers = matching_paths(self.spark, f"{self.path}/{_COMMIT}=*/_SUCCESS")
-        return sorted(_Commit(*marker.split("/")[-2].partition("=")[2].split("-", 3)) for marker in markers)
+    def _completed(self, commits: Sequence[_Commit]) -> list[_Commit]:
+        """Those of the changes that have their marker. One that was seen is not looked for again."""
+        for commit in set(commits) - self._seen_complete:
+            if matching_paths(self.spark, f"{self.path}/{commit.folder}/_SUCCESS"):
+                self._seen_complete.add(commit)
+        return [commit for commit in commits if commit in self._seen_complete]
 
     def _current_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        return commits[max((at for at, commit in enumerate(commits) if commit.kind == _REPLACE), default=0) :]
+        """The completed changes from the last replacement on."""
+        begun = self._begun()
+        newest_first = reversed(list(enumerate(begun)))
+        base = next((at for at, commit in newest_first if commit.kind == _REPLACE and self._completed([commit])), 0)
+        return self._completed(begun[base:])
+
+    def _tags(self, current: Sequence[_Commit]) -> set[str]:
+        tags = {commit.tag for commit in current if commit.tag}
+        if current and current[0].kind == _REPLACE:
+            tags.update(read_text(self.spark, f"{self.path}/{current[0].folder}/{_TAGS}").split())
+        return tags
 
     def _stored_schema(self, commits: Sequence[_Commit]) -> StructType:
         if not commits:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from keystride.sources.scratch import matching_paths
+
 SCHEMAS = {
     "work_items": """
         item_id bigint, ordinal1 bigint, ordinal2 bigint, category string, amount bigint,
@@ -55,6 +57,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with the columns that its files have. Raises LookupError if there is no such table."""
+    if not matching_paths(spark, table_path(data_dir, name)):
+        raise LookupError(f"there is no table {name!r} in {data_dir}")
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a standard table lies, as a file or a folder."""
     return f"{data_dir}/{name}.parquet"

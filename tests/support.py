@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -35,6 +36,21 @@ def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Data
     return literal_rows(spark, [dict(zip(names, row)) for row in rows], schema)
 
 
+def readable_between(spark: SparkSession, path: Path, low: int, high: int) -> DataFrame:
+    """A Parquet table of ``id`` from 0 to 999 that fails any read which does not skip what is outside the limits.
+
+    Every row group holds a null as well. The damage to the others is made up for the tests.
+    """
+    ids = [value for first in range(0, 1000, 100) for value in [*range(first, first + 100), None]]
+    pq.write_table(pa.table({"id": ids}), path, row_group_size=101, use_dictionary=False)
+    metadata, content = pq.read_metadata(path), bytearray(path.read_bytes())
+    for group in set(range(10)) - set(range(low // 100, high // 100)):
+        start = metadata.row_group(group).column(0).data_page_offset
+        content[start : start + 64] = bytes(64)
+    path.write_bytes(content)
+    return spark.read.parquet(str(path))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a while."""

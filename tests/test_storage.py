@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from keystride.sources.published import publish
 from keystride.sources.scratch import new_folder, shared_root, temporary_folder
 from keystride.sources.stored import StoredTable, quarantine
 from tests.support import assert_rows, frame_of
@@ -91,3 +92,32 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_root(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///x"})) == "hdfs:///x"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_purging_frees_what_this_run_wrote_and_keeps_the_tags(spark, table, rows):
+    table.append(rows((1, "a"), (2, "b")), tag="load-1")
+    later_run = StoredTable(spark, table.path, SCHEMA, ["k"])
+    later_run.delete(rows((2, None)))
+    (left,) = later_run.purge()
+    assert left.endswith("load-1") and Path(left).exists()
+
+    assert table.purge() == []
+    assert_rows(spark.read.parquet(table.path).select("k", "v"), [(1, "a")])
+    table.replace(table.read())
+    table.append(rows((1, "a"), (2, "b")), tag="load-1")
+    assert_rows(table.read(), [(1, "a")])
+
+
+def test_a_published_table_is_rebuilt_whole_or_not_at_all(spark, tmp_path, rows):
+    publish(rows((1, "old"), (2, "old")), "entries", ["k"], str(tmp_path / "a folder"))
+    folder = publish(rows((2, "new")), "entries", ["k"], str(tmp_path / "a folder"))
+    for faulty in (rows((1, "a"), (1, "b")), rows((None, "a"))):
+        with pytest.raises(ValueError, match="null or repeated"):
+            publish(faulty, "entries", ["k"], str(tmp_path / "a folder"))
+    assert_rows(spark.table("entries"), [(2, "new")])
+    assert_rows(spark.read.parquet(folder), [(2, "new")])
+    assert "1 rows" in spark.sql("DESCRIBE EXTENDED entries").where("col_name = 'Statistics'").first().data_type
+
+    rows().createOrReplaceTempView("entries_view")
+    with pytest.raises(ValueError, match="cannot be replaced"):
+        publish(rows(), "entries_view")
