@@ -54,7 +54,7 @@ def set_boundaries(store: CrawlStore, requests: DataFrame) -> DataFrame:
     Requests that are malformed or name no job go to the table ``refused_boundary_requests``. Returns
     ``job_id`` and the winning ``request_id`` of the changed jobs.
     """
-    start, end = (F.col(name).isNull() | J.array_elements(F.col(name)).isNotNull() for name in _BOUNDARIES)
+    start, end = (F.col(name).isNull() | J.plain_array_elements(F.col(name)).isNotNull() for name in _BOUNDARIES)
     asked = requests.where(F.col("request_kind") == "set_boundaries")
     jobs = store.jobs.read()
     named = jobs.select(F.col("job_name").alias("target_name"), "job_id")

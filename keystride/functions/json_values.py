@@ -1,4 +1,4 @@
-"""Lossless access to the elements of JSON arrays, with built-in expressions only.
+"""Lossless access to the elements of JSON arrays.
 
 Neither of Spark's JSON readers is enough alone. ``parse_json`` accepts trailing garbage, refuses
 repeated object keys and cannot tell ``1`` from ``1.0``; ``from_json`` to ``array<string>`` cannot
@@ -8,7 +8,8 @@ content and after a number's spelling, and ``from_json`` reads the marked text:
     [1.50, "1", true, null, [2]]   gives the elements   1.50|   |1   true   NULL   ["2|"]
 
 ``array_elements`` and ``value_elements`` make such elements; the other functions read them.
-Text nested deeper than the 1000 levels that Spark's reader allows counts as invalid.
+Spark's reader refuses sound text that is nested 1000 deep or has a huge key or string. Long text that
+it refuses, and no other, is therefore read again by ``json_reader``.
 """
 
 from collections.abc import Callable
@@ -16,19 +17,22 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keystride.functions import json_reader
+from keystride.functions.json_reader import NUMBER, STRING
 from keystride.functions.numbers import LONG_MIN, whole
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_NUMBER = r"(?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
 # A number before a colon stays bare, so that it remains invalid as an object key.
-_SCALAR = rf'(?s)"({_STRING_BODY})"?|({_NUMBER})(?!\s*:)'
-_MARKED_SCALAR = rf'(?s)(")\|({_STRING_BODY}")|"([^"|]++)\|"'
+SCALAR = rf'(?s)"({_STRING_BODY})"?|({NUMBER})(?!\s*:)'
+MARKED_SCALAR = rf'(?s)(")\|({_STRING_BODY}")|"([^"|]++)\|"'
 _SPACE = r"[ \t\r\n]*+"
-_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-_VALID_SCALAR = rf"(?>{_NUMBER}|{_VALID_STRING}|true|false|null){_SPACE}"
+_VALID_SCALAR = rf"(?>{NUMBER}|{STRING}|true|false|null){_SPACE}"
 _VALID_FLAT_ARRAY = rf"\A\[{_SPACE}(?:{_VALID_SCALAR}(?:,{_SPACE}{_VALID_SCALAR})*+)?+\]\z"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _UNSIGNED_SPAN = 2**64
+LEADING_INTEGER = r"\A\| *([+-]?[0-9]+)"
+# No text that is shorter than this reaches any limit of Spark's reader.
+ALWAYS_READABLE_BYTES = 1900
 
 
 def using(value: Column, expression: Callable[[Column], Column]) -> Column:
@@ -38,7 +42,12 @@ def using(value: Column, expression: Callable[[Column], Column]) -> Column:
 
 def array_elements(text: Column) -> Column:
     """The elements of a JSON array; null for null, invalid JSON and any other JSON value."""
-    marked = F.regexp_replace(text, _SCALAR, '"$2|$1"')
+    return F.coalesce(_read_again(F.when(is_refused(text), text)), plain_array_elements(text))
+
+
+def plain_array_elements(text: Column) -> Column:
+    """``array_elements`` within the limits of Spark's reader, which key tuples and lists of names never reach."""
+    marked = F.regexp_replace(text, SCALAR, '"$2|$1"')
     # The reader stops at the end of the first value. It reaches the sentinel only if that value
     # was the whole text, and marked text cannot imitate the unmarked sentinel.
     parsed = F.from_json(F.concat(F.lit("["), marked, F.lit(',["end"]]')), "array<array<string>>", _STRICT)
@@ -50,9 +59,19 @@ def array_elements(text: Column) -> Column:
 
 def value_elements(text: Column) -> Column:
     """Like ``array_elements``, but a JSON value that is no array counts as its own single element."""
-    wrapped = array_elements(F.concat(F.lit("["), text, F.lit("]")))
-    single = using(wrapped, lambda found: F.when(F.size(found) == 1, found))
-    return F.when(_opens_array(text), array_elements(text)).otherwise(single)
+    is_array, wrapped = _opens_array(text), F.concat(F.lit("["), text, F.lit("]"))
+    found = array_elements(F.when(is_array, text).otherwise(wrapped))
+    return using(found, lambda elements: F.when((F.size(elements) == 1) | is_array, elements))
+
+
+def is_refused(text: Column) -> Column:
+    """Whether Spark's reader finds no array in a text that is long enough to be beyond its limits."""
+    is_long = F.octet_length(text) >= ALWAYS_READABLE_BYTES
+    return F.when(is_long, plain_array_elements(text).isNull()).otherwise(False)
+
+
+def _read_again(text: Column) -> Column:
+    return json_reader.in_arrow_batches(json_reader.array_elements, "array<string>")(text)
 
 
 def nested_elements(element: Column) -> Column:
@@ -106,7 +125,7 @@ def json_text(element: Column) -> Column:
     return (
         F.when(is_string(element), without_brackets(F.to_json(F.array(string_value(element)))))
         .when(is_number(element), _spelling(element))
-        .otherwise(F.regexp_replace(element, _MARKED_SCALAR, "$1$2$3"))
+        .otherwise(F.regexp_replace(element, MARKED_SCALAR, "$1$2$3"))
     )
 
 
@@ -185,7 +204,7 @@ def _lenient_spelling(element: Column) -> Column:
         F.when(is_number(element), _spelling(element))
         .when(element == "true", "1")
         .when(element == "false", "0")
-        .otherwise(F.nullif(F.regexp_extract(element, r"\A\| *([+-]?[0-9]+)", 1), F.lit("")))
+        .otherwise(F.nullif(F.regexp_extract(element, LEADING_INTEGER, 1), F.lit("")))
     )
 
 

@@ -112,7 +112,7 @@ def to_struct(text: Column, key_type: T.StructType) -> Column:
 
     if all(isinstance(field.dataType, T.IntegralType) for field in key_type):
         return J.using(integers(text), lambda found: typed(found, lambda value, data_type: value.try_cast(data_type)))
-    return J.using(J.array_elements(text), lambda found: typed(found, _typed_element))
+    return J.using(J.plain_array_elements(text), lambda found: typed(found, _typed_element))
 
 
 def _typed_element(element: Column, data_type: T.DataType) -> Column:
@@ -130,18 +130,18 @@ def _typed_element(element: Column, data_type: T.DataType) -> Column:
 
 def integers(text: Column) -> Column:
     """A nonempty JSON array of 64-bit integers as ``array<bigint>``, else null."""
-    parsed = _if_complete(F.transform(J.array_elements(text), J.integer_value))
+    parsed = _if_complete(F.transform(J.plain_array_elements(text), J.integer_value))
     return F.coalesce(_plain_integers(text), parsed)
 
 
 def strings(text: Column) -> Column:
     """A nonempty JSON array of strings as ``array<string>``, else null."""
-    return _if_complete(F.transform(J.array_elements(text), J.string_value))
+    return _if_complete(F.transform(J.plain_array_elements(text), J.string_value))
 
 
 def lead(text: Column) -> Column:
     """The first element of a JSON array if it is a 64-bit integer, else null."""
-    return F.coalesce(F.get(_plain_integers(text), 0), J.using(F.get(J.array_elements(text), 0), J.integer_value))
+    return F.coalesce(F.get(_plain_integers(text), 0), J.using(F.get(J.plain_array_elements(text), 0), J.integer_value))
 
 
 def sort_key(text: Column) -> Column:
@@ -168,7 +168,7 @@ def _sortable_elements(text: Column) -> Column:
         string = F.concat(F.lit("s"), F.hex(J.string_value(element)), F.lit("."))
         return F.coalesce(_sortable_integer(J.integer_value(element)), string)
 
-    return _if_complete(F.transform(J.array_elements(text), sortable))
+    return _if_complete(F.transform(J.plain_array_elements(text), sortable))
 
 
 def _sortable_integer(value: Column) -> Column:

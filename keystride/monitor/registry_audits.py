@@ -30,7 +30,7 @@ def resolve_columns(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
         F.min("column_name").alias("spelling")
     )
     asked = [*_SOURCE, "ordinal_columns"]
-    names = F.array_compact(F.transform(J.array_elements(F.col("ordinal_columns")), J.string_value))
+    names = F.array_compact(F.transform(J.plain_array_elements(F.col("ordinal_columns")), J.string_value))
     requested = jobs.select(*asked).distinct().select(*asked, F.posexplode_outer(names).alias("at", "name"))
     name, spelling = F.col("name"), F.col("spelling")
 

@@ -1,7 +1,7 @@
 """JSON arrays to rows, to columns and to row text, and rows back to arrays.
 
 An array column may hold JSON text, variants or native arrays. The operators keep the input's other
-columns and have no limit on length. All but ``pack`` work row by row, without a shuffle.
+columns and have no limit on length or depth. All but ``pack`` work row by row, without a shuffle.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from keystride.functions import json_reader
 from keystride.functions import json_values as J
 from keystride.functions.names import check_alias, column, columns
 from keystride.functions.numbers import ceil_div
@@ -25,6 +26,8 @@ COLUMN_READERS: Mapping[str, Callable[[Column], Column]] = {
     "json": J.json_text,
 }
 _ELEMENT = "_element"
+# Opening an array level by level costs its size for each level. Deeper ones are read in a single pass instead.
+_LEVELS_BY_FOLD = 24
 
 
 def invalid_rows(rows: DataFrame, array: str) -> DataFrame:
@@ -77,10 +80,11 @@ def flatten_nested(rows: DataFrame, array: str) -> DataFrame:
     def deeper(state: Column, _: Column) -> Column:
         return F.when(state["nested"], level(F.flatten(F.transform(state["nodes"], opened)))).otherwise(state)
 
-    # Nothing is nested deeper than there are opening brackets; steps beyond the real depth do no work.
-    steps = F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"\[")) - 1)
-    outermost = level(children(F.array().cast("array<int>"), J.array_elements(text)))
-    leaves = F.aggregate(steps, outermost, deeper)["nodes"]
+    depth = _depth_bound(text)
+    outermost = level(children(F.array().cast("array<int>"), J.plain_array_elements(text)))
+    by_level = F.aggregate(F.array_repeat(F.lit(0), depth - 1), outermost, deeper)["nodes"]
+    read_leaves = json_reader.in_arrow_batches(json_reader.array_leaves, json_reader.LEAVES)
+    leaves = F.coalesce(read_leaves(F.when((depth > _LEVELS_BY_FOLD) | J.is_refused(text), text)), by_level)
     return (
         rows.select(*_others(rows, array), F.posexplode(leaves).alias("leaf_ord", "_leaf"))
         .withColumns({"element_path": F.col("_leaf.path"), **_described(F.col("_leaf.element"))})
@@ -154,6 +158,18 @@ def pack(rows: DataFrame, group_by: Sequence[str], value: str, piece_length: int
     return pieces.agg(F.sort_array(F.collect_list(column(value))).alias("elements"))
 
 
+def _depth_bound(text: Column) -> Column:
+    """At least how deep a text's arrays are nested: the number of its brackets if they are few, else exactly."""
+    count = F.regexp_count(text, F.lit(r"\["))
+    brackets = F.split(F.regexp_replace(text, rf'{json_reader.STRING}|[^\[\]"]++', ""), "")
+
+    def after(depths: Column, bracket: Column) -> Column:
+        now = depths[0] + F.when(bracket == "[", 1).otherwise(-1)
+        return F.array(now, F.greatest(now, depths[1]))
+
+    return F.when(count <= _LEVELS_BY_FOLD, count).otherwise(F.aggregate(brackets, F.lit([0, 0]), after)[1])
+
+
 def _json(rows: DataFrame, array: str) -> Column:
     return column(array) if isinstance(rows.schema[array].dataType, StringType) else F.to_json(column(array))
 

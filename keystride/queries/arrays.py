@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystride.functions.numbers import exact_sum
+from keystride.functions.sql_functions import create_array_functions
 from keystride.operators import arrays
 from keystride.plans.joins import lookup_join
 from keystride.queries.shared import new_table
@@ -12,6 +13,12 @@ from keystride.sources.tables import read_table
 
 RECORD_COLUMNS = {"sku": "string", "qty": "bigint", "price": "double", "active": "boolean"}
 
+_PROFILE = """
+SELECT element_ord, json_type, count(*) AS element_count, count_if(signed IS NULL) AS overflow_count,
+    sum(CAST(signed AS decimal(28, 0))) AS signed_sum, sum(CAST(unsigned AS decimal(28, 0))) AS unsigned_sum
+FROM (SELECT cast_elements(value_array) AS elements FROM {inputs}) LATERAL VIEW inline(elements) e
+GROUP BY element_ord, json_type"""
+
 
 def array_normalize_any(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON arrays as rows of position and raw element."""
@@ -48,6 +55,12 @@ def array_to_columns_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrays.to_columns(_reported_pairs(spark, data_dir), "key_array", "value_array", RECORD_COLUMNS)
 
 
+def array_profile_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each position of the arrays holds and what the lenient casts make of it, asked in Spark SQL."""
+    create_array_functions(spark)
+    return spark.sql(_PROFILE, inputs=_reported_values(spark, data_dir))
+
+
 def array_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists of accounts used as tables: every element, in its place, with the totals of its account."""
     lists = read_table(spark, data_dir, "array_inputs")

@@ -81,3 +81,14 @@ WITH {KEYS}, pieces AS (
 SELECT ordinal1, piece_num, count(*)::INT AS element_count,
     to_json(list(ordinal2 ORDER BY ordinal2))::VARCHAR AS entries_json
 FROM pieces GROUP BY ordinal1, piece_num"""
+
+ARRAY_PROFILE_SQL = f"""
+WITH {_WHOLE_NUMBERS}
+SELECT element_ord,
+    CASE WHEN {is_number("e")} THEN 'number' WHEN json_type(e) = 'VARCHAR' THEN 'string' ELSE lower(json_type(e)) END
+        AS json_type,
+    count(*) AS element_count, count(*) - count(s.v) AS overflow_count,
+    sum(s.v)::DECIMAL(38, 0) AS signed_sum, sum(u.v)::DECIMAL(38, 0) AS unsigned_sum
+FROM numbers JOIN ({ARRAY_NORMALIZE_SIGNED}) s USING (array_id, element_ord)
+    JOIN ({ARRAY_NORMALIZE_UNSIGNED}) u USING (array_id, element_ord)
+GROUP BY ALL"""

@@ -8,10 +8,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from keystride.functions import json_reader
+from keystride.functions.json_values import plain_array_elements
 from keystride.functions.numbers import LONG_MAX, LONG_MIN
+from keystride.functions.sql_functions import create_array_functions
 from keystride.operators import arrays
 from keystride.queries import arrays as array_jobs
-from keystride.sources.tables import read_table
+from keystride.queries import streams
+from keystride.sources.tables import read_table, table_path
 from tests.support import assert_rows, frame_of, plan_of, rows_of
 
 NUMBERS = "0 -0 7 -20 2.5 -2.5 0.49999999999999999999 8.0 0.8e1 80E-1 2e3 1e-400 1e400 0e99 9007199254740992.5".split()
@@ -22,6 +26,8 @@ SCALARS = [*NUMBERS, *map(json.dumps, STRINGS), "true", "false", "null"]
 # Text that is not JSON, made up for the test.
 BROKEN = ["", " ", "[1, 2", "[1,]", "[1] x", "[1]]", "1,2", "1],[2", '[1],["end"]]', '"abc', '["a\\1]', "[01]", "[1.]"]
 BROKEN += ["[+1]", "{1:2}", "['a']", "[NaN]", "[True]", '["a\tb"]', "[1 2]", "nul", "[1]//"]
+DEEP = "[7," + "[" * 5000 + "8" + "]" * 5000 + ',"z"]'
+WIDE_KEY = '[7,{"' + "k" * 60_000 + '":8},"z"]'
 TYPE_NAMES = {
     type(None): "null",
     bool: "boolean",
@@ -208,3 +214,66 @@ def test_the_jobs_with_open_spelling(spark, data_dir):
     pairs = rows_of(array_jobs.array_to_columns_long(spark, data_dir))
     assert {row[:2]: (*row[2:-1], row[-1] and parse(row[-1])) for row in pairs} == expected
     assert all(row[-1] != "null" for row in pairs)
+
+
+def test_the_reader_without_limits_agrees_with_sparks(documents):
+    for text, elements in rows_of(documents.select("doc", plain_array_elements(F.col("doc")))):
+        own = json_reader.array_elements(text or "")
+        assert (own is None) == (elements is None), text
+        for mine, theirs in zip(own or [], elements or [], strict=True):
+            assert mine == theirs or parse(mine) == parse(theirs), text
+
+
+@pytest.fixture(scope="module")
+def extreme_dir(spark, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("extreme"))
+    rows = [(at, '["qty", "x", "sku"]', text) for at, text in enumerate([DEEP, WIDE_KEY, DEEP[:-1]])]
+    frame_of(spark, rows, "array_id long, key_array string, value_array string").write.parquet(
+        table_path(folder, "array_inputs")
+    )
+    return folder
+
+
+def test_no_job_loses_an_array_of_extreme_depth_or_with_a_huge_key(spark, extreme_dir, caplog):
+    def both(*rows):
+        return [(array_id, *row) for array_id in (0, 1) for row in rows]
+
+    texts = array_jobs.array_to_tuple_text(spark, extreme_dir)
+    assert_rows(texts, [(0, 3, 0, DEEP[1:-1]), (1, 3, 0, WIDE_KEY[1:-1]), (2, 0, 0, None)])
+    raw = array_jobs.array_normalize_any(spark, extreme_dir)
+    assert_rows(raw.select("array_id", "element_ord", "text_value"), both((0, None), (1, None), (2, "z")))
+    assert "1 arrays are not JSON" in caplog.text
+    assert_rows(array_jobs.array_normalize_signed(spark, extreme_dir), both((0, 7, 7), (1, 0, None), (2, 0, None)))
+    assert_rows(array_jobs.array_normalize_unsigned(spark, extreme_dir), both((0, 7), (1, 0), (2, 0)))
+    assert array_jobs.array_to_columns_long(spark, extreme_dir).count() == 6
+    assert_rows(array_jobs.array_to_columns_wide(spark, extreme_dir), both(("z", 7, None, None)))
+    assert array_jobs.array_profile_sql(spark, extreme_dir).agg(F.sum("element_count")).first()[0] == 6
+    leaves = array_jobs.array_flatten_nested(spark, extreme_dir).select("array_id", "element_path", "json_type")
+    middles = [(0, [1] + [0] * 5000, "number"), (1, [1], "object")]
+    assert_rows(leaves, both(([0], "number"), ([2], "string")) + middles)
+    streamed = streams.stream_array_normalize(spark, extreme_dir).select("array_id", "status", "element_count")
+    assert_rows(streamed, [*both(("ok", 3)), (2, "invalid", 0)])
+
+
+@pytest.mark.parametrize(("depth", "siblings"), [(1, 70_000), (23, 10), (24, 10), (900, 20_000)])
+def test_flattening_costs_the_size_of_a_row_and_not_its_square(spark, depth, siblings):
+    text = "[" + '["]"],' * siblings + "[" * depth + '{"a":[]},[],null' + "]" * depth + "]"
+    leaves = arrays.flatten_nested(frame_of(spark, [(text,)], "doc string"), "doc").where(f"leaf_ord >= {siblings - 1}")
+    inner = [siblings] + [0] * (depth - 1)
+    expected = [([siblings - 1, 0], "string"), ([*inner, 0], "object"), ([*inner, 2], "null")]
+    assert_rows(leaves.select("element_path", "json_type"), expected)
+
+
+@pytest.mark.parametrize(
+    ("function", "operator"),
+    [
+        ("raw_elements", arrays.normalize),
+        ("signed_elements", arrays.normalize_signed),
+        ("unsigned_elements", arrays.normalize_unsigned),
+    ],
+)
+def test_the_sql_functions_equal_the_operators(spark, documents, function, operator):
+    assert function in create_array_functions(spark)
+    called = documents.withColumn("doc", F.expr(f"{function}(doc)")).select("*", F.inline("doc")).drop("doc")
+    assert_rows(called, rows_of(operator(documents, "doc").select(*called.columns)))
+    assert spark.sql(f"SELECT size({function}('[1, [2]]'))").first()[0] == 2
