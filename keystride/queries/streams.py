@@ -1,4 +1,7 @@
-"""The streaming jobs, each fed with a standard table in several batches."""
+"""The streaming jobs, each fed with a standard table.
+
+Those to which arrival order does not matter read the table's files in place, or the ``feed`` given instead.
+"""
 
 from collections.abc import Iterator
 from dataclasses import replace
@@ -13,9 +16,9 @@ from keystride.queries.running import CALL_ORDER, SESSION
 from keystride.queries.shared import AS_OF, KEY, with_product
 from keystride.sources.scratch import new_folder
 from keystride.sources.stored import StoredTable
-from keystride.sources.tables import read_table, table_path
+from keystride.sources.tables import SCHEMAS, read_table, table_path
 from keystride.streaming.arrays import ArrayIngest
-from keystride.streaming.crawl import ForwardFollower, crawl_new_keys, keep_newest, set_aside_keyless
+from keystride.streaming.crawl import ForwardFollower, crawl_new_keys, keep_newest
 from keystride.streaming.feed import Feed
 from keystride.streaming.monitor import monitor_progress
 from keystride.streaming.runner import StreamRun
@@ -26,20 +29,19 @@ LATENESS = timedelta(hours=1)
 POSITION_PERIOD = timedelta(hours=1)
 
 
-def stream_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_crawl(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
     """Crawl work_items as it arrives, writing every key and its product to the target once."""
     folder = new_folder(spark, "stream-crawl")
-    items = _in_any_order(spark, data_dir, "work_items", ["item_id", *KEY, "arrived_ts"], folder)
+    items = _stream(spark, data_dir, "work_items", feed).select("item_id", *KEY, "arrived_ts")
     target = StoredTable(spark, f"{folder}/target")
-    set_aside_keyless(items, KEY, StoredTable(spark, f"{folder}/keyless"), StreamRun(f"{folder}/keyless-checkpoint"))
-    crawl_new_keys(items, KEY, with_product, target, _to_the_end(folder))
+    crawl_new_keys(items, KEY, with_product, target, StoredTable(spark, f"{folder}/keyless"), _to_the_end(folder))
     return target.read()
 
 
-def stream_deadline_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deadline_restart(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
     """Keep each key's newest row and row count from a throttled stream that a deadline stops, then restart it."""
     folder, newest_by = new_folder(spark, "stream-upsert"), ["arrived_ts", "item_id"]
-    items = _in_any_order(spark, data_dir, "work_items", [*KEY, "amount", *newest_by], folder)
+    items = _stream(spark, data_dir, "work_items", feed).select(*KEY, "amount", *newest_by)
     target = StoredTable(spark, f"{folder}/target", key=KEY)
     deadline = AS_OF + timedelta(seconds=30)
     throttled = replace(_to_the_end(folder), pause_secs=60, deadline=deadline, clock=ManualClock(AS_OF))
@@ -76,21 +78,20 @@ def stream_assoc_max(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.current().select("session_id", "call_count", *carry)
 
 
-def stream_progress_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_progress_monitor(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
     """A live progress table per job, fed by the stream of log rows."""
     folder = new_folder(spark, "stream-progress")
-    names = ["job_id", "iteration_num", "chunk_last_tuple", "process_id", "started_ts", "fetched_ts", "logged_ts"]
-    log = _in_any_order(spark, data_dir, "crawl_iterations", names, folder)
+    log = _stream(spark, data_dir, "crawl_iterations", feed)
     progress = monitor_progress(log, read_table(spark, data_dir, "crawl_jobs"), folder, _to_the_end(folder))
     return progress.read().select(
         "job_id", "log_rows", "iteration_num", "chunk_last_tuple", "approx_pct_progress", "approx_remaining_secs"
     )
 
 
-def stream_array_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_array_normalize(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
     """Normalise arrays as they arrive; return each array's status and what the element table holds for it."""
     folder = new_folder(spark, "stream-arrays")
-    inputs = _in_any_order(spark, data_dir, "array_inputs", ["array_id", "received_ts", "value_array"], folder)
+    inputs = _stream(spark, data_dir, "array_inputs", feed).select("array_id", "received_ts", "value_array")
     ingest = ArrayIngest(inputs, "value_array", folder)
     ingest.follow(_to_the_end(folder))
     counts = (
@@ -114,14 +115,8 @@ def _as_it_arrived(
     return Feed(spark, f"{folder}/feed", rows.schema).replay(rows, "arrived_ts", BATCHES)
 
 
-def _in_any_order(spark: SparkSession, data_dir: str, table: str, names: list[str], folder: str) -> DataFrame:
-    """The table's own files as a stream. Only a table with too few files for the batches is copied."""
-    rows = read_table(spark, data_dir, table).select(*names)
-    feed = Feed(spark, table_path(data_dir, table), rows.schema)
-    if len(rows.inputFiles()) < BATCHES:
-        feed = replace(feed, folder=f"{folder}/feed")
-        feed.deliver(rows.repartition(BATCHES * spark.sparkContext.defaultParallelism))
-    return feed.in_batches(BATCHES).read()
+def _stream(spark: SparkSession, data_dir: str, table: str, feed: Feed | None) -> DataFrame:
+    return (feed or Feed(spark, table_path(data_dir, table), SCHEMAS[table])).read()
 
 
 def _to_the_end(folder: str) -> StreamRun:

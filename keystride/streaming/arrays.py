@@ -7,7 +7,7 @@ from keystride.functions import json_values as J
 from keystride.functions.names import column
 from keystride.operators import arrays
 from keystride.sources.stored import StoredTable
-from keystride.streaming.runner import StreamRun
+from keystride.streaming.runner import StreamRun, append_batch
 
 
 class ArrayIngest:
@@ -32,6 +32,7 @@ class ArrayIngest:
     def _store(self, batch: DataFrame, tag: str) -> None:
         text, is_invalid = column(self.array), F.col("status") == "invalid"
         status = F.when(text.isNull(), "missing").when(J.is_invalid_json(text), "invalid").otherwise("ok")
-        self.elements.append(arrays.normalize(batch, self.array), tag)
-        self.receipts.append(batch.withColumn("status", status).withColumn(self.array, F.when(is_invalid, text)), tag)
-        self.quarantined.append(self.receipts.read_change(tag).where(is_invalid).drop("status"), tag)
+        receipts = batch.withColumn("status", status).withColumn(self.array, F.when(is_invalid, text))
+        append_batch(self.elements, arrays.normalize(batch, self.array), tag)
+        append_batch(self.receipts, receipts, tag)
+        append_batch(self.quarantined, self.receipts.read_change(tag).where(is_invalid).drop("status"), tag)

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from keystride.functions.names import column, columns
 from keystride.functions.times import period_number
 from keystride.functions.tuples import has_key, key_tuple
 from keystride.plans.joins import lookup_join
+from keystride.sources.scratch import materialize, temporary_folder
 from keystride.sources.stored import StoredTable
-from keystride.streaming.runner import COMPACT_ABOVE, StreamRun, consume, merge_batch
+from keystride.streaming.runner import COMPACT_ABOVE, StreamRun, append_batch, consume, merge_batch
 
 
 def crawl_new_keys(
@@ -20,30 +23,33 @@ def crawl_new_keys(
     ordinals: Sequence[str],
     handler: Callable[[DataFrame], DataFrame],
     target: StoredTable,
+    keyless: StoredTable,
     run: StreamRun,
 ) -> bool:
     """Append ``handler(keys)`` to the target for the keys of each batch that no earlier batch had.
 
     Seen keys live in Spark's state store, so a batch costs no read of the target. They are kept by an
-    aggregation because, unlike ``dropDuplicates``, it collapses a hot key before the shuffle. Rows
-    with a null ordinal are left to ``set_aside_keyless``.
+    aggregation because, unlike ``dropDuplicates``, it collapses a hot key before the shuffle. Rows with a
+    null ordinal, which no crawl can reach, pass through it too and are appended to ``keyless``.
     """
-    # In a stream, current_timestamp is fixed for each batch, also when the batch is replayed.
-    stamped = stream.where(has_key(ordinals)).withColumn("_batch_ts", F.current_timestamp())
-    seen = stamped.groupBy(*columns(ordinals)).agg((F.min("_batch_ts") == F.max("_batch_ts")).alias("_is_new"))
 
-    def handle(batch: DataFrame, tag: str) -> None:
-        if target.has(tag):
-            consume(batch)
-        else:
-            target.append(handler(batch.where("_is_new").drop("_is_new")), tag)
+    @F.arrow_udf("long")
+    def batch_number(rows: pa.Array) -> pa.Array:
+        return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
 
-    return run.drain(seen, handle, mode="update")
+    is_keyed, number = has_key(ordinals), F.col("_batch")
+    aside = F.when(~is_keyed, F.struct(number, key_tuple(stream.columns).alias("row"))).alias("_aside")
+    seen = stream.withColumn("_batch", batch_number(is_keyed)).groupBy(*columns(ordinals), aside)
+    seen = seen.agg((F.min(number) == F.max(number)).alias("_is_new"), F.count("*").alias("_copies"))
 
+    def handle(batch: DataFrame, tag: str) -> None:
+        with temporary_folder(batch.sparkSession, "batch") as folder:
+            new = materialize(batch.where("_is_new"), f"{folder}/new")
+            each_copy = new.where(~is_keyed).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+            append_batch(keyless, each_copy.select("_aside.row.*"), tag)
+            append_batch(target, handler(new.where(is_keyed).select(*columns(ordinals))), tag)
 
-def set_aside_keyless(stream: DataFrame, ordinals: Sequence[str], keyless: StoredTable, run: StreamRun) -> bool:
-    """Append the rows with a null ordinal, which no crawl can reach, to a table of their own."""
-    return run.drain(stream.where(~has_key(ordinals)), keyless.append)
+    return run.drain(seen, handle, mode="update")
 
 
 def keep_newest(
@@ -113,4 +119,4 @@ class ForwardFollower:
         positions = period_positions(self.peaks.read().select("_period", "peak.*"), self.ordinals, "_period")
         placed = lookup_join(fresh, positions, ["_period"], "left", like=batch.select(self._period))
         route = F.when(~is_keyed, "no_key").when(is_behind(self.ordinals), "late").otherwise("processed")
-        self.routed.append(placed.withColumn("route", route), tag)
+        append_batch(self.routed, placed.withColumn("route", route), tag)

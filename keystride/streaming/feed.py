@@ -1,7 +1,7 @@
 """Reading a folder of arriving Parquet files as a stream, and replaying a table into one."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,29 +10,39 @@ from pyspark.sql.types import StructType
 
 from keystride.functions.names import column
 from keystride.functions.tuples import in_key_range
+from keystride.session import shuffle_partitions
 
 # The batches of a replay are equal to within one part in this many of the table.
 _CUT_ACCURACY = 100
+_BATCH_BYTES_PER_PARTITION = 128 << 20
+
+
+def full_batch_bytes(spark: SparkSession) -> int:
+    """The input of a batch that gives every shuffle partition its fill."""
+    return _BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder into which files arrive. They are read oldest first, at most ``files_per_batch`` at a time."""
+    """A folder into which files arrive, or a single file. Files are read where they lie, oldest first.
+
+    A batch takes ``files_per_batch`` files if that is given, and otherwise about ``bytes_per_batch``,
+    by default ``full_batch_bytes``.
+    """
 
     spark: SparkSession
     folder: str
     schema: str | StructType
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
 
     def read(self) -> DataFrame:
-        """The folder as a streaming DataFrame."""
-        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return self.spark.readStream.schema(self.schema).options(**limit).parquet(self.folder)
-
-    def in_batches(self, batches: int) -> "Feed":
-        """This feed with the batch size that spreads its present files over up to ``batches`` batches."""
-        file_count = len(self.spark.read.schema(self.schema).parquet(self.folder).inputFiles())
-        return replace(self, files_per_batch=-(-file_count // batches))
+        """The files as a streaming DataFrame."""
+        size = self.bytes_per_batch or full_batch_bytes(self.spark)
+        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {"maxBytesPerTrigger": size}
+        parent, _, name = self.folder.rstrip("/").rpartition("/")
+        # Spark streams a single file only if a pattern names it.
+        return self.spark.readStream.schema(self.schema).options(**limit).parquet(f"{parent or '.'}/{{{name}}}")
 
     def deliver(self, rows: DataFrame) -> None:
         """Let rows arrive."""

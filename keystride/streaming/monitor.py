@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from keystride.monitor.progress import WORKER, job_progress, worker_spans
-from keystride.plans.joins import lookup_join
 from keystride.sources.stored import StoredTable
 from keystride.streaming.runner import StreamRun, consume, merge_batch
 
@@ -22,7 +21,7 @@ def monitor_progress(log: DataFrame, jobs: DataFrame, folder: str, run: StreamRu
             consume(changed)
         merge_batch(spans, changed, tag)
         touched = spans.read_change(tag).select("job_id").distinct()
-        merge_batch(progress, job_progress(jobs, lookup_join(spans.read(), touched, ["job_id"], "left_semi")), tag)
+        merge_batch(progress, job_progress(jobs, spans.read(among=touched)), tag)
 
     run.drain(worker_spans(log), update, mode="update")
     return progress

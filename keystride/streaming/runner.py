@@ -91,6 +91,12 @@ def merge_batch(table: StoredTable, rows: DataFrame, tag: str = "") -> None:
     table.compact(above=COMPACT_ABOVE)
 
 
+def append_batch(table: StoredTable, rows: DataFrame, tag: str) -> None:
+    """Append a batch's rows, and now and then gather the many small changes into one."""
+    table.append(rows, tag)
+    table.compact_when_doubled(above=COMPACT_ABOVE)
+
+
 def consume(batch: DataFrame) -> None:
     """Read a replayed batch whose output is already stored; Spark saves its state only as it is read."""
     batch.write.format("noop").mode("append").save()

@@ -9,11 +9,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keystride.functions.names import column
+from keystride.functions.names import column, columns
 from keystride.functions.times import micros, micros_between
 from keystride.operators.running import Running
+from keystride.sources.scratch import materialize, temporary_folder
 from keystride.sources.stored import StoredTable
-from keystride.streaming.runner import StreamRun, merge_batch
+from keystride.streaming.runner import StreamRun, append_batch, merge_batch
 
 _CLOSED = "closed"
 
@@ -70,7 +71,7 @@ class RunningStream:
         before, now = both.agg(F.max(F.when(F.col("_waits"), arrived)), F.max(arrived)).first()
 
         usable = on_time & ~self._is_settled(before)
-        self.late.append(batch.where(~usable), tag)
+        append_batch(self.late, batch.where(~usable), tag)
         self._apply(batch.where(usable).unionByName(waiting), self._is_settled(now), tag)
 
     def _is_settled(self, arrived_micros: int | None) -> Column:
@@ -83,7 +84,14 @@ class RunningStream:
         """Results, then state, then the waiting rows: each step can be redone from the ones before it."""
         settled = rows.where(is_settled)
         once = settled.dropDuplicates([*self.running.partition_by, *self.running.order_by])
-        saved = self.state.read() if self.state.exists() else None
-        self.results.append(self.running.resume(once, saved, like=settled), tag)
+        with temporary_folder(rows.sparkSession, "batch") as folder:
+            append_batch(self.results, self.running.resume(once, self._state_for(settled, folder), like=settled), tag)
         merge_batch(self.state, self.running.final_state(self.results.read_change(tag)), tag)
         self.waiting.replace(rows.where(~is_settled), tag)
+
+    def _state_for(self, rows: DataFrame, folder: str) -> DataFrame | None:
+        """The saved state of the partitions that the rows touch. Stored, their list has a size to plan the join by."""
+        if not self.state.exists():
+            return None
+        touched = materialize(rows.select(*columns(self.running.partition_by)).distinct(), f"{folder}/touched")
+        return self.state.read(among=touched)

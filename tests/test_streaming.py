@@ -5,17 +5,19 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from keystride.crawl.clock import ManualClock
 from keystride.crawl.jobs import Job, register
 from keystride.operators.running import AssocMax, Counter, Running
 from keystride.queries import streams, streams_sql
 from keystride.sources.tables import SCHEMAS, read_table, table_path
+from keystride.streaming import runner
 from keystride.streaming.arrays import ArrayIngest
-from keystride.streaming.crawl import ForwardFollower, crawl_new_keys, keep_newest, set_aside_keyless
+from keystride.streaming.crawl import ForwardFollower, crawl_new_keys, keep_newest
 from keystride.streaming.feed import Feed
 from keystride.streaming.monitor import monitor_progress
-from keystride.streaming.runner import StreamRun
+from keystride.streaming.runner import StreamRun, append_batch
 from keystride.streaming.running import RunningStream
 from tests.support import assert_matches_sql, assert_rows, frame_of, rows_of
 
@@ -79,7 +81,7 @@ def test_a_replayed_table_arrives_whole_and_in_order(spark, store, run):
 def test_a_deadline_stops_between_batches(spark, store, run):
     feed, batches = Feed(spark, f"{store.root}/feed", "id long"), Batches()
     feed.deliver(spark.range(0, 400, numPartitions=8))
-    stream = feed.in_batches(4).read()
+    stream = replace(feed, files_per_batch=2).read()
     assert not replace(run, deadline=NOON).drain(stream, pytest.fail)
     assert not replace(run, pause_secs=60, deadline=minute(1), clock=ManualClock(NOON)).drain(stream, batches.note)
     assert len(batches) == 2
@@ -102,11 +104,10 @@ def test_a_table_of_several_files_is_streamed_where_it_lies(spark, sample_dir, t
 def test_every_key_is_handled_once_across_batches_and_a_crash(store, run, crash):
     inbox, target, keyless = Inbox(store, "k int"), store.table("target"), store.table("keyless")
     stream = inbox.deliver((5,), (5,), (None,))
-    crash(lambda crashing: crawl_new_keys(stream, ["k"], lambda keys: keys, target, crashing))
-    crawl_new_keys(inbox.deliver((5,), (1,)), ["k"], lambda keys: keys, target, run)
-    set_aside_keyless(stream, ["k"], keyless, StreamRun(f"{store.root}/keyless-checkpoint"))
+    crash(lambda crashing: crawl_new_keys(stream, ["k"], lambda keys: keys, target, keyless, crashing))
+    crawl_new_keys(inbox.deliver((5,), (1,), (None,), (None,)), ["k"], lambda keys: keys, target, keyless, run)
     assert_rows(target.read(), [(1,), (5,)])
-    assert_rows(keyless.read(), [(None,)])
+    assert_rows(keyless.read(), [(None,)] * 3)
 
 
 def test_a_replayed_batch_counts_once_and_an_older_row_never_wins(store, run, crash):
@@ -177,3 +178,38 @@ def test_a_restart_doubles_no_element_and_broken_text_is_kept(store, run, crash)
     restarted.follow(run)
     assert_rows(restarted.elements.read().select("id", "element_ord", "v"), [(1, 0, "7"), (1, 1, "null"), (4, 0, "9")])
     assert_rows(restarted.quarantined.read(), [(2, " [8,")])
+
+
+def test_a_batch_is_bounded_in_bytes(spark, store, run):
+    feed, batches = Feed(spark, f"{store.root}/feed", "id long", bytes_per_batch=1), Batches()
+    feed.deliver(spark.range(0, 30, numPartitions=3))
+    run.drain(feed.read(), batches.note)
+    assert len(batches) == 3 and sorted(batches.joined()) == list(range(30))
+
+
+def test_a_batch_reads_the_state_of_its_own_sessions_only(spark, store, run, monkeypatch):
+    inbox = Inbox(store, "session long, called timestamp, arrived timestamp, step long")
+    running, passed, resume = Running([Counter("step")], ["called"], ["session"]), [], Running.resume
+    calls = RunningStream(inbox.deliver((7, minute(5), minute(5), 1)), running, "arrived", HOUR, store.root)
+    earlier = spark.range(100_000).select(F.col("id").alias("session"), F.lit(NOON).alias("called"), "id")
+    calls.state.append(running.final_state(running.resume(earlier.withColumnRenamed("id", "step"), None)))
+
+    def noting(self, rows, saved, like):
+        passed.append(saved.count())
+        return resume(self, rows, saved, like)
+
+    monkeypatch.setattr(Running, "resume", noting)
+    calls.follow(run)
+    calls.close()
+    assert passed == [0, 1]
+    assert_rows(calls.outputs().select("session", "counter"), [(7, 8)])
+
+
+def test_a_growing_table_is_compacted_ever_more_rarely_and_still_knows_its_batches(spark, store, monkeypatch):
+    monkeypatch.setattr(runner, "COMPACT_ABOVE", 2)
+    table, changes = store.table("results"), []
+    for number in [*range(8), 0, 7]:
+        append_batch(table, spark.range(number, number + 1), f"batch-{number}")
+        changes.append(len(table.changes()))
+    assert changes == [1, 2, 1, 2, 3, 4, 1, 2, 2, 2]
+    assert_rows(table.read(), zip(range(8)))
