@@ -90,3 +90,9 @@ def _by_chunk(keys: DataFrame, ordinals: Sequence[str], chunk_size: int, *totals
 def missed_rows(source: DataFrame, target: DataFrame, ordinals: Sequence[str]) -> DataFrame:
     """The source rows whose key is not in the target. A row with a null ordinal is always among them."""
     return lookup_join(source, distinct_keys(target, ordinals), ordinals, "left_anti")
+
+
+def newest_rows(source: DataFrame, key: Sequence[str], newest_by: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """For each key without a null, the ``values`` of its row that is greatest in ``newest_by``."""
+    newest = F.max_by(key_tuple(values), key_tuple(newest_by)).alias("_newest")
+    return source.where(has_key(key)).groupBy(*columns(key)).agg(newest).select(*columns(key), "_newest.*")

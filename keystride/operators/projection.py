@@ -18,12 +18,16 @@ def resolve_name(table: DataFrame, name: str) -> str | None:
     return min((own for own in table.columns if own.lower() == name.lower()), default=None)
 
 
-def existing_columns(table: DataFrame, names: str | Sequence[str], prefix: str = "", postfix: str = "") -> list[Column]:
+def existing_columns(
+    table: DataFrame, names: str | Sequence[str], prefix: str = "", postfix: str = "", alias: str | None = None
+) -> list[Column]:
     """Those of ``names`` (a list, or JSON array text) that the table has, in requested order.
 
     Each is called ``prefix`` + the table's spelling + ``postfix``. A column that is requested again
-    gets the ending ``__2``, ``__3`` and so on.
+    gets the ending ``__2``, ``__3`` and so on. With an ``alias``, the columns are those of
+    ``table.alias(alias)``, which tells the two sides of a self-join apart.
     """
+    check_alias(alias or "")
     check_alias(prefix)
     check_alias(postfix)
     seen: Counter[str] = Counter()
@@ -31,7 +35,7 @@ def existing_columns(table: DataFrame, names: str | Sequence[str], prefix: str =
     for name in filter(None, (resolve_name(table, name) for name in _as_list(names) if isinstance(name, str))):
         seen[name] += 1
         ending = f"__{seen[name]}" if seen[name] > 1 else ""
-        selected.append(column(name).alias(f"{prefix}{name}{postfix}{ending}"))
+        selected.append(column(name, alias).alias(f"{prefix}{name}{postfix}{ending}"))
     return selected
 
 

@@ -1,32 +1,62 @@
 """Selecting, comparing, ordering and paging the rows and keys of work_items."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystride.functions import tuple_text, tuples
+from keystride.functions.names import columns
 from keystride.operators import keys
 from keystride.operators.projection import aliased, existing_columns
 from keystride.operators.sequences import gaps
 from keystride.plans.joins import lookup_join
 from keystride.plans.ranking import RANK, Ranking
+from keystride.plans.scan import OrderedScan, greatest_before
 from keystride.queries.shared import CHUNK_SIZE, END, KEY, START, key_columns
-from keystride.sources.tables import read_table
+from keystride.sources.published import publish
+from keystride.sources.scratch import materialize
+from keystride.sources.tables import read_as_stored, read_table
 
 
 def select_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of a requested column list, only the columns that the table really has, in requested order."""
-    items = read_table(spark, data_dir, "work_items")
+    items = read_as_stored(spark, data_dir, "work_items")
     return items.select(existing_columns(items, '["amount", "region_code", "ORDINAL1", "item_id", "amount"]'))
 
 
 def select_affixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same requested columns from source and target side by side, told apart by prefix and postfix."""
     names = ["item_id", "amount", "written_ts"]
-    items, targets = read_table(spark, data_dir, "work_items"), read_table(spark, data_dir, "work_targets")
+    items, targets = (read_as_stored(spark, data_dir, table) for table in ("work_items", "work_targets"))
     source = items.where(tuples.has_key(KEY)).select(*KEY, *existing_columns(items, names, prefix="src_"))
     return lookup_join(source, targets.select(*KEY, *existing_columns(targets, names, postfix="_tgt")), KEY)
 
 
+def select_self_joined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each correction of an entry beside the version that it replaced, with the same requested columns of both."""
+    names, items = '["item_id", "region_code", "AMOUNT", "category"]', read_as_stored(spark, data_dir, "work_items")
+    order, keyed = ["arrived_ts", "item_id"], items.where(tuples.has_key(KEY))
+    needed = dict.fromkeys([*KEY, *order, *items.select(existing_columns(items, names)).columns])
+    versions = keyed.select(*columns(needed)).distinct()
+    versions = materialize(OrderedScan(keyed, order, KEY).run(versions, {"_before": greatest_before(F.struct(*order))}))
+    pairs = versions.alias("cur").join(versions.alias("prev"), F.col("cur._before.item_id") == F.col("prev.item_id"))
+    return pairs.select(
+        *existing_columns(versions, KEY, alias="cur"),
+        *existing_columns(versions, names, prefix="cur_", alias="cur"),
+        *existing_columns(versions, names, prefix="prev_", alias="prev"),
+    )
+
+
+def materialize_work_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a named table from a view of each key's newest row, build it again, and read it by its name."""
+    items, name = read_table(spark, data_dir, "work_items"), f"newest_entries_{uuid4().hex}"
+    view = keys.newest_rows(items, KEY, ["arrived_ts", "item_id"], [own for own in items.columns if own not in KEY])
+    publish(view, name, KEY)
+    publish(view, name, KEY)
+    return spark.table(name)
+
+
 def select_aliased(spark: SparkSession, data_dir: str) -> DataFrame:
     """A list of expressions under a shorter list of optional aliases."""
     expressions = ["amount / 100", "arrived_ts > event_ts", "category", "item_id"]

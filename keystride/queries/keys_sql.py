@@ -71,3 +71,14 @@ paired AS (SELECT *, lag(ordinal2::HUGEINT) OVER (PARTITION BY ordinal1 ORDER BY
 SELECT ordinal1, (below + 1)::BIGINT AS gap_first, ordinal2 - 1 AS gap_last,
     (ordinal2 - below - 1)::DECIMAL(20, 0) AS missing_count
 FROM paired WHERE ordinal2 - below > 1"""
+
+SELECT_SELF_JOINED = """
+SELECT ordinal1, ordinal2, item_id AS cur_item_id, amount AS cur_amount, category AS cur_category,
+    lag(item_id) OVER entry AS prev_item_id, lag(amount) OVER entry AS prev_amount,
+    lag(category) OVER entry AS prev_category
+FROM (SELECT DISTINCT * FROM work_items WHERE ordinal1 IS NOT NULL AND ordinal2 IS NOT NULL)
+WINDOW entry AS (PARTITION BY ordinal1, ordinal2 ORDER BY arrived_ts, item_id)
+QUALIFY prev_item_id IS NOT NULL"""
+
+MATERIALIZE_WORK_TABLE = f"""
+WITH {NEWEST} SELECT ordinal1, ordinal2, item_id, category, amount, event_ts, arrived_ts, note FROM newest"""

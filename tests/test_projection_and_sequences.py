@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from keystride.operators import sequences
 from keystride.operators.projection import aliased, existing_columns
+from keystride.queries import keys
 from keystride.sources.tables import read_table
 from keystride.views import create_sequence_views
 from tests.support import assert_rows, frame_of, plan_of
@@ -62,3 +63,21 @@ def test_a_long_range_is_expanded_by_several_tasks(spark):
     by_range = numbers.withColumn("task", F.spark_partition_id()).groupBy("low")
     summary = by_range.agg(F.min("n"), F.max("n"), F.count("n"), F.count_distinct("n"), F.count_distinct("task"))
     assert_rows(summary, [(-5, -5, 99_994, 100_000, 100_000, 2), (3, 3, 3, 1, 1, 1)])
+
+
+def test_a_table_alias_picks_one_side_of_a_self_join(table):
+    both = table.alias("left side").join(table.withColumn("due date", F.lit(9)).alias("right"), "Id")
+    picked = [existing_columns(table, '["DUE DATE", "gone"]', alias=alias)[0] for alias in ("left side", "right")]
+    assert_rows(both.select(F.array(*picked)), [([3, 9],)])
+    with pytest.raises(ValueError, match="backtick"):
+        existing_columns(table, ["id"], alias="a`b")
+
+
+def test_the_jobs_match_names_to_the_columns_that_the_files_have(spark, sample_dir, tmp_path):
+    for name in ("work_items", "work_targets"):
+        changed = read_table(spark, sample_dir, name).drop("amount").withColumn("Region_Code", F.lit("n"))
+        changed.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert keys.select_existing(spark, str(tmp_path)).columns == ["Region_Code", "ordinal1", "item_id"]
+    assert keys.select_affixed(spark, str(tmp_path)).columns[2:] == ["src_item_id", "written_ts_tgt"]
+    with pytest.raises(LookupError, match="no table"):
+        keys.select_existing(spark, str(tmp_path / "elsewhere"))
