@@ -3,7 +3,7 @@
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Row
@@ -11,32 +11,25 @@ from pyspark.sql import functions as F
 
 from keystride.crawl.clock import Clock
 from keystride.crawl.jobs import MAX_THREADS, THREAD_MARK, qualified
-from keystride.crawl.plan import RESERVED_NAMES, STRETCH_SCHEMA, Plan
-from keystride.crawl.store import CrawlStore, latest_iterations
+from keystride.crawl.pace import Pace
+from keystride.crawl.plan import RESERVED_NAMES
+from keystride.crawl.positions import Horizons, Position, plan_from, read_positions
+from keystride.crawl.store import CrawlStore
 from keystride.crawl.waves import Handler, RunReport, WaveRunner
 from keystride.functions import tuple_text
-from keystride.functions.names import check_alias, column
-from keystride.functions.tuples import any_of, has_key, in_key_range
+from keystride.functions.names import check_alias
+from keystride.functions.tuples import has_key
 from keystride.operators.keys import key_type
 from keystride.operators.projection import resolve_name
-from keystride.plans.ranking import Ranking
 from keystride.sources.scratch import temporary_folder
-from keystride.sources.tables import literal_rows
 
 logger = logging.getLogger(__name__)
 
 # A DataFrame is a fixed snapshot of its files; a function is called anew whenever a plan is made.
 Source = DataFrame | Callable[[], DataFrame]
 
-
-@dataclass(frozen=True)
-class _Position:
-    """Where a job stands at the start of a run: which keys are ahead of it, and which of those are pending."""
-
-    job: Row
-    last_iteration_num: int | None
-    is_ahead: Column
-    is_pending: Column
+# A run that may stop or start over at any wave ranks the keys of about this many waves at a time.
+_WAVES_PER_RANGE = 4
 
 
 class Crawler:
@@ -69,53 +62,24 @@ class Crawler:
 
         A run sees the source as it was when the run began. With ``follow`` it plans again after any
         wave during which the source changed, and so picks up rows added ahead of its position. Rows
-        added behind the position are never seen.
+        added behind the position are never seen. Raises ``StaleRun`` if another run of the job gets ahead.
         """
-        return self._run(F.col("job_name") == job_name, f"job {job_name!r}", deadline, follow)
+        return self.start(job_name, deadline, follow).finish()
 
     def run_threads(self, title: str, deadline: datetime | None = None, follow: bool = False) -> RunReport:
         """Run all threads of a title side by side, from one plan. Each keeps its own log."""
-        return self._run(F.col("job_name").startswith(title + THREAD_MARK), f"title {title!r}", deadline, follow)
+        jobs = self._registrations(F.col("job_name").startswith(title + THREAD_MARK), f"title {title!r}")
+        return Run(self, jobs, deadline, follow).finish()
 
-    def _run(self, is_meant: Column, what: str, deadline: datetime | None, follow: bool) -> RunReport:
-        jobs = self._registrations(is_meant, what)
-        source_name = qualified(jobs[0].workset_schema, jobs[0].workset_table)
-        handler = self.handler(qualified(jobs[0].sproc_schema, jobs[0].sproc_name))
-        report = RunReport()
-        while True:
-            source = self.source(source_name)
-            is_outdated = self._change_watch(source_name, source) if follow else lambda: False
-            done = self._run_on(source, jobs, handler, deadline, is_outdated)
-            report = RunReport(
-                key_count=report.key_count + done.key_count,
-                chunk_count=report.chunk_count + done.chunk_count,
-                finished=done.finished,
-                null_key_rows=max(report.null_key_rows, done.null_key_rows),
-            )
-            if not (done.key_count and is_outdated()):
-                break
-        if report.null_key_rows:
-            logger.warning("%s: %d rows have a null ordinal and cannot be crawled", what, report.null_key_rows)
-        return report
+    def start(self, job_name: str, deadline: datetime | None = None, follow: bool = False) -> "Run":
+        """The first half of ``run``: check the job and take its position from the log."""
+        return Run(self, self._registrations(F.col("job_name") == job_name, f"job {job_name!r}"), deadline, follow)
 
-    def _run_on(
-        self,
-        source: DataFrame,
-        jobs: Sequence[Row],
-        handler: Handler,
-        deadline: datetime | None,
-        is_outdated: Callable[[], bool],
-    ) -> RunReport:
-        """Make and run one plan. The source, which may be a costly view or a busy database, is read once for it."""
-        started = self.runner.clock.now()
-        ordinals = check_ordinals(source, json.loads(jobs[0].ordinal_columns))
-        positions = self._positions(jobs, source, ordinals)
-        if deadline is not None and started > deadline.astimezone(UTC):
-            return RunReport()
-        with temporary_folder(self.store.spark, "plan") as folder:
-            plan, null_key_rows = _plan(source, ordinals, positions, deadline, folder)
-            done = self.runner.run(plan, handler, started, is_outdated)
-        return replace(done, null_key_rows=null_key_rows)
+    def count_keyless(self, job_name: str) -> int:
+        """The rows of a job's source that have a null ordinal. Only a run over the whole source counts them itself."""
+        (job,) = self._registrations(F.col("job_name") == job_name, f"job {job_name!r}")
+        source = self.source(qualified(job.workset_schema, job.workset_table))
+        return source.where(~has_key(check_ordinals(source, json.loads(job.ordinal_columns)))).count()
 
     def _registrations(self, is_meant: Column, what: str) -> list[Row]:
         jobs = self.store.jobs.read(is_meant).take(MAX_THREADS + 1)
@@ -147,34 +111,74 @@ class Crawler:
         catalog.refreshTable(name)
         return self.store.spark.table(name)
 
-    def _change_watch(self, name: str, planned: DataFrame) -> Callable[[], bool]:
-        """Tells whether a source has other files than it was planned on. One without files may always have changed."""
-        files = set(planned.inputFiles())
-        return lambda: not files or set(self.source(name).inputFiles()) != files
-
-    def _positions(self, jobs: Sequence[Row], source: DataFrame, ordinals: Sequence[str]) -> list[_Position]:
-        """Read the jobs' resume points, and log the start boundary of those that run for the first time."""
-        latest = {}
-        if self.store.log.exists():
-            log = self.store.log.read(F.col("job_id").isin([job.job_id for job in jobs]))
-            latest = {job_id: (number, last) for job_id, number, last in latest_iterations(log).collect()}
-
-        key = key_type(source, ordinals)
-        positions, first_rows = [], []
-        for job in jobs:
-            number, last = latest.get(job.job_id, (None, None))
-            start, end, last = (
-                tuple_text.to_literals(text, key) for text in (job.boundary_start_tuple, job.boundary_end_tuple, last)
-            )
-            if number is None and start is not None:
-                first_rows.append({"job_id": job.job_id, "chunk_last_tuple": job.boundary_start_tuple})
-                number = 1
-            is_ahead = in_key_range(ordinals, start) & in_key_range(ordinals, last)
-            positions.append(_Position(job, number, is_ahead, is_ahead & in_key_range(ordinals, end=end)))
-        if first_rows:
-            starts = literal_rows(self.store.spark, first_rows, "job_id long, chunk_last_tuple string")
-            self.runner.log_boundaries(starts.coalesce(1))
-        return positions
+
+class Run:
+    """One run of jobs that share source, ordinals and handler. It has taken their positions, and done nothing else."""
+
+    def __init__(self, crawler: Crawler, jobs: Sequence[Row], deadline: datetime | None, follow: bool):
+        self._runner, self._jobs, self._follow = crawler.runner, jobs, follow
+        self._deadline = deadline and deadline.astimezone(UTC)
+        self._handler = crawler.handler(qualified(jobs[0].sproc_schema, jobs[0].sproc_name))
+        self._read_source = lambda: crawler.source(qualified(jobs[0].workset_schema, jobs[0].workset_table))
+        self._started = self._runner.clock.now()
+        self._take_source()
+        self._ordinals = check_ordinals(self._source, json.loads(jobs[0].ordinal_columns))
+        self._positions = self._read_positions()
+
+    def finish(self) -> RunReport:
+        """Work until no key is pending or the deadline has come."""
+        if self._deadline is not None and self._started > self._deadline:
+            return RunReport(out_of_time=True)
+        pace = self._runner.new_pace()
+        if self._deadline is None and not self._follow:
+            report = self._work(self._positions, pace)
+        else:
+            with temporary_folder(self._source.sparkSession, "horizons") as folder:
+                report = self._work_by_range(Horizons(self._source, self._ordinals, self._positions, folder), pace)
+        if report.null_key_rows:
+            name = self._jobs[0].job_name
+            logger.warning("job %r: %d rows have a null ordinal and cannot be crawled", name, report.null_key_rows)
+        return report
+
+    def _work_by_range(self, horizons: Horizons, pace: Pace) -> RunReport:
+        """Rank and handle one key range at a time, so that keys which the run never reaches are never sorted."""
+        key_count = chunk_count = 0
+        while True:
+            wave_keys = pace.wave_keys(len(self._jobs), self._deadline is not None)
+            positions = horizons.advance(self._positions, _WAVES_PER_RANGE, wave_keys)
+            done = self._work(positions, pace)
+            key_count, chunk_count = key_count + done.key_count, chunk_count + done.chunk_count
+            if not done.finished:
+                horizons.step_back()
+
+            is_at_end = done.finished and all(position.horizon is None for position in positions)
+            finished = is_at_end and not (done.key_count and self._is_outdated())
+            out_of_time = done.out_of_time or (key_count > 0 and self._runner.clock.is_past(self._deadline))
+            if finished or out_of_time:
+                return RunReport(key_count, chunk_count, finished, horizons.null_key_rows, out_of_time)
+            if key_count:
+                self._started = self._runner.clock.now()
+            if self._is_outdated():
+                self._take_source()
+            self._positions = self._read_positions()
+
+    def _work(self, positions: Sequence[Position], pace: Pace) -> RunReport:
+        """Make and run one plan. The source, which may be a costly view or a busy database, is read once for it."""
+        with temporary_folder(self._source.sparkSession, "plan") as folder:
+            plan, null_key_rows = plan_from(self._source, self._ordinals, positions, self._deadline, folder)
+            done = self._runner.run(plan, self._handler, self._started, self._is_outdated, pace)
+        return replace(done, null_key_rows=null_key_rows)
+
+    def _read_positions(self) -> list[Position]:
+        return read_positions(self._runner, self._jobs, key_type(self._source, self._ordinals))
+
+    def _take_source(self) -> None:
+        self._source = self._read_source()
+        self._files = set(self._source.inputFiles()) if self._follow else set()
+
+    def _is_outdated(self) -> bool:
+        """Whether a followed source has other files than were planned on. One without files may always have changed."""
+        return self._follow and (not self._files or set(self._read_source().inputFiles()) != self._files)
 
 
 def check_ordinals(source: DataFrame, names: Sequence[str]) -> list[str]:
@@ -194,40 +198,3 @@ def check_ordinals(source: DataFrame, names: Sequence[str]) -> list[str]:
             raise ValueError(f"the ordinal {name!r} is a {data_type.simpleString()}, which no key can hold")
         ordinals.append(found)
     return ordinals
-
-
-def _plan(
-    source: DataFrame, ordinals: Sequence[str], positions: Sequence[_Position], deadline: datetime | None, folder: str
-) -> tuple[Plan, int]:
-    """Rank the keys that are pending for any of the jobs, and count the rows that have a null ordinal.
-
-    Those rows collapse into one key that is all null. It sorts first and lies in no job's stretch.
-    """
-    is_keyed = has_key(ordinals)
-    keys = (
-        source.where(~is_keyed | any_of([position.is_pending for position in positions]))
-        .groupBy(*[F.when(is_keyed, column(name)).alias(name) for name in ordinals])
-        .agg(F.count_if(~is_keyed).alias("_null_key_rows"))
-    )
-    behind = [~(is_keyed & position.is_ahead) for position in positions]
-    pending = [is_keyed & position.is_pending for position in positions]
-    tally = [F.col("_null_key_rows"), *[condition.cast("long") for condition in behind + pending]]
-    ranking = Ranking(keys, ordinals, f"{folder}/keys", tally)
-    null_key_rows, *counts = ranking.totals
-    behind_counts, pending_counts = counts[: len(positions)], counts[len(positions) :]
-
-    rows = [
-        {
-            "job_id": position.job.job_id,
-            "first_rank": keys_behind + 1,
-            "key_count": key_count,
-            "chunk_size": position.job.chunk_min,
-            "chunks_before": 0,
-            "last_iteration_num": position.last_iteration_num,
-            "throttle_secs": position.job.throttle_secs,
-            "deadline_ts": deadline and deadline.astimezone(UTC),
-        }
-        for position, keys_behind, key_count in zip(positions, behind_counts, pending_counts)
-    ]
-    stretches = literal_rows(source.sparkSession, rows, STRETCH_SCHEMA)
-    return Plan(source, ordinals, ranking.rows, stretches, sum(pending_counts), folder), null_key_rows

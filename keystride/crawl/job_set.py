@@ -6,7 +6,7 @@ with the jobs' limits sorted in among them, which turns each job into an interva
 become subtractions, and a job's keys an equi-join on blocks of ranks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -20,11 +20,15 @@ from keystride.crawl.waves import Handler, RunReport, WaveRunner
 from keystride.functions import tuple_text
 from keystride.functions.names import columns
 from keystride.functions.numbers import ceil_div
+from keystride.functions.tuples import any_of, in_key_range
 from keystride.operators.keys import distinct_keys, key_type, keyed_rows
 from keystride.plans.ranking import RANK, in_spans
 from keystride.plans.scan import OrderedScan, running_count, running_sum
 from keystride.sources.scratch import materialize, temporary_folder
 
+# The source is read within at most this many key ranges, which together cover those of all jobs.
+_SCANNED_RANGES = 16
+
 
 @dataclass(frozen=True)
 class JobSet:
@@ -104,6 +108,13 @@ class JobSet:
         position = F.col(RANK) - F.col("_page.first_rank") + 1
         return pages.select("_page.job_id", position.alias("page_pos"), *columns(self.ordinals))
 
+    def pending_keys(self) -> DataFrame:
+        """One row for each runnable job and each key between its resume point and its end: ``job_id`` and ordinals."""
+        keys, jobs = self._placed(self.runnable())
+        last_rank = F.col("first_rank") + F.col("key_count") - 1
+        ranges = jobs.select("job_id", "first_rank", last_rank.alias("last_rank"))
+        return keys_in_ranges(keys, ranges, "_range").select("_range.job_id", *columns(self.ordinals))
+
     def explain_missing(self, target: DataFrame) -> DataFrame:
         """For each source key that the target lacks, ``covering_jobs`` and the ``cause``.
 
@@ -120,7 +131,7 @@ class JobSet:
         steps = {"_covering": open_ranges("start"), "_pending": open_ranges("resume")}
         marks = self._as_keys(limits.withColumns(steps), *steps)
         folds = {name: running_sum(F.coalesce(F.col(name), F.lit(0))) for name in steps}
-        swept = self._scan(marks).run(_interleaved(missing, marks), folds)
+        swept = self._scan(self.source, marks).run(_interleaved(missing, marks), folds)
         cause = F.when(F.col("_pending") > 0, "pending").when(F.col("_covering") > 0, "passed").otherwise("uncovered")
         return swept.where(F.col("job_id").isNull()).select(
             *columns(self.ordinals), F.col("_covering").alias("covering_jobs"), cause.alias("cause")
@@ -145,6 +156,8 @@ class JobSet:
             jobs = self.runnable().withColumn("deadline_ts", F.lit(deadline).cast("timestamp"))
         if not throttle:
             jobs = jobs.withColumn("throttle_secs", F.lit(0.0))
+        if jobs.isEmpty():
+            return RunReport(finished=True)
 
         logs_boundary = F.col("last_iteration_num").isNull() & F.col("start").isNotNull()
         runner.log_boundaries(
@@ -154,13 +167,17 @@ class JobSet:
         with temporary_folder(self.source.sparkSession, "plan") as folder:
             keys, jobs = self._placed(jobs, f"{folder}/keys")
             stretches = materialize(jobs.withColumn("chunks_before", F.lit(0)), f"{folder}/stretches")
+            sizes = stretches.agg(F.sum("key_count"), F.count("*"), F.count("deadline_ts"))
+            key_count, job_count, deadlines = sizes.first()
             plan = Plan(
                 self.source,
                 self.ordinals,
                 keys=lambda spans: keys.where(in_spans(F.col(RANK), spans)),
                 stretches=stretches,
-                key_count=stretches.agg(F.sum("key_count")).first()[0] or 0,
+                key_count=key_count or 0,
                 folder=folder,
+                job_count=job_count,
+                has_deadline=deadlines > 0,
             )
             return runner.run(plan, handler, started)
 
@@ -173,14 +190,31 @@ class JobSet:
         return keys, jobs.where(F.col("key_count") > 0)
 
     def _ranked(self, jobs: DataFrame, *limits: str) -> DataFrame:
-        """The source's keys and the jobs' limits, each with ``RANK``, the number of keys at or below it."""
+        """The jobs' limits and the keys between them, each with ``RANK``, the number of such keys at or below it."""
         marks = self._as_keys(self._limits(jobs, *limits))
-        rows = _interleaved(distinct_keys(self.source, self.ordinals), marks)
-        return self._scan(marks).run(rows, {RANK: running_count(F.col("job_id").isNull())})
+        source = self.source.where(self._covering(jobs, limits[0]))
+        rows = _interleaved(distinct_keys(source, self.ordinals), marks)
+        return self._scan(source, marks).run(rows, {RANK: running_count(F.col("job_id").isNull())})
+
+    def _covering(self, jobs: DataFrame, opening: str) -> Column:
+        """A filter for the scan that passes every key between some job's ``opening`` limit and its end.
+
+        Jobs that open near each other are taken together, from the first opening to the last end.
+        """
+        key = key_type(self.source, self.ordinals)
+        ranges = jobs.select(opening, "end").where(F.coalesce(F.col(opening) < F.col("end"), F.lit(True)))
+
+        def outermost(name: str, pick: Callable[[str], Column]) -> Column:
+            return F.when(F.count(name) == F.count("*"), tuple_text.to_text(pick(name), key))
+
+        neighbours = ranges.repartitionByRange(_SCANNED_RANGES, opening).groupBy(F.spark_partition_id())
+        hulls = neighbours.agg(outermost(opening, F.min), outermost("end", F.max)).collect()
+        limits = ([tuple_text.to_literals(text, key) for text in texts] for _, *texts in hulls)
+        return any_of([in_key_range(self.ordinals, start, end) for start, end in limits])
 
-    def _scan(self, marks: DataFrame) -> OrderedScan:
+    def _scan(self, source: DataFrame, marks: DataFrame) -> OrderedScan:
         """Key order, in which a key (it has no job_id) comes before the limits that equal it."""
-        like = _interleaved(keyed_rows(self.source, self.ordinals), marks)
+        like = _interleaved(keyed_rows(source, self.ordinals), marks)
         return OrderedScan(like, ["_is_open_end", *self.ordinals, "job_id", "_limit"])
 
     def _as_keys(self, limits: DataFrame, *keep: str) -> DataFrame:

@@ -6,11 +6,11 @@ makes each job a stretch of ranks and its chunks a matter of arithmetic. A step
 many consecutive chunks of every job as keep the cluster busy.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cached_property
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,9 @@ from keystride.operators.keys import key_type
 from keystride.operators.sequences import expand_ranges
 from keystride.plans.joins import lookup_join
 from keystride.plans.ranking import RANK, Span, in_spans
+from keystride.plans.scan import OrderedScan, running_sum
 from keystride.sources.scratch import materialize
+from keystride.sources.tables import literal_rows
 
 STRETCH_SCHEMA = """
     job_id bigint, first_rank bigint, key_count bigint, chunk_size bigint, chunks_before bigint,
@@ -55,6 +57,8 @@ class Plan:
             ``last_iteration_num`` is its highest logged number, null without a log.
         key_count: the keys of all stretches together.
         folder: a shared folder that lasts for the run.
+        job_count: the jobs that have pending keys.
+        has_deadline: whether any of them has a deadline.
     """
 
     source: DataFrame
@@ -63,14 +67,23 @@ class Plan:
     stretches: DataFrame
     key_count: int
     folder: str
+    job_count: int = 1
+    has_deadline: bool = False
     _shelved: dict[tuple[str, ...], DataFrame] = field(default_factory=dict, init=False, repr=False)
 
-    def wave(self, number: int, wave_keys: int, now: datetime) -> "Wave":
-        """Wave ``number``, from 0: about ``wave_keys`` keys of every job whose deadline has not passed."""
+    def wave(self, earlier: Mapping[int, int], wave_keys: int, now: datetime) -> "Wave":
+        """The next about ``wave_keys`` keys of every job whose deadline has not passed.
+
+        ``earlier`` tells, for each value of ``wave_keys``, how many such waves were taken before.
+        """
         size, throttle = F.col("chunk_size"), F.when(F.col("throttle_secs") > 0, F.col("throttle_secs"))
-        by_keys, by_pause = div(F.lit(wave_keys), size), (_LONGEST_PAUSE_SECS / throttle).try_cast("long")
-        per_wave = F.greatest(F.least(by_keys, by_pause), F.lit(1))
-        begin = per_wave * number - F.col("chunks_before")
+
+        def chunks_of(keys: int) -> Column:
+            by_keys, by_pause = div(F.lit(keys), size), (_LONGEST_PAUSE_SECS / throttle).try_cast("long")
+            return F.greatest(F.least(by_keys, by_pause), F.lit(1))
+
+        per_wave = chunks_of(wave_keys)
+        begin = sum((chunks_of(keys) * count for keys, count in earlier.items()), -F.col("chunks_before"))
         chunks = {
             "from_chunk": F.greatest(begin, F.lit(0)),
             "to_chunk": F.least(begin + per_wave, ceil_div(F.col("key_count"), size)),
@@ -78,14 +91,14 @@ class Plan:
         }
         from_chunk, to_chunk, secs_left = map(F.col, chunks)
         skipped, reached = from_chunk * size, F.least(to_chunk * size, "key_count")
-        earlier = F.col("chunks_before") + from_chunk
+        done = F.col("chunks_before") + from_chunk
         due = self.stretches.withColumns(chunks).where((from_chunk < to_chunk) & (secs_left >= 0))
         slices = due.select(
             "job_id",
             size,
             (F.col("first_rank") + skipped).alias("first_rank"),
             (F.col("first_rank") + reached - 1).alias("last_rank"),
-            F.coalesce(F.col("last_iteration_num") + earlier, F.nullif(earlier, F.lit(0))).alias("last_iteration_num"),
+            F.coalesce(F.col("last_iteration_num") + done, F.nullif(done, F.lit(0))).alias("last_iteration_num"),
             (reached - skipped).alias("key_count"),
             (to_chunk - from_chunk).alias("chunk_count"),
             F.coalesce(throttle * (to_chunk - from_chunk), F.lit(0.0)).alias("pause_secs"),
@@ -128,27 +141,34 @@ class Wave:
 
     Attributes:
         ordinals: the key columns.
-        key_count, chunk_count: the wave's size, over all jobs.
+        key_count, chunk_count, job_count: the wave's size, over all jobs.
+        most_keys: the most keys that one job has in it.
         pause_secs: the longest pause that a job's throttle asks for after this wave.
         secs_left: the time from the wave's beginning to the latest deadline of its jobs.
+        least_secs_left: the same for the earliest deadline.
     """
 
     def __init__(self, plan: Plan, slices: DataFrame):
         self._plan, self._slices = plan, slices
-        found = sorted(slices.take(MAX_THREADS + 1), key=lambda row: row.first_rank)
-        are_few = len(found) <= MAX_THREADS
-        self._can_broadcast = are_few and all(left.last_rank < right.first_rank for left, right in pairwise(found))
-        if not are_few:
-            sums = [F.sum(name).alias(name) for name in ("key_count", "chunk_count")]
-            maxima = [F.max(name).alias(name) for name in ("last_rank", "pause_secs", "secs_left")]
-            found = slices.agg(F.min("first_rank").alias("first_rank"), *sums, *maxima).collect()
-
-        self._spans = [(row.first_rank, row.last_rank) for row in found]
+        totals = {"job_count": F.lit(1), "most_keys": F.col("key_count"), "least_secs_left": F.col("secs_left")}
+        found = sorted(slices.withColumns(totals).take(MAX_THREADS + 1), key=lambda row: row.first_rank)
+        self._are_few = len(found) <= MAX_THREADS
+        self._can_broadcast = self._are_few and all(one.last_rank < two.first_rank for one, two in pairwise(found))
+        if not self._are_few:
+            minima = [F.min(name).alias(name) for name in ("first_rank", "least_secs_left")]
+            sums = [F.sum(name).alias(name) for name in ("key_count", "chunk_count", "job_count")]
+            maxima = [F.max(name).alias(name) for name in ("last_rank", "most_keys", "pause_secs", "secs_left")]
+            found = slices.withColumns(totals).agg(*minima, *sums, *maxima).collect()
+
+        self._found, self._spans = found, [(row.first_rank, row.last_rank) for row in found]
         self.ordinals = list(plan.ordinals)
         self.key_count = sum(row.key_count for row in found)
         self.chunk_count = sum(row.chunk_count for row in found)
+        self.job_count = sum(row.job_count for row in found)
+        self.most_keys = max((row.most_keys for row in found), default=0)
         self.pause_secs = max((row.pause_secs for row in found), default=0.0)
         self.secs_left = max((row.secs_left for row in found), default=0.0)
+        self.least_secs_left = min((row.least_secs_left for row in found), default=0.0)
 
     @cached_property
     def keys(self) -> DataFrame:
@@ -173,38 +193,62 @@ class Wave:
         else:
             rows = self._plan.shelved_rows(extra, self._spans)
         if self._can_broadcast:
-            sliced = self._with_broadcast_slices(rows)
+            sliced = self._with_broadcast_slices(rows, self._slices)
         else:
             sliced = lookup_join(rows, self._sliced_keys.select(RANK, _SLICE), [RANK])
         return sliced.select(*_chunk_columns(), *columns([*self.ordinals, *extra]))
 
+    def first_iterations(self) -> DataFrame:
+        """The ``job_id`` and first ``iteration_num`` of each job in the wave."""
+        first = F.min(F.coalesce("last_iteration_num", F.lit(0))) + 1
+        return self._slices.groupBy("job_id").agg(first.alias("iteration_num"))
+
     def log_rows(self) -> DataFrame:
-        """One row per chunk, without worker and times. A chunk's last key is known by its rank alone."""
+        """One row per chunk, without worker and times. A chunk's last key is known by its rank alone.
+
+        ``keys_before`` places the chunks of all jobs one after the other within the wave.
+        """
         own, offset = F.col(_SLICE), _offset()
         chunk, key_count = div(offset, own["chunk_size"]), offset % own["chunk_size"] + 1
         job_id, number = _chunk_columns()
-        last_keys = self._sliced_keys.where((key_count == own["chunk_size"]) | (F.col(RANK) == own["last_rank"]))
+        keys = self._keys_with(self._slices_in_a_row())
+        last_keys = keys.where((key_count == own["chunk_size"]) | (F.col(RANK) == own["last_rank"]))
         return last_keys.select(
             job_id,
             number,
             F.when(chunk == 0, own["last_iteration_num"]).otherwise(number - 1).alias("resume_iteration_num"),
             tuple_text.to_text(key_tuple(self.ordinals), key_type(last_keys, self.ordinals)).alias("chunk_last_tuple"),
             key_count.alias("key_count"),
+            (own["keys_so_far"] - own["key_count"] + chunk * own["chunk_size"]).alias("keys_before"),
         )
 
+    def _slices_in_a_row(self) -> DataFrame:
+        """The slices with ``keys_so_far``, the running total of their keys."""
+        if not self._are_few:
+            scan = OrderedScan(self._slices, ["first_rank", "job_id"])
+            return scan.run(self._slices, {"keys_so_far": running_sum(F.col("key_count"))})
+        totals = accumulate(row.key_count for row in self._found)
+        rows = [row.asDict() | {"keys_so_far": total} for row, total in zip(self._found, totals)]
+        return literal_rows(self._slices.sparkSession, rows, f"{self._slices.schema.toDDL()}, keys_so_far bigint")
+
     @cached_property
     def _sliced_keys(self) -> DataFrame:
+        return self._keys_with(self._slices)
+
+    def _keys_with(self, slices: DataFrame) -> DataFrame:
         keys = self._plan.keys(self._spans)
-        return self._with_broadcast_slices(keys) if self._can_broadcast else keys_in_ranges(keys, self._slices, _SLICE)
+        if self._can_broadcast:
+            return self._with_broadcast_slices(keys, slices)
+        return keys_in_ranges(keys, slices, _SLICE)
 
-    def _with_broadcast_slices(self, rows: DataFrame) -> DataFrame:
+    def _with_broadcast_slices(self, rows: DataFrame, slices: DataFrame) -> DataFrame:
         """Join ranked rows to at most ``MAX_THREADS`` disjoint slices, without moving the rows.
 
         Blocks are as long as the average slice, so there are at most three times as many as slices.
         """
         length = -(-self.key_count // len(self._spans))
         blocks = F.explode(F.sequence(div(F.col("first_rank"), length), div(F.col("last_rank"), length)))
-        slices = self._slices.select(F.struct("*").alias(_SLICE), blocks.alias("_block"))
+        slices = slices.select(F.struct("*").alias(_SLICE), blocks.alias("_block"))
         joined = rows.withColumn("_block", div(F.col(RANK), length)).join(F.broadcast(slices), "_block")
         return joined.where(_is_within(_SLICE))
 

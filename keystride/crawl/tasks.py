@@ -59,7 +59,8 @@ def known_workloads(crawler: Crawler) -> list[Workload]:
     """One workload for each kind of queued job whose handler and source the crawler knows."""
     store = crawler.store
     queued = store.tasks.read(F.col("started_ts").isNull()).select(F.col("crawler_job_id").alias("job_id"))
-    jobs = store.jobs.read().join(queued.distinct(), "job_id")
+    is_known = F.concat_ws(".", F.nullif("sproc_schema", F.lit("")), "sproc_name").isin(list(crawler.handlers))
+    jobs = store.jobs.read(is_known).join(queued.distinct(), "job_id")
     ordinals = tuple_text.strings(F.col("ordinal_columns")).alias("ordinals")
     kinds = jobs.select("workset_schema", "workset_table", "sproc_schema", "sproc_name", ordinals).distinct()
     workloads = []
@@ -80,7 +81,7 @@ def run_due_tasks(
 ) -> DataFrame:
     """Claim the due tasks, crawl their jobs with one plan per workload, and record how each task ended.
 
-    A task fails if no workload can run its job, or if that workload raises an error; the others go on.
+    A task fails if no workload can run its job, or if the handler fails on its keys; the others go on.
     Returns one row per due task: ``task_id``, ``crawler_job_id``, ``outcome`` ('done', 'failed' or
     'no_job') and the ``key_count`` and ``chunk_count`` that its job logged in this run.
     """
@@ -117,18 +118,41 @@ def _attempt(
     due_jobs = store.jobs.read().join(deadlines, "job_id", "left_semi")
     attempts = literal_rows(store.spark, [], "job_id bigint, last_iteration_num bigint, succeeded boolean")
     for workload in workloads:
-        jobs, succeeded = None, False
+        left = due_jobs.join(attempts, "job_id", "left_anti")
         try:
-            jobs = workload.jobs_among(due_jobs.join(attempts, "job_id", "left_anti"), store.log.read())
-            jobs.run(runner, workload.handler, deadlines, throttle)
-            succeeded = True
-        except Exception:
-            logger.exception("the tasks on %s by %s failed", workload.source_name, list(workload.ordinals))
-        if jobs is not None:
-            tried = jobs.runnable().select("job_id", "last_iteration_num", F.lit(succeeded).alias("succeeded"))
-            attempts = attempts.unionByName(tried)
+            jobs = workload.jobs_among(left, store.log.read())
+        except (LookupError, ValueError) as error:
+            logger.warning("no task on %s by %s can run: %s", workload.source_name, list(workload.ordinals), error)
+            continue
+        failed = _run_apart(workload, jobs, left, runner, deadlines, throttle)
+        succeeded = (~F.col("job_id").isin(failed)).alias("succeeded")
+        attempts = attempts.unionByName(jobs.runnable().select("job_id", "last_iteration_num", succeeded))
     return attempts
 
 
+def _run_apart(
+    workload: Workload, jobs: JobSet, registered: DataFrame, runner: WaveRunner, deadlines: DataFrame, throttle: bool
+) -> list[int]:
+    """Run the jobs together, and return the ids of those that fail.
+
+    A wave holds the keys of many jobs, so a failure does not say whose it is. Each half of the jobs
+    therefore goes on by itself from the stored log, and so on until a failing job is alone.
+    """
+    try:
+        jobs.run(runner, workload.handler, deadlines, throttle)
+        return []
+    except Exception:
+        ids = jobs.runnable().select("job_id")
+        low, middle, high = ids.agg(F.min("job_id"), F.percentile_approx("job_id", 0.5), F.max("job_id")).first()
+        if low == high:
+            logger.exception("job %s on %s failed", low, workload.source_name)
+            return [low]
+    is_low, failed = F.col("job_id") <= min(middle, high - 1), []
+    for half in (ids.where(is_low), ids.where(~is_low)):
+        resumed = workload.jobs_among(registered.join(half, "job_id", "left_semi"), runner.log.read())
+        failed += _run_apart(workload, resumed, registered, runner, deadlines, throttle)
+    return failed
+
+
 def _set_on_due(tasks: DataFrame, **values: Column) -> DataFrame:
     return tasks.withColumns({name: F.when(F.col("_due"), new).otherwise(F.col(name)) for name, new in values.items()})

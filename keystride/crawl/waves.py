@@ -5,42 +5,57 @@ The log gets one row per chunk however large a wave is, and a run stops and resu
 
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keystride.crawl.clock import Clock
+from keystride.crawl.pace import Pace
 from keystride.crawl.plan import Plan, Wave
+from keystride.functions.numbers import div, exact_product
+from keystride.functions.times import micros
 from keystride.session import shuffle_partitions
 from keystride.sources.stored import StoredTable
 
 logger = logging.getLogger(__name__)
 
-# A default wave gives each shuffle partition this many keys of a job.
-_WAVE_KEYS_PER_PARTITION = 2_000_000
+# A full wave gives each shuffle partition this many keys, of all its jobs together.
+_WAVE_KEYS_PER_PARTITION = 2**21
 
 # A wave is logged after its handler returns, so after a crash a handler sees the same keys again.
 Handler = Callable[[Wave], None]
 
 
+class StaleRun(RuntimeError):
+    """Another run has logged the iteration that this one was about to log."""
+
+
 @dataclass(frozen=True)
 class RunReport:
-    """What a run did. ``finished`` is false if it stopped before it had seen all pending keys."""
+    """What a run did.
+
+    Attributes:
+        finished: false if it stopped before it had seen all pending keys.
+        null_key_rows: rows that no crawl can reach. Bounded and resumed runs do not read them, and say 0.
+        out_of_time: whether the deadline came before the next wave could have begun.
+    """
 
     key_count: int = 0
     chunk_count: int = 0
     finished: bool = False
     null_key_rows: int = 0
+    out_of_time: bool = field(default=False, compare=False)
 
 
 class WaveRunner:
     """Executes plans against one log.
 
-    ``worker`` is logged as ``process_id`` and is random by default. ``wave_keys`` is about how many
-    keys of each job one wave takes, and so how much work a crash can cost or a deadline be overrun by.
+    ``worker`` is logged as ``process_id`` and is random by default. ``wave_keys`` fixes about how many
+    keys of each job one wave takes; by default ``Pace`` chooses, so that deadlines hold.
     """
 
     def __init__(
@@ -49,12 +64,17 @@ class WaveRunner:
         self.log = log
         self.clock = clock or Clock()
         self.worker = uuid.uuid4().int >> 65 if worker is None else worker
-        self.wave_keys = wave_keys or _WAVE_KEYS_PER_PARTITION * shuffle_partitions(log.spark)
+        self.wave_keys = wave_keys
+
+    def new_pace(self) -> Pace:
+        """The pace for a run that has measured nothing yet."""
+        return Pace(_WAVE_KEYS_PER_PARTITION * shuffle_partitions(self.log.spark), self.wave_keys)
 
     def log_boundaries(self, starts: DataFrame) -> None:
         """Record start boundaries, given as ``job_id`` and ``chunk_last_tuple``, as iteration 1."""
-        now = self.clock.now()
-        self._log(starts.withColumns({"iteration_num": F.lit(1), "key_count": F.lit(0)}), now, now)
+        rows, now = starts.withColumns({"iteration_num": F.lit(1), "key_count": F.lit(0)}), F.lit(self.clock.now())
+        _LogWatch(self.log).refuse_if_logged(rows)
+        self._log(rows, now, now, now)
 
     def run(
         self,
@@ -62,32 +82,77 @@ class WaveRunner:
         handler: Handler,
         started: datetime | None = None,
         is_outdated: Callable[[], bool] = lambda: False,
+        pace: Pace | None = None,
     ) -> RunReport:
         """Work through the plan until it is done, every job is past its deadline or ``is_outdated()``.
 
         The first wave counts as begun at ``started``, when planning began, so that a run which started
-        in time gets something done however long its plan took.
+        in time gets something done however long its plan took. Raises ``StaleRun``, before the handler is
+        called or else before the wave is logged, if the log already has one of the wave's iterations.
         """
-        started = started or self.clock.now()
-        wave_count = key_count = chunk_count = 0
-        while key_count < plan.key_count and (wave := plan.wave(wave_count, self.wave_keys, started)).key_count:
-            fetched = self.clock.now()
-            handler(wave)
-            self._log(wave.log_rows().hint("rebalance"), started, fetched)
-            wave_count += 1
-            key_count += wave.key_count
-            chunk_count += wave.chunk_count
-            logger.info("wave %d is logged; %d of %d keys are done", wave_count, key_count, plan.key_count)
-
-            if (self.clock.now() - started).total_seconds() + wave.pause_secs > wave.secs_left:
+        started, pace, watch = started or self.clock.now(), pace or self.new_pace(), _LogWatch(self.log)
+        taken, key_count, chunk_count, job_count, out_of_time = Counter(), 0, 0, plan.job_count, False
+        while key_count < plan.key_count:
+            wave_keys = pace.wave_keys(job_count, plan.has_deadline)
+            wave = plan.wave(taken, wave_keys, started)
+            if out_of_time := not wave.key_count:
+                break
+            self._handle(wave, handler, started, watch)
+            taken[wave_keys] += 1
+            key_count, chunk_count = key_count + wave.key_count, chunk_count + wave.chunk_count
+            job_count = min(job_count, wave.job_count)
+            logger.info("wave %d is logged; %d of %d planned keys are done", taken.total(), key_count, plan.key_count)
+
+            secs = (self.clock.now() - started).total_seconds() + wave.pause_secs
+            if out_of_time := secs > wave.secs_left:
                 break
+            pace.note(wave, secs)
             self.clock.sleep(wave.pause_secs)
             if is_outdated():
                 break
             started = self.clock.now()
-        return RunReport(key_count, chunk_count, finished=key_count == plan.key_count)
-
-    def _log(self, chunks: DataFrame, started: datetime, fetched: datetime) -> None:
-        times = {"started_ts": started, "fetched_ts": fetched, "logged_ts": self.clock.now()}
-        stamps = {name: F.lit(value) for name, value in {"process_id": self.worker, **times}.items()}
+        return RunReport(key_count, chunk_count, finished=key_count == plan.key_count, out_of_time=out_of_time)
+
+    def _handle(self, wave: Wave, handler: Handler, started: datetime, watch: "_LogWatch") -> None:
+        """Handle and log a wave. Its chunks share its time as consecutive slices, in proportion to their keys."""
+        first_iterations = wave.first_iterations()
+        watch.refuse_if_logged(first_iterations)
+        fetch_micros = micros(self.clock.now() - started)
+        handler(wave)
+        watch.refuse_if_logged(first_iterations)
+        chunks = wave.log_rows().hint("rebalance")
+        wave_micros = micros(self.clock.now() - started)
+
+        def share(keys: Column, duration: int) -> Column:
+            return div(exact_product(keys, F.lit(duration)), wave.key_count)
+
+        before, own, origin = F.col("keys_before"), F.col("key_count"), F.unix_micros(F.lit(started))
+        begin, end = origin + share(before, wave_micros), origin + share(before + own, wave_micros)
+        self._log(chunks, *map(F.timestamp_micros, (begin, begin + share(own, fetch_micros), end)))
+        watch.note_own_change()
+
+    def _log(self, chunks: DataFrame, started: Column, fetched: Column, logged: Column) -> None:
+        stamps = {"process_id": F.lit(self.worker), "started_ts": started, "fetched_ts": fetched, "logged_ts": logged}
         self.log.append(chunks.withColumns(stamps))
+
+
+class _LogWatch:
+    """Notices when another run gets ahead. The log is read only if someone else has changed it since the last look.
+
+    This is no lock: two runs that look at the same moment can both go on to log.
+    """
+
+    def __init__(self, log: StoredTable):
+        self._log, self._checked, self._own_changes = log, set(), 0
+
+    def note_own_change(self) -> None:
+        self._own_changes += 1
+
+    def refuse_if_logged(self, iterations: DataFrame) -> None:
+        """Raise if a ``job_id`` has a log row at or beyond its given ``iteration_num``."""
+        changes = self._log.changes()
+        if len(changes - self._checked) > self._own_changes:
+            highest = self._log.read().groupBy("job_id").agg(F.max("iteration_num").alias("highest"))
+            if stale := iterations.join(highest, "job_id").where(F.col("highest") >= F.col("iteration_num")).first():
+                raise StaleRun(f"job {stale.job_id} already has iteration {stale.iteration_num}; another run is ahead")
+        self._checked, self._own_changes = changes, 0

@@ -71,7 +71,7 @@ def crashing_in_wave(number, handler):
 def test_chunks_are_the_pages_of_keyset_paging_and_a_second_run_adds_nothing(store, source, target, crawler):
     register(store, JOB)
     assert crawler(wave_keys=10).run("copy") == RunReport(key_count=20, chunk_count=7, finished=True, null_key_rows=3)
-    assert crawler().run("copy") == RunReport(finished=True, null_key_rows=3)
+    assert crawler().run("copy") == RunReport(finished=True) and crawler().count_keyless("copy") == 3
 
     pages, last = [], None
     while page := rows_of(next_page(source, JOB.ordinals, 3, after=last).orderBy("page_pos").select("a", "b")):
@@ -94,8 +94,8 @@ def test_the_throttle_is_per_chunk_and_the_deadline_falls_between_waves(store, t
 
     report = crawler(slow, clock=clock, wave_keys=6, worker=44).run("copy", NOON + timedelta(seconds=15))
     assert (report.chunk_count, report.finished) == (4, False)
-    times = [[NOON + timedelta(seconds=secs) for secs in wave] for wave in [(0, 0, 1)] * 2 + [(11, 11, 12)] * 2]
-    assert logged(store, "process_id", "started_ts", "fetched_ts", "logged_ts") == [(44, *wave) for wave in times]
+    times = [[NOON + timedelta(seconds=start + secs) for secs in (0, 0, 0.5)] for start in (0, 0.5, 11, 11.5)]
+    assert logged(store, "process_id", "started_ts", "fetched_ts", "logged_ts") == [(44, *chunk) for chunk in times]
     assert crawler(clock=clock).run("copy").key_count == 8
     assert_rows(target.read().drop("iteration_num"), KEYS)
 
