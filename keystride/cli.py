@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from keystride.crawl import requests
 from keystride.crawl.crawler import Crawler
 from keystride.crawl.jobs import Job, move_boundaries, register, register_threads
+from keystride.crawl.pruning import prune_log
 from keystride.crawl.store import CrawlStore
 from keystride.crawl.tasks import known_workloads, run_due_tasks
 from keystride.operators.splits import EvenSplit
 from keystride.session import build_session
+from keystride.sources import published
 from keystride.views import create_store_views
 
 DONE, FAILED, UNFINISHED = 0, 1, 3
@@ -31,13 +33,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _parser() -> argparse.ArgumentParser:
-    store, name, threads, app, boundaries = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    store, name, threads, app, boundaries, key = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     store.add_argument("--store", required=True, help="shared folder with the registry, the log and the queue")
     name.add_argument("name", help="a job's name, or a title")
     threads.add_argument("--threads", action="store_true", help="mean all threads of the title")
     app.add_argument("--app", required=True, help="module whose function crawler(store) returns a Crawler")
     boundaries.add_argument("--start", type=json.loads, help="start boundary as a JSON array, excluded")
     boundaries.add_argument("--end", type=json.loads, help="end boundary as a JSON array, included")
+    key.add_argument("--key", nargs="+", default=[], help="the table's key columns, if it has upserts or deletes")
 
     parser = argparse.ArgumentParser(prog="keystride", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -66,7 +69,17 @@ def _parser() -> argparse.ArgumentParser:
     command("set-boundaries", _set_boundaries, store, name, boundaries)
     command("reset", _reset, store, name, threads)
     command("delete-threads", _delete_threads, store, name)
-    command("compact", _compact, store)
+
+    compact = command("compact", _compact, store, key)
+    compact.add_argument("--table", help="a further table of the store, such as a target, instead of its own three")
+
+    publish = command("publish", _publish, store, key)
+    publish.add_argument("table", help="a table of the store, such as a target")
+    publish.add_argument("--name", required=True, help="its name in Spark's catalog")
+    publish.add_argument("--out", required=True, help="folder under which each build gets a subfolder")
+
+    prune = command("prune-log", _prune_log, store)
+    prune.add_argument("--days", required=True, type=float, help="keep the rows of this many days")
 
     show = command("show", _show, store)
     show.add_argument("view", nargs="?", default="crawl_progress", help="default: crawl_progress")
@@ -133,12 +146,23 @@ def _delete_threads(spark: SparkSession, args: argparse.Namespace) -> None:
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the store's tables in one piece each, while nothing runs, and list the folders no longer read."""
     store = CrawlStore(spark, args.store)
-    for table in (store.jobs, store.log, store.tasks):
-        table.compact()
-        for folder in table.superseded_folders():
+    for table in [store.table(args.table, key=args.key)] if args.table else [store.jobs, store.log, store.tasks]:
+        for folder in table.purge():
             print(folder)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a table's current rows as plain Parquet under a name in the catalog, and print the folder."""
+    rows = CrawlStore(spark, args.store).table(args.table, key=args.key).read()
+    print(published.publish(rows, args.name, parent=args.out))
+
+
+def _prune_log(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take old rows out of the log, while nothing runs, and list the folders no longer read."""
+    for folder in prune_log(CrawlStore(spark, args.store).log, datetime.now(UTC) - timedelta(days=args.days)):
+        print(folder)
+
+
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a table or report of the store."""
     views = create_store_views(CrawlStore(spark, args.store))

@@ -1,9 +1,12 @@
 """Jobs that check and change copies of the registry, the log and the task queue."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystride.crawl import requests
+from keystride.crawl.pruning import prune_log
 from keystride.crawl.split_requests import register_splits
 from keystride.functions import tuple_text
 from keystride.monitor import log_audits, registry_audits
@@ -12,6 +15,8 @@ from keystride.sources.scratch import materialize
 from keystride.sources.stored import quarantine
 from keystride.sources.tables import read_table
 
+PRUNE_BEFORE = datetime(2025, 3, 15, tzinfo=UTC)
+
 
 def register_thread_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn split_requests into registered thread jobs with even shares of their range; return the new jobs."""
@@ -98,5 +103,12 @@ def load_iteration_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(store.log.read(), rejected.read(), "job_id", "iteration_num")
 
 
+def prune_iteration_log(spark: SparkSession, data_dir: str, before: datetime = PRUNE_BEFORE) -> DataFrame:
+    """Remove the old rows of a copy of the log for good, but for those that jobs still need; return the rest."""
+    store = copied_store(spark, data_dir, "prune", "crawl_iterations")
+    prune_log(store.log, before)
+    return store.log.read().drop("key_count")
+
+
 def _verdicts(accepted: DataFrame, rejected: DataFrame, *names: str) -> DataFrame:
     return accepted.select(*names, F.lit("ok").alias("verdict")).unionByName(rejected.select(*names, "verdict"))

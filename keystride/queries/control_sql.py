@@ -1,6 +1,6 @@
 """What the jobs in ``control`` must return, in DuckDB SQL."""
 
-from keystride.queries.shared_sql import THREAD_MARK, comparable, elements, folded, integers, strings
+from keystride.queries.shared_sql import LATEST, THREAD_MARK, comparable, elements, folded, integers, strings
 
 
 def _addressed(job_kind: str, title_kind: str) -> str:
@@ -103,3 +103,15 @@ SELECT i.job_id, i.iteration_num, CASE
     ELSE 'ok' END AS verdict
 FROM crawl_iterations i LEFT JOIN crawl_jobs j ON j.job_id = i.job_id
 LEFT JOIN crawl_iterations p ON p.job_id = i.job_id AND p.iteration_num = i.resume_iteration_num"""
+
+PRUNE_ITERATION_LOG = f"""
+WITH {LATEST},
+needed AS (
+    SELECT job_id, unnest([min(i.iteration_num), max(i.iteration_num)]) AS iteration_num
+    FROM crawl_iterations i JOIN latest USING (job_id, process_id) GROUP BY job_id),
+gone AS (
+    FROM crawl_iterations ANTI JOIN needed USING (job_id, iteration_num)
+    WHERE logged_ts < TIMESTAMPTZ '2025-03-15 00:00:00+00')
+SELECT kept.* REPLACE (if(gone.job_id IS NULL, kept.resume_iteration_num, NULL) AS resume_iteration_num)
+FROM (FROM crawl_iterations ANTI JOIN gone USING (job_id, iteration_num)) kept
+LEFT JOIN gone ON gone.job_id = kept.job_id AND gone.iteration_num = kept.resume_iteration_num"""

@@ -1,6 +1,7 @@
 """Crawls of one job or title, from registration to the stored result."""
 
 import hashlib
+import logging
 from contextlib import suppress
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
@@ -16,13 +17,14 @@ from keystride.crawl.crawler import Crawler, Source
 from keystride.crawl.forward import run_periods
 from keystride.crawl.jobs import Job, move_boundaries, register, register_threads
 from keystride.crawl.plan import Wave
+from keystride.crawl.repairs import Repair
 from keystride.crawl.store import CrawlStore
-from keystride.crawl.waves import Handler, WaveRunner
+from keystride.crawl.waves import Handler, StaleRun, WaveRunner
 from keystride.functions import tuple_text
 from keystride.functions.numbers import exact_sum
 from keystride.functions.times import utc_date
-from keystride.operators import estimates
-from keystride.operators.keys import distinct_keys, key_type, missed_rows
+from keystride.functions.tuples import has_key
+from keystride.operators.keys import distinct_keys, key_type, newest_rows
 from keystride.operators.splits import EvenSplit, balanced_splits
 from keystride.plans.joins import lookup_join
 from keystride.queries.shared import (
@@ -38,10 +40,13 @@ from keystride.queries.shared import (
     new_store,
     with_product,
 )
+from keystride.sources.published import publish
 from keystride.sources.scratch import materialize
-from keystride.sources.stored import StoredTable
+from keystride.sources.stored import StoredTable, quarantine
 from keystride.sources.tables import SCHEMAS, read_table
 
+logger = logging.getLogger(__name__)
+
 PRODUCT_JOB = Job("multiply ordinals", WORK_SOURCE, KEY, "app.write_product", CHUNK_SIZE, throttle_secs=1e-6)
 ARCHIVE_BEFORE = datetime(2025, 3, 15, tzinfo=UTC)
 ACCOUNTS_PER_CHUNK = 80
@@ -83,7 +88,7 @@ def crawl_deadline_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     register(store, PRODUCT_JOB)
     too_late = _crawler(store, PRODUCT_JOB, items, handler, worker=1, clock=ManualClock(AS_OF))
     too_late.run(PRODUCT_JOB.name, deadline=AS_OF - timedelta(seconds=1))
-    _run_about_half(store, PRODUCT_JOB, items, handler, worker=2)
+    _run_briefly(store, PRODUCT_JOB, items, handler, worker=2)
     _crawler(store, PRODUCT_JOB, items, handler, worker=3).run(PRODUCT_JOB.name)
     return _typed_log(store, PRODUCT_JOB, items).select(
         "iteration_num",
@@ -192,7 +197,7 @@ def crawl_text_time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     items, store = read_table(spark, data_dir, "work_items"), new_store(spark, "text-time")
     handler = handlers.insert_into(store.table("target", key=job.ordinals))
     register(store, job)
-    _run_about_half(store, job, items, handler)
+    _run_briefly(store, job, items, handler)
     _crawler(store, job, items, handler).run(job.name)
     return _typed_log(store, job, items).select("iteration_num", "last_category", "last_event_ts", "key_count")
 
@@ -276,30 +281,51 @@ def crawl_upsert_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_backfill_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a copy of work_targets by crawling only the keys it lacks; return the inserted rows."""
-    job = Job("backfill entries", "app.missed_entries", KEY, "app.insert_entries", CHUNK_SIZE)
     items, store = read_table(spark, data_dir, "work_items"), new_store(spark, "backfill")
     target = store.table("target", SCHEMAS["work_targets"] + ", iteration_num bigint", KEY)
     target.append(read_table(spark, data_dir, "work_targets"))
+    Repair(store, "backfill entries", CHUNK_SIZE).backfill(_as_copied(items), target)
+    return target.read(F.col("iteration_num").isNotNull())
 
-    def newest_rows(wave: Wave) -> DataFrame:
-        return (
-            wave.rows("amount", "arrived_ts", "item_id")
-            .groupBy(*KEY, "iteration_num")
-            .agg(
-                F.max_by("amount", F.struct("arrived_ts", "item_id")).alias("amount"),
-                F.max("arrived_ts").alias("written_ts"),
-            )
-        )
 
-    # Every run takes a new snapshot, which lacks the keys stored so far, so a plain append writes none twice.
-    def missed_entries() -> DataFrame:
-        return materialize(missed_rows(items.select(*KEY, "amount", "arrived_ts", "item_id"), target.read(), KEY))
+def crawl_sync_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl the keys at which a copy of work_targets differs from work_items, until both are equal.
 
-    register(store, job)
-    _crawler(store, job, missed_entries, lambda wave: target.append(newest_rows(wave))).run(job.name)
-    if not distinct_keys(items, KEY).join(target.read(), list(KEY), "left_anti").isEmpty():
-        raise RuntimeError(f"keys are still missing from {target.path} after the backfill")
-    return target.read(F.col("iteration_num").isNotNull())
+    The copy is then purged and published as an ordinary table. Returns every key of either side with
+    what was done to it, its chunk, and its values in that table.
+    """
+    items, store = read_table(spark, data_dir, "work_items"), new_store(spark, "sync")
+    target, name = store.table("target", SCHEMAS["work_targets"], KEY), f"synced_entries_{uuid4().hex}"
+    target.append(read_table(spark, data_dir, "work_targets"))
+    keyless = items.where(~has_key(KEY)).select("item_id", *KEY)
+    quarantine(keyless, store.table("keyless"), "rows have a null ordinal and cannot be synced")
+    outcomes = Repair(store, "sync entries", CHUNK_SIZE).sync(materialize(_as_copied(items)), target, ["amount"])
+    target.purge()
+    publish(target.read(), name)
+    synced = spark.table(name).join(outcomes, list(KEY), "full").fillna({"sync_result": "kept"})
+    return synced.select(*KEY, "sync_result", "iteration_num", "amount", "written_ts")
+
+
+def crawl_double_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill: two runs take the same position, the slower one is refused, and a third finishes the job.
+
+    Returns the log with each chunk's rows in the target and its run, which show that the refused run left nothing.
+    """
+    items, store = read_table(spark, data_dir, "work_items"), new_store(spark, "double-start")
+    target, handler = _product_target(store)
+    register(store, PRODUCT_JOB)
+    slower = _crawler(store, PRODUCT_JOB, items, handler, worker=2).start(PRODUCT_JOB.name)
+    _run_briefly(store, PRODUCT_JOB, items, handler, worker=1)
+    try:
+        slower.finish()
+    except StaleRun as refusal:
+        logger.warning("the second start was refused: %s", refusal)
+    _crawler(store, PRODUCT_JOB, items, handler, worker=3).run(PRODUCT_JOB.name)
+
+    stored = target.read().groupBy("iteration_num").agg(F.count("*").alias("target_rows"))
+    run_num = F.col("process_id").cast("int").alias("run_num")
+    chunks = _typed_log(store, PRODUCT_JOB, items).join(stored, "iteration_num", "left")
+    return chunks.select("iteration_num", "resume_iteration_num", *key_columns("last"), "target_rows", run_num)
 
 
 def crawl_archive_purge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,6 +341,7 @@ def crawl_archive_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     register(store, job)
     _crawler(store, job, old_entries, handlers.move_rows(live, archive)).run(job.name)
+    live.purge()
     is_archived = F.col("iteration_num").isNotNull()
     return (
         live.read()
@@ -338,11 +365,15 @@ def _product_target(store: CrawlStore) -> tuple[StoredTable, Handler]:
     return target, handlers.insert_into(target, lambda wave: with_product(wave.keys))
 
 
-def _run_about_half(store: CrawlStore, job: Job, source: DataFrame, handler: Handler, **options) -> None:
-    """Run a throttled job with a deadline that falls into the pause after its first wave, about half the keys."""
-    keys = estimates.key_count(source, job.ordinals)
-    crawler = _crawler(store, job, source, handler, clock=ManualClock(AS_OF), wave_keys=keys // 2 + 1, **options)
-    crawler.run(job.name, deadline=AS_OF)
+def _as_copied(items: DataFrame) -> DataFrame:
+    """What work_targets should hold: each key's newest amount, written when its row arrived."""
+    newest = newest_rows(items, KEY, ["arrived_ts", "item_id"], ["amount", "arrived_ts"])
+    return newest.withColumnRenamed("arrived_ts", "written_ts")
+
+
+def _run_briefly(store: CrawlStore, job: Job, source: DataFrame, handler: Handler, **options) -> None:
+    """Run a throttled job with a deadline that falls into the pause after its first wave."""
+    _crawler(store, job, source, handler, clock=ManualClock(AS_OF), **options).run(job.name, deadline=AS_OF)
 
 
 def _typed_log(store: CrawlStore, job: Job, source: DataFrame) -> DataFrame:

@@ -114,3 +114,14 @@ WITH items AS (
 SELECT item_id, if(is_old, 0, copies) AS live_rows, if(is_old, copies, 0) AS archived_rows,
     CASE WHEN is_old THEN {chunk_of("item_id", partition="PARTITION BY is_old")} END AS iteration_num
 FROM items"""
+
+CRAWL_SYNC_TARGET = f"""
+WITH {NEWEST}, compared AS (
+    SELECT {_KEY}, n.amount, arrived_ts, written_ts,
+        CASE WHEN written_ts IS NULL THEN 'inserted' WHEN arrived_ts IS NULL THEN 'deleted'
+            WHEN n.amount IS DISTINCT FROM t.amount THEN 'updated' ELSE 'kept' END AS sync_result
+    FROM newest n FULL JOIN work_targets t USING ({_KEY}))
+SELECT {_KEY}, sync_result,
+    if(sync_result = 'kept', NULL, {chunk_of(_KEY, partition="PARTITION BY sync_result = 'kept'")}) AS iteration_num,
+    amount, if(sync_result = 'kept', written_ts, arrived_ts) AS written_ts
+FROM compared"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from keystride.crawl.clock import ManualClock
 from keystride.crawl.handlers import insert_into
 from keystride.crawl.job_set import JobSet
+from keystride.crawl.repairs import LoggedChunks, Repair
 from keystride.crawl.store import CrawlStore
 from keystride.crawl.tasks import Workload, run_due_tasks
 from keystride.crawl.waves import Handler, WaveRunner
@@ -13,8 +14,17 @@ from keystride.functions import tuple_text
 from keystride.monitor.activity import handled_chunks
 from keystride.monitor.duration_model import DurationModel, deadline_risk
 from keystride.operators.keys import key_type
-from keystride.queries.shared import AS_OF, KEY, WORK_SOURCE, copied_store, key_columns, new_table
-from keystride.sources.stored import quarantine
+from keystride.queries.shared import (
+    AS_OF,
+    CHUNK_SIZE,
+    KEY,
+    WORK_SOURCE,
+    copied_store,
+    key_columns,
+    new_store,
+    new_table,
+)
+from keystride.sources.stored import StoredTable, quarantine
 from keystride.sources.tables import read_table
 
 COPY_HANDLER = "copy_entries"
@@ -56,7 +66,25 @@ def task_deadline_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which queued tasks will not finish in time, from their pending chunks and the chunk times in the log."""
     jobs, log, tasks = (read_table(spark, data_dir, name) for name in ("crawl_jobs", "crawl_iterations", "crawl_tasks"))
     model = DurationModel.fit(handled_chunks(jobs, log).where(F.col("secs") > 0), new_table(spark, "duration-model"))
-    return deadline_risk(tasks, model.score(jobs).join(exact_progress(spark, data_dir), "job_id"), AS_OF)
+    queued = jobs.join(tasks.select(F.col("crawler_job_id").alias("job_id")).distinct(), "job_id", "left_semi")
+    placed = JobSet.on(read_table(spark, data_dir, "work_items"), WORK_SOURCE, KEY, queued, log)
+    sizes = placed.progress().unionByName(placed.not_runnable(), allowMissingColumns=True)
+    return deadline_risk(tasks, model.score(queued).join(sizes, "job_id"), AS_OF)
+
+
+def crawl_retrace_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Handle again, for each job, the keys that appeared or changed after the job last fetched their chunk.
+
+    The retrace is a job of its own in a store of its own, so the logs that it reads stay as they are.
+    """
+    items, jobs, log = (read_table(spark, data_dir, name) for name in ("work_items", "crawl_jobs", "crawl_iterations"))
+    store, chunks = new_store(spark, "retrace"), LoggedChunks(items, WORK_SOURCE, KEY, jobs, log)
+    quarantine(chunks.unusable(), store.table("unusable_log_rows"), "log rows cover no key range")
+    work = chunks.outdated_keys("arrived_ts").withColumnRenamed("job_id", "retraced_job")
+    target = StoredTable(spark, f"{store.root}/target", work.schema.toNullable(), ["retraced_job", *KEY])
+    handler = insert_into(target, lambda wave: wave.rows(*work.columns))
+    Repair(store, "retrace logged chunks", CHUNK_SIZE).crawl(work, target.key, handler)
+    return target.read().withColumnRenamed("retraced_job", "job_id")
 
 
 def missed_work_causes(spark: SparkSession, data_dir: str) -> DataFrame:

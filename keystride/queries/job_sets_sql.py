@@ -7,8 +7,9 @@ _UNLIMITED = 2**127 - 1
 
 
 def _place(first: str, second: str) -> str:
-    """A pair of 64-bit integers as one 128-bit integer of the same order."""
-    return f"({first}::HUGEINT * {_SHIFT} + ({second}::HUGEINT + {_SHIFT // 2}))"
+    """A pair of 64-bit integers as one 128-bit integer of the same order. Two halves cannot overflow."""
+    half = f"{first}::HUGEINT * {_SHIFT // 2}"
+    return f"({half} + ({second}::HUGEINT + {_SHIFT // 2}) + {half})"
 
 
 def _pair(text: str) -> str:
@@ -74,3 +75,27 @@ SELECT ordinal1, ordinal2, count(job_id) AS covering_jobs,
     CASE WHEN bool_or(is_pending) THEN 'pending' WHEN count(job_id) > 0 THEN 'passed' ELSE 'uncovered' END AS cause
 FROM missing LEFT JOIN (SELECT * FROM covered WHERE sproc_name = 'copy_entries') USING (ordinal1, ordinal2)
 GROUP BY ALL"""
+
+CRAWL_RETRACE_LOG = f"""
+WITH arrivals AS MATERIALIZED (
+    SELECT ordinal1, ordinal2, {_place("ordinal1", "ordinal2")} AS place,
+        min(arrived_ts) AS first_ts, max(arrived_ts) AS last_ts
+    FROM work_items WHERE ordinal1 IS NOT NULL AND ordinal2 IS NOT NULL GROUP BY ALL),
+linked AS (
+    SELECT i.*, if(i.resume_iteration_num IS NULL, boundary_start_tuple, earlier.chunk_last_tuple) AS opening
+    FROM crawl_iterations i JOIN crawl_jobs USING (job_id)
+    LEFT JOIN crawl_iterations earlier ON earlier.job_id = i.job_id AND earlier.iteration_num = i.resume_iteration_num
+    WHERE workset_schema = 'app' AND workset_table = 'work_items'
+        AND {strings("ordinal_columns")} = ['ordinal1', 'ordinal2']
+        AND (i.resume_iteration_num IS NULL OR earlier.job_id IS NOT NULL)),
+chunks AS MATERIALIZED (
+    SELECT job_id, iteration_num, fetched_ts,
+        coalesce({_place("s[1]", "s[2]")}, -{_UNLIMITED}) AS low, {_place("e[1]", "e[2]")} AS high
+    FROM (SELECT *, {_pair("opening")} AS s, {_pair("chunk_last_tuple")} AS e FROM linked)
+    WHERE e IS NOT NULL AND (s IS NULL) = (opening IS NULL)),
+visits AS (
+    FROM chunks JOIN arrivals ON place > low AND place <= high
+    QUALIFY row_number() OVER (PARTITION BY job_id, place ORDER BY fetched_ts DESC, iteration_num DESC) = 1)
+SELECT job_id, ordinal1, ordinal2, iteration_num AS visit_iteration_num,
+    if(first_ts > fetched_ts, 'new', 'changed') AS reason
+FROM visits WHERE last_ts > fetched_ts"""

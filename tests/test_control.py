@@ -16,11 +16,11 @@ from keystride.crawl.job_set import JobSet
 from keystride.crawl.jobs import MAX_THREADS, Job, register, register_threads
 from keystride.crawl.split_requests import register_splits
 from keystride.crawl.tasks import known_workloads, run_due_tasks
-from keystride.crawl.waves import RunReport, WaveRunner
+from keystride.crawl.waves import RunReport, StaleRun, WaveRunner
 from keystride.monitor.log_audits import load_log
 from keystride.queries.shared import copied_store
 from keystride.sources.tables import read_table
-from tests.support import assert_rows, frame_of, rows_of
+from tests.support import assert_rows, frame_of, readable_between, rows_of
 
 NOON = datetime(2025, 3, 1, 12, tzinfo=UTC)
 TASKS = "task_id long, crawler_job_id long, wait_until_ts timestamp, deadline_ts timestamp"
@@ -173,3 +173,41 @@ def test_a_ready_made_job_on_the_command_line(spark, sample_dir, tmp_path):
     out = str(tmp_path / "out")
     assert cli.main(["job", "splits.split_balance", "--data", sample_dir, "--out", out], spark) == cli.DONE
     assert spark.read.parquet(out).count() == 8
+
+
+def test_of_jobs_with_one_handler_only_the_bad_one_fails(spark, store):
+    def fails_on_13(wave):
+        if not wave.keys.where("id = 13").isEmpty():
+            raise OSError("cannot handle 13")
+
+    register(store, *[job(str(low), start=(low - 1,), end=(low + 9,)) for low in (0, 10, 20)])
+    store.tasks.append(frame_of(spark, [(at, at, NOON, NOON + timedelta(hours=1)) for at in (1, 2, 3)], TASKS))
+    crawler = Crawler(store, {"app.copy": fails_on_13}, {"app.numbers": spark.range(30)}, clock=ManualClock(NOON))
+    outcomes = run_due_tasks(store, known_workloads(crawler), crawler.runner).drop("crawler_job_id")
+    assert_rows(outcomes, [(1, "done", 10, 3), (2, "failed", 0, 0), (3, "done", 10, 3)])
+    assert store.log.read().count() == 3 + 6
+
+
+def test_a_set_reads_only_its_jobs_ranges_and_nothing_if_none_is_due(spark, store, tmp_path):
+    source = readable_between(spark, tmp_path / "numbers.parquet", 200, 400)
+    register(store, job("short", start=(250,), end=(260,)), job("also", start=(390,), end=(393,)), job("whole"))
+    jobs, runner = JobSet.on(source, "app.numbers", ["id"], store.jobs.read(), store.log.read()), WaveRunner(store.log)
+
+    def due(*job_ids):
+        return frame_of(spark, zip(job_ids), "job_id long, deadline_ts timestamp")
+
+    assert jobs.run(runner, pytest.fail, due()) == RunReport(finished=True)
+    assert jobs.run(runner, lambda wave: wave.rows().count(), due(1, 2)) == RunReport(13, 4, finished=True)
+    with pytest.raises(StaleRun):
+        jobs.run(runner, pytest.fail, due(1))
+
+
+def test_a_target_is_compacted_and_published_on_the_command_line(spark, store, tmp_path, capsys):
+    target = store.table("target", key=["id"])
+    target.append(spark.range(20))
+    target.delete(spark.range(10))
+    assert cli.main(["compact", "--table", "target", "--key", "id", "--store", store.root], spark) == cli.DONE
+    assert len(capsys.readouterr().out.split()) == 2 and len(target.changes()) == 1
+    cli.main(["publish", "target", "--name", "numbers", "--out", str(tmp_path / "out"), "--store", store.root], spark)
+    assert_rows(spark.read.parquet(capsys.readouterr().out.strip()), zip(range(10, 20)))
+    assert spark.table("numbers").count() == 10

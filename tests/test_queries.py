@@ -63,3 +63,10 @@ def test_split_requests_become_threads_with_unused_ids(spark, data_dir):
     assert_matches_sql(threads.drop("job_id"), control_sql.THREADS_OF_SPLIT_REQUESTS, data_dir)
     ids = threads.select("job_id").union(read_table(spark, data_dir, "crawl_jobs").select("job_id"))
     assert ids.groupBy("job_id").count().where(F.col("count") > 1).isEmpty()
+
+
+def test_a_refused_second_start_leaves_no_trace(spark, data_dir):
+    log = crawls.crawl_double_start(spark, data_dir).withColumnRenamed("target_rows", "key_count")
+    assert_matches_sql(log.drop("run_num"), crawls_sql.UNBROKEN_CRAWL_LOG, data_dir)
+    runs = [row.run_num for row in log.orderBy("iteration_num").collect()]
+    assert runs == sorted(runs) and set(runs) == {1, 3}
