@@ -5,12 +5,14 @@ consecutive rows. Only the segments are then chased, by pointer doubling: each p
 distance to the root, so a chain of a billion segments takes thirty passes.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keystride.functions.numbers import floor_div
 from keystride.plans.joins import lookup_join
-from keystride.sources.scratch import materialize
+from keystride.sources.scratch import materialize, temporary_folder
 
 _SEGMENT = ["job_id", "head"]
 
@@ -32,9 +34,12 @@ def resume_chains(log: DataFrame, segment_length: int = 2**16) -> DataFrame:
         .withColumn("head", F.max("head").over(block))
     )
 
-    segments = materialize(_segments(rows))
-    while not segments.where(F.col("up").isNotNull()).isEmpty():
-        segments = materialize(_double(segments))
+    with temporary_folder(log.sparkSession, "chains") as folder:
+        paths = (f"{folder}/{number}" for number in count())
+        segments = materialize(_segments(rows), next(paths))
+        while not segments.where(F.col("up").isNotNull()).isEmpty():
+            segments = materialize(_double(segments), next(paths))
+        segments = materialize(segments)
     return lookup_join(rows, segments, _SEGMENT).select(
         "job_id",
         number,

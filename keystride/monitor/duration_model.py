@@ -82,8 +82,9 @@ def log_errors(scored: DataFrame) -> DataFrame:
 def deadline_risk(tasks: DataFrame, jobs: DataFrame, as_of: datetime) -> DataFrame:
     """For each task that can still start, the seconds its job needs against those left before its deadline.
 
-    ``jobs`` are scored registrations with their ``pending_chunks``; tasks of other jobs are left out.
-    A chunk needs its predicted time and the job's throttle.
+    ``jobs`` are scored registrations with their ``pending_chunks``, or the ``problem`` that keeps them from
+    being counted. A chunk needs its predicted time and the job's throttle. A task that cannot be sized has
+    null estimates and that ``problem``, or 'no_job', 'unknown_job' or 'no_timings' (the log taught nothing).
     """
     now = F.lit(as_of)
     queued = tasks.where(F.col("started_ts").isNull() & (F.col("deadline_ts") > now)).select(
@@ -91,10 +92,18 @@ def deadline_risk(tasks: DataFrame, jobs: DataFrame, as_of: datetime) -> DataFra
         F.col("crawler_job_id").alias("job_id"),
         seconds_between(F.greatest("wait_until_ts", now), "deadline_ts").alias("available_secs"),
     )
-    needed = F.col("pending_chunks") * (F.col("predicted_secs") + F.greatest("throttle_secs", F.lit(0)))
-    sized = lookup_join(queued, jobs.select("job_id", "pending_chunks", needed.alias("needed_secs")), ["job_id"])
+    pending, per_chunk = F.col("pending_chunks"), F.col("predicted_secs") + F.greatest("throttle_secs", F.lit(0))
+    needed = F.when(pending == 0, 0.0).otherwise(pending * per_chunk)
+    sizes = jobs.select("job_id", pending, needed.alias("needed_secs"), "problem", F.lit(True).alias("is_registered"))
+    problem = (
+        F.when(F.col("job_id").isNull(), "no_job")
+        .when(F.col("is_registered").isNull(), "unknown_job")
+        .when(F.col("needed_secs").isNull(), F.coalesce("problem", F.lit("no_timings")))
+    )
     is_at_risk = (F.col("needed_secs") > F.col("available_secs")).alias("is_at_risk")
-    return sized.select("task_id", "job_id", "pending_chunks", "needed_secs", "available_secs", is_at_risk)
+    return lookup_join(queued, sizes, ["job_id"], "left").select(
+        "task_id", "job_id", "pending_chunks", "needed_secs", "available_secs", is_at_risk, problem.alias("problem")
+    )
 
 
 def _log_size() -> Column:

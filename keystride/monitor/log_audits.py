@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from keystride.functions import json_values as J
 from keystride.functions import tuple_text
-from keystride.functions.times import seconds_between
 from keystride.plans.joins import lookup_join
 from keystride.plans.ranking import RANK, Ranking
-from keystride.plans.scan import OrderedScan, greatest_before
+from keystride.plans.scan import OrderedScan, running_sum
 from keystride.sources.scratch import materialize
 from keystride.sources.stored import StoredTable, quarantine
 
@@ -56,32 +55,37 @@ def check_executed(log: DataFrame) -> DataFrame:
 
 
 def double_runs(log: DataFrame) -> DataFrame:
-    """The chunks that show a job being run twice at once.
+    """The chunks during which another worker was busy with the same job, and for how many ``overlap_secs``.
 
-    Each row is set against the one that was logged last among its job's lower numbers. It is listed if
-    another worker wrote that row and their times overlap, by ``overlap_secs``.
+    A sweep over starts and ends keeps, for each job, a clock that runs only while two or more workers
+    are busy. A chunk's overlap is how far that clock moves during it, so no pairs of chunks are formed.
     """
-    rows = log.select(*ROW, "process_id", "started_ts", "logged_ts")
-    other = greatest_before(F.struct("logged_ts", "iteration_num", "process_id", "started_ts"))
-    overlap = seconds_between(F.greatest("started_ts", "other.started_ts"), F.least("logged_ts", "other.logged_ts"))
-    return (
-        OrderedScan(rows, ["iteration_num"], ["job_id"])
-        .run(rows, {"other": other})
-        .where((F.col("process_id") != F.col("other.process_id")) & (overlap > 0))
-        .select(
-            *ROW,
-            "process_id",
-            F.col("other.iteration_num").alias("other_iteration_num"),
-            F.col("other.process_id").alias("other_process_id"),
-            overlap.alias("overlap_secs"),
-        )
+    chunks = log.where(F.col("started_ts") < F.col("logged_ts"))
+    ends = F.stack(F.lit(2), F.unix_micros("started_ts"), F.lit(1), F.unix_micros("logged_ts"), F.lit(-1))
+    events, order = chunks.select(*ROW, "process_id", ends.alias("at", "step")), ["at", "step", "iteration_num"]
+    at, step, workers = F.col("at"), F.col("step"), F.col("workers")
+
+    def crossing(count: Column, change: Column, level: int) -> Column:
+        """1 where a count rises to ``level``, -1 where it falls below it, else 0."""
+        return (count >= level).cast("long") - (count - change >= level).cast("long")
+
+    by_worker = OrderedScan(events, order, ["job_id", "process_id"]).run(events, {"open": running_sum(step)})
+    worker_step, by_job = crossing(F.col("open"), step, 1), OrderedScan(events, order, ["job_id"])
+    counted = materialize(by_job.run(by_worker, {"workers": running_sum(worker_step)}))
+    contested = counted.where((workers >= 2) | (workers - worker_step >= 2)).select("job_id").distinct()
+    swept = by_job.run(
+        lookup_join(counted, contested, ["job_id"], "left_semi"),
+        {"closed": running_sum(-crossing(workers, worker_step, 2) * at)},
     )
+    clock = F.col("closed") + F.when(workers >= 2, at).otherwise(0)
+    overlaps = swept.groupBy(*ROW, "process_id").agg((F.sum(-step * clock) / 1e6).alias("overlap_secs"))
+    return overlaps.where(F.col("overlap_secs") > 0)
 
 
 def with_verdicts(log: DataFrame, jobs: DataFrame) -> DataFrame:
     """Add each row's ``verdict``: 'unknown_job', 'bad_tuple', 'dangling_link', 'bad_times' or 'ok'."""
     widths = jobs.select(
-        "job_id", F.coalesce(F.array_size(J.array_elements(F.col("ordinal_columns"))), F.lit(0)).alias("width")
+        "job_id", F.coalesce(F.array_size(J.plain_array_elements(F.col("ordinal_columns"))), F.lit(0)).alias("width")
     )
     link = F.col("resume_iteration_num")
     # A row without a link looks itself up. That always succeeds, and keeps such rows from sharing one key.

@@ -176,16 +176,18 @@ WITH {_RANGES}
 SELECT a.job_id, count(*) - 1 AS peer_count, count(*) FILTER (a.s < b.e AND b.s < a.e) - 1 AS overlap_count
 FROM ranges a JOIN ranges b USING (work) WHERE a.s < a.e AND b.s < b.e GROUP BY a.job_id"""
 
-DOUBLE_RUN_CHUNKS = f"""
-WITH paired AS (
-    SELECT *, max({{'logged': logged_ts, 'number': iteration_num}}) OVER (
-        PARTITION BY job_id ORDER BY iteration_num ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS other
-    FROM crawl_iterations)
-SELECT a.job_id, a.iteration_num, a.process_id,
-    b.iteration_num AS other_iteration_num, b.process_id AS other_process_id,
-    {seconds("greatest(a.started_ts, b.started_ts)", "least(a.logged_ts, b.logged_ts)")} AS overlap_secs
-FROM paired a JOIN crawl_iterations b ON b.job_id = a.job_id AND b.iteration_num = a.other.number
-WHERE a.process_id <> b.process_id AND overlap_secs > 0"""
+DOUBLE_RUN_CHUNKS = """
+WITH shared AS (
+    SELECT a.job_id, a.iteration_num, a.process_id,
+        epoch_us(greatest(a.started_ts, b.started_ts)) AS low, epoch_us(least(a.logged_ts, b.logged_ts)) AS high
+    FROM crawl_iterations a JOIN crawl_iterations b ON a.job_id = b.job_id AND a.process_id <> b.process_id
+    WHERE low < high),
+pieces AS (
+    SELECT *, max(high) OVER (
+        PARTITION BY job_id, iteration_num ORDER BY low, high ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+    FROM shared)
+SELECT job_id, iteration_num, process_id, sum(greatest(high - greatest(low, reach), 0)) / 1e6 AS overlap_secs
+FROM pieces GROUP BY ALL"""
 
 PEAK_CONCURRENCY = """
 WITH chunks AS MATERIALIZED (

@@ -4,6 +4,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import timedelta
+from random import Random
 from statistics import fmean
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from keystride.monitor.activity import log_runs
 from keystride.monitor.chains import resume_chains
 from keystride.monitor.duration_model import DurationModel, deadline_risk
+from keystride.monitor.log_audits import double_runs
 from keystride.operators.estimates import balanced_borders
 from keystride.queries import job_sets, job_sets_sql, monitoring, monitoring_sql, shared_sql, splits
 from keystride.queries.shared import AS_OF
@@ -96,21 +98,27 @@ def test_a_stored_model_carries_over_to_a_chunk_size_it_never_saw(spark, store):
 def test_a_task_is_at_risk_if_chunks_and_throttle_outlast_its_time(spark):
     before, soon, later = (AS_OF + timedelta(seconds=secs) for secs in (-50, 75, 100))
     queued = [(1, 1, before, later), (2, 1, soon, later), (3, 2, soon, later)]
-    left_out = [(4, 1, before, before), (5, 1, before, later, before), (6, None, before, later)]
+    queued += [(6, None, before, later), (7, 9, before, later), (8, 3, before, later), (9, 4, before, later)]
+    left_out = [(4, 1, before, before), (5, 1, before, later, before)]
     times = "wait_until_ts timestamp, deadline_ts timestamp, started_ts timestamp"
     tasks = frame_of(spark, queued + left_out, f"task_id long, crawler_job_id long, {times}")
-    sizes = "job_id long, pending_chunks long, predicted_secs double, throttle_secs double"
-    risks = deadline_risk(tasks, frame_of(spark, [(1, 10, 2.0, 1.0), (2, 10, 2.0, None)], sizes), AS_OF)
-    assert_rows(risks, [(1, 1, 10, 30.0, 100.0, False), (2, 1, 10, 30.0, 25.0, True), (3, 2, 10, 20.0, 25.0, False)])
+    sizes = "job_id long, pending_chunks long, predicted_secs double, throttle_secs double, problem string"
+    jobs = [(1, 10, 2.0, 1.0), (2, 10, 2.0, None), (3, None, 2.0, None, "other_source"), (4, 10, None, None)]
+    sized = [(1, 1, 10, 30.0, 100.0, False), (2, 1, 10, 30.0, 25.0, True), (3, 2, 10, 20.0, 25.0, False)]
+    unsized = {(6, None, None): "no_job", (7, 9, None): "unknown_job", (8, 3, None): "other_source"}
+    unsized[9, 4, 10] = "no_timings"
+    expected = [(*task, None) for task in sized] + [(*task, None, 100.0, None, why) for task, why in unsized.items()]
+    assert_rows(deadline_risk(tasks, frame_of(spark, jobs, sizes), AS_OF), expected)
 
 
-def test_every_startable_task_of_a_runnable_job_is_sized(spark, data_dir):
+def test_every_startable_task_is_sized_or_has_a_problem(spark, data_dir):
     risks = job_sets.task_deadline_risk(spark, data_dir)
     expected = f"""
-    SELECT task_id, pending_chunks, pending_chunks > 0 AS needs_time
-    FROM crawl_tasks JOIN ({job_sets_sql.EXACT_PROGRESS}) ON job_id = crawler_job_id
+    SELECT task_id, pending_chunks, pending_chunks > 0 AS needs_time, pending_chunks IS NULL AS has_problem
+    FROM crawl_tasks LEFT JOIN ({job_sets_sql.EXACT_PROGRESS}) ON job_id = crawler_job_id
     WHERE started_ts IS NULL AND deadline_ts > {shared_sql.AS_OF}"""
-    sized = risks.select("task_id", "pending_chunks", (F.col("needed_secs") > 0).alias("needs_time"))
+    flags = {"needs_time": F.col("needed_secs") > 0, "has_problem": F.col("problem").isNotNull()}
+    sized = risks.withColumns(flags).select("task_id", "pending_chunks", *flags)
     assert_matches_sql(sized, expected, data_dir)
 
 
@@ -124,3 +132,19 @@ def test_runs_do_not_depend_on_where_blocks_are_cut(spark, sample_dir, block_len
 def test_chains_do_not_depend_on_where_segments_are_cut(spark, sample_dir, segment_length):
     chains = resume_chains(read_table(spark, sample_dir, "crawl_iterations"), segment_length)
     assert_matches_sql(chains, monitoring_sql.RESUME_CHAINS, sample_dir)
+
+
+def test_a_chunks_overlap_is_all_its_time_with_another_worker_busy(spark):
+    draw = Random(0)
+    chunks = [(1, 1, 0, 100), (1, 2, 10, 20), (1, 2, 40, 50), (1, 3, 90, 100), (1, 3, 100, 110)]
+    chunks += [(2, draw.randrange(3), at, at + draw.randrange(-2, 15)) for at in draw.choices(range(300), k=60)]
+
+    def overlap(job, worker, start, end):
+        others = [range(*times) for other_job, other, *times in chunks if other_job == job and other != worker]
+        return float(sum(any(second in busy for busy in others) for second in range(start, end)))
+
+    rows = [(at, *chunk[:2], *[AS_OF + timedelta(seconds=s) for s in chunk[2:]]) for at, chunk in enumerate(chunks)]
+    schema = "iteration_num long, job_id long, process_id long, started_ts timestamp, logged_ts timestamp"
+    expected = [(chunk[0], at, chunk[1], overlap(*chunk)) for at, chunk in enumerate(chunks) if overlap(*chunk)]
+    assert expected[0] == (1, 0, 1, 30.0)
+    assert_rows(double_runs(frame_of(spark, rows, schema)), expected)
