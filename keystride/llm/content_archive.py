@@ -47,7 +47,7 @@ class ContentArchive:
         return cls(spark, folder)
 
     def records(self) -> DataFrame:
-        """The original records, byte for byte. A payload that is lost or does not hash to its address fails the read."""
+        """The original records, byte for byte. A payload that is lost or does not match its address fails the read."""
         return self._with_payloads(self.heads)
 
     def deduplicated_records(self, precedence: Column, min_payload_bytes: int = 0) -> DataFrame:
