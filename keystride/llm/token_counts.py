@@ -12,6 +12,7 @@ from keystride.llm.tokenizer import SharedTokenizer
 from keystride.sources.scratch import matching_paths
 
 _ENTRIES = "content_digest binary, n_tokens long"
+_MAX_BROADCAST_MISSES = 500_000
 
 
 class TokenCountCache:
@@ -31,7 +32,7 @@ class TokenCountCache:
         """One row per input row: ``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of its whole text.
 
         Contents that the cache lacks are encoded, once each, and stored before this returns. If it lacks
-        none, no text is shuffled. A null text is empty; null and repeated ids are passed through.
+        few, only their texts are shuffled. A null text is empty; null and repeated ids are passed through.
         """
         tokenizer = self._tokenizer
 
@@ -49,7 +50,9 @@ class TokenCountCache:
         )
         contents = digests.groupBy("content_digest").agg(F.min("text_digest").alias("text_digest"))
         misses = stage(contents.join(self.entries(), "content_digest", "left_anti"))
-        if not misses.isEmpty():
+        if miss_count := misses.count():
+            if miss_count <= min(_MAX_BROADCAST_MISSES, digests.count() // 2):
+                texts = texts.join(F.broadcast(misses.select("text_digest")), "text_digest", "left_semi")
             self._append(texts.drop("doc_id").dropDuplicates(["text_digest"]).join(misses, "text_digest"))
         counted = salted_join(digests.drop("text_digest"), self.entries(), "content_digest")
         return counted.select("doc_id", "n_bytes", "n_tokens")
