@@ -1,6 +1,6 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
-from itertools import cycle
+from itertools import count, cycle
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from keystride.llm.joins import salted_join
 from keystride.llm.staging import stage
+from keystride.sources.scratch import temporary_folder
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -17,11 +18,12 @@ def component_roots(links: DataFrame) -> DataFrame:
     never grows, the number of steps grows with the logarithm of the largest component, and no task
     gathers the links of a hub.
     """
-    links = stage(links.distinct())
-    for step in cycle([_large_star, _small_star]):
-        if _are_stars(links):
-            return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
-        links = stage(step(links).distinct())
+    with temporary_folder(links.sparkSession, "links") as folder:
+        paths, steps = (f"{folder}/{number}" for number in count()), cycle([_large_star, _small_star])
+        links = stage(links.distinct(), next(paths))
+        while not _are_stars(links):
+            links = stage(next(steps)(links).distinct(), next(paths))
+        return stage(links.select(F.col("high").alias("node"), F.col("low").alias("root")))
 
 
 def spanning_links(left: np.ndarray, right: np.ndarray, node_count: int) -> tuple[np.ndarray, np.ndarray]:
