@@ -15,16 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keystride.functions.numbers import ceil_div
+from keystride.llm.greedy_search import ShardGraph
 from keystride.llm.joins import sized_join
-from keystride.llm.nn_descent import as_matrix, build_graph, list_entries, sampled_lists
+from keystride.llm.nn_descent import as_matrix, build_graph, list_entries
 from keystride.llm.staging import stage
 from keystride.session import share_library, shuffle_partitions
 
 _MIN_BLOCK_QUERIES, _MAX_BLOCK_QUERIES = 128, 32_768
-_EXPANDED_AT_ONCE = 16
 
-# Takes a shard's vectors, its links and a query, and returns the nodes worth scoring exactly.
-_Walk = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+# Prepares the search of one shard: a function from a query to the nodes that are worth scoring exactly.
+_Searcher = Callable[[ShardGraph], Callable[[np.ndarray], np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -84,28 +84,33 @@ class GraphIndex:
         """Open an index that ``save`` wrote."""
         return cls(*[spark.read.parquet(f"{folder}/{name}") for name in cls.__dataclass_fields__])
 
-    def search(self, queries: DataFrame, k: int, beam: int = 256) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, target_recall: float = 0.97, beam: int | None = None) -> DataFrame:
         """For each row of ``vec_id`` and ``embedding``, the ``k`` nearest rows found that have another id.
 
         Returns ``query_id``, ``rank`` (from 1; ties go to the smaller id), ``vec_id`` and ``score``, the
         inner product in double precision. Rows that share an id count as one, by their best score.
 
         Args:
-            beam: how many of the best nodes seen a search follows in each shard. More find more.
+            target_recall: each shard gets the least beam at which it is measured to reach this.
+            beam: instead, a fixed number of best nodes that a search follows in each shard. More find more.
         """
-        return self._nearest(queries, k, partial(_greedy_walk, beam=max(beam, k + 1)))
+
+        def searcher(graph: ShardGraph) -> Callable[[np.ndarray], np.ndarray]:
+            return partial(graph.walk, beam=max(beam, k + 1) if beam else graph.beam_for(k + 1, target_recall))
+
+        return self._nearest(queries, k, searcher)
 
     def search_exactly(self, queries: DataFrame, k: int) -> DataFrame:
         """What ``search`` would return if it missed nothing, by scoring each block of queries against all rows."""
-        return self._nearest(queries, k, lambda vectors, links, query: np.arange(len(vectors)))
+        return self._nearest(queries, k, lambda graph: partial(graph.scan, count=k + 1))
 
-    def recall(self, queries: DataFrame, k: int, beam: int = 256) -> float:
+    def recall(self, queries: DataFrame, k: int, **options) -> float:
         """The share of the true ``k`` nearest that ``search`` finds for these queries; 1 if there are none."""
-        found = self.search(queries, k, beam).select("query_id", "vec_id", F.lit(1).alias("found"))
+        found = self.search(queries, k, **options).select("query_id", "vec_id", F.lit(1).alias("found"))
         compared = self.search_exactly(queries, k).join(found, ["query_id", "vec_id"], "left")
         return compared.agg(F.coalesce(F.try_divide(F.count("found"), F.count("*")), F.lit(1.0))).first()[0]
 
-    def _nearest(self, queries: DataFrame, k: int, walk: _Walk) -> DataFrame:
+    def _nearest(self, queries: DataFrame, k: int, searcher: _Searcher) -> DataFrame:
         spark = queries.sparkSession
         share_library(spark)
         queries = stage(_usable(queries).distinct().withColumn("length", F.size("vector")))
@@ -119,7 +124,7 @@ class GraphIndex:
         copies = self._nodes_with_ids(k).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
         tasks = probes.groupBy("shard", "block").cogroup(copies.groupBy("shard", "block"))
         found = tasks.applyInArrow(
-            lambda block, shard: _search_shard(block, shard, k, walk), "query_id long, vec_id long, score double"
+            lambda block, shard: _search_shard(block, shard, k, searcher), "query_id long, vec_id long, score double"
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         distinct = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
@@ -148,13 +153,14 @@ def _shard(number: Column) -> Column:
     return (F.shiftleft(F.col("length").cast("long"), 32) + number).alias("shard")
 
 
-def _search_shard(queries: pa.Table, shard: pa.Table, k: int, walk: _Walk) -> pa.Table:
+def _search_shard(queries: pa.Table, shard: pa.Table, k: int, searcher: _Searcher) -> pa.Table:
     answers = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if queries.num_rows and shard.num_rows:
         shard = shard.sort_by("node").combine_chunks()
-        vectors, links = as_matrix(shard["vector"]), _links(shard["neighbours"])
+        vectors = as_matrix(shard["vector"])
+        search = searcher(ShardGraph(vectors, *list_entries(shard["neighbours"])))
         for query_id, query in zip(queries["vec_id"].to_numpy(), as_matrix(queries["vector"])):
-            nodes = walk(vectors, links, query)
+            nodes = search(query)
             # Summed from first to last, so that a score does not depend on the machine or on the other nodes.
             scores = np.cumsum(vectors[nodes] * query, axis=1)[:, -1]
             owners, ids = list_entries(shard["ids"].take(nodes))
@@ -163,34 +169,3 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int, walk: _Walk) -> pa
             best = best[ids[best] != query_id][:k]
             answers.append((np.full(len(best), query_id), ids[best], scores[owners[best]]))
     return pa.table([np.concatenate(values) for values in zip(*answers)], names=["query_id", "vec_id", "score"])
-
-
-def _links(neighbours: pa.ChunkedArray) -> np.ndarray:
-    """Each node's neighbours, some nodes whose neighbour it is, and the next node, which joins any islands."""
-    nodes, others = list_entries(neighbours)
-    every_node, degree = np.arange(len(neighbours)), np.bincount(nodes).max()
-    backward = sampled_lists(np.append(others, every_node), np.append(nodes, every_node), 2 * degree)
-    return np.column_stack([sampled_lists(nodes, others, degree), backward, np.roll(every_node, -1)])
-
-
-def _greedy_walk(vectors: np.ndarray, links: np.ndarray, query: np.ndarray, beam: int) -> np.ndarray:
-    """Follow the links of the best nodes seen until the ``beam`` best have all been followed, and return those.
-
-    Nodes are numbered by hash, so the first ones, where every walk starts, lie all over the graph.
-    """
-    # The last flag stands for the padding of the links.
-    is_seen, is_followed = np.zeros(len(vectors) + 1, bool), np.zeros(len(vectors), bool)
-    is_seen[-1] = True
-    nodes, scores, reached = np.empty(0, np.int64), np.empty(0), np.arange(min(beam, len(vectors)))
-    while True:
-        is_seen[reached] = True
-        nodes, scores = np.append(nodes, reached), np.append(scores, vectors[reached] @ query)
-        best = np.argsort(-scores)[:beam]
-        nodes, scores = nodes[best], scores[best]
-        frontier = nodes[~is_followed[nodes]][:_EXPANDED_AT_ONCE]
-        if not len(frontier):
-            return nodes
-        is_followed[frontier] = True
-        linked = links[frontier].ravel()
-        linked = np.sort(linked[~is_seen[linked]])
-        reached = linked[np.diff(linked, prepend=-1) > 0]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from keystride.llm import queries
 from keystride.llm.graph_index import GraphIndex
+from keystride.llm.greedy_search import ShardGraph
 from tests.llm.corpus import table_rows
 from tests.support import assert_rows, frame_of, rows_of
 
@@ -66,3 +67,16 @@ def test_the_job_has_high_recall_and_exact_scores(spark, large_dir, production_s
     found, vectors = rows_of(queries.nearest_neighbours(spark, large_dir)), dict(rows)
     assert len(found) == len(expected) and recall(found, expected) >= 0.95
     assert all(score == pytest.approx(np.dot(vectors[a], vectors[b]), abs=1e-14) for a, _, b, score in found)
+
+
+def test_the_beam_is_as_wide_as_the_data_needs_for_the_target_recall():
+    draw, beams = np.random.default_rng(0), {}
+    for length in (6, 64):
+        vectors = draw.normal(size=(4000, length))
+        vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+        neighbours = np.argsort(-vectors @ vectors.T, axis=1)[:, 1:11]
+        graph = ShardGraph(vectors, np.repeat(np.arange(4000), 10), neighbours.ravel())
+        beams[length] = graph.beam_for(10, 0.97)
+        asked = draw.normal(size=(200, length))
+        assert np.mean([np.isin(graph.scan(query, 10), graph.walk(query, beams[length])) for query in asked]) > 0.93
+    assert 4 * beams[6] < beams[64] < 1000
