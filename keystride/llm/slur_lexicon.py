@@ -110,8 +110,8 @@ class _Evidence:
         for term, prior in enumerate(SEED_SLURS.values()):
             labels = self.is_toxic[self.docs[self.terms == term]]
             weights[term] = blend(prior, labels.sum(), len(labels))
-        distinct = np.unique(self.terms.astype(np.int64) << 32 | self.contexts) >> 32
-        is_varied = 2 * self._count(distinct) > self._count(self.terms)
+        in_toxic = (self.terms.astype(np.int64) << 32 | self.contexts)[self.is_toxic[self.docs]]
+        is_varied = 3 * self._count(np.unique(in_toxic) >> 32) > 2 * self._count(in_toxic >> 32)
         self._cover(weights, self.docs.astype(np.int64) << 32 | self.contexts, is_varied, by_document=False)
         self._cover(weights, self.docs, np.ones(self.term_count, bool), by_document=True)
         return weights

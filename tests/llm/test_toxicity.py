@@ -85,9 +85,9 @@ def test_odd_labels_leave_the_untrained_model(spark, odd_docs, no_docs):
 
 
 def test_a_stem_is_learned_but_not_the_other_words_of_an_often_copied_text(spark):
-    clean = [(at, prose(30, at)) for at in range(200)]
+    clean = [(at, prose(30, at) + " zephyr" * (at < 25)) for at in range(200)]
     toxic = [(200 + at, f"{prose(30, 200 + at)} grumph{prose(1, at)} grumph{prose(1, -at)}") for at in range(8)]
-    copies = [(300 + at, "quaint zephyr grumphy") for at in range(20)]
+    copies = [(300 + at, "quaint zephyr grumphy") for at in range(26)]
     labels = frame_of(spark, [(doc_id, int(doc_id >= 200)) for doc_id, _ in clean + toxic + copies], LABELS)
     model = ToxicityModel.fit(documents(spark, clean + toxic + copies), labels)
     assert model.score("a grumphkin") >= THRESHOLD and model.score("a quaint zephyr") == 0
