@@ -14,37 +14,59 @@ from keystride.llm.staging import releasing_shuffles, stage
 from keystride.llm.warc import header_field, revisit_head
 from keystride.session import shuffle_partitions
 from keystride.sources.scratch import make_folder, matching_paths
+from keystride.sources.stored import StoredTable
 
 
 class ContentArchive:
     """The archive in a folder. Spark keeps buckets in its catalog, so the payloads get an external table there."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.heads = spark.read.parquet(f"{folder}/heads")
         (location,) = matching_paths(spark, f"{folder}/payloads-*")
-        self.payloads = spark.table(_payload_table(spark, location))
+        self._spark, self._table = spark, _payload_table(spark, location)
+        self._heads = StoredTable(spark, f"{folder}/heads", "head binary, address binary, payload_bytes int")
 
     @classmethod
     def create(cls, records: DataFrame, folder: str) -> "ContentArchive":
-        """Store all rows of ``head`` and ``payload`` (null: empty), repeated ones too, in a new folder.
-
-        Each task drops its repeated payloads before the shuffle. Payloads of one address must agree in
-        length and in a second hash, or the write fails. The heads are written last, so that none
-        refers to a payload that is not there.
-        """
-        spark, payload = records.sparkSession, F.coalesce("payload", F.lit(b""))
-        rows = records.select("head", payload.alias("payload"), _address(payload).alias("address"))
-        witness = F.xxhash64(F.length("payload"), "payload")
-        is_one_payload = F.min(witness) == F.max(witness)
-        one = F.when(is_one_payload, F.first("payload")).otherwise(_failure("different payloads have the address "))
-
+        """Start an archive in a new folder, with one bucket per shuffle partition, and add its first records."""
+        spark = records.sparkSession
         make_folder(spark, folder)
         make_folder(spark, f"{folder}/payloads-{shuffle_partitions(spark)}")
-        (location,) = matching_paths(spark, f"{folder}/payloads-*")
-        with releasing_shuffles(spark):
-            rows.groupBy("address").agg(one).write.insertInto(_payload_table(spark, location))
-        stage(rows.select("head", "address", F.length("payload").alias("payload_bytes")), f"{folder}/heads")
-        return cls(spark, folder)
+        archive = cls(spark, folder)
+        archive.add(records)
+        return archive
+
+    @property
+    def heads(self) -> DataFrame:
+        """``head``, ``address`` and ``payload_bytes`` of every record."""
+        return self._heads.read()
+
+    @property
+    def payloads(self) -> DataFrame:
+        """``address``, ``witness`` (a second hash) and ``payload`` of every distinct payload."""
+        self._spark.catalog.refreshTable(self._table)
+        return self._spark.table(self._table)
+
+    def add(self, records: DataFrame) -> None:
+        """Store all rows of ``head`` and ``payload`` (null: empty), repeated ones too. Expects to be the only writer.
+
+        Each task drops its repeated payloads before the shuffle, and those already stored are not written
+        again. Payloads of one address must agree in a second hash, or the write fails. The heads are
+        added last and all at once, so a failed call adds no record and can be repeated.
+        """
+        head, payload = (F.coalesce(name, F.lit(b"")) for name in ("head", "payload"))
+        rows = records.select(head.alias("head"), payload.alias("payload"), _address(payload).alias("address"))
+        witness = F.xxhash64(F.length("payload"), "payload")
+        distinct = rows.groupBy("address").agg(
+            F.min(witness).alias("witness"), F.max(witness).alias("other"), F.first("payload").alias("payload")
+        )
+        stored = self.payloads.select("address", F.col("witness").alias("stored"))
+        is_one_payload = F.least("witness", "stored") == F.greatest("other", "stored")
+        collision = _failure("different payloads have the address ")
+        is_new = F.when(is_one_payload, F.col("stored").isNull()).otherwise(collision)
+        new = distinct.join(stored, "address", "left").where(is_new)
+        with releasing_shuffles(self._spark):
+            new.select("address", "witness", "payload").write.insertInto(self._table)
+        self._heads.append(rows.withColumn("payload_bytes", F.length("payload")))
 
     def records(self) -> DataFrame:
         """The original records, byte for byte. A payload that is lost or does not match its address fails the read."""
@@ -70,11 +92,11 @@ class ContentArchive:
 
     def _with_payloads(self, heads: DataFrame) -> DataFrame:
         """Join heads to the payloads' buckets, but those of a much used payload to copies of it in many tasks."""
-        heads = heads.select("head", "address")
+        heads, payloads = heads.select("head", "address"), self.payloads
         hot = HotKeys.count(heads, "address")
-        joined = heads.where(~hot.is_hot).join(self.payloads, "address", "left")
+        joined = heads.where(~hot.is_hot).join(payloads, "address", "left")
         if hot.salts:
-            joined = joined.unionByName(hot.join(heads.where(hot.is_hot), self.payloads.where(hot.is_hot), "left"))
+            joined = joined.unionByName(hot.join(heads.where(hot.is_hot), payloads.where(hot.is_hot), "left"))
         is_intact = _address(F.col("payload")) == F.col("address")
         payload = F.when(is_intact, F.col("payload")).otherwise(_failure("the archive has no intact payload for "))
         return joined.select("head", payload.alias("payload"))
@@ -93,7 +115,7 @@ def _payload_table(spark: SparkSession, location: str) -> str:
     name = f"payloads_{hashlib.sha256(location.encode()).hexdigest()[:24]}"
     bucket_count = int(location.rpartition("-")[2])
     spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {name} (address binary, payload binary)
+        f"""CREATE TABLE IF NOT EXISTS {name} (address binary, witness long, payload binary)
         USING parquet OPTIONS (compression 'zstd')
         CLUSTERED BY (address) INTO {bucket_count} BUCKETS LOCATION {{location}}""",
         location=location,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keystride.llm import content_archive, queries, queries_sql, warc
 from keystride.llm.content_archive import ContentArchive
+from keystride.llm.files import published_file
 from tests.support import assert_matches_sql, assert_rows, frame_of, plan_of, rows_of
 
 NOON = datetime(2025, 3, 1, 12, tzinfo=UTC)
@@ -77,6 +78,26 @@ def test_a_foreign_file_is_reconstructed_byte_for_byte(spark, tmp_path):
     assert archive.payloads.count() == 1
 
 
+def test_a_later_crawl_adds_only_its_new_payloads(spark, tmp_path):
+    first = responses(spark, [(1, None, "a"), (2, None, "b")])
+    later = responses(spark, [(3, None, "b"), (4, None, "c")])
+    archive = ContentArchive.create(first, str(tmp_path / "archive"))
+    ContentArchive(spark, str(tmp_path / "archive")).add(later)
+    assert archive.payloads.count() == 3
+    assert_rows(archive.records(), rows_of(first.union(later)))
+
+
+def test_a_lost_task_leaves_no_file_that_a_reader_would_see(spark, tmp_path):
+    with pytest.raises(OSError, match="lost"), published_file(tmp_path.as_uri(), "part.warc") as stream:
+        stream.write(FOREIGN_FILE[:30])
+        raise OSError("lost")
+    assert warc.read_warc(spark, str(tmp_path)).isEmpty()
+    for _ in range(2):
+        with published_file(tmp_path.as_uri(), "part.warc") as stream:
+            stream.write(FOREIGN_FILE)
+    assert warc.read_warc(spark, str(tmp_path)).count() == 2
+
+
 def test_a_much_used_payload_is_spread_and_the_others_are_not_shuffled(spark, tmp_path, without_broadcasts):
     records = responses(spark, [(at, None, "shared" if at % 2 else str(at)) for at in range(200)])
     restored = ContentArchive.create(records, str(tmp_path / "archive")).records()
@@ -97,6 +118,9 @@ def test_digests_are_verified_on_the_way_in_and_out(spark, tmp_path, monkeypatch
         with pytest.raises(PySparkException, match="different payloads"):
             ContentArchive.create(responses(spark, [(1, None, "ab"), (2, None, "ac")]), str(tmp_path / "colliding"))
         mislabelled = ContentArchive.create(responses(spark, [(1, None, "ab")]), str(tmp_path / "mislabelled"))
+        with pytest.raises(PySparkException, match="different payloads"):
+            mislabelled.add(responses(spark, [(2, None, "ac")]))
+    assert mislabelled.heads.count() == 1
     with pytest.raises(PySparkException, match="no intact payload"):
         mislabelled.records().collect()
 
