@@ -28,10 +28,10 @@ _TOLERANCE = 0.001
 _BINS_PER_PASS = 1 << 16
 
 
-def default_dimensions() -> list[Column]:
-    """Language, order of length and bytes per character: metadata that equal texts have in common."""
-    size = F.octet_length(text_or_empty())
-    return [F.col("lang"), F.log1p(size), F.try_divide(size, F.length("text"))]
+def default_dimensions(docs: DataFrame) -> list[Column]:
+    """Language if it is known, order of length and bytes per character: what equal texts have in common."""
+    size, language = F.octet_length(text_or_empty()), [F.col("lang")] if "lang" in docs.columns else []
+    return [*language, F.log1p(size), F.try_divide(size, F.length("text"))]
 
 
 def assign_shards(
@@ -44,9 +44,10 @@ def assign_shards(
     """The ``keep`` columns of every row, with its ``size``, ``shard`` and ``slot``, which replace any so named.
 
     The size is the UTF-8 bytes of the text (null: none) plus ``ROW_OVERHEAD_BYTES``. Slots count from 0
-    in each shard, in the order of ``doc_id`` with null first. Shards differ from their mean by about one
-    document, or two thousandths; with too few documents some are empty. Equal texts of equal metadata
-    share a shard unless a cut has to fall among them. Rows that are equal in the id too always do.
+    in each shard, in the order of ``doc_id`` with null first. A shard differs from the mean by at most
+    the largest document or two thousandths; with too few documents some are empty. Equal texts of equal
+    metadata share a shard unless a cut has to fall among them. If their ids are equal too, they are
+    placed as one document.
 
     Args:
         shard_count: the number of shards. Give either this or ``target_bytes``.
@@ -56,15 +57,16 @@ def assign_shards(
     """
     if (shard_count is None) == (target_bytes is None) or (shard_count or target_bytes or 0) < 1:
         raise ValueError("give either a positive shard_count or positive target_bytes")
+    dimensions = dimensions or default_dimensions(docs)
     size = (F.octet_length(text_or_empty()) + ROW_OVERHEAD_BYTES).cast("long")
     point = [
         F.col("doc_id"),
         size.alias("size"),
-        F.array(*[_as_number(docs, value) for value in dimensions or default_dimensions()]).alias("values"),
+        F.array(*[_as_number(docs, value) for value in dimensions]).alias("values"),
         (_hash_bits("text", _TEXT_BITS) * (1 << _ID_BITS) + _hash_bits("doc_id", _ID_BITS)).alias("tie"),
     ]
     points = stage(docs.select(*point))
-    tree = KdTree(points, len(dimensions or default_dimensions()))
+    tree = KdTree(points, len(dimensions))
     tree.grow(shard_count or max(-(-tree.total_bytes // target_bytes), 1))
 
     scan = OrderedScan(tree.with_shard(points), ["doc_id", "tie"], ["shard"], MIN_BUCKET_DOCUMENTS)
@@ -127,9 +129,9 @@ class KdTree:
 
     def grow(self, shard_count: int) -> None:
         """Cut all nodes of a level at once, level by level, until each leaf holds one shard's bytes."""
-        self.shards = {1: range(shard_count)}
+        self.shards, shard_bytes = {1: range(shard_count)}, self.total_bytes / shard_count
         while len(self.shards) < shard_count:
-            self._find_cuts(self._choose_dimensions(), _TOLERANCE * self.total_bytes / shard_count)
+            self._find_cuts(self._choose_dimensions(shard_bytes), _TOLERANCE * shard_bytes)
             halves = {2 * node + side: half for node, own in self.shards.items() for side, half in _halves(own)}
             self.shards, self.depth = {node: own for node, own in halves.items() if own}, self.depth + 1
 
@@ -151,17 +153,19 @@ class KdTree:
     def _key_at(self, node: Column) -> Column:
         return F.get("keys", _at_node(self.dimension, node).cast("int"))
 
-    def _choose_dimensions(self) -> dict[int, _MedianSearch]:
+    def _choose_dimensions(self, shard_bytes: float) -> dict[int, _MedianSearch]:
+        """Cuts aim at the borders that exactly equal shards would have, so that their errors do not add up."""
         keys = [F.col("keys")[at] for at in range(self.dimension_count)]
         boxes = self._descend(self.points).groupBy("node")
         boxes = boxes.agg(F.sum("size"), F.array(*map(F.min, keys)), F.array(*map(F.max, keys)))
-        searches = {}
-        for node, size, lows, highs in boxes.collect():
+        searches, bytes_before = {}, 0
+        for node, size, lows, highs in sorted(boxes.collect()):
             if len(own := self.shards[node]) > 1:
                 widths = [high - low for low, high in zip(lows, highs)]
                 widest = self.dimension[node] = widths.index(max(widths))
                 (_, left), _ = _halves(own)
-                searches[node] = _MedianSearch(lows[widest], highs[widest], size * len(left) / len(own))
+                searches[node] = _MedianSearch(lows[widest], highs[widest], left.stop * shard_bytes - bytes_before)
+            bytes_before += size
         return searches
 
     def _find_cuts(self, searches: dict[int, _MedianSearch], tolerance: float) -> None:
