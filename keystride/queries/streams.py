@@ -14,6 +14,7 @@ from keystride.crawl.clock import ManualClock
 from keystride.operators.running import AssocMax, Counter, RowNumber, Running
 from keystride.queries.running import CALL_ORDER, SESSION
 from keystride.queries.shared import AS_OF, KEY, with_product
+from keystride.session import shuffle_partitions
 from keystride.sources.scratch import new_folder
 from keystride.sources.stored import StoredTable
 from keystride.sources.tables import SCHEMAS, read_table, table_path
@@ -24,7 +25,9 @@ from keystride.streaming.monitor import monitor_progress
 from keystride.streaming.runner import StreamRun
 from keystride.streaming.running import RunningStream
 
+# A table is replayed in at least this many batches, and in more if they would be larger than the rows below.
 BATCHES = 3
+_BATCH_ROWS_PER_PARTITION = 4_000_000
 LATENESS = timedelta(hours=1)
 POSITION_PERIOD = timedelta(hours=1)
 
@@ -112,7 +115,8 @@ def _as_it_arrived(
 ) -> Iterator[DataFrame]:
     """The stream of a table each time more of it has arrived, in order of ``arrived_ts``."""
     rows = read_table(spark, data_dir, table).select(*names, "arrived_ts")
-    return Feed(spark, f"{folder}/feed", rows.schema).replay(rows, "arrived_ts", BATCHES)
+    batches = max(BATCHES, rows.count() // (_BATCH_ROWS_PER_PARTITION * shuffle_partitions(spark)))
+    return Feed(spark, f"{folder}/feed", rows.schema).replay(rows, "arrived_ts", batches)
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str, feed: Feed | None) -> DataFrame:

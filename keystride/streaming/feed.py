@@ -12,8 +12,8 @@ from keystride.functions.names import column
 from keystride.functions.tuples import in_key_range
 from keystride.session import shuffle_partitions
 
-# The batches of a replay are equal to within one part in this many of the table.
-_CUT_ACCURACY = 100
+# The batches of a replay are equal to within one part in this many.
+_CUT_ACCURACY = 30
 _BATCH_BYTES_PER_PARTITION = 128 << 20
 
 
@@ -38,8 +38,11 @@ class Feed:
 
     def read(self) -> DataFrame:
         """The files as a streaming DataFrame."""
-        size = self.bytes_per_batch or full_batch_bytes(self.spark)
-        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {"maxBytesPerTrigger": size}
+        if self.files_per_batch:
+            return self._read(maxFilesPerTrigger=self.files_per_batch)
+        return self._read(maxBytesPerTrigger=self.bytes_per_batch or full_batch_bytes(self.spark))
+
+    def _read(self, **limit: int) -> DataFrame:
         parent, _, name = self.folder.rstrip("/").rpartition("/")
         # Spark streams a single file only if a pattern names it.
         return self.spark.readStream.schema(self.schema).options(**limit).parquet(f"{parent or '.'}/{{{name}}}")
@@ -52,12 +55,12 @@ class Feed:
         """Deliver a table in about equal parts, in order of ``arrival``, and yield the stream after each.
 
         A consumer that catches up at every yield sees the parts in order on any file system, whatever
-        times it gives its files. The table is not shuffled.
+        times it gives its files. The table is not shuffled, so a part has no order within it and is one batch.
         """
-        shares = [part / batches for part in range(1, batches + 1)]
-        (quantiles,) = table.agg(F.percentile_approx(column(arrival), shares, _CUT_ACCURACY)).toArrow()[0].to_pylist()
+        shares, accuracy = [part / batches for part in range(1, batches + 1)], _CUT_ACCURACY * batches
+        (quantiles,) = table.agg(F.percentile_approx(column(arrival), shares, accuracy)).toArrow()[0].to_pylist()
         cuts = [(value,) for value in sorted(set((quantiles or [])[:-1]))]
         for after, up_to in pairwise([None, *cuts, None]):
             is_due = in_key_range([arrival], after, up_to)
             self.deliver(table.where(is_due if after else is_due | column(arrival).isNull()))
-            yield self.read()
+            yield self._read()

@@ -73,7 +73,7 @@ class Batches(dict):
 
 def test_a_replayed_table_arrives_whole_and_in_order(spark, store, run):
     table, batches = spark.range(400).union(frame_of(spark, [(None,)], "id long")), Batches()
-    for stream in Feed(spark, f"{store.root}/feed", "id long").replay(table, "id", batches=4):
+    for stream in Feed(spark, f"{store.root}/feed", "id long", bytes_per_batch=1).replay(table, "id", batches=4):
         run.drain(stream, batches.note)
     assert len(batches) == 4 and batches.joined() == list(range(-1, 400))
 
