@@ -15,6 +15,7 @@ from keystride.crawl.pace import Pace
 from keystride.crawl.plan import RESERVED_NAMES
 from keystride.crawl.positions import Horizons, Position, plan_from, read_positions
 from keystride.crawl.store import CrawlStore
+from keystride.crawl.watch import LogWatch
 from keystride.crawl.waves import Handler, RunReport, WaveRunner
 from keystride.functions import tuple_text
 from keystride.functions.names import check_alias
@@ -123,7 +124,7 @@ class Run:
         self._started = self._runner.clock.now()
         self._take_source()
         self._ordinals = check_ordinals(self._source, json.loads(jobs[0].ordinal_columns))
-        self._positions = self._read_positions()
+        self._take_positions()
 
     def finish(self) -> RunReport:
         """Work until no key is pending or the deadline has come."""
@@ -160,17 +161,18 @@ class Run:
                 self._started = self._runner.clock.now()
             if self._is_outdated():
                 self._take_source()
-            self._positions = self._read_positions()
+            self._take_positions()
 
     def _work(self, positions: Sequence[Position], pace: Pace) -> RunReport:
         """Make and run one plan. The source, which may be a costly view or a busy database, is read once for it."""
         with temporary_folder(self._source.sparkSession, "plan") as folder:
             plan, null_key_rows = plan_from(self._source, self._ordinals, positions, self._deadline, folder)
-            done = self._runner.run(plan, self._handler, self._started, self._is_outdated, pace)
+            done = self._runner.run(plan, self._handler, self._started, self._is_outdated, pace, self._watch)
         return replace(done, null_key_rows=null_key_rows)
 
-    def _read_positions(self) -> list[Position]:
-        return read_positions(self._runner, self._jobs, key_type(self._source, self._ordinals))
+    def _take_positions(self) -> None:
+        self._watch = LogWatch(self._runner.log)
+        self._positions = read_positions(self._runner, self._jobs, key_type(self._source, self._ordinals), self._watch)
 
     def _take_source(self) -> None:
         self._source = self._read_source()

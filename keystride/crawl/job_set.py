@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from keystride.crawl.crawler import check_ordinals
 from keystride.crawl.plan import Plan, keys_in_ranges
 from keystride.crawl.store import latest_iterations
+from keystride.crawl.watch import LogWatch
 from keystride.crawl.waves import Handler, RunReport, WaveRunner
 from keystride.functions import tuple_text
 from keystride.functions.names import columns
@@ -147,7 +148,7 @@ class JobSet:
         """Run every runnable job from its resume point to its end, all in one plan.
 
         ``deadline`` holds for all jobs, or is a frame of ``job_id`` and ``deadline_ts`` with one row for
-        each job that is to run. Positions are not updated: make a new set for the next run.
+        each job that is to run. Positions are not updated: the next run needs a new set, or raises ``StaleRun``.
         """
         started = runner.clock.now()
         if isinstance(deadline, DataFrame):
@@ -158,11 +159,12 @@ class JobSet:
             jobs = jobs.withColumn("throttle_secs", F.lit(0.0))
         if jobs.isEmpty():
             return RunReport(finished=True)
+        watch, next_iteration = LogWatch(runner.log), F.coalesce("last_iteration_num", F.lit(0)) + 1
+        watch.refuse_if_logged(jobs.select("job_id", next_iteration.alias("iteration_num")))
 
         logs_boundary = F.col("last_iteration_num").isNull() & F.col("start").isNotNull()
-        runner.log_boundaries(
-            jobs.where(logs_boundary).select("job_id", F.col("boundary_start_tuple").alias("chunk_last_tuple"))
-        )
+        starts = jobs.where(logs_boundary).select("job_id", F.col("boundary_start_tuple").alias("chunk_last_tuple"))
+        runner.log_boundaries(starts, watch)
         jobs = jobs.withColumn("last_iteration_num", F.when(logs_boundary, 1).otherwise(F.col("last_iteration_num")))
         with temporary_folder(self.source.sparkSession, "plan") as folder:
             keys, jobs = self._placed(jobs, f"{folder}/keys")
@@ -179,7 +181,7 @@ class JobSet:
                 job_count=job_count,
                 has_deadline=deadlines > 0,
             )
-            return runner.run(plan, handler, started)
+            return runner.run(plan, handler, started, watch=watch)
 
     def _placed(self, jobs: DataFrame, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
         """The ranked keys, and the jobs that have pending keys with their ``first_rank`` and ``key_count``."""

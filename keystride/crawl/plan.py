@@ -180,6 +180,11 @@ class Wave:
         """A range filter on the ordinals that all the keys pass, for pruning reads of other tables."""
         return self._plan.key_ranges(self._spans)
 
+    @cached_property
+    def job_scope(self) -> Column:
+        """A filter on ``job_id`` that all the wave's jobs pass."""
+        return F.col("job_id").isin([row.job_id for row in self._found]) if self._are_few else F.lit(True)
+
     def rows(self, *names: str) -> DataFrame:
         """These source columns for every row with one of the keys, beside the columns of ``keys``.
 

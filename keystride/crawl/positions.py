@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from keystride.crawl.plan import STRETCH_SCHEMA, Plan
 from keystride.crawl.store import latest_iterations
+from keystride.crawl.watch import LogWatch
 from keystride.crawl.waves import WaveRunner
 from keystride.functions import tuple_text
 from keystride.functions.names import column, columns
@@ -52,7 +53,7 @@ class Position:
         return self.is_ahead(ordinals) & in_key_range(ordinals, end=self.horizon or self.end)
 
 
-def read_positions(runner: WaveRunner, jobs: Sequence[Row], key: StructType) -> list[Position]:
+def read_positions(runner: WaveRunner, jobs: Sequence[Row], key: StructType, watch: LogWatch) -> list[Position]:
     """Read the jobs' resume points, and log the start boundary of those that run for the first time."""
     latest = {}
     if runner.log.exists():
@@ -71,7 +72,7 @@ def read_positions(runner: WaveRunner, jobs: Sequence[Row], key: StructType) ->
         positions.append(Position(job, number, [limit for limit in (start, last) if limit], end))
     if first_rows:
         starts = literal_rows(runner.log.spark, first_rows, "job_id long, chunk_last_tuple string")
-        runner.log_boundaries(starts.coalesce(1))
+        runner.log_boundaries(starts.coalesce(1), watch)
     return positions
 
 

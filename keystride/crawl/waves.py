@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from keystride.crawl.clock import Clock
 from keystride.crawl.pace import Pace
 from keystride.crawl.plan import Plan, Wave
+from keystride.crawl.watch import LogWatch
 from keystride.functions.numbers import div, exact_product
 from keystride.functions.times import micros
 from keystride.session import shuffle_partitions
@@ -30,10 +31,6 @@ _WAVE_KEYS_PER_PARTITION = 2**21
 Handler = Callable[[Wave], None]
 
 
-class StaleRun(RuntimeError):
-    """Another run has logged the iteration that this one was about to log."""
-
-
 @dataclass(frozen=True)
 class RunReport:
     """What a run did.
@@ -70,11 +67,12 @@ class WaveRunner:
         """The pace for a run that has measured nothing yet."""
         return Pace(_WAVE_KEYS_PER_PARTITION * shuffle_partitions(self.log.spark), self.wave_keys)
 
-    def log_boundaries(self, starts: DataFrame) -> None:
+    def log_boundaries(self, starts: DataFrame, watch: LogWatch) -> None:
         """Record start boundaries, given as ``job_id`` and ``chunk_last_tuple``, as iteration 1."""
         rows, now = starts.withColumns({"iteration_num": F.lit(1), "key_count": F.lit(0)}), F.lit(self.clock.now())
-        _LogWatch(self.log).refuse_if_logged(rows)
+        watch.refuse_if_overtaken(rows)
         self._log(rows, now, now, now)
+        watch.note_own_change()
 
     def run(
         self,
@@ -83,6 +81,7 @@ class WaveRunner:
         started: datetime | None = None,
         is_outdated: Callable[[], bool] = lambda: False,
         pace: Pace | None = None,
+        watch: LogWatch | None = None,
     ) -> RunReport:
         """Work through the plan until it is done, every job is past its deadline or ``is_outdated()``.
 
@@ -90,7 +89,7 @@ class WaveRunner:
         in time gets something done however long its plan took. Raises ``StaleRun``, before the handler is
         called or else before the wave is logged, if the log already has one of the wave's iterations.
         """
-        started, pace, watch = started or self.clock.now(), pace or self.new_pace(), _LogWatch(self.log)
+        started, pace, watch = started or self.clock.now(), pace or self.new_pace(), watch or LogWatch(self.log)
         taken, key_count, chunk_count, job_count, out_of_time = Counter(), 0, 0, plan.job_count, False
         while key_count < plan.key_count:
             wave_keys = pace.wave_keys(job_count, plan.has_deadline)
@@ -113,13 +112,13 @@ class WaveRunner:
             started = self.clock.now()
         return RunReport(key_count, chunk_count, finished=key_count == plan.key_count, out_of_time=out_of_time)
 
-    def _handle(self, wave: Wave, handler: Handler, started: datetime, watch: "_LogWatch") -> None:
+    def _handle(self, wave: Wave, handler: Handler, started: datetime, watch: LogWatch) -> None:
         """Handle and log a wave. Its chunks share its time as consecutive slices, in proportion to their keys."""
         first_iterations = wave.first_iterations()
-        watch.refuse_if_logged(first_iterations)
+        watch.refuse_if_overtaken(first_iterations, wave.job_scope)
         fetch_micros = micros(self.clock.now() - started)
         handler(wave)
-        watch.refuse_if_logged(first_iterations)
+        watch.refuse_if_overtaken(first_iterations, wave.job_scope)
         chunks = wave.log_rows().hint("rebalance")
         wave_micros = micros(self.clock.now() - started)
 
@@ -134,25 +133,3 @@ class WaveRunner:
     def _log(self, chunks: DataFrame, started: Column, fetched: Column, logged: Column) -> None:
         stamps = {"process_id": F.lit(self.worker), "started_ts": started, "fetched_ts": fetched, "logged_ts": logged}
         self.log.append(chunks.withColumns(stamps))
-
-
-class _LogWatch:
-    """Notices when another run gets ahead. The log is read only if someone else has changed it since the last look.
-
-    This is no lock: two runs that look at the same moment can both go on to log.
-    """
-
-    def __init__(self, log: StoredTable):
-        self._log, self._checked, self._own_changes = log, set(), 0
-
-    def note_own_change(self) -> None:
-        self._own_changes += 1
-
-    def refuse_if_logged(self, iterations: DataFrame) -> None:
-        """Raise if a ``job_id`` has a log row at or beyond its given ``iteration_num``."""
-        changes = self._log.changes()
-        if len(changes - self._checked) > self._own_changes:
-            highest = self._log.read().groupBy("job_id").agg(F.max("iteration_num").alias("highest"))
-            if stale := iterations.join(highest, "job_id").where(F.col("highest") >= F.col("iteration_num")).first():
-                raise StaleRun(f"job {stale.job_id} already has iteration {stale.iteration_num}; another run is ahead")
-        self._checked, self._own_changes = changes, 0

@@ -19,7 +19,8 @@ from keystride.crawl.jobs import Job, move_boundaries, register, register_thread
 from keystride.crawl.plan import Wave
 from keystride.crawl.repairs import Repair
 from keystride.crawl.store import CrawlStore
-from keystride.crawl.waves import Handler, StaleRun, WaveRunner
+from keystride.crawl.watch import StaleRun
+from keystride.crawl.waves import Handler, WaveRunner
 from keystride.functions import tuple_text
 from keystride.functions.numbers import exact_sum
 from keystride.functions.times import utc_date

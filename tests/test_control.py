@@ -16,7 +16,8 @@ from keystride.crawl.job_set import JobSet
 from keystride.crawl.jobs import MAX_THREADS, Job, register, register_threads
 from keystride.crawl.split_requests import register_splits
 from keystride.crawl.tasks import known_workloads, run_due_tasks
-from keystride.crawl.waves import RunReport, StaleRun, WaveRunner
+from keystride.crawl.watch import StaleRun
+from keystride.crawl.waves import RunReport, WaveRunner
 from keystride.monitor.log_audits import load_log
 from keystride.queries.shared import copied_store
 from keystride.sources.tables import read_table

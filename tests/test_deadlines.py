@@ -11,7 +11,8 @@ from keystride.crawl import positions
 from keystride.crawl.clock import ManualClock
 from keystride.crawl.crawler import Crawler
 from keystride.crawl.jobs import Job, register, register_threads
-from keystride.crawl.waves import RunReport, StaleRun
+from keystride.crawl.watch import StaleRun
+from keystride.crawl.waves import RunReport
 from keystride.monitor.activity import log_runs, peak_concurrency
 from keystride.monitor.progress import progress_report
 from tests.support import assert_rows, readable_between
