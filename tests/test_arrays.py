@@ -193,10 +193,14 @@ def test_packing_and_normalising_are_inverse_beyond_one_piece(spark):
     assert_rows(back.agg(F.count("*"), F.count_if(misplaced)), [(70_000, 0)])
 
 
-def test_normalising_needs_neither_a_shuffle_nor_python(spark, sample_dir):
-    inputs = read_table(spark, sample_dir, "array_inputs")
+def test_normalising_needs_no_shuffle_and_gives_python_only_what_spark_refuses(spark, monkeypatch):
+    monkeypatch.setattr(json_reader, "array_elements", lambda text: ["|python"])
+    texts = {"short": '["spark"]', "long": json.dumps(["spark"] * 5000), "deep": DEEP, "broken": "[1,"}
+    rows = frame_of(spark, texts.items(), "name string, doc string")
     for operator in (arrays.normalize, arrays.normalize_unsigned, arrays.flatten_nested, arrays.to_tuple_text):
-        assert not re.search("Exchange|Python", plan_of(operator(inputs, "value_array")))
+        assert not re.search("Exchange|BatchEvalPython", plan_of(operator(rows, "doc")))
+    readers = arrays.normalize(rows, "doc").select("name", "text_value").distinct()
+    assert_rows(readers, [("short", "spark"), ("long", "spark"), ("deep", "python")])
 
 
 def test_the_jobs_with_open_spelling(spark, data_dir):
