@@ -17,11 +17,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keystride.llm.documents import map_batches, over_texts, sliced
+from keystride.llm.documents import map_batches, sliced, text_or_empty
 from keystride.llm.files import open_file, published_file
 from keystride.llm.huffman import HuffmanCode
 from keystride.llm.staging import stage
@@ -34,6 +35,7 @@ _CODEBOOK, _CODEBOOK_MAGIC, _SEGMENT_MAGIC = "codebook.bin", b"KSHC", b"KSHS"
 # Magic, CRC-32 of all that follows the header, documents, leading documents without id, ids per block.
 _HEADER = struct.Struct("<4sIIII")
 _SEGMENTS = "file string, part int, offset long, size long, n_tokens long"
+_TOKENIZED_AT_ONCE = 32 << 20
 
 
 def write_token_files(
@@ -64,14 +66,15 @@ def write_token_files(
         raise ValueError(f"the end id {end_id} is not in the vocabulary")
     uri = make_folder(spark, folder)
 
-    def packed_ids(text: bytes) -> bytes:
-        ids = tokenizer.encoder.encode(text)
-        ids.append(end_id)
-        return ids.tobytes()
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        end = np.array(end_id, id_type).tobytes()
+        for piece in chain.from_iterable(sliced(batch, "text", _TOKENIZED_AT_ONCE) for batch in batches):
+            ids = tokenizer.encoder.encode_all(piece["text"].cast(pa.binary()))
+            yield pa.record_batch({"doc_id": piece["doc_id"], "ids": pc.binary_join_element_wise(ids, end, b"")})
 
     with temporary_folder(spark, "tokens") as work:
-        ids = over_texts(spark, packed_ids, "binary").alias("ids")
-        tokens = stage(docs.select(F.col("doc_id").cast("long"), ids), f"{work}/ids")
+        texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
+        tokens = stage(map_batches(texts, tokenize, "doc_id long, ids binary"), f"{work}/ids")
         code = HuffmanCode.from_counts(_count_ids(tokens, id_type, id_count), max_code_bits)
         with published_file(uri, _CODEBOOK) as stream:
             stream.write(_CODEBOOK_MAGIC + code.lengths.tobytes())

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from importlib.metadata import version
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
@@ -28,10 +30,10 @@ _WORD_SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# All that those steps do to such a word is to lower its letters and set the mark apart.
-_PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,]?)")
-_MAX_REMEMBERED_WORDS = 650_000
-_MAX_REMEMBERED_LENGTH = 48
+# Latin letters that those steps spell one by one, and that never combine with each other.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ž"
+_PLAIN_WORD = rf"^(?P<letters>[{_LETTERS}]+)(?P<mark>[.,]?)$"
+_MAX_REMEMBERED_BYTES = 32 << 20
 
 
 class JsonEncoder:
@@ -46,7 +48,7 @@ class JsonEncoder:
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self.id_count = max(self._tokenizer.get_vocab().values()) + 1
         self.id_type = _id_type(self.id_count)
-        self._words = _WordIds(self._tokenizer, self.id_type) if self._works_by_word(json.loads(content)) else None
+        self._words = _WordEncoder(self, self._tokenizer) if self._works_by_word(json.loads(content)) else None
 
     def _works_by_word(self, steps: dict) -> bool:
         return (
@@ -58,10 +60,17 @@ class JsonEncoder:
 
     def encode(self, text: bytes) -> array:
         """The ids of a text."""
-        if self._words is not None:
-            return array(self.id_type, b"".join(map(self._words.__getitem__, text.split())))
         return array(self.id_type, self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
+    def encode_all(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        """The packed ids of each text. Where the vocabulary allows it, each distinct word is encoded once."""
+        if self._words is None:
+            return _encode_each(self, texts)
+        words = pc.ascii_split_whitespace(texts.view(pa.string()))
+        distinct = words.values.dictionary_encode()
+        packed = self._words.encode(distinct.dictionary).take(distinct.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, packed), b"")
+
     def normal_form(self, text: bytes) -> bytes:
         """Bytes that are equal only for texts that have the same ids."""
         normalizer, written = self._tokenizer.normalizer, text.decode(errors="replace")
@@ -85,6 +94,10 @@ class PieceEncoder:
         """The ids of a text."""
         return array(self.id_type, self._model.encode(text.decode(errors="replace")))
 
+    def encode_all(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        """The packed ids of each text."""
+        return _encode_each(self, texts)
+
     def normal_form(self, text: bytes) -> bytes:
         """Bytes that are equal only for texts that have the same ids."""
         return self._model.normalize(text.decode(errors="replace")).encode()
@@ -126,25 +139,43 @@ class SharedTokenizer:
         return _loaded[self.version]
 
 
-class _WordIds(dict):
-    """The packed ids of words. Most words come again and again, and the tokenizer sees each only once."""
-
-    def __init__(self, tokenizer: Tokenizer, id_type: str):
-        super().__init__()
-        self._tokenizer, self._model, self._id_type = tokenizer, tokenizer.model, id_type
-
-    def __missing__(self, word: bytes) -> bytes:
-        if plain := _PLAIN_WORD.fullmatch(word):
-            tokens = self._model.tokenize(plain[1].lower().decode())
-            packed = array(self._id_type, [token.id for token in tokens]).tobytes() + self[plain[2]]
-        else:
-            ids = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
-            packed = array(self._id_type, ids).tobytes()
-        if len(self) >= _MAX_REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _MAX_REMEMBERED_LENGTH:
-            self[word] = packed
-        return packed
+class _WordEncoder:
+    """Encodes single words, and remembers the runs of letters among them from batch to batch."""
+
+    def __init__(self, whole: JsonEncoder, tokenizer: Tokenizer):
+        self._whole, self._tokenize = whole, tokenizer.model.tokenize
+        letters = re.findall(f"[{_LETTERS}]", "".join(map(chr, range(ord(max(_LETTERS)) + 1))))
+        spelled = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(" ".join(letters)))
+        self._spelling = {ord(letter): spelling for letter, (spelling, _) in zip(letters, spelled, strict=True)}
+        self._forget()
+
+    def encode(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The packed ids of each word. All but plain ones, with at most a mark after them, take the long way."""
+        plain = pc.extract_regex(words, _PLAIN_WORD)
+        letters, marks = plain.flatten()
+        rest = pc.coalesce(marks, words).view(pa.binary()).dictionary_encode()
+        runs = pc.ascii_lower(letters.fill_null("")).dictionary_encode()
+        first = self._encode_runs(runs.dictionary).take(runs.indices)
+        return pc.binary_join_element_wise(first, _encode_each(self._whole, rest.dictionary).take(rest.indices), b"")
+
+    def _encode_runs(self, runs: pa.StringArray) -> pa.BinaryArray:
+        if self._runs.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget()
+        places = pc.index_in(runs, self._runs).fill_null(-1).to_numpy().copy()
+        new, id_type = runs.filter(places < 0), self._whole.id_type
+        places[places < 0] = range(len(self._runs), len(self._runs) + len(new))
+        spelled = (run if run.isascii() else run.translate(self._spelling) for run in new.to_numpy(False))
+        ids = [array(id_type, [token.id for token in tokens]).tobytes() for tokens in map(self._tokenize, spelled)]
+        self._runs = pa.concat_arrays([self._runs, new])
+        self._ids = pa.concat_arrays([self._ids, pa.array(ids, pa.binary())])
+        return self._ids.take(places)
+
+    def _forget(self) -> None:
+        self._runs, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+
+def _encode_each(encoder: Encoder, texts: pa.BinaryArray) -> pa.BinaryArray:
+    return pa.array([encoder.encode(text.as_py()).tobytes() for text in texts], pa.binary())
 
 
 def _id_type(id_count: int) -> str:

@@ -3,8 +3,9 @@ import zlib
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
@@ -59,8 +60,10 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(spark):
 
     @settings(deadline=None, database=None, max_examples=500)
     @given(st.lists(st.sampled_from(tricky) | st.text(max_size=3)).map("".join))
+    @example(" ".join(f"a{chr(code)}b {chr(code)}," for code in range(0x250)))
     def check(text):
-        assert list(encoder.encode(text.encode())) == whole(text)
+        packed = encoder.encode_all(pa.array([b"before", text.encode(), b""]).slice(1))
+        assert [np.frombuffer(ids, np.uint16).tolist() for ids in packed.to_pylist()] == [whole(text), []]
 
     check()
 
