@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from keystride.functions.names import column
 from keystride.functions.tuples import in_key_range
 from keystride.session import shuffle_partitions
+from keystride.sources.scratch import matching_paths
 
 # The batches of a replay are equal to within one part in this many.
 _CUT_ACCURACY = 30
@@ -43,6 +44,8 @@ class Feed:
         return self._read(maxBytesPerTrigger=self.bytes_per_batch or full_batch_bytes(self.spark))
 
     def _read(self, **limit: int) -> DataFrame:
+        if not matching_paths(self.spark, self.folder):
+            raise LookupError(f"there is nothing to stream at {self.folder}")
         parent, _, name = self.folder.rstrip("/").rpartition("/")
         # Spark streams a single file only if a pattern names it.
         return self.spark.readStream.schema(self.schema).options(**limit).parquet(f"{parent or '.'}/{{{name}}}")

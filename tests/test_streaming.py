@@ -185,6 +185,8 @@ def test_a_batch_is_bounded_in_bytes(spark, store, run):
     feed.deliver(spark.range(0, 30, numPartitions=3))
     run.drain(feed.read(), batches.note)
     assert len(batches) == 3 and sorted(batches.joined()) == list(range(30))
+    with pytest.raises(LookupError, match="nothing to stream"):
+        replace(feed, folder=f"{store.root}/misspelt").read()
 
 
 def test_a_batch_reads_the_state_of_its_own_sessions_only(spark, store, run, monkeypatch):
