@@ -36,7 +36,7 @@ STRETCH_SCHEMA = """
 RESERVED_NAMES = ("job_id", "iteration_num")
 
 # A throttled job's waves are kept so small that it need not pause for longer than this.
-_LONGEST_PAUSE_SECS = 60
+LONGEST_PAUSE_SECS = 60
 # Source rows are stored in this many subfolders by rank, so that a wave opens few of them.
 _SHELVES = 256
 # Keys meet overlapping ranges in blocks of this many ranks.
@@ -79,7 +79,7 @@ class Plan:
         size, throttle = F.col("chunk_size"), F.when(F.col("throttle_secs") > 0, F.col("throttle_secs"))
 
         def chunks_of(keys: int) -> Column:
-            by_keys, by_pause = div(F.lit(keys), size), (_LONGEST_PAUSE_SECS / throttle).try_cast("long")
+            by_keys, by_pause = div(F.lit(keys), size), (LONGEST_PAUSE_SECS / throttle).try_cast("long")
             return F.greatest(F.least(by_keys, by_pause), F.lit(1))
 
         per_wave = chunks_of(wave_keys)

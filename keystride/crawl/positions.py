@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keystride.crawl.plan import STRETCH_SCHEMA, Plan
+from keystride.crawl.plan import LONGEST_PAUSE_SECS, STRETCH_SCHEMA, Plan
 from keystride.crawl.store import latest_iterations
 from keystride.crawl.watch import LogWatch
 from keystride.crawl.waves import WaveRunner
@@ -52,6 +52,12 @@ class Position:
         """Whether a row has a key that is to be planned."""
         return self.is_ahead(ordinals) & in_key_range(ordinals, end=self.horizon or self.end)
 
+    def keys_per_wave(self, wave_keys: int) -> int:
+        """About how many keys the job takes of a wave: at least a chunk, and no more than its throttle allows."""
+        if (self.job.throttle_secs or 0) > 0:
+            wave_keys = int(min(wave_keys, self.job.chunk_min * LONGEST_PAUSE_SECS / self.job.throttle_secs))
+        return max(wave_keys, self.job.chunk_min)
+
 
 def read_positions(runner: WaveRunner, jobs: Sequence[Row], key: StructType, watch: LogWatch) -> list[Position]:
     """Read the jobs' resume points, and log the start boundary of those that run for the first time."""
@@ -119,7 +125,7 @@ class Horizons:
 
     def advance(self, positions: Sequence[Position], waves: int, wave_keys: int) -> list[Position]:
         """The positions with their horizons moved on by about ``waves`` waves, or removed near the end."""
-        steps = [-(-waves * max(wave_keys, position.job.chunk_min) // _HORIZON_SAMPLE) for position in positions]
+        steps = [-(-waves * position.keys_per_wave(wave_keys) // _HORIZON_SAMPLE) for position in positions]
         ranks = [ahead[step - 1] if step <= len(ahead) else None for ahead, step in zip(self._ahead, steps)]
         self._ahead_before, self._ahead = self._ahead, [ahead[step:] for ahead, step in zip(self._ahead, steps)]
         texts = {}
