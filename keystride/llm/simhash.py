@@ -22,6 +22,7 @@ from keystride.llm.components import component_roots, spanning_links
 from keystride.llm.documents import document_key, keyed_rows, map_batches, over_texts
 from keystride.llm.joins import salted_join, sized_join
 from keystride.llm.staging import stage
+from keystride.session import shuffle_partitions
 
 SEED = 42
 _HASHED_AT_ONCE = 1 << 15
@@ -102,6 +103,8 @@ def near_links(prints: DataFrame, radius: int, shard_prints: int = 2048) -> Data
 
     crowded = forests.where(F.col("part").isNotNull())
     probes = crowded.select("shard", F.col("part").alias("probing_part"), F.col("forest").alias("probes"))
+    # A part is small but meets every other part of its shard, so parts are spread by number and not by size.
+    probes = probes.repartition(shuffle_partitions(prints.sparkSession), "shard", "probing_part")
     between = sized_join(probes, crowded, "shard").where(F.col("probing_part") < F.col("part"))
     searches = forests.select("forest", F.col("forest").alias("probes")).union(between.select("forest", "probes"))
     return map_batches(searches, partial(_search_forests, radius), "high long, low long")
