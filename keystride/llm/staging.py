@@ -13,12 +13,14 @@ _CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each write as it ends, not at some later garbage collection."""
-    before = spark.conf.get(_CLEAN_SHUFFLES)
+    was_on = spark.conf.get(_CLEAN_SHUFFLES).lower() == "true"
     spark.conf.set(_CLEAN_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_CLEAN_SHUFFLES, before)
+        # Only who turned it on turns it off, so writes that overlap in time cannot leave it on.
+        if not was_on:
+            spark.conf.set(_CLEAN_SHUFFLES, "false")
 
 
 def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
