@@ -9,14 +9,14 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from keystride.functions.numbers import LONG_MAX, div, long_array
-from keystride.llm.documents import MIN_BUCKET_DOCUMENTS, text_or_empty
+from keystride.llm.documents import text_or_empty
 from keystride.llm.staging import stage
-from keystride.plans.scan import OrderedScan
+from keystride.session import shuffle_partitions
 
 ROW_OVERHEAD_BYTES = 16
 
@@ -26,6 +26,8 @@ _COORDINATE_BITS, _TEXT_BITS, _ID_BITS = 20, 23, 20
 # A cut may miss its median by this share of a shard, which saves passes and spares small groups.
 _TOLERANCE = 0.001
 _BINS_PER_PASS = 1 << 16
+# Runs of slots are hashed to tasks, so several per task even out the collisions.
+_RUNS_PER_PARTITION = 16
 
 
 def default_dimensions(docs: DataFrame) -> list[Column]:
@@ -44,7 +46,7 @@ def assign_shards(
     """The ``keep`` columns of every row, with its ``size``, ``shard`` and ``slot``, which replace any so named.
 
     The size is the UTF-8 bytes of the text (null: none) plus ``ROW_OVERHEAD_BYTES``. Slots count from 0
-    in each shard, in the order of ``doc_id`` with null first. A shard differs from the mean by at most
+    in each shard, shuffled by a fixed hash of ``doc_id``. A shard differs from the mean by at most
     the largest document or two thousandths; with too few documents some are empty. Equal texts of equal
     metadata share a shard unless a cut has to fall among them. If their ids are equal too, they are
     placed as one document.
@@ -69,11 +71,20 @@ def assign_shards(
     tree = KdTree(points, len(dimensions))
     tree.grow(shard_count or max(-(-tree.total_bytes // target_bytes), 1))
 
-    scan = OrderedScan(tree.with_shard(points), ["doc_id", "tie"], ["shard"], MIN_BUCKET_DOCUMENTS)
-    rows = tree.with_shard(docs.select(*point, F.struct(*keep).alias("row")))
+    # Shards have equal bytes, so equal ranges of a hash cut them all into runs of about equal bytes.
+    run_count = -(-_RUNS_PER_PARTITION * shuffle_partitions(docs.sparkSession) // len(tree.shards))
+    order = F.shiftrightunsigned(F.xxhash64(F.lit("slot"), "doc_id"), 32)
+    run = F.shiftright(order * run_count, 32)
+    sizes = tree.with_shard(points).groupBy("shard", run.alias("run")).count()
+    earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("run")) - F.col("count")
+    # One row per run: a few for each shuffle partition, or one for each shard.
+    starts = F.broadcast(sizes.select("shard", "run", earlier.alias("first_slot")))
+
+    rows = tree.with_shard(docs.select(*point, F.struct(*keep).alias("row"))).withColumn("run", run)
+    place = F.row_number().over(Window.partitionBy("shard", "run").orderBy(order, "doc_id", "tie"))
     row = F.col("row").withField("size", F.col("size")).withField("shard", F.col("shard"))
-    numbered = scan.number(rows, "number")
-    return numbered.select(row.withField("slot", F.col("number") - 1).alias("row")).select("row.*")
+    placed = rows.join(starts, ["shard", "run"]).withColumn("slot", F.col("first_slot") + place - 1)
+    return placed.select(row.withField("slot", F.col("slot")).alias("row")).select("row.*")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

@@ -11,13 +11,13 @@ from tests.support import assert_rows, rows_of
 
 
 def shard_sizes(placed) -> dict[int, int]:
-    """The bytes of each shard, whose slots must be gapless and in the order of the ids."""
-    shards = defaultdict(list)
-    for row in placed.select("doc_id", "size", "shard", "slot").orderBy("slot").collect():
+    """The bytes of each shard, whose slots must be gapless and in the order of the hashed ids."""
+    shards, order = defaultdict(list), F.xxhash64(F.lit("slot"), "doc_id").alias("order")
+    for row in placed.select(order, "size", "shard", "slot").orderBy("slot").collect():
         shards[row.shard].append(row)
     for rows in shards.values():
         assert [row.slot for row in rows] == list(range(len(rows)))
-        assert rows == sorted(rows, key=lambda row: (row.doc_id is not None, row.doc_id or 0))
+        assert rows == sorted(rows, key=lambda row: row.order % 2**64)
     return {shard: sum(row.size for row in rows) for shard, rows in shards.items()}
 
 
