@@ -31,7 +31,10 @@ def document_key(*more: str) -> Column:
 
 def keyed_rows(docs: DataFrame, *more: str) -> DataFrame:
     """Each document as its ``key`` and a struct ``row``, in which no column name can clash with another."""
-    return docs.select(document_key(*more).alias("key"), F.struct("*").alias("row"))
+    key = document_key(*more)
+    # A key that was stored has nullable fields. Were the types to differ, a join would cast and shuffle again.
+    stored_type = docs.select(key).schema[0].dataType.toNullable()
+    return docs.select(key.cast(stored_type).alias("key"), F.struct("*").alias("row"))
 
 
 def over_texts(spark: SparkSession, function: Callable[[bytes], Any], result_type: str) -> Column:

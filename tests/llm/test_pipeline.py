@@ -1,9 +1,12 @@
+import re
 from pathlib import Path
 
+import pytest
+
 import corpus_pipeline
 from keystride.llm.staging import stage
 from tests.llm.corpus import ODD_ROWS, Doc, documents, prose
-from tests.support import frame_of
+from tests.support import frame_of, plan_of
 
 PASSAGE = prose(30, 50)
 # One case for each filtering stage, all made up for the test.
@@ -36,5 +39,13 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert docs.select("shard", "slot").distinct().count() == docs.count()
 
 
+@pytest.mark.parametrize("name", ["near_dedup", "mixing", "sharding"])
+def test_a_stage_shuffles_the_texts_once(spark, without_broadcasts, name):
+    docs = stage(documents(spark, [(at, prose(9, at)) for at in range(3)]))
+    plan = plan_of(dict(corpus_pipeline.STAGES)[name](spark, docs, "unused"))
+    # A text travels in its row, in the buffer of the aggregate that keeps the first row, or as a column.
+    assert len(re.findall(r"\) Exchange\nInput .*(row|first|text)#", plan)) == 1
+
+
 def test_no_documents_give_no_shards(spark, tmp_path, production_settings):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).isEmpty()
