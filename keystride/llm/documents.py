@@ -15,6 +15,8 @@ from keystride.session import share_library
 
 # Documents are large, so ordered scans over them are cut into much smaller ranges than those over keys.
 MIN_BUCKET_DOCUMENTS = 64
+# Results are far larger as Python objects than in Arrow, so only this many are held that way.
+_RESULTS_AT_ONCE = 128
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -44,7 +46,8 @@ def over_texts(spark: SparkSession, function: Callable[[bytes], Any], result_typ
 
     @F.arrow_udf(result_type)
     def over_batch(texts: pa.Array) -> pa.Array:
-        return pa.array([function(text.as_py()) for text in texts], arrow_type)
+        runs = (texts.slice(start, _RESULTS_AT_ONCE) for start in range(0, len(texts) or 1, _RESULTS_AT_ONCE))
+        return pa.concat_arrays([pa.array([function(text.as_py()) for text in run], arrow_type) for run in runs])
 
     return over_batch(text_or_empty().cast("binary"))
 
