@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keystride.crawl.crawler import check_ordinals
@@ -24,7 +24,7 @@ from keystride.functions.numbers import ceil_div
 from keystride.functions.tuples import any_of, in_key_range
 from keystride.operators.keys import distinct_keys, key_type, keyed_rows
 from keystride.plans.ranking import RANK, in_spans
-from keystride.plans.scan import OrderedScan, running_count, running_sum
+from keystride.plans.scan import OrderedScan, one_window_key, running_count, running_sum
 from keystride.sources.scratch import materialize, temporary_folder
 
 # The source is read within at most this many key ranges, which together cover those of all jobs.
@@ -204,14 +204,12 @@ class JobSet:
         Jobs that open near each other are taken together, from the first opening to the last end.
         """
         key = key_type(self.source, self.ordinals)
-        ranges = jobs.select(opening, "end").where(F.coalesce(F.col(opening) < F.col("end"), F.lit(True)))
-
-        def outermost(name: str, pick: Callable[[str], Column]) -> Column:
-            return F.when(F.count(name) == F.count("*"), tuple_text.to_text(pick(name), key))
-
-        neighbours = ranges.repartitionByRange(_SCANNED_RANGES, opening).groupBy(F.spark_partition_id())
-        hulls = neighbours.agg(outermost(opening, F.min), outermost("end", F.max)).collect()
-        limits = ([tuple_text.to_literals(text, key) for text in texts] for _, *texts in hulls)
+        is_proper = F.coalesce(F.col(opening) < F.col("end"), F.lit(True))
+        ranges = jobs.where(is_proper).select(F.col(opening).alias("opening"), "end")
+        neighbours = _hulls(ranges.repartitionByRange(_SCANNED_RANGES, "opening"), F.spark_partition_id())
+        texts = [F.when(F.col(name).isNotNull(), tuple_text.to_text(F.col(name), key)) for name in ranges.columns]
+        scanned = _merged(neighbours).select(texts).collect()
+        limits = ([tuple_text.to_literals(text, key) for text in row] for row in scanned)
         return any_of([in_key_range(self.ordinals, start, end) for start, end in limits])
 
     def _scan(self, source: DataFrame, marks: DataFrame) -> OrderedScan:
@@ -230,6 +228,24 @@ class JobSet:
         return jobs.select("*", F.inline(F.array(*each)))
 
 
+def _hulls(ranges: DataFrame, group: Column) -> DataFrame:
+    """For each group of ranges, the one from their first ``opening`` to their last ``end``. Null is no limit."""
+
+    def outermost(name: str, pick: Callable[[str], Column]) -> Column:
+        return F.when(F.count(name) == F.count("*"), pick(name)).alias(name)
+
+    return ranges.groupBy(group).agg(outermost("opening", F.min), outermost("end", F.max)).select("opening", "end")
+
+
+def _merged(ranges: DataFrame) -> DataFrame:
+    """At most ``_SCANNED_RANGES`` ranges, with those that overlap or touch taken as one."""
+    in_order = Window.partitionBy(one_window_key("opening")).orderBy("opening")
+    farthest = F.max(F.struct(F.col("end").isNull().alias("is_open"), "end"))
+    reached = farthest.over(in_order.rowsBetween(Window.unboundedPreceding, -1))["end"]
+    marked = ranges.coalesce(1).withColumn("after_gap", F.col("opening") > reached)
+    return _hulls(marked.withColumn("gaps", F.count_if("after_gap").over(in_order)), F.col("gaps"))
+
+
 def _interleaved(keys: DataFrame, marks: DataFrame) -> DataFrame:
     return keys.withColumn("_is_open_end", F.lit(False)).unionByName(marks, allowMissingColumns=True)
 

@@ -1,5 +1,7 @@
 """How many keys of each job the next wave takes."""
 
+import math
+
 from keystride.crawl.plan import Wave
 
 # A wave is at most this many times as large as the one whose speed was measured.
@@ -12,19 +14,19 @@ class Pace:
     """Sizes the waves of one run.
 
     With ``fixed_keys``, every wave takes about that many keys of each job. Otherwise the jobs share
-    ``total_keys``. Under a deadline the first wave is then a single chunk, and each later one takes no
-    more than the time left allows at the speed of the one before.
+    ``total_keys``: equally, until all that they have left fits into it. Under a deadline the first wave is
+    then a single chunk, and each later one takes no more than the time left allows at the speed of the one before.
     """
 
     def __init__(self, total_keys: int, fixed_keys: int | None = None):
         self._total_keys, self._fixed_keys = total_keys, fixed_keys
         self._affordable_keys = 1.0
 
-    def wave_keys(self, job_count: int, has_deadline: bool) -> int:
+    def wave_keys(self, job_count: int, has_deadline: bool, keys_left: float = math.inf) -> int:
         """The keys per job for the next wave. Sizes are powers of two, so that a run has few different ones."""
         if self._fixed_keys:
             return self._fixed_keys
-        keys = self._total_keys // max(job_count, 1)
+        keys = self._total_keys if keys_left <= self._total_keys else self._total_keys // max(job_count, 1)
         if has_deadline:
             keys = int(min(keys, self._affordable_keys))
         return 1 << max(keys.bit_length() - 1, 0)

@@ -92,7 +92,7 @@ class WaveRunner:
         started, pace, watch = started or self.clock.now(), pace or self.new_pace(), watch or LogWatch(self.log)
         taken, key_count, chunk_count, job_count, out_of_time = Counter(), 0, 0, plan.job_count, False
         while key_count < plan.key_count:
-            wave_keys = pace.wave_keys(job_count, plan.has_deadline)
+            wave_keys = pace.wave_keys(job_count, plan.has_deadline, plan.key_count - key_count)
             wave = plan.wave(taken, wave_keys, started)
             if out_of_time := not wave.key_count:
                 break

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keystride import cli
-from keystride.crawl import requests
+from keystride.crawl import requests, waves
 from keystride.crawl.clock import ManualClock
 from keystride.crawl.crawler import Crawler
 from keystride.crawl.handlers import insert_into
@@ -212,3 +212,28 @@ def test_a_target_is_compacted_and_published_on_the_command_line(spark, store, t
     cli.main(["publish", "target", "--name", "numbers", "--out", str(tmp_path / "out"), "--store", store.root], spark)
     assert_rows(spark.read.parquet(capsys.readouterr().out.strip()), zip(range(10, 20)))
     assert spark.table("numbers").count() == 10
+
+
+@pytest.mark.parametrize(("keys_per_partition", "wave_sizes"), [(64, [128]), (32, [36, 8, 64, 20])])
+def test_jobs_of_unequal_length_take_one_wave_if_they_fit_it(spark, store, monkeypatch, keys_per_partition, wave_sizes):
+    monkeypatch.setattr(waves, "_WAVE_KEYS_PER_PARTITION", keys_per_partition)
+    register(store, job("long"), *[job(f"short {at}", start=(at,), end=(at + 4,)) for at in range(7)])
+    jobs, seen = JobSet.on(spark.range(100), "app.numbers", ["id"], store.jobs.read(), store.log.read()), []
+    assert jobs.run(WaveRunner(store.log), lambda wave: seen.append(wave.key_count)) == RunReport(128, 32, True)
+    assert seen == wave_sizes
+
+
+@pytest.mark.parametrize(
+    "limits",
+    [
+        [(None, 5), (3, 9), (9, 12), (20, 60), (25, 30), (40, 45), (70, None), (80, 85)],
+        [(None, None), (10, 20), (50, 60)],
+        [(10, 20), (21, 22), (90, 30)],
+    ],
+)
+def test_nested_touching_and_open_ranges_keep_their_keys(spark, store, limits):
+    ends = [[None if value is None else (value,) for value in pair] for pair in limits]
+    register(store, *[job(f"range {at}", start=start, end=end) for at, (start, end) in enumerate(ends)])
+    jobs = JobSet.on(spark.range(100), "app.numbers", ["id"], store.jobs.read(), store.log.read())
+    keys = [range((start or -1) + 1, (end or 99) + 1) for start, end in limits]
+    assert_rows(jobs.pending_keys(), [(job_id, key) for job_id, own in enumerate(keys, 1) for key in own])
