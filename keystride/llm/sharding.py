@@ -23,6 +23,8 @@ ROW_OVERHEAD_BYTES = 16
 # Along a dimension, documents are ordered by one integer: their coordinate, then a hash of the text,
 # then a hash of the id. So equal texts lie side by side, and yet a large group of them can be cut.
 _COORDINATE_BITS, _TEXT_BITS, _ID_BITS = 20, 23, 20
+# Slots follow a hash of id and text, so that rows without an id, or with a much used one, spread over all tasks.
+_ORDER_BITS = 32
 # A cut may miss its median by this share of a shard, which saves passes and spares small groups.
 _TOLERANCE = 0.001
 _BINS_PER_PASS = 1 << 16
@@ -46,7 +48,7 @@ def assign_shards(
     """The ``keep`` columns of every row, with its ``size``, ``shard`` and ``slot``, which replace any so named.
 
     The size is the UTF-8 bytes of the text (null: none) plus ``ROW_OVERHEAD_BYTES``. Slots count from 0
-    in each shard, shuffled by a fixed hash of ``doc_id``. A shard differs from the mean by at most
+    in each shard, shuffled by a fixed hash of id and text. A shard differs from the mean by at most
     the largest document or two thousandths; with too few documents some are empty. Equal texts of equal
     metadata share a shard unless a cut has to fall among them. If their ids are equal too, they are
     placed as one document.
@@ -66,6 +68,7 @@ def assign_shards(
         size.alias("size"),
         F.array(*[_as_number(docs, value) for value in dimensions]).alias("values"),
         (_hash_bits("text", _TEXT_BITS) * (1 << _ID_BITS) + _hash_bits("doc_id", _ID_BITS)).alias("tie"),
+        _hash_bits(F.struct(F.lit("slot"), "doc_id", "text"), _ORDER_BITS).alias("order"),
     ]
     points = stage(docs.select(*point))
     tree = KdTree(points, len(dimensions))
@@ -73,15 +76,14 @@ def assign_shards(
 
     # Shards have equal bytes, so equal ranges of a hash cut them all into runs of about equal bytes.
     run_count = -(-_RUNS_PER_PARTITION * shuffle_partitions(docs.sparkSession) // len(tree.shards))
-    order = F.shiftrightunsigned(F.xxhash64(F.lit("slot"), "doc_id"), 32)
-    run = F.shiftright(order * run_count, 32)
+    run = F.shiftright(F.col("order") * run_count, _ORDER_BITS)
     sizes = tree.with_shard(points).groupBy("shard", run.alias("run")).count()
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("run")) - F.col("count")
     # One row per run: a few for each shuffle partition, or one for each shard.
     starts = F.broadcast(sizes.select("shard", "run", earlier.alias("first_slot")))
 
     rows = tree.with_shard(docs.select(*point, F.struct(*keep).alias("row"))).withColumn("run", run)
-    place = F.row_number().over(Window.partitionBy("shard", "run").orderBy(order, "doc_id", "tie"))
+    place = F.row_number().over(Window.partitionBy("shard", "run").orderBy("order", "doc_id", "tie"))
     row = F.col("row").withField("size", F.col("size")).withField("shard", F.col("shard"))
     placed = rows.join(starts, ["shard", "run"]).withColumn("slot", F.col("first_slot") + place - 1)
     return placed.select(row.withField("slot", F.col("slot")).alias("row")).select("row.*")

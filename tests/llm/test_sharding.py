@@ -11,8 +11,8 @@ from tests.support import assert_rows, rows_of
 
 
 def shard_sizes(placed) -> dict[int, int]:
-    """The bytes of each shard, whose slots must be gapless and in the order of the hashed ids."""
-    shards, order = defaultdict(list), F.xxhash64(F.lit("slot"), "doc_id").alias("order")
+    """The bytes of each shard, whose slots must be gapless and in the order of the hashed ids and texts."""
+    shards, order = defaultdict(list), F.xxhash64(F.lit("slot"), "doc_id", "text").alias("order")
     for row in placed.select(order, "size", "shard", "slot").orderBy("slot").collect():
         shards[row.shard].append(row)
     for rows in shards.values():
@@ -30,10 +30,18 @@ def test_odd_rows_all_get_a_place(odd_docs):
 
 def test_a_crowd_of_copies_is_cut_and_the_result_does_not_depend_on_partitioning(spark):
     rows = [Doc(at, prose(5 + at % 20, at) if at % 2 else prose(30, 0), "de" if at % 5 else "fr") for at in range(2000)]
-    placed = assign_shards(documents(spark, rows), 7, keep=["doc_id"])
+    placed = assign_shards(documents(spark, rows), 7, keep=["doc_id", "text"])
     sizes = shard_sizes(placed)
     assert len(sizes) == 7 and max(sizes.values()) < 1.02 * min(sizes.values())
-    assert_rows(assign_shards(documents(spark, rows[::-1]).repartition(5), 7, keep=["doc_id"]), rows_of(placed))
+    reordered = documents(spark, rows[::-1]).repartition(5)
+    assert_rows(assign_shards(reordered, 7, keep=["doc_id", "text"]), rows_of(placed))
+
+
+@pytest.mark.parametrize("hot_id", [None, 0])
+def test_rows_of_one_id_are_spread_over_the_slots(spark, hot_id):
+    placed = assign_shards(documents(spark, [(at if at % 3 else hot_id, prose(5, at)) for at in range(600)]), 1)
+    assert list(shard_sizes(placed)) == [0]
+    assert {row.slot // 60 for row in placed.collect() if row.doc_id == hot_id} == set(range(10))
 
 
 def test_each_cut_goes_across_the_widest_dimension(spark, tmp_path):
@@ -57,6 +65,7 @@ def test_the_job_fills_forty_shards(spark, large_dir, production_settings):
     texts = [(doc_id, text.encode()) for doc_id, text in table_rows(large_dir, "documents", "doc_id", "text")]
     expected = [(doc_id, len(text) + 16, zlib.crc32(text), "bytes", None) for doc_id, text in texts]
     assert_rows(placed.drop("shard", "slot"), expected)
-    sizes, largest = shard_sizes(placed), max(len(text) for _, text in texts)
+    with_texts = placed.join(queries.read_corpus_table(spark, large_dir, "documents"), "doc_id")
+    sizes, largest = shard_sizes(with_texts), max(len(text) for _, text in texts)
     assert set(sizes) == set(range(40))
     assert all(abs(size - sum(sizes.values()) / 40) <= largest for size in sizes.values())
