@@ -1,13 +1,15 @@
 """Tables on shared storage that cut the lineage between the steps of an operator."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keystride.sources.scratch import new_folder
+from keystride.sources.scratch import matching_paths, new_folder
 
 _CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 @contextmanager
@@ -28,5 +30,15 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = path or new_folder(spark, "stage")
     with releasing_shuffles(spark):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.option(_MARK_SUCCESS, "true").parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def stage_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that an earlier call finished writing under ``folder``, or else those of ``compute()``, staged there.
+
+    Every attempt writes to a subfolder of its own, so what a failed one left is neither read nor in the way.
+    """
+    if finished := matching_paths(spark, f"{folder}/attempt-*/_SUCCESS"):
+        return spark.read.parquet(min(finished).removesuffix("/_SUCCESS"))
+    return stage(compute(), f"{folder}/attempt-{uuid.uuid4().hex}")
