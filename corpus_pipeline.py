@@ -5,15 +5,24 @@ tables. All but the last return the columns that they were given. Null texts cou
 sources are allowed, and no rows give no rows.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keystride.llm import queries
 from keystride.llm.decontamination import Benchmark
 from keystride.llm.mixing import apply_mix
-from keystride.llm.sharding import assign_shards
+from keystride.llm.sharding import assign_shards, write_shards
 from keystride.llm.simhash import drop_near_duplicates
-from keystride.llm.staging import stage
+from keystride.llm.staging import stage_once
 from keystride.llm.toxicity import drop_toxic
+from keystride.session import build_session
+from keystride.sources.scratch import new_folder
+
+logger = logging.getLogger(__name__)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +60,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to shared storage and read from there."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet to shared storage and read from there.
+
+    A run with the ``work_dir`` of an earlier one goes on after the last stage which that one finished, and
+    expects the tables to be unchanged. By default a run takes a new folder under ``spark.checkpoint.dir``.
+    """
+    work_dir = work_dir or new_folder(spark, "pipeline")
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        docs = stage_once(spark, f"{work_dir}/{name}", partial(apply, spark, docs, sf_dir))
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("%d rows after %s", docs.count(), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline from the command line, report the rows after each stage, and write the shards."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data_dir", help="the folder of the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder, which gets one subfolder per shard")
+    parser.add_argument("--work-dir", help="a shared folder for the stages; name it again to resume a failed run")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logger.setLevel(logging.INFO)
+    write_shards(run(spark or build_session(), options.data_dir, options.work_dir), options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
