@@ -6,7 +6,7 @@ import pytest
 import corpus_pipeline
 from keystride.llm.staging import stage
 from tests.llm.corpus import ODD_ROWS, Doc, documents, prose
-from tests.support import frame_of, plan_of
+from tests.support import assert_rows, frame_of, plan_of
 
 PASSAGE = prose(30, 50)
 # One case for each filtering stage, all made up for the test.
@@ -49,3 +49,21 @@ def test_a_stage_shuffles_the_texts_once(spark, without_broadcasts, name):
 
 def test_no_documents_give_no_shards(spark, tmp_path, production_settings):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).isEmpty()
+
+
+def test_a_failed_run_is_resumed_after_its_last_finished_stage(spark, tmp_path, monkeypatch, caplog):
+    data_dir = write_corpus(spark, tmp_path, [*[Doc(at, prose(20, at)) for at in range(3)], TOXIC, LEAKED])
+    arguments = [data_dir, str(tmp_path / "shards"), "--work-dir", str(tmp_path / "work")]
+    first, (second_name, _), *_ = stages = corpus_pipeline.STAGES
+
+    def fail_while_writing(spark, docs, sf_dir):
+        return docs.selectExpr("if(doc_id = 2, raise_error('power cut'), doc_id) AS doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (second_name, fail_while_writing)])
+    with pytest.raises(Exception, match="power cut"):
+        corpus_pipeline.main(arguments, spark)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first[0], lambda *_: pytest.fail("run twice")), *stages[1:]])
+    corpus_pipeline.main(arguments, spark)
+    assert_rows(spark.read.parquet(arguments[1]).select("doc_id", "text"), [(at, prose(20, at)) for at in range(3)])
+    assert "4 rows after toxicity" in caplog.text and "3 rows after sharding" in caplog.text
