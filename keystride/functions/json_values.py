@@ -33,6 +33,8 @@ _UNSIGNED_SPAN = 2**64
 LEADING_INTEGER = r"\A\| *([+-]?[0-9]+)"
 # No text that is shorter than this reaches any limit of Spark's reader.
 ALWAYS_READABLE_BYTES = 1900
+# An array of scalars can reach only the limit on the length of a string, which is twice this.
+_FLAT_READABLE_BYTES = 10_000_000
 
 
 def using(value: Column, expression: Callable[[Column], Column]) -> Column:
@@ -66,7 +68,8 @@ def value_elements(text: Column) -> Column:
 
 def is_refused(text: Column) -> Column:
     """Whether Spark's reader finds no array in a text that is long enough to be beyond its limits."""
-    is_long = F.octet_length(text) >= ALWAYS_READABLE_BYTES
+    size, may_be_nested = F.octet_length(text), text.contains("{") | (F.substring_index(text, "[", 2) != text)
+    is_long = (size >= ALWAYS_READABLE_BYTES) & (may_be_nested | (size >= _FLAT_READABLE_BYTES))
     return F.when(is_long, plain_array_elements(text).isNull()).otherwise(False)
 
 

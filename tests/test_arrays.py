@@ -281,3 +281,10 @@ def test_the_sql_functions_equal_the_operators(spark, documents, function, opera
     called = documents.withColumn("doc", F.expr(f"{function}(doc)")).select("*", F.inline("doc")).drop("doc")
     assert_rows(called, rows_of(operator(documents, "doc").select(*called.columns)))
     assert spark.sql(f"SELECT size({function}('[1, [2]]'))").first()[0] == 2
+
+
+@pytest.mark.parametrize("length", [9_999_990, 20_000_001])
+def test_a_flat_array_keeps_a_string_on_either_side_of_the_limit_of_the_reader(spark, length):
+    text = F.concat(F.lit('[1,"'), F.repeat(F.col("id").cast("string"), length), F.lit('"]'))
+    elements = arrays.normalize(spark.range(1).select(text.alias("values")), "values")
+    assert_rows(elements.select("element_ord", F.length("text_value")), [(0, None), (1, length)])
