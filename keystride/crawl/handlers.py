@@ -13,6 +13,7 @@ from keystride.crawl.plan import Wave
 from keystride.crawl.waves import Handler
 from keystride.functions.names import column, columns
 from keystride.functions.tuples import key_tuple
+from keystride.session import releasing_shuffles
 from keystride.sources.stored import StoredTable
 
 
@@ -88,7 +89,8 @@ def move_rows(live: StoredTable, archive: StoredTable) -> Handler:
     """
 
     def handle(wave: Wave) -> None:
-        archive.insert_new(wave.rows(*live.columns).drop("job_id"), within=wave.scope)
+        with releasing_shuffles(archive.spark):
+            archive.insert_new(wave.rows(*live.columns).drop("job_id"), within=wave.scope)
         live.delete(wave.keys)
 
     return handle

@@ -117,7 +117,8 @@ class Plan:
     def source_rows(self, names: Sequence[str], spans: Sequence[Span], scope: Column) -> DataFrame:
         """The source rows with a key in the spans: the ordinals, the columns ``names`` and the ``RANK``."""
         rows = self.source.where(scope).select(*columns([*self.ordinals, *names]))
-        return lookup_join(rows, self.keys(spans), self.ordinals)
+        keys = self.keys(spans)
+        return lookup_join(rows, keys, self.ordinals, sized_by=keys)
 
     def shelved_rows(self, names: Sequence[str], spans: Sequence[Span]) -> DataFrame:
         """Like ``source_rows``, but from a copy that is made once for all waves."""

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystride.llm.joins import HotKeys, salted_join
-from keystride.llm.staging import releasing_shuffles, stage
+from keystride.llm.staging import stage
 from keystride.llm.warc import header_field, revisit_head
-from keystride.session import shuffle_partitions
+from keystride.session import releasing_shuffles, shuffle_partitions
 from keystride.sources.scratch import make_folder, matching_paths
 from keystride.sources.stored import StoredTable
 

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keystride.llm.documents import document_key, keyed_rows, text_or_empty
-from keystride.llm.joins import MAX_BROADCAST_BYTES, measured_bytes
+from keystride.llm.joins import MAX_BROADCAST_BYTES
 from keystride.llm.staging import stage
+from keystride.plans.joins import measured_bytes
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The separators of a text as it is written, where A to Z are still upper case.

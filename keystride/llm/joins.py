@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from keystride.functions.names import columns
 from keystride.functions.numbers import long_array
+from keystride.plans.joins import measured_bytes
 from keystride.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 << 20
-_BYTES_PER_ROW = 32
 _MIN_ROWS_PER_SALT = 16
 
 
@@ -59,12 +59,6 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return HotKeys.count(rows, key).join(rows, lookup, how)
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """About the memory that the rows would take in a broadcast, from a pass over all of them."""
-    size = F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_ROW
-    return rows.agg(F.sum(size)).first()[0] or 0
-
-
 def sized_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Broadcast ``lookup`` if it is measured to be at most ``MAX_BROADCAST_BYTES``; else use a salted join."""
     if measured_bytes(lookup) <= MAX_BROADCAST_BYTES:

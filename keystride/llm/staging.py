@@ -1,30 +1,16 @@
 """Tables on shared storage that cut the lineage between the steps of an operator."""
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keystride.session import releasing_shuffles
 from keystride.sources.scratch import matching_paths, new_folder
 
-_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each write as it ends, not at some later garbage collection."""
-    was_on = spark.conf.get(_CLEAN_SHUFFLES).lower() == "true"
-    spark.conf.set(_CLEAN_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        # Only who turned it on turns it off, so writes that overlap in time cannot leave it on.
-        if not was_on:
-            spark.conf.set(_CLEAN_SHUFFLES, "false")
-
-
 def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows to a new folder, by default under ``spark.checkpoint.dir``, and read them back."""
     spark = rows.sparkSession

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from keystride.llm.documents import over_texts, text_or_empty
 from keystride.llm.joins import salted_join
-from keystride.llm.staging import releasing_shuffles, stage
+from keystride.llm.staging import stage
 from keystride.llm.tokenizer import SharedTokenizer
+from keystride.session import releasing_shuffles
 from keystride.sources.scratch import matching_paths
 
 _ENTRIES = "content_digest binary, n_tokens long"

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from keystride.llm.documents import map_batches
 from keystride.llm.files import open_file, published_file
 from keystride.llm.joins import salted_join
-from keystride.llm.staging import releasing_shuffles, stage
+from keystride.llm.staging import stage
+from keystride.session import releasing_shuffles
 from keystride.sources.scratch import make_folder
 
 PAGE_ID_FIELD = "WARC-Page-ID"

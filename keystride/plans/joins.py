@@ -6,7 +6,7 @@ is not so when one side is an aggregate. Salting does not depend on the shape of
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystride.functions.names import column, columns
@@ -19,20 +19,33 @@ _MAX_HOT_KEYS = 1000
 _MAX_SALTS = 8192
 # Fewer sampled rows than this say nothing about a key's share.
 _MIN_SAMPLED_ROWS = 10
+_BYTES_PER_ROW = 32
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", like: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, where one key may be very frequent, to ``lookup``, which has few rows per key.
 
     The result is that of ``rows.join(lookup, on, how)`` for an inner, left, semi or anti join. Unless
     the lookup is under Spark's broadcast threshold, hot keys are looked for in a sample of ``like``
     (by default ``rows``), which runs one light job.
+
+    Spark guesses a lookup's size from its files, by which millions of keys can pass as small. With
+    ``sized_by``, the keys that the lookup is made from, it is broadcast only if those also measure
+    under the threshold.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
-    hot = [] if _will_be_broadcast(lookup) else hot_key_hashes(rows if like is None else like, on)
+    is_small = _will_be_broadcast(lookup)
+    if is_small and sized_by is not None and measured_bytes(sized_by) > _broadcast_threshold(lookup.sparkSession):
+        is_small, lookup = False, lookup.hint("merge")
+    hot = [] if is_small else hot_key_hashes(rows if like is None else like, on)
     if not hot:
         return rows.join(lookup, list(on), how)
 
@@ -47,10 +60,20 @@ def lookup_join(
 
 
 def _will_be_broadcast(lookup: DataFrame) -> bool:
-    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = _broadcast_threshold(lookup.sparkSession)
     return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """About the memory that the rows would take in a broadcast, from a pass over all of them."""
+    size = F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_ROW
+    return rows.agg(F.sum(size)).first()[0] or 0
+
+
 def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
     """Hashes of the keys that would each fill more than half of an average shuffle partition."""
     counts = (

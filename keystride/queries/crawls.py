@@ -51,6 +51,8 @@ logger = logging.getLogger(__name__)
 PRODUCT_JOB = Job("multiply ordinals", WORK_SOURCE, KEY, "app.write_product", CHUNK_SIZE, throttle_secs=1e-6)
 ARCHIVE_BEFORE = datetime(2025, 3, 15, tzinfo=UTC)
 ACCOUNTS_PER_CHUNK = 80
+# Shuffled rows take about twice the space of stored ones, so a purge shuffles a part of them at a time.
+PURGE_PASSES = 3
 
 _CHUNK_COLUMNS = "job_id bigint, iteration_num bigint"
 
@@ -342,7 +344,7 @@ def crawl_archive_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     register(store, job)
     _crawler(store, job, old_entries, handlers.move_rows(live, archive)).run(job.name)
-    live.purge()
+    live.purge(PURGE_PASSES)
     is_archived = F.col("iteration_num").isNotNull()
     return (
         live.read()

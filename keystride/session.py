@@ -1,7 +1,8 @@
 """A Spark session with the settings that this library is tuned for."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -39,6 +41,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write as it ends, not at some later garbage collection."""
+    was_on = spark.conf.get(_CLEAN_SHUFFLES).lower() == "true"
+    spark.conf.set(_CLEAN_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        # Only who turned it on turns it off, so writes that overlap in time cannot leave it on.
+        if not was_on:
+            spark.conf.set(_CLEAN_SHUFFLES, "false")
+
+
 def share_library(spark: SparkSession) -> None:
     """Let Python workers import this library from where the caller found it.
 

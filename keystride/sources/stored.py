@@ -1,6 +1,6 @@
 """A Parquet table whose every change is all or nothing.
 
-Each change is one ordinary Spark write into a new subfolder and counts once Spark has put its
+Each change goes by ordinary Spark writes into a new subfolder and counts once the last has put its
 ``_SUCCESS`` marker there. Nothing is overwritten, so a writer that dies leaves the table as it was,
 and a DataFrame that was read earlier stays valid until the table is purged. Other programs cannot
 read such a folder; ``keystride.sources.published`` makes an ordinary table of it.
@@ -19,6 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from keystride.functions.names import columns
 from keystride.functions.tuples import key_tuple
 from keystride.plans.joins import lookup_join
+from keystride.session import releasing_shuffles
 from keystride.sources.scratch import OwnFolder, matching_paths, read_text
 
 logger = logging.getLogger(__name__)
@@ -28,6 +29,7 @@ _HIDDEN_BY = "_hidden_by"
 _APPEND, _UPSERT, _DELETE, _REPLACE = "append", "upsert", "delete", "replace"
 # A file in the subfolder of a replacement, with the tags of all the changes that it supersedes.
 _TAGS = "_tags"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class _Commit(NamedTuple):
@@ -111,8 +113,9 @@ class StoredTable:
         rows = rows_of(current[first_unhidden:])
         if hiding:
             self._require_key()
-            hidden = scan(hiding).groupBy(*columns(self.key)).agg(F.max(_COMMIT).alias(_HIDDEN_BY))
-            older = lookup_join(rows_of(current[:first_unhidden]), hidden, self.key, "left")
+            keys = scan(hiding).select(*columns(self.key), _COMMIT)
+            hidden = keys.groupBy(*columns(self.key)).agg(F.max(_COMMIT).alias(_HIDDEN_BY))
+            older = lookup_join(rows_of(current[:first_unhidden]), hidden, self.key, "left", sized_by=keys)
             visible = F.col(_HIDDEN_BY).isNull() | (F.col(_COMMIT) >= F.col(_HIDDEN_BY))
             rows = rows.unionByName(older.where(visible).drop(_HIDDEN_BY))
         return rows.select(*columns(self._schema.names))
@@ -123,34 +126,41 @@ class StoredTable:
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows."""
-        self._commit(_APPEND, rows, tag)
+        self._commit(_APPEND, [rows], tag)
 
     def insert_new(self, rows: DataFrame, within: Column | None = None) -> None:
         """Add the rows whose key is not stored yet. Only stored rows that meet ``within`` are read."""
         self._require_key()
         if self.exists() and not (stored := self.read(within)).isEmpty():
-            rows = lookup_join(rows, stored.select(*columns(self.key)).distinct(), self.key, "left_anti")
+            keys = stored.select(*columns(self.key))
+            rows = lookup_join(rows, keys.distinct(), self.key, "left_anti", sized_by=keys)
         self.append(rows)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows in place of the stored rows with the same key. Only the new rows are written."""
         self._require_key()
-        self._commit(_UPSERT, rows, tag)
+        self._commit(_UPSERT, [rows], tag)
 
     def delete(self, keys: DataFrame) -> None:
         """Take out every row with one of these keys. Only the keys are written."""
         self._require_key()
         if self.exists():
-            self._commit(_DELETE, keys.select(*columns(self.key)), "")
+            self._commit(_DELETE, [keys.select(*columns(self.key))], "")
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows``, which may be computed from this table, its whole content."""
-        self._commit(_REPLACE, rows, tag)
+        self._commit(_REPLACE, [rows], tag)
 
-    def compact(self, above: int = 1) -> None:
-        """Rewrite the table as one subfolder if a read would have to merge more than ``above``."""
+    def compact(self, above: int = 1, passes: int = 1) -> None:
+        """Rewrite the table as one subfolder if a read would have to merge more than ``above``.
+
+        Merging many upserted or deleted keys shuffles all rows. Each of several ``passes`` scans the table
+        but shuffles only its share of the keys, which divides the disk space that the shuffle needs.
+        """
+        shares = self._key_shares(passes)
         if len(self._current_commits()) > above:
-            self.replace(self.read())
+            with releasing_shuffles(self.spark):
+                self._commit(_REPLACE, [self.read(key_filter=share) for share in shares], "")
 
     def compact_when_doubled(self, above: int) -> None:
         """Compact once the changes since the last time outnumber ``above`` and all those before.
@@ -160,13 +170,13 @@ class StoredTable:
         if current := self._current_commits():
             self.compact(max(above, int(current[0].number)))
 
-    def purge(self) -> list[str]:
+    def purge(self, passes: int = 1) -> list[str]:
         """Free the storage of deleted and replaced rows. DataFrames that were read earlier become invalid.
 
-        The table is compacted, and the superseded subfolders that this object wrote are removed. Those of
-        earlier runs are not this run's to remove, and are returned.
+        The table is compacted in ``passes``, and the superseded subfolders that this object wrote are removed.
+        Those of earlier runs are not this run's to remove, and are returned.
         """
-        self.compact()
+        self.compact(passes=passes)
         current = self._current_commits()
         for commit in [commit for commit in self._made if commit not in current]:
             self._made.pop(commit).remove()
@@ -181,21 +191,31 @@ class StoredTable:
         if not self.key:
             raise ValueError(f"this needs a key, and {self.path} was opened without one")
 
-    def _commit(self, kind: str, rows: DataFrame, tag: str) -> None:
+    def _key_shares(self, count: int) -> list[Column]:
+        """Filters of which every key, null or not, passes exactly one."""
+        if count < 1:
+            raise ValueError(f"a table is rewritten in at least one pass, not {count}")
+        if count == 1:
+            return [F.lit(True)]
+        self._require_key()
+        return [F.pmod(F.xxhash64(*columns(self.key)), count) == share for share in range(count)]
+
+    def _commit(self, kind: str, parts: Sequence[DataFrame], tag: str) -> None:
         if not re.fullmatch(r"[\w-]*", tag, re.ASCII):
             raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {tag!r}")
         commits = self._current_commits()
         if tag and tag in self._tags(commits):
             return
         if self._schema is None:
-            self._schema = self._stored_schema(commits) if commits else rows.schema.toNullable()
+            self._schema = self._stored_schema(commits) if commits else parts[0].schema.toNullable()
         number = int(commits[-1].number) + 1 if commits else 1
         commit = _Commit(f"{number:09d}", kind, uuid.uuid4().hex[:12], tag)
         folder = self._made[commit] = OwnFolder(self.spark, f"{self.path}/{commit.folder}")
         if kind == _REPLACE:
             folder.write_text(_TAGS, "\n".join(sorted(self._tags(commits))))
-        writer = rows.to(self._schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder.path, mode="append", partitionBy=self.partition_by)
+        for part_num, rows in enumerate(parts, 1):
+            writer = rows.to(self._schema).write.option(_MARK_SUCCESS, part_num == len(parts))
+            writer.parquet(folder.path, mode="append", partitionBy=self.partition_by)
 
     def _begun(self) -> list[_Commit]:
         """All changes that have a subfolder, in order, from one listing."""

@@ -21,7 +21,7 @@ from keystride.operators.keys import next_page
 from keystride.operators.sequences import key_grid
 from keystride.operators.splits import EvenSplit
 from keystride.sources.scratch import matching_paths, shared_root
-from tests.support import assert_rows, frame_of, rows_of
+from tests.support import assert_rows, frame_of, plan_of, rows_of, settings
 
 NOON = datetime(2025, 3, 1, 12, tzinfo=UTC)
 SCHEMA = "a long, b long"
@@ -288,3 +288,16 @@ def test_archiving_loses_and_doubles_no_row_across_a_crash(spark, store, crawler
     assert_rows(live.read(), [(8, 0)])
     assert_rows(archive.read(), [(1, 0, 1), (1, 0, 1), (2, 0, 1), (3, 0, 2)])
     assert logged(store, "key_count") == [(2,), (1,)]
+
+
+def test_many_keys_are_not_broadcast_to_fetch_their_rows(spark, store, crawler):
+    fetched = []
+
+    def fetch(wave):
+        rows = wave.rows("b")
+        fetched.append(("SortMergeJoin" in plan_of(rows), rows.count()))
+
+    register(store, replace(JOB, ordinals=["a"], chunk_size=1000))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "400k"}):
+        crawler(fetch, spark.range(10_000).selectExpr("id AS a", "id AS b"), wave_keys=10_000).run("copy")
+    assert fetched == [(True, 10_000)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keystride.sources.published import publish
 from keystride.sources.scratch import new_folder, shared_root, temporary_folder
 from keystride.sources.stored import StoredTable, quarantine
-from tests.support import assert_rows, frame_of
+from tests.support import assert_rows, frame_of, plan_of, settings
 
 SCHEMA = "k int, v string"
 
@@ -23,6 +23,13 @@ def rows(spark):
     return lambda *pairs: frame_of(spark, pairs, SCHEMA)
 
 
+@pytest.fixture
+def many_rows(spark):
+    """Rows whose keys are under the broadcast threshold in their files, and over it in memory."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        yield spark.range(20_000).select(F.col("id").cast("int").alias("k"), F.lit("old").alias("v"))
+
+
 def test_changes_apply_in_order_and_outlive_the_object(spark, table, rows):
     assert not table.exists() and table.read().isEmpty()
     table.append(rows((1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "n")))
@@ -108,6 +115,49 @@ def test_purging_frees_what_this_run_wrote_and_keeps_the_tags(spark, table, rows
     assert_rows(table.read(), [(1, "a")])
 
 
+@pytest.mark.parametrize("change", [StoredTable.delete, StoredTable.upsert])
+def test_changed_keys_are_broadcast_only_while_they_measure_small(table, rows, many_rows, change):
+    table.append(many_rows.union(rows((1, "old"), (2, "old"), (None, "old"))))
+    change(table, rows((0, "new")))
+    assert "BroadcastExchange" in plan_of(table.read())
+
+    change(table, many_rows.where("k > 1").withColumn("v", F.lit("new")))
+    assert "BroadcastExchange" not in plan_of(table.read())
+    assert_rows(table.read(F.col("v") == "old"), [(1, "old"), (1, "old"), (None, "old")])
+
+
+def test_many_stored_keys_are_not_broadcast_to_find_the_new_ones(table, rows, many_rows, monkeypatch):
+    table.append(many_rows)
+    appended = []
+    monkeypatch.setattr(table, "append", appended.append)
+    table.insert_new(rows((-1, "new"), (1, "ignored"), (None, "new")))
+    assert "BroadcastExchange" not in plan_of(*appended)
+    assert_rows(*appended, [(-1, "new"), (None, "new")])
+
+
+def test_a_purge_in_passes_keeps_each_row_once(spark, table, rows):
+    kept = [(k, "a") for k in range(20)] + [(1, "a"), (None, "n"), (None, "n")]
+    table.append(rows(*kept, *[(k, "gone") for k in range(20, 40)]), tag="load-1")
+    table.delete(rows(*[(k, None) for k in [*range(21, 40), None]]))
+    table.upsert(rows((20, "new"), (21, "back")))
+    with pytest.raises(ValueError, match="at least one pass"):
+        table.purge(passes=0)
+
+    assert table.purge(passes=3) == []
+    assert len(table.changes()) == 1 and table.has("load-1")
+    assert_rows(spark.read.parquet(table.path).select("k", "v"), [*kept, (20, "new"), (21, "back")])
+
+
+def test_a_purge_that_fails_in_its_last_pass_leaves_the_table_as_it_was(spark, table, rows, monkeypatch):
+    table.append(rows((1, "a"), (2, "b"), (3, "c")))
+    table.delete(rows((3, None)))
+    parts = iter([rows((1, "a")), spark.range(1).select(F.col("id").alias("k"), F.raise_error("lost").alias("v"))])
+    monkeypatch.setattr(table, "read", lambda key_filter: next(parts))
+    with pytest.raises(PySparkException, match="lost"):
+        table.purge(passes=2)
+    assert_rows(StoredTable(spark, table.path, SCHEMA, ["k"]).read(), [(1, "a"), (2, "b")])
+
+
 def test_a_published_table_is_rebuilt_whole_or_not_at_all(spark, tmp_path, rows):
     publish(rows((1, "old"), (2, "old")), "entries", ["k"], str(tmp_path / "a folder"))
     folder = publish(rows((2, "new")), "entries", ["k"], str(tmp_path / "a folder"))
