@@ -23,7 +23,7 @@ from keystride.functions.times import seconds_between
 from keystride.functions.tuples import any_of, key_tuple, tuple_ge, tuple_le
 from keystride.operators.keys import key_type
 from keystride.operators.sequences import expand_ranges
-from keystride.plans.joins import lookup_join
+from keystride.plans.joins import lookup_join, no_hot_keys
 from keystride.plans.ranking import RANK, Span, in_spans
 from keystride.plans.scan import OrderedScan, running_sum
 from keystride.sources.scratch import materialize
@@ -59,6 +59,7 @@ class Plan:
         folder: a shared folder that lasts for the run.
         job_count: the jobs that have pending keys.
         has_deadline: whether any of them has a deadline.
+        may_have_hot_keys: false if the source's rows were counted by key, and no key is frequent.
     """
 
     source: DataFrame
@@ -69,6 +70,7 @@ class Plan:
     folder: str
     job_count: int = 1
     has_deadline: bool = False
+    may_have_hot_keys: bool = True
     _shelved: dict[tuple[str, ...], DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def wave(self, earlier: Mapping[int, int], wave_keys: int, now: datetime) -> "Wave":
@@ -117,8 +119,8 @@ class Plan:
     def source_rows(self, names: Sequence[str], spans: Sequence[Span], scope: Column) -> DataFrame:
         """The source rows with a key in the spans: the ordinals, the columns ``names`` and the ``RANK``."""
         rows = self.source.where(scope).select(*columns([*self.ordinals, *names]))
-        keys = self.keys(spans)
-        return lookup_join(rows, keys, self.ordinals, sized_by=keys)
+        keys, find_hot = self.keys(spans), None if self.may_have_hot_keys else no_hot_keys
+        return lookup_join(rows, keys, self.ordinals, sized_by=keys, find_hot=find_hot)
 
     def shelved_rows(self, names: Sequence[str], spans: Sequence[Span]) -> DataFrame:
         """Like ``source_rows``, but from a copy that is made once for all waves."""

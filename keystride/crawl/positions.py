@@ -16,6 +16,7 @@ from keystride.functions import tuple_text
 from keystride.functions.names import column, columns
 from keystride.functions.tuples import Operands, any_of, has_key, in_key_range, key_tuple
 from keystride.operators.keys import key_type
+from keystride.plans.joins import FREQUENT_KEY_ROWS
 from keystride.plans.ranking import RANK, Ranking
 from keystride.sources.tables import literal_rows
 
@@ -104,8 +105,17 @@ def plan_from(
         for position, ranks in zip(positions, ranked.pending)
     ]
     stretches, sizes = literal_rows(source.sparkSession, rows, STRETCH_SCHEMA), [row["key_count"] for row in rows]
-    job_count, has_deadline = sum(map(bool, sizes)), deadline is not None
-    plan = Plan(source, ordinals, ranked.ranking.rows, stretches, sum(sizes), folder, job_count, has_deadline)
+    plan = Plan(
+        source,
+        ordinals,
+        keys=ranked.ranking.rows,
+        stretches=stretches,
+        key_count=sum(sizes),
+        folder=folder,
+        job_count=sum(map(bool, sizes)),
+        has_deadline=deadline is not None,
+        may_have_hot_keys=ranked.frequent_keys > 0,
+    )
     return plan, ranked.null_key_rows
 
 
@@ -145,6 +155,7 @@ class _RankedKeys:
 
     Only the jobs' ranges are read. If one of them is the whole source, the rows with a null ordinal are
     counted on the way: they collapse into one key that is all null, sorts first and is pending for no job.
+    Keys with very many rows are counted too. If there are none, joining the source to the keys needs no sample.
     """
 
     def __init__(self, source: DataFrame, ordinals: Sequence[str], positions: Sequence[Position], folder: str):
@@ -152,9 +163,10 @@ class _RankedKeys:
         if all(position.after or position.end or position.horizon for position in positions):
             source = source.where(any_of(pending))
         keys = source.groupBy(*[F.when(is_keyed, column(name)).alias(name) for name in ordinals])
-        keys = keys.agg(F.count_if(~is_keyed).alias("_null_key_rows"))
+        keys, row_count = keys.agg(F.count("*").alias("_key_rows")), F.col("_key_rows")
         behind = [~position.is_ahead(ordinals) for position in positions]
-        tally = [F.col("_null_key_rows"), *[condition.cast("long") for condition in behind + pending]]
+        counted = [is_keyed & (row_count > FREQUENT_KEY_ROWS), *behind, *pending]
+        tally = [F.when(~is_keyed, row_count), *[condition.cast("long") for condition in counted]]
         self.ranking = Ranking(keys, ordinals, folder, tally)
-        self.null_key_rows, *counts = self.ranking.totals
+        self.null_key_rows, self.frequent_keys, *counts = self.ranking.totals
         self.pending = [range(before + 1, before + count + 1) for before, count in zip(counts, counts[len(behind) :])]

@@ -4,7 +4,8 @@ Adaptive execution splits a skewed join only when both sides come straight from
 is not so when one side is an aggregate. Salting does not depend on the shape of the plan.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,13 @@ _MAX_HOT_KEYS = 1000
 _MAX_SALTS = 8192
 # Fewer sampled rows than this say nothing about a key's share.
 _MIN_SAMPLED_ROWS = 10
+# A key needs more rows than this to count as hot, however small the table is.
+FREQUENT_KEY_ROWS = round(_MIN_SAMPLED_ROWS / _SAMPLE_SHARE)
 _BYTES_PER_ROW = 32
 
+# Gives the hashes of the hot keys. It is called only for a join that shuffles its rows.
+HotKeyFinder = Callable[[], list[int]]
+
 
 def lookup_join(
     rows: DataFrame,
@@ -29,12 +35,13 @@ def lookup_join(
     how: str = "inner",
     like: DataFrame | None = None,
     sized_by: DataFrame | None = None,
+    find_hot: HotKeyFinder | None = None,
 ) -> DataFrame:
     """Join ``rows``, where one key may be very frequent, to ``lookup``, which has few rows per key.
 
     The result is that of ``rows.join(lookup, on, how)`` for an inner, left, semi or anti join. Unless
     the lookup is under Spark's broadcast threshold, hot keys are looked for in a sample of ``like``
-    (by default ``rows``), which runs one light job.
+    (by default ``rows``), which scans its keys. A caller that can tell them at less cost passes ``find_hot``.
 
     Spark guesses a lookup's size from its files, by which millions of keys can pass as small. With
     ``sized_by``, the keys that the lookup is made from, it is broadcast only if those also measure
@@ -45,7 +52,8 @@ def lookup_join(
     is_small = _will_be_broadcast(lookup)
     if is_small and sized_by is not None and measured_bytes(sized_by) > _broadcast_threshold(lookup.sparkSession):
         is_small, lookup = False, lookup.hint("merge")
-    hot = [] if is_small else hot_key_hashes(rows if like is None else like, on)
+    find_hot = find_hot or partial(hot_key_hashes, rows if like is None else like, on)
+    hot = [] if is_small else find_hot()
     if not hot:
         return rows.join(lookup, list(on), how)
 
@@ -74,19 +82,27 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(size)).first()[0] or 0
 
 
-def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would each fill more than half of an average shuffle partition."""
+def no_hot_keys() -> list[int]:
+    """The ``HotKeyFinder`` for rows that are known to have no frequent key."""
+    return []
+
+
+def hot_key_hashes(rows: DataFrame, key: Sequence[str], passes: int = 1) -> list[int]:
+    """Hashes of the keys that would each fill more than half of an average shuffle partition.
+
+    Rows that are shuffled in several ``passes``, each with a share of the keys, make smaller partitions.
+    """
     counts = (
         rows.select(F.xxhash64(*columns(key)).alias("key_hash"))
         .sample(_SAMPLE_SHARE, seed=0)
         .rollup("key_hash")
         .agg(F.count("*").alias("row_count"))
         .orderBy(F.desc("row_count"), "key_hash")
-        .limit(_MAX_HOT_KEYS + 1)
+        .limit(passes * _MAX_HOT_KEYS + 1)
         .collect()
     )
     if not counts:
         return []
     total, *frequent = counts
-    threshold = max(_MIN_SAMPLED_ROWS, total.row_count / (2 * shuffle_partitions(rows.sparkSession)))
+    threshold = max(_MIN_SAMPLED_ROWS, total.row_count / (2 * passes * shuffle_partitions(rows.sparkSession)))
     return [found.key_hash for found in frequent if found.row_count > threshold]

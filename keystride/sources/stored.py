@@ -10,6 +10,7 @@ import logging
 import re
 import uuid
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from keystride.functions.names import columns
 from keystride.functions.tuples import key_tuple
-from keystride.plans.joins import lookup_join
+from keystride.plans.joins import HotKeyFinder, hot_key_hashes, lookup_join
 from keystride.session import releasing_shuffles
 from keystride.sources.scratch import OwnFolder, matching_paths, read_text
 
@@ -67,6 +68,8 @@ class StoredTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._made: dict[_Commit, OwnFolder] = {}
         self._seen_complete: set[_Commit] = set()
+        # Commits never change, so all reads of those that are being compacted can share their hot keys.
+        self._hot_key_finders: dict[tuple[_Commit, ...], HotKeyFinder] = {}
 
     @property
     def columns(self) -> list[str]:
@@ -107,15 +110,14 @@ class StoredTable:
         def rows_of(commits: Sequence[_Commit]) -> DataFrame:
             return scan([commit for commit in commits if commit.kind != _DELETE]).where(where)
 
-        hiding = [commit for commit in current[1:] if commit.kind in (_UPSERT, _DELETE)]
-        # Nothing can hide the rows from the last such change on, so they need no join.
-        first_unhidden = current.index(hiding[-1]) if hiding else 0
+        hiding, first_unhidden = _hiding_changes(current)
         rows = rows_of(current[first_unhidden:])
         if hiding:
             self._require_key()
             keys = scan(hiding).select(*columns(self.key), _COMMIT)
             hidden = keys.groupBy(*columns(self.key)).agg(F.max(_COMMIT).alias(_HIDDEN_BY))
-            older = lookup_join(rows_of(current[:first_unhidden]), hidden, self.key, "left", sized_by=keys)
+            older, find_hot = rows_of(current[:first_unhidden]), self._hot_key_finders.get(tuple(current))
+            older = lookup_join(older, hidden, self.key, "left", sized_by=keys, find_hot=find_hot)
             visible = F.col(_HIDDEN_BY).isNull() | (F.col(_COMMIT) >= F.col(_HIDDEN_BY))
             rows = rows.unionByName(older.where(visible).drop(_HIDDEN_BY))
         return rows.select(*columns(self._schema.names))
@@ -151,14 +153,16 @@ class StoredTable:
         """Make ``rows``, which may be computed from this table, its whole content."""
         self._commit(_REPLACE, [rows], tag)
 
-    def compact(self, above: int = 1, passes: int = 1) -> None:
+    def compact(self, above: int = 1, passes: int = 1, find_hot: HotKeyFinder | None = None) -> None:
         """Rewrite the table as one subfolder if a read would have to merge more than ``above``.
 
         Merging many upserted or deleted keys shuffles all rows. Each of several ``passes`` scans the table
         but shuffles only its share of the keys, which divides the disk space that the shuffle needs.
+        All passes take their hot keys from one sample, or from ``find_hot``.
         """
-        shares = self._key_shares(passes)
-        if len(self._current_commits()) > above:
+        shares, current = self._key_shares(passes), self._current_commits()
+        if len(current) > above:
+            self._hot_key_finders = {tuple(current): find_hot or cache(lambda: self._sample_hot_keys(current, passes))}
             with releasing_shuffles(self.spark):
                 self._commit(_REPLACE, [self.read(key_filter=share) for share in shares], "")
 
@@ -200,6 +204,12 @@ class StoredTable:
         self._require_key()
         return [F.pmod(F.xxhash64(*columns(self.key)), count) == share for share in range(count)]
 
+    def _sample_hot_keys(self, current: Sequence[_Commit], passes: int) -> list[int]:
+        """The hot keys among the rows that a read joins to the later changes."""
+        _, first_unhidden = _hiding_changes(current)
+        older = [commit for commit in current[:first_unhidden] if commit.kind != _DELETE]
+        return hot_key_hashes(self._scan(older), self.key, passes)
+
     def _commit(self, kind: str, parts: Sequence[DataFrame], tag: str) -> None:
         if not re.fullmatch(r"[\w-]*", tag, re.ASCII):
             raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {tag!r}")
@@ -258,6 +268,12 @@ class StoredTable:
         return rows.withColumn(_COMMIT, F.substring_index(_COMMIT, "-", 1).cast("int"))
 
 
+def _hiding_changes(current: Sequence[_Commit]) -> tuple[list[_Commit], int]:
+    """The changes that can hide earlier rows, and the place of the last. Rows from there on need no join."""
+    hiding = [commit for commit in current[1:] if commit.kind in (_UPSERT, _DELETE)]
+    return hiding, current.index(hiding[-1]) if hiding else 0
+
+
 def quarantine(rows: DataFrame, table: StoredTable, what: str, tag: str = "") -> int:
     """Append rejected rows to ``table``, warn if there are any, and return their number."""
     tag = tag or uuid.uuid4().hex
