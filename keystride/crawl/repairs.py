@@ -22,7 +22,7 @@ from keystride.functions import tuple_text
 from keystride.functions.names import column, columns
 from keystride.functions.tuples import has_key, key_tuple
 from keystride.operators.keys import key_type
-from keystride.plans.joins import lookup_join
+from keystride.plans.joins import lookup_join, no_hot_keys
 from keystride.sources.scratch import materialize, temporary_folder
 from keystride.sources.stored import StoredTable
 
@@ -54,11 +54,16 @@ class Repair:
         if not missing().isEmpty():
             raise RuntimeError(f"keys are still missing from {target.path} after the backfill")
 
-    def sync(self, expected: DataFrame, target: StoredTable, compared: Sequence[str]) -> DataFrame:
+    def sync(
+        self, expected: DataFrame, target: StoredTable, compared: Sequence[str], compact: bool = False
+    ) -> DataFrame:
         """Insert, update and delete until the target has the keys and ``compared`` values of ``expected``.
 
         Both have one row per key. Returns the keys that differed, with their ``sync_result`` ('inserted',
         'updated' or 'deleted') and ``iteration_num``.
+
+        Ask to ``compact`` a target that will be purged next. Its changes are then merged once, before it is
+        verified, and the purge has only the superseded files to remove.
         """
         key, result = target.key, F.col("sync_result")
         work = differences(expected, target.read(), key, compared)
@@ -73,6 +78,8 @@ class Repair:
                 outcomes.upsert(rows)
 
         self.crawl(work, key, apply)
+        if compact:
+            target.compact(find_hot=no_hot_keys)
         if not differences(expected, target.read(), key, compared).isEmpty():
             raise RuntimeError(f"{target.path} still differs from its source after the sync")
         return outcomes.read()

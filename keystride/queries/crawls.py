@@ -302,7 +302,8 @@ def crawl_sync_target(spark: SparkSession, data_dir: str) -> DataFrame:
     target.append(read_table(spark, data_dir, "work_targets"))
     keyless = items.where(~has_key(KEY)).select("item_id", *KEY)
     quarantine(keyless, store.table("keyless"), "rows have a null ordinal and cannot be synced")
-    outcomes = Repair(store, "sync entries", CHUNK_SIZE).sync(materialize(_as_copied(items)), target, ["amount"])
+    repair = Repair(store, "sync entries", CHUNK_SIZE)
+    outcomes = repair.sync(materialize(_as_copied(items)), target, ["amount"], compact=True)
     target.purge()
     publish(target.read(), name)
     synced = spark.table(name).join(outcomes, list(KEY), "full").fillna({"sync_result": "kept"})

@@ -1,11 +1,15 @@
 """Backfills and syncs across a crash, and pruning the log."""
 
 from datetime import UTC, datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 
 from keystride.crawl.pruning import prune_log
 from keystride.crawl.repairs import Repair
+from keystride.plans.joins import no_hot_keys
+from keystride.queries.crawls import crawl_sync_target
+from keystride.sources import stored
 from tests.support import assert_rows, frame_of
 
 NOON = datetime(2025, 3, 1, 12, tzinfo=UTC)
@@ -51,6 +55,40 @@ def test_a_crashed_sync_ends_as_an_unbroken_one_and_another_finds_nothing(spark,
     assert_rows(store.log.read().select("iteration_num", "key_count"), [(1, 2), (2, 2), (3, 1)])
 
 
+def test_a_sync_and_its_purge_merge_the_target_once_and_without_a_sample(spark, awkward_dir, monkeypatch):
+    merge = Mock(wraps=stored.lookup_join)
+    monkeypatch.setattr(stored, "lookup_join", merge)
+    crawl_sync_target(spark, awkward_dir)
+    assert merge.call_count == 1
+    assert merge.call_args.kwargs["find_hot"] is no_hot_keys
+
+
+@pytest.mark.parametrize(
+    ("before", "wanted", "after"),
+    [
+        ([], [(1, None)], [(1, None)]),
+        ([(1, "gone")], [], []),
+        ([(1, None), (2, "a"), (3, "gone")] * 2, [(1, None), (2, None)], [(1, None), (2, None)] * 2),
+    ],
+    ids=["empty_target", "empty_source", "repeated_keys"],
+)
+def test_a_compacting_sync_copes_with_odd_tables(spark, store, before, wanted, after):
+    target = store.table("target", SCHEMA, ["id"])
+    target.append(frame_of(spark, before, SCHEMA))
+    Repair(store, "sync", chunk_size=2).sync(frame_of(spark, wanted, SCHEMA), target, ["v"], compact=True)
+    assert len(target.changes()) == 1
+    assert_rows(target.read(), after)
+
+
+def test_a_null_key_fails_a_compacting_sync_and_the_earlier_rows_stay_stored(spark, store):
+    target, before = store.table("target", SCHEMA, ["id"]), [(None, "keyless"), (1, "old")]
+    target.append(frame_of(spark, before, SCHEMA), tag="load")
+    with pytest.raises(RuntimeError, match="still differs"):
+        Repair(store, "sync", chunk_size=2).sync(frame_of(spark, [(1, "new")], SCHEMA), target, ["v"], compact=True)
+    assert_rows(target.read(), [(None, "keyless"), (1, "new")])
+    assert_rows(target.read_change("load"), before)
+
+
 def test_pruning_leaves_no_removed_row_in_any_file_and_can_be_repeated(spark, store):
     old, new = NOON - timedelta(days=1), NOON
     rows = [(1, 1, None, 7, old), (1, 2, 1, 8, old), (1, 3, 2, 8, old), (1, 5, 4, 7, new), (1, 6, 3, 8, old)]
