crawl_retrace_log: stop re-reading the keys that logged chunks cover

Symptom: Retracing a log over 3.0M source rows read 41.1M rows and shuffled 367 MB.
Evidence: Looking for hot keys recomputed the chunks' rank ranges (3.0M rows) and had the 3.3M visits stored and read back twice. The visits were also reshuffled for a grouping that the join before it had already arranged.
Fix: The ranges are stored once, and their overlap tells whether a key can be hot; only then are the visits stored, sampled and salted. Visits are grouped within the blocks they were joined on.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1229 -> 1056 s, shuffle 4.42 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 2.20 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 675 -> 608 MB; at 6 GB of input CPU 8152 -> 6575 s, shuffle 45.01 -> 34.20 GB, spill 8.51 -> 6.38 GB, read 30.31 -> 19.18 GB, longest task 35 -> 40 s, peak JVM execution memory of a task 2324 -> 1518 MB; with hot keys, at 1 GB of input CPU 1909 -> 1901 s, shuffle 3.03 -> 2.46 GB, spill 10.04 -> 9.43 GB, read 2.27 -> 1.83 GB, longest task 95 -> 92 s, peak JVM execution memory of a task 2089 -> 2055 MB.

@@ -9,12 +9,13 @@ become subtractions, and a job's keys an equi-join on blocks of ranks.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keystride.crawl.crawler import check_ordinals
-from keystride.crawl.plan import Plan, keys_in_ranges
+from keystride.crawl.plan import BLOCK, Crowding, Plan, keys_in_ranges
 from keystride.crawl.store import latest_iterations
 from keystride.crawl.watch import LogWatch
 from keystride.crawl.waves import Handler, RunReport, WaveRunner
@@ -23,6 +24,7 @@ from keystride.functions.names import columns
 from keystride.functions.numbers import ceil_div
 from keystride.functions.tuples import any_of, in_key_range
 from keystride.operators.keys import distinct_keys, key_type, keyed_rows
+from keystride.plans.joins import no_hot_keys
 from keystride.plans.ranking import RANK, in_spans
 from keystride.plans.scan import OrderedScan, one_window_key, running_count, running_sum
 from keystride.sources.scratch import materialize, temporary_folder
@@ -109,12 +111,20 @@ class JobSet:
         position = F.col(RANK) - F.col("_page.first_rank") + 1
         return pages.select("_page.job_id", position.alias("page_pos"), *columns(self.ordinals))
 
-    def pending_keys(self) -> DataFrame:
-        """One row for each runnable job and each key between its resume point and its end: ``job_id`` and ordinals."""
-        keys, jobs = self._placed(self.runnable())
-        last_rank = F.col("first_rank") + F.col("key_count") - 1
-        ranges = jobs.select("job_id", "first_rank", last_rank.alias("last_rank"))
-        return keys_in_ranges(keys, ranges, "_range").select("_range.job_id", *columns(self.ordinals))
+    def pending_keys(self, with_block: bool = False) -> DataFrame:
+        """One row for each runnable job and each key between its resume point and its end: ``job_id`` and ordinals.
+
+        ``with_block`` adds ``BLOCK``, by which the rows were joined. Grouping by it beside the key spares a shuffle.
+        """
+        keys, ranges = self._pending_ranges
+        pending = keys_in_ranges(keys, ranges, "_range", None if self.crowding.hot_blocks else no_hot_keys)
+        return pending.select("_range.job_id", *columns(self.ordinals), *([BLOCK] if with_block else []))
+
+    @cached_property
+    def crowding(self) -> Crowding:
+        """Whether many jobs have the same keys pending."""
+        _, ranges = self._pending_ranges
+        return Crowding.of(ranges)
 
     def explain_missing(self, target: DataFrame) -> DataFrame:
         """For each source key that the target lacks, ``covering_jobs`` and the ``cause``.
@@ -183,6 +193,13 @@ class JobSet:
             )
             return runner.run(plan, handler, started, watch=watch)
 
+    @cached_property
+    def _pending_ranges(self) -> tuple[DataFrame, DataFrame]:
+        """The ranked keys and each job's range of them. The ranges are stored, as finding them scans all keys."""
+        keys, jobs = self._placed(self.runnable())
+        last_rank = F.col("first_rank") + F.col("key_count") - 1
+        return keys, materialize(jobs.select("job_id", "first_rank", last_rank.alias("last_rank")))
+
     def _placed(self, jobs: DataFrame, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
         """The ranked keys, and the jobs that have pending keys with their ``first_rank`` and ``key_count``."""
         ranked = materialize(self._ranked(jobs, "resume", "end"), folder)

@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cached_property
 from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +24,10 @@ from keystride.functions.times import seconds_between
 from keystride.functions.tuples import any_of, key_tuple, tuple_ge, tuple_le
 from keystride.operators.keys import key_type
 from keystride.operators.sequences import expand_ranges
-from keystride.plans.joins import lookup_join, no_hot_keys
+from keystride.plans.joins import FREQUENT_KEY_ROWS, HotKeyFinder, lookup_join, no_hot_keys
 from keystride.plans.ranking import RANK, Span, in_spans
 from keystride.plans.scan import OrderedScan, running_sum
+from keystride.session import shuffle_partitions
 from keystride.sources.scratch import materialize
 from keystride.sources.tables import literal_rows
 
@@ -41,6 +43,7 @@ LONGEST_PAUSE_SECS = 60
 _SHELVES = 256
 # Keys meet overlapping ranges in blocks of this many ranks.
 _BLOCK_RANKS = 256
+BLOCK = "_block"
 _SLICE = "_slice"
 
 
@@ -261,16 +264,37 @@ class Wave:
         return joined.where(_is_within(_SLICE))
 
 
-def keys_in_ranges(keys: DataFrame, ranges: DataFrame, name: str) -> DataFrame:
+def keys_in_ranges(keys: DataFrame, ranges: DataFrame, name: str, find_hot: HotKeyFinder | None = None) -> DataFrame:
     """Each ranked key once for every range that holds it, with that range's row as the struct ``name``.
 
     Ranges run from ``first_rank`` to ``last_rank`` and may be of any number, length and overlap. The
-    join is on blocks of ranks, so a range meets few keys beyond its own.
+    join is on blocks of ranks, so a range meets few keys beyond its own. Each key keeps its ``BLOCK``.
     """
+    keys = keys.withColumn(BLOCK, div(F.col(RANK), _BLOCK_RANKS))
+    return lookup_join(_blocks_of(ranges, name), keys, [BLOCK], find_hot=find_hot).where(_is_within(name))
+
+
+class Crowding(NamedTuple):
+    """Whether ranges overlap so much that a block can be hot in ``keys_in_ranges``, or a key among its rows."""
+
+    hot_blocks: bool
+    hot_keys: bool
+
+    @classmethod
+    def of(cls, ranges: DataFrame) -> "Crowding":
+        """Tell it from the ranges alone: no key lies in more ranges than its block does."""
+        low, own = F.col(BLOCK) * _BLOCK_RANKS, F.col("_range")
+        key_count = F.least(own["last_rank"] + 1, low + _BLOCK_RANKS) - F.greatest(own["first_rank"], low)
+        blocks = _blocks_of(ranges, "_range").groupBy(BLOCK)
+        blocks = blocks.agg(F.count("*").alias("ranges"), F.sum(key_count).alias("keys"))
+        most, *totals = blocks.agg(F.max("ranges"), F.sum("ranges"), F.sum("keys")).fillna(0).first()
+        half_partitions = 2 * shuffle_partitions(ranges.sparkSession)
+        return cls(*[most > max(FREQUENT_KEY_ROWS, total / half_partitions) for total in totals])
+
+
+def _blocks_of(ranges: DataFrame, name: str) -> DataFrame:
     first, last = (div(F.col(name)[end], _BLOCK_RANKS) for end in ("first_rank", "last_rank"))
-    blocks = expand_ranges(ranges.select(F.struct("*").alias(name)), first, last, "_block")
-    joined = lookup_join(blocks, keys.withColumn("_block", div(F.col(RANK), _BLOCK_RANKS)), ["_block"])
-    return joined.where(_is_within(name)).drop("_block")
+    return expand_ranges(ranges.select(F.struct("*").alias(name)), first, last, BLOCK)
 
 
 def _is_within(name: str) -> Column:

@@ -15,7 +15,7 @@ from keystride.crawl.crawler import Crawler
 from keystride.crawl.handlers import insert_into
 from keystride.crawl.job_set import JobSet
 from keystride.crawl.jobs import Job, register
-from keystride.crawl.plan import Wave
+from keystride.crawl.plan import BLOCK, Wave
 from keystride.crawl.store import CrawlStore
 from keystride.crawl.waves import Handler
 from keystride.functions import tuple_text
@@ -128,11 +128,17 @@ class LoggedChunks:
 
         ``visit_iteration_num`` is that last fetch; the ``reason`` is 'new' if all rows came later, else 'changed'.
         """
-        key, fetched = columns(self._ordinals), F.col("visit.fetched_ts")
-        covered = self._chunks.pending_keys().withColumnRenamed("job_id", "visit")
-        visits = covered.groupBy("visit.job_id", *key).agg(F.max("visit").alias("visit"))
+        key, fetched = columns(self._ordinals), F.col("fetched_ts")
+        covered = self._chunks.pending_keys(with_block=True).select(BLOCK, "job_id.*", *key)
+        latest = F.max(F.struct("fetched_ts", "iteration_num")).alias("visit")
+        visits = covered.groupBy(BLOCK, "job_id", *key).agg(latest).select("job_id", *key, "visit.*")
         arrivals = self._source.where(has_key(self._ordinals)).groupBy(*key)
         arrivals = arrivals.agg(F.min(column(arrival)).alias("_first"), F.max(column(arrival)).alias("_last"))
-        outdated = lookup_join(materialize(visits), arrivals, self._ordinals).where(F.col("_last") > fetched)
+        if self._chunks.crowding.hot_keys:
+            # The visits are read twice: for a sample that finds the hot keys, and for the join.
+            visited = lookup_join(materialize(visits), arrivals, self._ordinals)
+        else:
+            visited = lookup_join(visits, arrivals, self._ordinals, find_hot=no_hot_keys)
+        outdated = visited.where(F.col("_last") > fetched)
         reason = F.when(F.col("_first") > fetched, "new").otherwise("changed").alias("reason")
-        return outdated.select("job_id", *key, F.col("visit.iteration_num").alias("visit_iteration_num"), reason)
+        return outdated.select("job_id", *key, F.col("iteration_num").alias("visit_iteration_num"), reason)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from keystride.crawl.crawler import Crawler
 from keystride.crawl.jobs import Job, register
+from keystride.crawl.plan import Crowding
+from keystride.crawl.repairs import LoggedChunks
 from keystride.plans.joins import hot_key_hashes
 from tests.support import assert_rows, frame_of, plan_of, rows_of
 
@@ -79,3 +81,34 @@ def test_an_empty_table_is_purged_in_passes(spark, store):
 def test_a_key_is_hot_by_its_share_of_one_pass(spark):
     rows = spark.range(100_000).select(F.when(F.col("id") % 100 < 15, 0).otherwise(F.col("id")).alias("id"))
     assert [len(hot_key_hashes(rows, ["id"], passes)) for passes in (1, 3)] == [0, 1]
+
+
+@pytest.mark.parametrize(
+    ("ranges", "expected"),
+    [([], (False, False)), ([(1, 200)] * 1001, (True, False)), ([(5, 5)] * 1001, (True, True))],
+    ids=["no_ranges", "one_block", "one_key"],
+)
+def test_crowding_tells_a_hot_block_from_a_hot_key(spark, ranges, expected):
+    assert Crowding.of(frame_of(spark, ranges, "first_rank long, last_rank long")) == expected
+
+
+@pytest.mark.parametrize("crowd", [range(0), range(10, 5010)], ids=["one_job", "many_jobs_on_one_key"])
+def test_a_retrace_samples_its_visits_only_if_many_jobs_share_a_key(spark, samples, crowd):
+    arrivals = [(1, 15), (1, 15), (2, 5), (2, 35), (3, 25), (4, None), (None, 99)]
+    chunks = [(1, 1, None, "[1]", 10), (1, 2, 1, "[4]", 30), (1, 3, 1, "[4]", 20)]
+    log = frame_of(
+        spark,
+        chunks + [(job_id, 1, None, "[1]", 10) for job_id in crowd],
+        "job_id long, iteration_num long, resume_iteration_num long, chunk_last_tuple string, fetched_ts long",
+    )
+    jobs = frame_of(
+        spark,
+        [(job_id, "app", "ids", '["id"]', None) for job_id in [1, *crowd]],
+        "job_id long, workset_schema string, workset_table string, ordinal_columns string, boundary_start_tuple string",
+    )
+    logged = LoggedChunks(frame_of(spark, arrivals, "id long, arrived long"), "app.ids", ["id"], jobs, log)
+    outdated = logged.outdated_keys("arrived")
+    assert_rows(outdated, [(1, 2, 2, "changed"), *[(job_id, 1, 1, "new") for job_id in [1, *crowd]]])
+    assert ("_salt" in plan_of(outdated)) == bool(crowd)
+    # The first two samples are of the log.
+    assert len(samples) == (4 if crowd else 2)
